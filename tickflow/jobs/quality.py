@@ -1,7 +1,7 @@
 """Quality rules at work, and what the raw feeds really contain."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def quarantine_daily_records(spark: SparkSession, data_dir: str, lake: Lake | No
     def write(feed: Feed) -> DataFrame:
         return silver.write_quarantine(lake, feed, feed.records(inputs.raw_feed(spark, data_dir, feed.name)))
 
-    stored = reduce(DataFrame.union, side_by_side(spark, write, [STOCKS, BATCH]))
+    stored = reduce(DataFrame.union, side_by_side(spark, [partial(write, STOCKS), partial(write, BATCH)]))
     return stored.select("feed", "source_file", "symbol", "trade_date", "close", "volume", "failed_rules")
 
 

@@ -51,7 +51,7 @@ def build_silver(
         ]
         if count_rules:
             writes.append(lambda: lake["reports.rule_counts"].replace_partitions(feed.rule_counts(records)))
-        return side_by_side(lake.spark, lambda write: write(), writes)[0]
+        return side_by_side(lake.spark, writes)[0]
 
 
 def write_unified_bars(lake: Lake, silver_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -71,7 +71,7 @@ def merge_bars(lake: Lake, deliveries: DataFrame) -> None:
         lambda: quarantine.append(quarantine.clustered(quarantine.unseen(rejected, ["bar_id"]))),
         lambda: lake["silver.bars"].upsert(kept, BAR_KEY, BAR_VERSION),
     ]
-    side_by_side(lake.spark, lambda write: write(), writes)
+    side_by_side(lake.spark, writes)
 
 
 def bar_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
-    """Run ``job`` for a handful of independent inputs at once, so their stages share the cluster."""
-    inputs = list(inputs)
-    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
+    """Run a handful of independent steps at once, so their stages share the cluster; return their results."""
+    steps = list(steps)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.operators.cleaning import deduplicate
-from tickflow.session import cached
 from tickflow.sources.folders import Location
 
 Partitions = Mapping[str, Callable[[], Column]]
@@ -29,6 +28,8 @@ class Table:
 
     ``partitions`` maps each folder level to the expression that gives a row's value for it. A
     table with a ``name`` is also kept in the catalog, for SQL clients.
+
+    Methods that look up the partitions of ``rows`` read them twice, so pin them if they are costly.
     """
 
     spark: SparkSession
@@ -42,17 +43,17 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def location(self) -> Location:
+        return Location(self.spark, self.path)
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    @property
-    def location(self) -> Location:
-        return Location(self.spark, self.path)
-
     def empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
-        return self.spark.range(0).limit(0).select(*nulls)
+        nulls = [f"CAST(NULL AS {item.dataType.simpleString()}) AS `{item.name}`" for item in self.schema]
+        return self.spark.range(0).limit(0).selectExpr(*nulls)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, or those for which ``where`` holds; it may name partition columns.
@@ -66,7 +67,12 @@ class Table:
 
         Only those folders are listed, so the cost doesn't grow with the table.
         """
-        return self._load(self._folders_of(rows, levels))
+        return self._load(self._stored_folders_of(rows, levels))
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those ``rows`` whose keys their partition doesn't hold yet."""
+        folders = self._stored_folders_of(rows)
+        return rows.join(self._load(folders).select(*keys), list(keys), "left_anti") if folders else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and read them back."""
@@ -92,11 +98,6 @@ class Table:
         self._writer(rows).mode("append").option("mapreduce.job.application.attempt.id", attempt).save(self.path)
         self._update_catalog()
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose keys their partition doesn't hold yet."""
-        folders = self._folders_of(rows)
-        return rows.join(self._load(folders).select(*keys), list(keys), "left_anti") if folders else rows
-
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows with new keys, so that a repeated load adds nothing."""
         self.append(self.unseen(rows, keys))
@@ -112,25 +113,31 @@ class Table:
         table first, and the next write completes a swap that was cut short.
         """
         self.finish_interrupted_merges()
-        with cached(rows):
-            if rows.count() == 0:
-                return
-            incoming, folders = rows.select(*self.columns), self._folders_of(rows)
-            stored = self._load(folders)
-            if newest_by:
-                merged = deduplicate(stored.unionByName(incoming), keys, newest_by)
-            else:
-                merged = stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
-            if not folders and self.partitions:
-                self.replace_partitions(merged)
-                return
-            staged = self._staged(uuid.uuid4().hex)
-            staged._writer(self.clustered(merged)).save(staged.path)
-            (staged.location / "_READY").touch()
+        folders = self._stored_folders_of(rows)
+        incoming = rows.selectExpr(*self.columns)
+        if not folders:
+            self.replace_partitions(deduplicate(incoming, keys, newest_by) if newest_by else incoming)
+            return
+        stored = self._load(folders)
+        if newest_by:
+            merged = deduplicate(stored.unionByName(incoming), keys, newest_by)
+        else:
+            merged = stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
+        staged = self._staged(uuid.uuid4().hex)
+        staged._writer(self.clustered(merged)).save(staged.path)
+        (staged.location / "_READY").touch()
         self._overwrite(staged.read())
         (staged.location / "_READY").remove()
         staged.location.remove()
 
+    def finish_interrupted_merges(self) -> None:
+        """Complete the swap of an :meth:`upsert` that was cut short. Writes do this by themselves."""
+        for merge_id in Location(self.spark, f"{self.path}.merges").names():
+            staged = self._staged(merge_id)
+            if staged.location.holds("_READY") and not staged.location.holds("_APPLIED"):
+                self._overwrite(staged.read())
+                (staged.location / "_APPLIED").touch()
+
     def register(self) -> None:
         """Make the stored files known to this session's catalog under the table's name."""
         self._create_database()
@@ -140,17 +147,22 @@ class Table:
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows`` and the values of their partition."""
-        return rows.select(*self.columns).withColumns({name: value() for name, value in self.partitions.items()})
+        return rows.selectExpr(*self.columns).withColumns({name: value() for name, value in self.partitions.items()})
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for files of a good size; large ones are split again."""
+        return self.with_partition_columns(rows).hint("rebalance", *self.partitions) if self.partitions else rows
 
     def _load(self, paths: Sequence[str], where: Column | None = None) -> DataFrame:
         if not paths:
             return self.empty()
-        reader = self.spark.read.format(self.format).schema(self.schema).option("pathGlobFilter", "part-*")
-        rows = reader.option("basePath", self.path).load(list(paths))
+        reader = self.spark.read.format(self.format).schema(self.ddl)
+        rows = reader.options(basePath=self.path, pathGlobFilter="part-*").load(list(paths))
         if where is not None:
             # A table without files has no partition columns to filter on.
-            rows = (rows if set(self.partitions) <= set(rows.columns) else self.with_partition_columns(rows)).where(where)
-        return rows.select(*self.columns)
+            has_partitions = set(self.partitions) <= set(rows.columns)
+            rows = (rows if has_partitions else self.with_partition_columns(rows)).where(where)
+        return rows.selectExpr(*self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self.with_partition_columns(rows).write.format(self.format)
@@ -160,14 +172,9 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self._update_catalog()
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for files of a good size; large ones are split again."""
-        return self.with_partition_columns(rows).hint("rebalance", *self.partitions) if self.partitions else rows
-
-    def _folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
-        """The existing partition folders of ``rows``. There is at most one per hour of the calendar."""
-        root = self.location
-        if not root.exists():
+    def _stored_folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
+        """The existing partition folders of ``rows``. Partitions are spans of time, so they are few."""
+        if not self.location.exists():
             return []
         names = list(self.partitions)[:levels]
         if not names:
@@ -178,18 +185,11 @@ class Table:
             if not all(re.fullmatch(r"[\w.-]+", value, re.ASCII) for value in partition):
                 raise ValueError(f"Partition values must be dates, numbers or plain words, not {tuple(partition)}.")
             folders.append("/".join(f"{name}={value}" for name, value in zip(names, partition)))
-        return [f"{self.path}/{folder}" for folder in sorted(folders) if root.holds(folder)]
+        return [f"{self.path}/{folder}" for folder in sorted(folders) if self.location.holds(folder)]
 
     def _staged(self, merge_id: str) -> "Table":
         return replace(self, path=f"{self.path}.merges/{merge_id}", name=None)
 
-    def finish_interrupted_merges(self) -> None:
-        for merge_id in Location(self.spark, f"{self.path}.merges").names():
-            staged = self._staged(merge_id)
-            if staged.location.holds("_READY") and not staged.location.holds("_APPLIED"):
-                self._overwrite(staged.read())
-                (staged.location / "_APPLIED").touch()
-
     def _create_database(self) -> None:
         database, folder = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
         if database and not self.spark.catalog.databaseExists(database):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.plans.lake import Lake
+from tickflow.session import pin
 from tickflow.sources.folders import Location
 
 # Spark would pass over a file that is a week older than the newest, as a late copy can be.
@@ -51,7 +52,11 @@ def for_each_batch(
 
 def upsert_into(lake: Lake, name: str, updates: DataFrame, keys: Sequence[str], every: str | None) -> StreamingQuery:
     """Keep the table ``name`` equal to a streaming aggregate, groups that are still open included."""
-    return for_each_batch(lake, name, updates, lambda lake, batch: lake[name].upsert(batch, keys), every, "update")
+
+    def upsert(lake: Lake, changed: DataFrame) -> None:
+        lake[name].upsert(pin(changed), keys)
+
+    return for_each_batch(lake, name, updates, upsert, every, "update")
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
