@@ -1,13 +1,17 @@
 """Building small tables, and comparing results with plain SQL."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +19,10 @@ from pyspark.sql.types import StructType
 from tickflow import schemas
 from tickflow.sources.datasets import SCHEMAS
 
-BARS = "symbol string, trade_date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), volume bigint"
+BARS = (
+    "symbol string, trade_date date, open decimal(18,4), high decimal(18,4), low decimal(18,4), close decimal(18,4), "
+    "volume bigint"
+)
 RETURNS = "symbol string, trade_date date, daily_return double"
 
 
@@ -48,7 +55,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
             return day(value) if pa.types.is_date(data_type) else at(value)
         return value
 
-    records = [{field.name: typed(value, field.type) for field, value in zip(fields, row, strict=True)} for row in rows]
+    records = [{item.name: typed(value, item.type) for item, value in zip(fields, row, strict=True)} for row in rows]
     return pa.Table.from_pylist(records, fields)
 
 
@@ -56,10 +63,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
-def bars_of(spark: SparkSession, closes: dict[str, Sequence], first: str = "2024-01-01", volume: int = 100) -> DataFrame:
+def bars_of(spark: SparkSession, closes: Mapping[str, Sequence], first: str = "2024-01-01") -> DataFrame:
     """Bars on consecutive weekdays with all four prices at the close; a close of None leaves the day out."""
     rows = [
-        (symbol, trade_date, close, close, close, close, volume)
+        (symbol, trade_date, close, close, close, close, 100)
         for symbol, series in closes.items()
         for trade_date, close in zip(weekdays(first, len(series)), series)
         if close is not None
@@ -67,9 +74,52 @@ def bars_of(spark: SparkSession, closes: dict[str, Sequence], first: str = "2024
     return frame(spark, BARS, rows)
 
 
+def returns_of(spark: SparkSession, series: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Returns on consecutive weekdays; NaN leaves the day out."""
+    calendar = weekdays("2024-01-01", max(map(len, series.values()), default=0))
+    rows = [
+        (symbol, trade_date, float(value))
+        for symbol, values in series.items()
+        for trade_date, value in zip(calendar, values)
+        if not math.isnan(value)
+    ]
+    return frame(spark, RETURNS, rows)
+
+
+def arrived(rows: Iterable[Sequence]) -> list[Sequence]:
+    """Tick rows from ``(seq, symbol, event_ts, price, volume)``, which arrive at once unless a time follows."""
+    return [(*row, row[2]) if len(row) == 5 else row for row in rows]
+
+
 def ticks_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Ticks from ``(seq, symbol, event_ts, price, volume)``, which arrive at once unless a time follows."""
-    return frame(spark, schemas.TICKS, [(*row, row[2]) if len(row) == 5 else row for row in rows])
+    return frame(spark, schemas.TICKS, arrived(rows))
+
+
+def daily_document(closes: Mapping[str, object]) -> str:
+    """A daily reply in which each date has all four prices at its close."""
+    prices = ("open", "high", "low", "close")
+    series = {trade_date: {**dict.fromkeys(prices, close), "volume": "100"} for trade_date, close in closes.items()}
+    return json.dumps({"Meta Data": {}, "Time Series (Daily)": series}, indent=2)
+
+
+def files_of(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
+    return frame(spark, "path string, content string", contents.items())
+
+
+def write_files(root: str, contents: Mapping[str, str]) -> None:
+    for path, content in contents.items():
+        Path(root, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(root, path).write_bytes(content.encode())
+
+
+def deliver(folder: str, schema: str, rows: Iterable[Sequence]) -> None:
+    """Add a Parquet file to a folder that a stream reads."""
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), os.path.join(folder, f"{uuid.uuid4().hex}.parquet"))
+
+
+def stored_files(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -86,6 +136,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=order)
 
 
+def assert_rows(result: DataFrame, expected: Iterable[Sequence], columns: str = "") -> None:
+    """``result``, or its ``columns``, is ``expected`` in any order, written as for :func:`arrow_table`."""
+    chosen = result.select(*columns.split()) if columns else result
+    assert_same_rows(chosen, arrow_table(", ".join(f"`{name}` {kind}" for name, kind in chosen.dtypes), expected))
+
+
 def query_sql(folder: str, statement: str) -> pa.Table:
     """Run ``statement`` in DuckDB over the datasets in ``folder``."""
     with duckdb.connect() as database:
@@ -99,8 +155,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
-    assert [_type_name(field.type) for field in actual.schema] == [_type_name(field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert actual.num_rows == expected.num_rows, f"{rows_of(actual)[:20]} is not {rows_of(expected)[:20]}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} is not {wanted}"
 

@@ -5,6 +5,7 @@ every copy of a repeated map key and reports objects and booleans as text. The h
 those gaps with built-in expressions, so payloads never have to cross into Python.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_SEAL = secrets.randbits(31)
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
@@ -36,12 +38,12 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType |
     """Add ``name``: ``text`` parsed as ``schema``, or null unless it is exactly one JSON object.
 
     The text is parsed in the middle of a larger document, where anything after the object either
-    is a syntax error or displaces the known ending.
+    is a syntax error or displaces the ending, whose seal no sender knows.
     """
-    frame = T.StructType().add("framed", T.ArrayType(schema)).add("closed", "boolean").add("error", "string")
-    framed = F.concat(F.lit('{"framed":['), text, F.lit(',null],"closed":true}'))
+    frame = T.StructType().add("framed", T.ArrayType(schema)).add("seal", "integer").add("error", "string")
+    framed = F.concat(F.lit('{"framed":['), text, F.lit(f',null],"seal":{_SEAL}}}'))
     parsed = F.col("_parsed")
-    whole = parsed["error"].isNull() & parsed["closed"] & (F.array_size(parsed["framed"]) == 2)
+    whole = parsed["error"].isNull() & (parsed["seal"] == _SEAL) & (F.array_size(parsed["framed"]) == 2)
     return (
         with_columns_once(rows, _parsed=F.from_json(framed, frame, _STRICT))
         .withColumn(name, F.when(whole, F.get(parsed["framed"], 0)))

@@ -10,6 +10,7 @@ from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, raw_fee
 from tickflow.operators.cleaning import BAR_KEY
 from tickflow.plans import refresh, silver
 from tickflow.plans.feeds import API, BATCH, FEEDS, STOCKS, STREAMING, Feed
+from tickflow.plans.gold import period_report
 from tickflow.plans.lake import Lake
 from tickflow.session import pin
 from tickflow.sources.datasets import read_dataset
@@ -94,9 +95,3 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, lake: Lake | None = N
             F.col("return_rank").alias("month_rank"),
         )
     )
-
-
-def period_report(gold: dict[str, DataFrame], period: str) -> DataFrame:
-    """The volatility and the comparison of one kind of period, side by side."""
-    volatility, comparison = (gold[name].where(F.col("period") == period) for name in ("gold.volatility", "gold.comparison"))
-    return volatility.join(comparison, ["symbol", "period", "period_start"])

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.stats import correlation, frame_correlation
+from tickflow.session import broadcast_if_few, pin
 
 PAIR = ("symbol_a", "symbol_b")
+PAIRS_PER_SHARE = 500
+
+# Each pair is in one share, so grouping by both keeps the rows where the last join left them.
+_IN_PLACE = (*PAIR, "symbol_b_share")
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -14,60 +19,68 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return different.select(F.least(*PAIR).alias("symbol_a"), F.greatest(*PAIR).alias("symbol_b")).distinct()
 
 
-def shared_days(returns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per distinct pair and date on which both have a return, with the two as ``x`` and ``y``.
+def _with_histories(returns: DataFrame, pairs: DataFrame, pairs_per_share: int) -> DataFrame:
+    """Add to distinct ``pairs`` each symbol's returns by date, as one map that the calendar bounds.
 
-    An index may be in a large share of all pairs. Each pair therefore takes its dates from its less
-    popular symbol, which has at most ``sqrt(2 * pairs)`` such partners, and meets the popular one
-    by symbol *and* date, which spreads it over the calendar.
+    An index may be in a large part of all pairs. The pairs of such a symbol are dealt into shares,
+    and every share gets its own copy of the symbol's history.
     """
-    popularity = pairs.select(F.explode(F.array(*PAIR)).alias("symbol")).groupBy("symbol").count()
-    counted = pairs
-    for side in PAIR:
-        counted = counted.join(popularity.toDF(side, f"{side}_pairs"), side)
-    a_is_rarer = F.col("symbol_a_pairs") <= F.col("symbol_b_pairs")
-    oriented = counted.select(
-        F.when(a_is_rarer, F.col("symbol_a")).otherwise(F.col("symbol_b")).alias("rare"),
-        F.when(a_is_rarer, F.col("symbol_b")).otherwise(F.col("symbol_a")).alias("popular"),
-    )
-    series = returns.select("symbol", "trade_date", "daily_return")
-    return (
-        oriented.join(series.toDF("rare", "trade_date", "x"), "rare")
-        .join(series.toDF("popular", "trade_date", "y"), ["popular", "trade_date"])
-        .select(
-            F.least("rare", "popular").alias("symbol_a"),
-            F.greatest("rare", "popular").alias("symbol_b"),
-            "trade_date",
-            "x",
-            "y",
-        )
+    n_shares = F.ceil(F.count("*") / pairs_per_share).alias("n_shares")
+    popularity = pairs.select(F.explode(F.array(*PAIR)).alias("symbol")).groupBy("symbol").agg(n_shares)
+    popular = broadcast_if_few(pin(popularity.where("n_shares > 1")))
+    shares = F.ifnull("n_shares", F.lit(1))
+    histories = (
+        returns.groupBy("symbol")
+        .agg(F.map_from_entries(F.collect_list(F.struct("trade_date", "daily_return"))).alias("history"))
+        .join(popular, "symbol", "left")
+        .select("symbol", F.explode(F.sequence(F.lit(0), shares - 1)), "history")
     )
+    for side, other in (PAIR, PAIR[::-1]):
+        dealt = pairs.join(popular.withColumnRenamed("symbol", side), side, "left")
+        pairs = dealt.withColumn(f"{side}_share", F.pmod(F.xxhash64(other), shares)).drop("n_shares")
+    for side in PAIR:
+        share = [side, f"{side}_share"]
+        pairs = pairs.join(histories.toDF(*share, f"{side}_history"), share, "left")
+    return pairs
+
+
+def _shared_days(returns: DataFrame, pairs: DataFrame, pairs_per_share: int) -> DataFrame:
+    """One row per pair and date on which both have a return, ``x`` and ``y``; a row of nulls if there is none.
+
+    Histories travel whole and are spelled out only after the last shuffle.
+    """
+    both = F.map_zip_with("symbol_a_history", "symbol_b_history", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
+    shared = F.map_filter(both, lambda _, day: day["x"].isNotNull() & day["y"].isNotNull())
+    paired = _with_histories(returns, distinct_pairs(pairs), pairs_per_share)
+    days = paired.select(*_IN_PLACE, F.explode_outer(shared).alias("trade_date", "returns"))
+    return days.select(*_IN_PLACE, "trade_date", "returns.*")
 
 
-def compare_pairs(returns: DataFrame, pairs: DataFrame) -> DataFrame:
+def compare_pairs(returns: DataFrame, pairs: DataFrame, pairs_per_share: int = PAIRS_PER_SHARE) -> DataFrame:
     """Per requested pair: its shared days and the correlation of its returns on them.
 
     A pair stays in the result even if a symbol has no returns at all.
     """
-    wanted = distinct_pairs(pairs)
-    compared = (
-        shared_days(returns, wanted)
-        .groupBy(*PAIR)
+    return (
+        _shared_days(returns, pairs, pairs_per_share)
+        .groupBy(*_IN_PLACE)
         .agg(
-            F.count("*").alias("n_days"),
+            F.count("trade_date").alias("n_days"),
             F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
             correlation("x", "y").alias("correlation"),
         )
+        .drop("symbol_b_share")
     )
-    return wanted.join(compared, list(PAIR), "left").fillna(0, ["n_days"])
 
 
-def rolling_correlation(returns: DataFrame, pairs: DataFrame, window: int = 30) -> DataFrame:
+def rolling_correlation(
+    returns: DataFrame, pairs: DataFrame, window: int = 30, pairs_per_share: int = PAIRS_PER_SHARE
+) -> DataFrame:
     """Per requested pair and shared day: the correlation over its last ``window`` shared days."""
-    in_order = Window.partitionBy(*PAIR).orderBy("trade_date")
+    in_order = Window.partitionBy(*_IN_PLACE).orderBy("trade_date")
     return (
-        shared_days(returns, distinct_pairs(pairs))
+        _shared_days(returns, pairs, pairs_per_share)
         .select(
             *PAIR,
             "trade_date",

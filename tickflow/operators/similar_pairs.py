@@ -20,7 +20,7 @@ from tickflow.operators.all_pairs import MIN_SHARED_DAYS
 from tickflow.operators.pairs import PAIR, compare_pairs
 from tickflow.operators.panels import points_of, return_series
 from tickflow.operators.tiles import BLOCK_SIZE, CELLS, Tile, map_tiles, uniform_hash
-from tickflow.session import pin
+from tickflow.session import broadcast_if_few, pin
 
 # The chance that a pair right at the limit shares no bucket in one stretch. A pair of the least
 # length has two or three stretches.
@@ -72,7 +72,7 @@ def likely_correlated_pairs(
     bucket = ["stretch", "bucket"]
     crowded = members.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks")).where("n_blocks > 1")
     blocked = (
-        members.join(pin(crowded), bucket, "left")
+        members.join(broadcast_if_few(pin(crowded)), bucket, "left")
         .fillna(1, ["n_blocks"])
         .withColumn("block", F.floor(uniform_hash("symbol") * F.col("n_blocks")))
     )

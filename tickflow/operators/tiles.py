@@ -73,10 +73,10 @@ def map_all_tiles(
     cores = returns.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_series / block_size), min(math.isqrt(2 * cores), 16))
 
-    position, offset = F.lit(0.0), 0
-    for number, size in cohorts:
-        position = F.when(F.col("cohort") == number, offset + uniform_hash("symbol") * size).otherwise(position)
-        offset += size
+    # The calendar bounds the cohorts. Each takes a run of positions, over which its stocks are scattered.
+    numbers, sizes = np.array(cohorts, dtype=np.int64).reshape(-1, 2).T
+    place = F.array_position(F.lit(numbers), F.col("cohort")).cast("int") - 1
+    position = F.get(F.lit(np.cumsum(sizes) - sizes), place) + uniform_hash("symbol") * F.get(F.lit(sizes), place)
     block = F.least(F.floor(position * n_blocks / max(n_series, 1)), F.lit(n_blocks - 1))
     blocked = series.withColumns({"block": block, "n_blocks": F.lit(n_blocks)})
     n_tiles = n_blocks * (n_blocks + 1) // 2

@@ -12,7 +12,7 @@ from tickflow.operators.quality import BAR_RULES, VALUE_RULES, apply_expectation
 from tickflow.operators.reconcile import unify_feeds
 from tickflow.plans.feeds import Feed
 from tickflow.plans.lake import Lake
-from tickflow.session import cached, pin, side_by_side
+from tickflow.session import broadcast_if_few, cached, pin, side_by_side
 
 _DELIVERY = ["feed", "ingest_date"]
 _FAILURE_COUNTERS = {"price_positive": "n_bad_price", "volume_present": "n_no_volume", "symbol_present": "n_no_symbol"}
@@ -97,6 +97,7 @@ def gate_deliveries(lake: Lake, deliveries: DataFrame, max_fail_rate: float = 0.
     lake["reports.deliveries"].upsert(verdicts, _DELIVERY)
 
     table = lake["silver.accepted_bars"]
-    table.replace_partitions(dated.where(passes(VALUE_RULES)).join(verdicts.where("accepted"), _DELIVERY, "left_semi"))
-    written = table.read().groupBy("feed", utc_date("ingest_ts").alias("ingest_date")).agg(F.count("*").alias("n_written"))
-    return verdicts.join(written, _DELIVERY, "left").fillna(0, ["n_written"])
+    accepted = broadcast_if_few(verdicts.where("accepted").select(*_DELIVERY))
+    table.replace_partitions(dated.where(passes(VALUE_RULES)).join(accepted, _DELIVERY, "left_semi"))
+    written = table.read().groupBy("feed", utc_date("ingest_ts").alias("ingest_date")).count()
+    return verdicts.join(written.withColumnRenamed("count", "n_written"), _DELIVERY, "left").fillna(0, ["n_written"])

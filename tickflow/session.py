@@ -9,13 +9,16 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -54,6 +57,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(pinned: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow, ``pinned`` rows and mark them for a broadcast if they are few; else joins shuffle them.
+
+    Spark knows nothing of a pinned result's size, and would shuffle the other side before finding out.
+    """
+    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block; lost blocks are recomputed."""

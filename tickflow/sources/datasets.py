@@ -1,7 +1,5 @@
 """The input datasets: one Parquet table per name in a folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
@@ -29,21 +27,15 @@ _SMALL_INPUT_BYTES = 256 * 1024 * 1024
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` with its declared schema."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_small_input(rows) if name in _RAW_TEXT else rows
-
-
-def _spread_small_input(rows: DataFrame) -> DataFrame:
-    """Deal a few small files out over the cores, since parsing them costs far more than a shuffle.
+    """``<data_dir>/<name>.parquet`` with its declared schema.
 
-    A larger input already scans in parallel and is left alone.
+    A few small files of raw text are dealt out over the cores, since parsing them costs far more
+    than a shuffle. A larger input already scans in parallel and is left alone.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name not in _RAW_TEXT:
         return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
-    return rows.repartition(tasks) if len(files) < tasks and size < _SMALL_INPUT_BYTES else rows
+    n_files, size = Location(spark, path).extent()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
+    return rows.repartition(tasks) if n_files < tasks and size < _SMALL_INPUT_BYTES else rows

@@ -21,8 +21,10 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._path.suffix(f"/{name}"))
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+    def extent(self) -> tuple[int, int]:
+        """How many files there are at or below this place, and how many bytes they hold."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted; none if it doesn't exist."""

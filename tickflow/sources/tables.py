@@ -22,6 +22,10 @@ Partitions = Mapping[str, Callable[[], Column]]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of files with a declared schema.
@@ -141,8 +145,10 @@ class Table:
     def register(self) -> None:
         """Make the stored files known to this session's catalog under the table's name."""
         self._create_database()
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, self.path, self.format, self.schema)
+        columns = self.with_partition_columns(self.empty()).schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+        table = f"{self.name} ({columns}) USING {self.format} {layout} LOCATION {_literal(self.path)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table}")
         self._update_catalog()
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
@@ -193,8 +199,7 @@ class Table:
     def _create_database(self) -> None:
         database, folder = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
         if database and not self.spark.catalog.databaseExists(database):
-            literal = folder.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{literal}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
 
     def _update_catalog(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.json_text import TEXT_MAP, last_entries, with_object
+from tickflow.functions.json_text import TEXT_MAP, last_entries, quote_fractions, with_object
 from tickflow.plans.lake import Lake
 from tickflow.session import cached
 from tickflow.sources.bronze import raw_quotes
@@ -44,7 +44,8 @@ def stream_with_fields(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         members = F.map_from_entries(last_entries(F.col("members")))
-        parsed = with_object(raw_quotes(batch), "members", F.col("payload"), TEXT_MAP).withColumn("members", members)
+        parsed = with_object(raw_quotes(batch), "members", quote_fractions(F.col("payload")), TEXT_MAP)
+        parsed = parsed.withColumn("members", members)
         with cached(parsed):
             keys = parsed.select(F.explode(F.map_keys("members"))).distinct().take(max_fields + 1)
             if len(keys) > max_fields:
