@@ -35,12 +35,13 @@ def test_a_bar_goes_by_trade_time_then_sequence_and_counts_copies_once(spark):
         (3, "A", "2026-03-02T10:00", 12, 1, "2026-03-03T09:00"),
         (2, "A", "2026-03-02T10:00", 10, 3),
         (2, "A", "2026-03-02T10:00", 10, 3),
-        (1, "A", "2026-03-02T23:59:59.999999", 11, 0),
+        (2**63 - 1, "A", "2026-03-02T23:59:59.999998", 12, 0),
+        (-(2**63), "A", "2026-03-02T23:59:59.999999", 11, 0),
         (4, "A", "2026-03-03T00:00", 9, -1),
         (5, "A", "2026-03-02T11:00", 0, 1),
         (6, None, "2026-03-02T11:00", 1, 1),
     ]
-    expected = [("A", "2026-03-02", 10, 12, 10, 11, 4, 3, 10.5), ("A", "2026-03-03", 9, 9, 9, 9, -1, 1, None)]
+    expected = [("A", "2026-03-02", 10, 12, 10, 11, 4, 4, 10.5), ("A", "2026-03-03", 9, 9, 9, 9, -1, 1, None)]
     assert_rows(intraday.daily_ohlcv(clean_ticks(ticks_of(spark, ticks))), expected)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, bars_of, frame, rows_of, weekdays
 from tickflow import schemas
-from tickflow.operators import coverage, cross_section, periods, revisions, series, signals
+from tickflow.operators import coverage, cross_section, periods, revisions, series, signals, splits
 
 AAA = [10, 11, 12, 11, 13, 14, 12, 15]
 AAA_RETURNS = [new / old - 1 for old, new in zip(AAA, AAA[1:])]
@@ -90,6 +90,14 @@ def test_the_first_of_equally_deep_falls_counts(spark):
     assert_rows(falls, expected)
 
 
+def test_splits_are_adjusted_away_but_a_mistyped_close_is_not(spark):
+    closes = {"A": [100, 102, 50, 51, 50, 250, 255], "TYPO": [10, 10, 100, 10, 10], "CRASH": [10, 10, 6, 6]}
+    adjusted = splits.adjust_for_splits(bars_of(spark, closes))
+    assert_rows(adjusted.dropna(), [("A", DAYS[2], 2), ("A", DAYS[5], 0.2)], "symbol trade_date split_ratio")
+    expected = zip(DAYS, [250, 255, 250, 255, 250, 250, 255], [40, 40, 20, 20, 20, 100, 100])
+    assert_rows(adjusted.where("symbol = 'A'"), expected, "trade_date adjusted_close adjusted_volume")
+
+
 def test_top_movers_break_ties_by_symbol_and_skip_unchanged_closes(spark):
     moves = bars_of(spark, {"b": [10, 11], "B": [20, 22], "C": [10, 10.5], "FLAT": [3, 3], "LOSS": [4, 3]})
     expected = [("gainer", 1, "B"), ("gainer", 2, "b"), ("loser", 1, "LOSS")]

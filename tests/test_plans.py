@@ -57,7 +57,7 @@ def test_refetches_are_thinned_before_the_shuffle_and_measures_share_the_next(sp
 
 def test_bars_from_trades_are_aggregated_before_the_shuffle(spark, plan_of):
     plan = plan_of(JOBS["daily_ohlcv_from_ticks"](spark, data_dir("sf0.001")))
-    assert re.search(r"Exchange .*\n.*Aggregate.*partial_min_by", plan)
+    assert re.search(r"Exchange .*\n.*HashAggregate.*partial_min_by", plan)
 
 
 def test_a_payload_is_parsed_once_whatever_is_filtered(spark, plan_of):

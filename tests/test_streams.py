@@ -95,7 +95,8 @@ def test_the_first_arrival_alerts_once_against_the_last_earlier_close(spark, lak
     alerts.store_previous_closes(lake, closes.union(bars_of(spark, {"OLD": [10]}, "2021-01-04")))
     first = [tick(1, "10:00", "102.9999"), tick(2, "10:01", 103), tick(3, "10:02", 50, symbol="NEW")]
     second = [tick(4, "09:00", 200, arrival="11:00"), tick(5, "08:00", 97, arrival="11:01"), tick(6, "11:02", 5, symbol="OLD")]
-    run(lake, alerts.stream_price_alerts, schemas.TICKS, first)
+    unset_clock = (7, "A", "0001-01-02", 1, 1, on_the_2nd("10:03"))
+    run(lake, alerts.stream_price_alerts, schemas.TICKS, [*first, unset_clock])
     forget_last_commit(lake, "gold.price_alerts")
     run(lake, alerts.stream_price_alerts, schemas.TICKS, second)
     expected = [("A", "up", 2, 100), ("A", "down", 5, 100), ("OLD", "down", 6, 10)]

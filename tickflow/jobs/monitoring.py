@@ -6,7 +6,6 @@ from tickflow.jobs import inputs
 from tickflow.operators import coverage, reconcile, sketches
 from tickflow.operators.cleaning import clean_ticks, valid_bars, valid_ticks
 from tickflow.plans.feeds import API, BATCH, STOCKS, Feed
-from tickflow.session import pin
 from tickflow.sources.datasets import read_dataset
 
 
@@ -38,7 +37,7 @@ def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_tick_asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled quote, checked against the last streamed trade of the hour before it."""
-    quotes = pin(API.clean(_records(spark, data_dir, API)).select("symbol", "event_ts", "price"))
+    quotes = API.clean(_records(spark, data_dir, API))
     return reconcile.quotes_against_ticks(quotes, valid_ticks(read_dataset(spark, data_dir, "ticks")))
 
 

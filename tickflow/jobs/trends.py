@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.jobs.inputs import bars
-from tickflow.operators import periods, series, signals
+from tickflow.operators import periods, series, signals, splits
 
 
 def period_ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,9 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's worst fall from an earlier peak, and whether it has recovered."""
     return signals.max_drawdown(bars(spark, data_dir))
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and volumes in today's shares, with the days on which a stock appears to have split."""
+    adjusted = splits.adjust_for_splits(bars(spark, data_dir))
+    return adjusted.select("symbol", "trade_date", "close", "split_ratio", "adjusted_close", "adjusted_volume")

@@ -1,5 +1,7 @@
 """Bars and measures from trades and quotes within the day."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,13 @@ UTC = "UTC"
 
 
 def trade_order(prices: DataFrame) -> Column:
-    """The order of prices in time; ``seq``, where there is one, breaks ties."""
-    return F.struct("event_ts", "seq") if "seq" in prices.columns else F.col("event_ts")
+    """The order of prices in time; ``seq``, where there is one, breaks ties.
+
+    The two are packed into one number. With a struct Spark would sort all rows to aggregate them.
+    """
+    if "seq" not in prices.columns:
+        return F.col("event_ts")
+    return F.unix_micros("event_ts") * F.lit(Decimal(2**64)) + F.ifnull("seq", F.lit(0))
 
 
 def ohlcv(order: Column, volume: str = "sum") -> list[Column]:

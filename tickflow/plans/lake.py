@@ -20,10 +20,10 @@ def _by_date_of(instant: str, name: str = "trade_date") -> Partitions:
 
 
 # Rebuilt tables take whole years, which every task can write without another shuffle. Tables that
-# are merged into take months, days or hours, since a merge rewrites each partition it touches.
+# are merged into take about the span of one delivery, since a merge rewrites each partition it touches.
 _BY_ARRIVAL = _by_columns("ingest_date")
 _BY_YEAR = {"trade_year": lambda: F.year("trade_date")}
-_BY_MONTH = {"trade_month": lambda: F.trunc("trade_date", "month")}
+_BY_QUARTER = {"trade_quarter": lambda: F.trunc("trade_date", "quarter")}
 _BY_DELIVERY = {**_by_date_of("ingest_ts", "ingest_date"), "sent_by": lambda: F.col("feed")}
 _BY_EVENT_DATE = _by_date_of("event_ts")
 _BY_EVENT_HOUR = {**_BY_EVENT_DATE, "trade_hour": lambda: F.pmod(slot("event_ts", HOUR), 24).cast("int")}
@@ -40,7 +40,7 @@ TABLES: dict[str, tuple[str, Partitions]] = {
     "silver.streaming": (schemas.SILVER_EVENTS, _BY_EVENT_HOUR),
     "silver.unified_bars": (schemas.UNIFIED_BARS, _BY_YEAR),
     "silver.accepted_bars": (schemas.DAILY_BARS, _BY_DELIVERY),
-    "silver.bars": (schemas.SILVER_BARS, _BY_MONTH),
+    "silver.bars": (schemas.SILVER_BARS, _BY_QUARTER),
     "silver.previous_closes": (schemas.PREVIOUS_CLOSES, {"next_close_year": lambda: F.year("next_close_on")}),
     "silver.live_ticks": (schemas.SILVER_LIVE_TICKS, _BY_EVENT_DATE),
     "quarantine.stocks": (schemas.QUARANTINED_FILE_BARS, _BY_ARRIVAL),

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import utc_date
-from tickflow.operators.cleaning import valid_ticks
+from tickflow.operators.cleaning import BAR_KEY, valid_ticks
 from tickflow.operators.series import by_day
 from tickflow.plans.lake import Lake
 from tickflow.session import cached
 from tickflow.streaming.sinks import for_each_batch
 
-_ALERT_KEY = ("symbol", "trade_date", "direction")
+_ALERT_KEY = (*BAR_KEY, "direction")
+_ARRIVAL = ("ingest_ts", "seq")
 
 
 def store_previous_closes(lake: Lake, bars: DataFrame) -> None:
@@ -29,34 +30,43 @@ def store_previous_closes(lake: Lake, bars: DataFrame) -> None:
     lake["silver.previous_closes"].replace(spans)
 
 
-def first_moves(prices: DataFrame, closes: DataFrame, limit: float) -> DataFrame:
-    """Per symbol, day and direction: the first arrival at least the share ``limit`` off the previous close."""
+def previous_closes(lake: Lake, days: DataFrame) -> DataFrame:
+    """Add ``reference_close`` to distinct ``symbol`` and ``trade_date`` rows; those without one are left out."""
+    first, last = days.agg(F.min(F.unix_date("trade_date")), F.max(F.unix_date("trade_date"))).first()
+    earliest, latest = (F.date_from_unix_date(F.lit(number).cast("int")) for number in (first, last))
+    closed_on, next_close_on, day = F.col("closed_on"), F.col("next_close_on"), F.col("trade_date")
+    recent = (F.col("next_close_year") >= F.year(earliest)) & (next_close_on >= earliest) & (closed_on < latest)
+    return (
+        days.join(lake["silver.previous_closes"].read(where=recent), "symbol")
+        .where((closed_on < day) & (day <= next_close_on))
+        .select(*BAR_KEY, F.col("close").alias("reference_close"))
+    )
+
+
+def first_moves(prices: DataFrame, limit: float) -> DataFrame:
+    """Per symbol, day and direction: the first arrival at least the share ``limit`` off its reference close."""
     share = F.lit(Decimal(str(limit)))
-    price, close, day = F.col("price"), F.col("close"), F.col("trade_date")
+    price, close = F.col("price"), F.col("reference_close")
     direction = F.when(price >= close * (1 + share), "up").when(price <= close * (1 - share), "down")
     return (
-        prices.join(closes, "symbol")
-        .where((F.col("closed_on") < day) & (day <= F.col("next_close_on")))
-        .withColumn("direction", direction)
+        prices.withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
         .groupBy(*_ALERT_KEY)
-        .agg(F.min(F.struct("arrival.*", "price", close.alias("reference_close"))).alias("first"))
+        .agg(F.min(F.struct(*_ARRIVAL, "event_ts", "price", "reference_close")).alias("first"))
         .select(*_ALERT_KEY, "first.seq", "first.event_ts", "first.price", "first.reference_close")
     )
 
 
 def _raise_alerts(lake: Lake, ticks: DataFrame, limit: float) -> None:
     # Only the first arrival at each price can alert, which is all that a busy symbol brings to the join.
-    first_at_each_price = ticks.groupBy("symbol", utc_date("event_ts").alias("trade_date"), "price").agg(
-        F.min(F.struct("ingest_ts", "seq", "event_ts")).alias("arrival")
+    first_at_each_price = (
+        ticks.groupBy("symbol", utc_date("event_ts").alias("trade_date"), "price")
+        .agg(F.min(F.struct(*_ARRIVAL, "event_ts")).alias("first"))
+        .select(*BAR_KEY, "price", "first.*")
     )
     with cached(first_at_each_price) as prices:
-        earliest, latest = prices.agg(F.min("trade_date"), F.max("trade_date")).first()
-        if earliest is None:
-            return
-        closes = lake["silver.previous_closes"].read(where=F.col("next_close_year") >= earliest.year)
-        closes = closes.where((F.col("next_close_on") >= F.lit(earliest)) & (F.col("closed_on") < F.lit(latest)))
-        with cached(first_moves(prices, closes, limit)) as alerts:
+        references = previous_closes(lake, prices.select(*BAR_KEY).distinct())
+        with cached(first_moves(prices.join(references, list(BAR_KEY)), limit)) as alerts:
             lake["gold.price_alerts"].append_unseen(alerts, _ALERT_KEY)
 
 
