@@ -29,7 +29,9 @@ def typed(spark):
 
 def test_a_broken_refetch_never_displaces_a_good_bar(typed):
     stamped = cleaning.stamp_processed(cleaning.clean_bars(typed), at("2026-05-01"))
-    assert_rows(stamped, [(2, "AAA", 11, "2026-05-01"), (6, "AAA", 12, "2026-05-01")], "bar_id symbol close processed_timestamp")
+    assert_rows(
+        stamped, [(2, "AAA", 11, "2026-05-01"), (6, "AAA", 12, "2026-05-01")], "bar_id symbol close processed_timestamp"
+    )
 
 
 def test_failing_rows_are_set_aside_with_all_their_failed_rules(typed):
@@ -56,7 +58,9 @@ def test_the_report_has_a_row_per_rule_even_without_input(typed):
 
 
 def test_nulls_are_filled_only_on_request(spark):
-    rows = cleaning.handle_nulls(frame(spark, RAW, DIRTY[6:8]), required=["symbol", "close", "volume"], fill={"volume": 0})
+    rows = cleaning.handle_nulls(
+        frame(spark, RAW, DIRTY[6:8]), required=["symbol", "close", "volume"], fill={"volume": 0}
+    )
     assert_rows(rows, [("AAA", "0", ["close"]), (None, "100", ["symbol"])], "symbol volume missing")
 
 
@@ -68,7 +72,11 @@ def test_missing_prices_are_filled_once_and_present_ones_stay(spark):
     ]
     filled = cleaning.fill_missing_prices(frame(spark, BARS, bars))
     assert_rows(filled, [(10, 10, 10, 3), (10, 10, 50, 2), (-1, 2, -1, 1)], "open high low n_filled")
-    assert_rows(cleaning.fill_missing_prices(filled), [(10, 10, 10, 0), (10, 10, 50, 0), (-1, 2, -1, 0)], "open high low n_filled")
+    assert_rows(
+        cleaning.fill_missing_prices(filled),
+        [(10, 10, 10, 0), (10, 10, 50, 0), (-1, 2, -1, 0)],
+        "open high low n_filled",
+    )
 
 
 def test_the_gate_refuses_a_whole_delivery_just_above_the_limit(spark, lake):
@@ -76,7 +84,9 @@ def test_the_gate_refuses_a_whole_delivery_just_above_the_limit(spark, lake):
         closes = [0] * n_bad + [1] * (n_rows - n_bad)
         return [(n, "A", "2024-01-02", 1, 1, 1, close, 1, feed, "2026-03-01T23:00") for n, close in enumerate(closes)]
 
-    rows = frame(spark, schemas.DAILY_BARS, delivery("at/limit", 100, 3) + delivery("above", 99, 3) + delivery("", 2, 0))
+    rows = frame(
+        spark, schemas.DAILY_BARS, delivery("at/limit", 100, 3) + delivery("above", 99, 3) + delivery("", 2, 0)
+    )
     expected = [("at/limit", True, 97, ["price_positive"]), ("above", False, 0, ["price_positive"]), ("", True, 2, [])]
     for _ in range(2):
         assert_rows(gate_deliveries(lake, rows), expected, "feed accepted n_written failed_rules")

@@ -25,12 +25,21 @@ def market() -> dict[str, np.ndarray]:
     """Stocks that follow three factors, with gaps and late starts, and some odd ones."""
     draw = np.random.default_rng(3)
     factors = draw.normal(0, 0.01, (3, 150))
-    series = {f"S{n:02}": factors[n % 3] * (-1 if n == 4 else 1) + draw.normal(0, 0.002 + n / 1500, 150) for n in range(18)}
+    series = {
+        f"S{n:02}": factors[n % 3] * (-1 if n == 4 else 1) + draw.normal(0, 0.002 + n / 1500, 150)
+        for n in range(18)
+    }
     for n, values in enumerate(series.values()):
         values[(draw.random(150) < 0.1) | (np.arange(150) < n % 4 * 28)] = np.nan
     steady_then_wild = np.r_[np.full(100, 0.1), draw.normal(0, 1, 50)]
     early = np.r_[factors[0, :100], np.full(50, np.nan)]
-    odd = {"flat": np.zeros(150), "steady": steady_then_wild, "early": early, "short": factors[0, :5], "é": series["S00"]}
+    odd = {
+        "flat": np.zeros(150),
+        "steady": steady_then_wild,
+        "early": early,
+        "short": factors[0, :5],
+        "é": series["S00"],
+    }
     return series | {symbol: np.r_[values, np.full(150 - len(values), np.nan)] for symbol, values in odd.items()}
 
 
@@ -44,7 +53,9 @@ def test_requested_pairs_hold_however_a_popular_symbol_is_shared_out(spark, mark
     asked = [("S03", other) for other in market] + [("S01", "S03"), ("steady", "early"), ("S01", "gone"), (None, "S01")]
     wanted = {tuple(sorted(pair)) for pair in asked if None not in pair and pair[0] != pair[1]}
     expected = [(a, b, *pearson(market[a], market.get(b, np.full(150, np.nan)))) for a, b in wanted]
-    compared = pairs.compare_pairs(returns_of(spark, market), frame(spark, schemas.SYMBOL_PAIRS, asked), pairs_per_share=4)
+    compared = pairs.compare_pairs(
+        returns_of(spark, market), frame(spark, schemas.SYMBOL_PAIRS, asked), pairs_per_share=4
+    )
     assert_rows(compared, expected, "symbol_a symbol_b n_days correlation")
 
 
@@ -54,7 +65,9 @@ def test_rolling_correlation_counts_shared_days_only(spark, market):
     frames = [shared[end - 10 : end] for end in range(10, len(shared) + 1)]
     expected = [(calendar[days[-1]], calendar[days[0]], pearson(x[days], y[days])[1]) for days in frames]
     asked = frame(spark, schemas.SYMBOL_PAIRS, [("steady", "S01"), ("S01", "steady"), ("S01", "short")])
-    assert_rows(pairs.rolling_correlation(returns_of(spark, market), asked, 10), expected, "trade_date from_date correlation")
+    assert_rows(
+        pairs.rolling_correlation(returns_of(spark, market), asked, 10), expected, "trade_date from_date correlation"
+    )
 
 
 def test_tiles_miss_no_strong_pair(spark, market, measured):
@@ -67,9 +80,15 @@ def test_tiles_miss_no_strong_pair(spark, market, measured):
 def test_closest_peers_are_the_best_over_all_tiles(spark, market, measured):
     expected = []
     for symbol in market:
-        peers = [(-round(value, 9), (set(pair) - {symbol}).pop()) for pair, (_, value) in measured.items() if symbol in pair]
+        peers = [
+            (-round(value, 9), (set(pair) - {symbol}).pop())
+            for pair, (_, value) in measured.items()
+            if symbol in pair
+        ]
         expected += [(symbol, rank, peer) for rank, (_, peer) in enumerate(sorted(peers)[:3], 1)]
-    assert_rows(all_pairs.closest_peers(returns_of(spark, market), peers=3, block_size=4), expected, "symbol peer_rank peer")
+    assert_rows(
+        all_pairs.closest_peers(returns_of(spark, market), peers=3, block_size=4), expected, "symbol peer_rank peer"
+    )
 
 
 def components_of(nodes, links) -> dict:

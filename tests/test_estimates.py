@@ -25,13 +25,16 @@ def exact(sql: str) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def sample_returns() -> pd.DataFrame:
-    return exact(f"SELECT symbol, trade_date, daily_return, volume FROM ({statement('gold_daily_metrics')}) ORDER BY 1, 2")
+    return exact(
+        f"SELECT symbol, trade_date, daily_return, volume FROM ({statement('gold_daily_metrics')}) ORDER BY 1, 2"
+    )
 
 
 def assert_quantiles(estimates: pd.Series, values: pd.Series, levels: dict[str, float]) -> None:
     ordered, slack = np.sort(values), 0.001 * len(values) + 1
     for name, level in levels.items():
-        first, last = np.searchsorted(ordered, estimates[name] - 1e-9) + 1, np.searchsorted(ordered, estimates[name] + 1e-9, "right")
+        first = np.searchsorted(ordered, estimates[name] - 1e-9) + 1
+        last = np.searchsorted(ordered, estimates[name] + 1e-9, "right")
         assert first <= last and first - slack <= level * len(values) <= last + slack
 
 
@@ -63,7 +66,9 @@ def test_delay_quantiles_count_wrong_clocks_and_skip_ticks_without_a_time(crowd)
 
 
 def test_active_symbols_are_close_and_unmoved_by_repeats(crowd):
-    once, twice = (table_of(sketches.active_symbols(ticks).where("period = 'week'")) for ticks in (crowd, crowd.union(crowd)))
+    once, twice = (
+        table_of(sketches.active_symbols(ticks).where("period = 'week'")) for ticks in (crowd, crowd.union(crowd))
+    )
     assert once["period_start"].tolist() == [pd.Timestamp("2026-03-02", tz="UTC")]
     assert once["n_symbols"][0] == twice["n_symbols"][0] == pytest.approx(59_502, rel=0.05)
     assert (once["n_deliveries"][0], twice["n_deliveries"][0]) == (90_000, 180_000)
@@ -76,7 +81,9 @@ def test_busiest_symbols_stand_out_of_a_long_tail(crowd):
 
 
 def test_likely_pairs_of_the_sample_are_its_strong_pairs(spark):
-    strong = rows_of(query_sql(data_dir("sf0.01"), f"SELECT * FROM ({statement('compare_all_pairs')}) WHERE correlation >= 0.8"))
+    strong = rows_of(
+        query_sql(data_dir("sf0.01"), f"SELECT * FROM ({statement('compare_all_pairs')}) WHERE correlation >= 0.8")
+    )
     assert strong
     assert_rows(comparison.approx_correlated_pairs(spark, data_dir("sf0.01")), strong)
 
@@ -106,7 +113,9 @@ def test_volatility_forecasts_hold_on_later_dates(spark, lake, sample_returns):
     stocks = examples.groupby("symbol")
     for n in (7, 30):
         examples[f"past_{n}"] = stocks["daily_return"].transform(lambda returns: returns.rolling(n).std())
-    examples = examples.assign(actual=examples.groupby("symbol")["past_7"].shift(-7), known_on=stocks["trade_date"].shift(-7))
+    examples = examples.assign(
+        actual=examples.groupby("symbol")["past_7"].shift(-7), known_on=stocks["trade_date"].shift(-7)
+    )
     assert_forecast(models.volatility_forecast(spark, data_dir("sf0.01"), lake), lake, examples, ["past_7", "past_30"])
 
 
@@ -138,7 +147,11 @@ def test_clusters_are_settled_and_beat_even_bands_of_volatility(spark):
     "volatilities, expected", [([], []), ([1, 1], [1, 1]), ([1] * 9 + [2, 3, 4], [1] * 9 + [2, 3, 4])], ids=str
 )
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, volatilities, expected):
-    profiles = frame(spark, "symbol string, volatility double, log_volume double", [(f"S{n}", v, 5) for n, v in enumerate(volatilities)])
+    profiles = frame(
+        spark,
+        "symbol string, volatility double, log_volume double",
+        [(f"S{n}", v, 5) for n, v in enumerate(volatilities)],
+    )
     assert_rows(clusters.risk_clusters(profiles), zip(volatilities, expected), "volatility cluster")
 
 
@@ -189,11 +202,16 @@ def test_garch_finds_the_likeliest_parameters_and_tomorrows_volatility(spark):
 def test_planted_oddities_are_the_unusual_days(spark):
     draw, calendar = np.random.default_rng(17), weekdays("2024-01-01", 60)
     closes = 100 * np.exp(np.cumsum(draw.uniform(-0.01, 0.01, 60))) / np.where(np.arange(60) >= 20, 2, 1)
-    highs, volumes, trades = closes * draw.uniform(1.01, 1.02, 60), draw.integers(900, 1100, 60), draw.integers(90, 110, 60)
+    highs = closes * draw.uniform(1.01, 1.02, 60)
+    volumes, trades = draw.integers(900, 1100, 60), draw.integers(90, 110, 60)
     highs[30], volumes[40], trades[50] = highs[30] * 1.3, 50_000, 2
     rows = [("A", *bar) for bar in zip(calendar, *np.round([closes, highs, closes, closes], 4), volumes.tolist())]
     bars = frame(spark, BARS, rows).union(bars_of(spark, {"FLAT": [5] * 20, "NEW": [1, 9]}))
-    counts = frame(spark, "symbol string, trade_date date, n_ticks bigint", [("A", *count) for count in zip(calendar, trades.tolist())][35:])
+    counts = frame(
+        spark,
+        "symbol string, trade_date date, n_ticks bigint",
+        [("A", *count) for count in zip(calendar, trades.tolist())][35:],
+    )
 
     scored = anomalies.unusual_trading(bars, counts)
     expected = [("A", calendar[20 + 10 * n], cause) for n, cause in enumerate(anomalies.MEASURES)]

@@ -33,12 +33,16 @@ def test_prices_round_half_away_from_zero_and_must_fit(spark):
         "99999999999999.99994": "99999999999999.9999",
     }
     unreadable = ["99999999999999.99995", "1e14", "1e999999999", "NaN", "12,50", "1d", "\t4", "4\n", "٤", ".", "", None]
-    assert_reads(spark, read_price, {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable))
+    assert_reads(
+        spark, read_price, {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    )
 
 
 def test_whole_numbers_are_signed_digits_that_fit(spark):
     readable = {" +12 ": 12, "-0": 0, "007": 7, "9223372036854775807": 2**63 - 1}
-    assert_reads(spark, read_whole, readable | dict.fromkeys(["9223372036854775808", "12.0", "1,200", "1e3", " ", None]))
+    assert_reads(
+        spark, read_whole, readable | dict.fromkeys(["9223372036854775808", "12.0", "1,200", "1e3", " ", None])
+    )
 
 
 def test_dates_must_be_real_and_complete(spark):
@@ -88,7 +92,11 @@ def test_fractions_are_quoted_but_never_inside_strings(spark):
 
 
 def test_outlines_keep_keys_and_types_only(spark):
-    assert_reads(spark, outline, {'{"a 1": "x", "b": [-1.5e3, true], "c": {"d": null}}': '{"a 1":"","b":[0,true],"c":{"d":null}}'})
+    assert_reads(
+        spark,
+        outline,
+        {'{"a 1": "x", "b": [-1.5e3, true], "c": {"d": null}}': '{"a 1":"","b":[0,true],"c":{"d":null}}'},
+    )
 
 
 def test_structured_documents_are_stored_with_their_nulls(spark):
@@ -102,12 +110,16 @@ def test_landing_paths_name_the_utc_second_and_read_back(spark):
     named = fetches.select(file_names.landing_path("stocks", "symbol", "fetched").alias("path"))
     path = "stocks/ingest_date=2026-04-29/B_B.LS_20260429_230509.json"
     assert_rows(
-        named.withColumns(file_names.daily_file_name(F.col("path"))), [(path, "B_B.LS", "2026-04-29T23:05:09", "2026-04-29")]
+        named.withColumns(file_names.daily_file_name(F.col("path"))), [
+            (path, "B_B.LS", "2026-04-29T23:05:09", "2026-04-29")
+        ]
     )
 
 
 def test_kilobytes_round_halves_to_even(spark):
-    assert_reads(spark, file_names.size_kb, {size: round(size / 1024, 1) for size in (0, 256, 768, 1280, 15_000)}, "bigint")
+    assert_reads(
+        spark, file_names.size_kb, {size: round(size / 1024, 1) for size in (0, 256, 768, 1280, 15_000)}, "bigint"
+    )
 
 
 def test_weekdays_between_counts_like_a_calendar(spark):
@@ -121,7 +133,11 @@ def test_weekdays_between_counts_like_a_calendar(spark):
 
 
 def test_utc_dates_hold_before_1970_and_at_midnight(spark):
-    dates = {"1969-12-31T23:59:59.5": "1969-12-31", "2026-03-01T23:59:59.999999": "2026-03-01", "2026-03-02": "2026-03-02"}
+    dates = {
+        "1969-12-31T23:59:59.5": "1969-12-31",
+        "2026-03-01T23:59:59.999999": "2026-03-01",
+        "2026-03-02": "2026-03-02",
+    }
     assert_reads(spark, times.utc_date, {instant: day(text) for instant, text in dates.items()}, "timestamp")
 
 

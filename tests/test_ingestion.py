@@ -45,7 +45,9 @@ def stand_in_service(log: Path):
 
     def transport(parameters):
         with log.open("a") as file:
-            file.write("|".join(parameters.get(name, "") for name in ("function", "symbol", "outputsize", "apikey")) + "\n")
+            file.write(
+                "|".join(parameters.get(name, "") for name in ("function", "symbol", "outputsize", "apikey")) + "\n"
+            )
         if parameters["symbol"] not in answers:
             raise TimeoutError(f"query?apikey=made+up%2Fkey timed out for the key {parameters['apikey']}")
         return answers[parameters["symbol"]]
@@ -71,8 +73,12 @@ def test_a_run_checks_every_reply_and_lands_the_accepted_ones(spark, lake, tmp_p
     assert outcomes.where("status <> 'ok' AND payload IS NOT NULL").isEmpty()
 
     failed = [symbol for symbol, status, _ in expected if status != "ok"]
-    assert_rows(replies.run_summary(outcomes), [(7, 16, 5, 2, failed)], "run_id n_requests n_saved n_empty failed_symbols")
-    assert sorted(log.read_text().splitlines()) == sorted(f"{DAILY_ENDPOINT}|{symbol}|compact|{KEY}" for symbol in symbols[:-1])
+    assert_rows(
+        replies.run_summary(outcomes), [(7, 16, 5, 2, failed)], "run_id n_requests n_saved n_empty failed_symbols"
+    )
+    assert sorted(log.read_text().splitlines()) == sorted(
+        f"{DAILY_ENDPOINT}|{symbol}|compact|{KEY}" for symbol in symbols[:-1]
+    )
     assert "made" not in str(rows_of(lake["bronze.attempts"].read()))
 
 
@@ -122,7 +128,10 @@ def test_quota_usage_counts_each_utc_day_apart(spark):
         ("2026-03-16T23:59:59", "a", 503, '{"Note": "n"}'),
         ("2026-03-17T00:00:00", "A", 200, '{"Note": "n", "Error Message": "e"}'),
     ]
-    rows = [(n, 1, 9, symbol, DAILY_ENDPOINT, sent, status, body, None) for n, (sent, symbol, status, body) in enumerate(calls)]
+    rows = [
+        (n, 1, 9, symbol, DAILY_ENDPOINT, sent, status, body, None)
+        for n, (sent, symbol, status, body) in enumerate(calls)
+    ]
     expected = [(9, "2026-03-16", 3, 1, "2026-03-16T23:59:58", 1, 1), (9, "2026-03-17", 1, 0, None, 0, 0)]
     assert_rows(replies.quota_usage(frame(spark, schemas.API_RESPONSES, rows), quota=2), expected)
 
@@ -136,7 +145,12 @@ def test_the_inventory_lists_every_file_even_hidden_and_empty_ones(spark, lake):
         "batch/A_20260429_101500.csv": "date",
     }
     write_files(lake.landing, contents)
-    details = [("stocks", "2026-04-29", 256, 0.2), ("stocks", "2026-04-30", 0, 0.0), ("stocks", None, 2, 0.0), ("batch", None, 4, 0.0)]
+    details = [
+        ("stocks", "2026-04-29", 256, 0.2),
+        ("stocks", "2026-04-30", 0, 0.0),
+        ("stocks", None, 2, 0.0),
+        ("batch", None, 4, 0.0),
+    ]
     expected = [(path, *detail) for path, detail in zip(contents, details)]
     columns = "path feed ingest_date size_bytes size_kb"
     assert_rows(landing_inventory(spark, lake.landing), expected, columns)

@@ -55,15 +55,22 @@ def test_market_days_follow_clock_changes_and_fall_back_to_utc(spark):
     markets = frame(spark, schemas.MARKETS, [("NY", "", "America/New_York", "", []), ("BAD", "", "Mars/Base", "", [])])
     listings = frame(spark, schemas.LISTINGS, [("A", None, "NY"), ("B", None, "BAD")])
     instants = ["2026-03-08T04:30", "2026-03-09T03:59:59", "2026-03-09T04:30"]
-    ticks = [(n, "A", instant, 1, 1) for n, instant in enumerate(instants)] + [(8, "B", instants[0], 1, 1), (9, "C", instants[0], 1, 1)]
-    expected = [("A", f"2026-03-0{n}", "America/New_York") for n in (7, 8, 9)] + [(symbol, "2026-03-08", "UTC") for symbol in "BC"]
-    assert_rows(intraday.local_daily_ohlcv(ticks_of(spark, ticks), listings, markets), expected, "symbol trade_date time_zone")
+    ticks = [(n, "A", instant, 1, 1) for n, instant in enumerate(instants)]
+    ticks += [(8, "B", instants[0], 1, 1), (9, "C", instants[0], 1, 1)]
+    expected = [("A", f"2026-03-0{n}", "America/New_York") for n in (7, 8, 9)]
+    expected += [(symbol, "2026-03-08", "UTC") for symbol in "BC"]
+    assert_rows(
+        intraday.local_daily_ohlcv(ticks_of(spark, ticks), listings, markets), expected, "symbol trade_date time_zone"
+    )
 
 
 def test_realized_volatility_skips_empty_slots_and_stays_within_the_day(spark):
     prices = {"02T10:00": 50, "02T10:04:59": 10, "02T10:05": 20, "02T15:00": 5, "03T00:00": 99}
     ticks = ticks_of(spark, [(n, "A", f"2026-03-{when}", price, 1) for n, (when, price) in enumerate(prices.items())])
-    expected = [("A", "2026-03-02", 2, math.hypot(math.log(2), math.log(4)), math.log(4)), ("A", "2026-03-03", 0, None, None)]
+    expected = [
+        ("A", "2026-03-02", 2, math.hypot(math.log(2), math.log(4)), math.log(4)),
+        ("A", "2026-03-03", 0, None, None),
+    ]
     assert_rows(intraday.realized_volatility(ticks), expected)
 
 
@@ -81,7 +88,9 @@ def test_exactly_ten_minutes_is_timely_either_way(spark):
 def test_spikes_are_the_same_as_from_ordering_each_whole_day(spark):
     ticks, expected = random_ticks(600, seconds=1200), []
     for symbol, trade_date in {(tick[1], tick[2].date()) for tick in ticks}:
-        trades = sorted((tick[2], tick[0], tick[3]) for tick in ticks if (tick[1], tick[2].date()) == (symbol, trade_date))
+        trades = sorted(
+            (tick[2], tick[0], tick[3]) for tick in ticks if (tick[1], tick[2].date()) == (symbol, trade_date)
+        )
         for place, (_, seq, price) in enumerate(trades):
             around = [trade[2] for trade in trades[max(place - 5, 0) : place] + trades[place + 1 : place + 6]]
             if len(around) >= 4 and abs(price - median(around)) * 5 > median(around):
@@ -109,8 +118,12 @@ def test_each_quote_meets_the_last_trade_that_is_not_too_old(spark):
 def test_trades_are_checked_against_the_bars_range(spark):
     ticks = ticks_of(spark, [(n, symbol, "2026-03-02T10:00", 8 + n % 5, 1) for n, symbol in enumerate("AAAAABC")])
     bars = frame(spark, BARS, [("A", "2026-03-02", None, 11, 9, 10, 1), ("B", "2026-03-02", None, None, 9, 10, 1)])
-    checked = reconcile.ticks_against_bars(ticks, bars, frame(spark, schemas.LISTINGS, []), frame(spark, schemas.MARKETS, []))
-    assert_rows(checked.drop("trade_date"), [("A", 5, 12, 10, 2, 2), ("B", 1, 8, 10, -2, None), ("C", 1, 9, None, None, None)])
+    checked = reconcile.ticks_against_bars(
+        ticks, bars, frame(spark, schemas.LISTINGS, []), frame(spark, schemas.MARKETS, [])
+    )
+    assert_rows(
+        checked.drop("trade_date"), [("A", 5, 12, 10, 2, 2), ("B", 1, 8, 10, -2, None), ("C", 1, 9, None, None, None)]
+    )
 
 
 def test_polling_gaps_lie_between_a_poll_and_a_half_and_a_closed_market(spark):

@@ -4,7 +4,18 @@ import json
 
 import pytest
 
-from tests.support import BARS, assert_rows, at, daily_document, data_dir, deliver, files_of, frame, stored_files, write_files
+from tests.support import (
+    BARS,
+    assert_rows,
+    at,
+    daily_document,
+    data_dir,
+    deliver,
+    files_of,
+    frame,
+    stored_files,
+    write_files,
+)
 from tickflow import cli, schemas
 from tickflow.operators.reconcile import feed_disagreements
 from tickflow.plans import gold, refresh, silver
@@ -22,7 +33,9 @@ HISTORY = {"batch/A_20260310_080000.csv": "date,close,volume\n2026-03-02,77,7\n2
 
 
 def trade(day_of_month, price):
-    return json.dumps({"symbol": "A", "ts": f"2026-03-0{day_of_month}T10:00:00Z", "seq": 1, "price": price, "volume": 5})
+    return json.dumps(
+        {"symbol": "A", "ts": f"2026-03-0{day_of_month}T10:00:00Z", "seq": 1, "price": price, "volume": 5}
+    )
 
 
 def test_each_day_comes_from_the_best_feed_and_a_second_run_changes_nothing(spark, lake):
@@ -31,17 +44,23 @@ def test_each_day_comes_from_the_best_feed_and_a_second_run_changes_nothing(spar
         "stocks": files_of(spark, DAILY),
         "batch": files_of(spark, HISTORY),
         "streaming": frame(spark, schemas.BROKER_MESSAGES, messages),
-        "api": frame(spark, schemas.QUOTE_SNAPSHOTS, [(1, "2026-03-05", trade(4, 99)), (2, "2026-03-05", trade(5, 15))]),
+        "api": frame(
+            spark, schemas.QUOTE_SNAPSHOTS, [(1, "2026-03-05", trade(4, 99)), (2, "2026-03-05", trade(5, 15))]
+        ),
     }
     refresh.refresh_layers(lake, deliveries, NOW)
     raw = stored_files(f"{lake.root}/bronze")
     refresh.refresh_layers(lake, deliveries, NOW)
 
     assert stored_files(f"{lake.root}/bronze") == raw
-    days = spark.sql("SELECT feed, m.close, volume, ma_7d FROM gold.daily_metrics m JOIN gold.moving_averages USING (symbol, trade_date)")
+    days = spark.sql(
+        "SELECT feed, m.close, volume, ma_7d FROM gold.daily_metrics m "
+        "JOIN gold.moving_averages USING (symbol, trade_date)"
+    )
     assert_rows(days, [("stocks", 10, 100, 10), ("batch", 11, 7, 10.5), ("streaming", 12, 5, 11), ("api", 15, 5, 12)])
     assert_rows(spark.sql("SELECT period_return, return_rank FROM gold.comparison WHERE period = 'week'"), [(0.5, 1)])
-    failures = [("stocks", "price_positive")] + [("batch", rule) for rule in ("price_positive", "time_present", "volume_present")]
+    failures = [("batch", rule) for rule in ("price_positive", "time_present", "volume_present")]
+    failures += [("stocks", "price_positive")]
     assert_rows(lake["reports.rule_counts"].read().where("n_failed = 1"), failures, "feed rule")
     assert_rows(lake["quarantine.batch"].read(), [("2026-03-04",)], "raw_text")
 
@@ -79,12 +98,22 @@ def test_a_refresh_reports_what_a_correction_moves_and_equals_a_rebuild(spark, l
 
     silver.merge_bars(lake, fetched((2, "A", "2025-12-31", 10), (3, "A", "2026-01-02", 20), (4, "B", "2026-01-02", 5)))
     gold.publish_gold(lake, lake["silver.bars"].read(), ["gold.moving_averages"])
-    increment = fetched((5, "A", "2025-12-31", 12), (1, "A", "2026-01-02", 99), (6, "B", "2026-01-02", 5), (7, "B", "2026-01-05", 7), (8, "B", "2026-01-05", 0))
+    increment = fetched(
+        (5, "A", "2025-12-31", 12),
+        (1, "A", "2026-01-02", 99),
+        (6, "B", "2026-01-02", 5),
+        (7, "B", "2026-01-05", 7),
+        (8, "B", "2026-01-05", 0),
+    )
     for _ in range(2):
         silver.merge_bars(lake, increment)
 
     changes = gold.refresh_moving_averages(lake, increment)
-    assert_rows(changes, [("A", "updated", 12, 10), ("A", "updated", 16, 15), ("B", "inserted", 6, None)], "symbol change ma_7d old_ma_7d")
+    assert_rows(
+        changes,
+        [("A", "updated", 12, 10), ("A", "updated", 16, 15), ("B", "inserted", 6, None)],
+        "symbol change ma_7d old_ma_7d",
+    )
     assert_rows(spark.table("gold.moving_averages"), [("A", 12), ("A", 16), ("B", 5), ("B", 6)], "symbol ma_30d")
     assert gold.refresh_moving_averages(lake, increment).isEmpty()
     assert_rows(lake["quarantine.bars"].read(), [(8,)], "bar_id")

@@ -79,7 +79,9 @@ def test_touching_the_long_average_is_no_crossover(spark):
 
 
 def test_a_volume_spike_lies_strictly_above_the_multiple(bars):
-    volumes = F.get(F.lit([1, 1, 3, 7, -5, -5, 9, 7]), F.array_position(F.lit(DAYS), F.col("trade_date")).cast("int") - 1)
+    volumes = F.get(
+        F.lit([1, 1, 3, 7, -5, -5, 9, 7]), F.array_position(F.lit(DAYS), F.col("trade_date")).cast("int") - 1
+    )
     spikes = signals.volume_spikes(bars.where("symbol = 'AAA'").withColumn("volume", volumes), lookback=2)
     assert_rows(spikes, [(DAYS[3], 2, 3.5), (DAYS[7], 2, 3.5)], "trade_date avg_volume volume_ratio")
 
@@ -106,7 +108,12 @@ def test_top_movers_break_ties_by_symbol_and_skip_unchanged_closes(spark):
 
 def test_each_year_is_rebased_to_the_last_close_before_it(spark):
     rebased = cross_section.rebased_performance(bars_of(spark, {"A": [10, 20, 30], "B": [None, None, 7]}, "2024-12-30"))
-    expected = [("A", "2024-12-30", 100, None), ("A", "2024-12-30", 200, None), ("A", "2024-12-31", 150, 1), ("B", "2025-01-01", 100, 0)]
+    expected = [
+        ("A", "2024-12-30", 100, None),
+        ("A", "2024-12-30", 200, None),
+        ("A", "2024-12-31", 150, 1),
+        ("B", "2025-01-01", 100, 0),
+    ]
     assert_rows(rebased, expected, "symbol base_date rebased share_beaten")
 
 
@@ -138,7 +145,12 @@ def test_the_stalest_symbols_are_fetched_first_within_the_quota(spark, bars):
     watchlist = frame(spark, schemas.WATCHLIST, [(n, 1, symbol) for n, symbol in enumerate(watched)])
     known = bars.where("symbol <> 'FLAT' OR trade_date < '2024-01-05'")
     plan = coverage.refetch_plan(watchlist, known, date(2024, 1, 9), calls_per_day=3)
-    expected = [("NEW", 1, 1, None, True), ("ONE", 2, 1, None, True), ("new", 3, 1, None, True), ("FLAT", 4, 2, 3, False)]
+    expected = [
+        ("NEW", 1, 1, None, True),
+        ("ONE", 2, 1, None, True),
+        ("new", 3, 1, None, True),
+        ("FLAT", 4, 2, 3, False),
+    ]
     assert_rows(plan, expected, "symbol call_no plan_day weekdays_behind needs_history")
 
 

@@ -32,7 +32,9 @@ def plan_of(spark, capsys):
     """The plan that large tables would get, of which none is small enough to broadcast unasked."""
 
     def explain(rows, mode="simple"):
-        with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with with_settings(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        ):
             rows.explain(mode)
         return capsys.readouterr().out
 
@@ -67,7 +69,9 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(spark, plan_of):
 
 def test_a_published_table_is_pruned_by_its_partitions(spark, lake, plan_of):
     publish_gold(lake, bars_of(spark, {"A": [1, 2]}), ["gold.volatility"])
-    assert re.search(r"PartitionFilters: \[.*= month", plan_of(spark.sql("SELECT * FROM gold.volatility WHERE period = 'month'")))
+    assert re.search(
+        r"PartitionFilters: \[.*= month", plan_of(spark.sql("SELECT * FROM gold.volatility WHERE period = 'month'"))
+    )
 
 
 @pytest.mark.parametrize("name", RELATIONAL_JOBS)

@@ -44,13 +44,18 @@ def is_json_object(text: str) -> bool:
 def test_objects_are_exactly_what_a_strict_parser_takes_for_one(spark, cases):
     texts = [text for whole, (place, filler) in cases for text in (whole, whole[:place] + filler + whole[place + 1 :])]
     parsed = with_object(frame(spark, "text string", [(text,) for text in texts]), "members", F.col("text"), TEXT_MAP)
-    assert_rows(parsed.select("text", F.col("members").isNotNull().alias("taken")), zip(texts, map(is_json_object, texts)))
+    assert_rows(
+        parsed.select("text", F.col("members").isNotNull().alias("taken")), zip(texts, map(is_json_object, texts))
+    )
 
 
 @few_examples
 @given(st.lists(st.tuples(symbols, dates, prices, volumes, instants), min_size=40, max_size=60))
 def test_every_bar_is_kept_or_rejected_and_the_newest_valid_one_stands(spark, drawn):
-    rows = [(n, symbol, each, None, None, None, close, volume, "batch", fetched) for n, (symbol, each, close, volume, fetched) in enumerate(drawn)]
+    rows = [
+        (n, symbol, each, None, None, None, close, volume, "batch", fetched)
+        for n, (symbol, each, close, volume, fetched) in enumerate(drawn)
+    ]
     deliveries = frame(spark, schemas.DAILY_BARS, rows).repartition(3)
     kept, rejected = apply_expectations(deliveries, BAR_RULES)
     assert rows_of(kept.select("bar_id").union(rejected.select("bar_id"))) == [(n,) for n in range(len(rows))]

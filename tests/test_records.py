@@ -14,7 +14,10 @@ ARRIVAL = "2026-03-16T12:00:00"
 
 
 def documents_of(spark, **payloads):
-    contents = {f"stocks/ingest_date=2026-04-29/{symbol}_20260429_101500.json": text for symbol, text in payloads.items()}
+    contents = {
+        f"stocks/ingest_date=2026-04-29/{symbol}_20260429_101500.json": text
+        for symbol, text in payloads.items()
+    }
     return bronze.daily_documents(files_of(spark, contents))
 
 
@@ -60,13 +63,20 @@ def test_csv_columns_go_by_each_files_header(spark):
         "batch/stray.csv": "date,close,volume\n2024-01-02,1,1",
     }
     records = flatten_history(bronze.history_lines(files_of(spark, contents)))
-    expected = [("A", "2024-01-02", 11, None), ("A", None, None, None), ("B", "2024-01-02", None, 7), ("B", None, None, None)]
+    expected = [
+        ("A", "2024-01-02", 11, None),
+        ("A", None, None, None),
+        ("B", "2024-01-02", None, 7),
+        ("B", None, None, None),
+    ]
     assert_rows(records, expected, "symbol trade_date close volume")
 
 
 def test_a_quote_without_a_time_is_as_of_its_arrival(spark):
     payloads = {
-        '{"symbol": " a ", "ts": "2026-03-16T13:00:00+02:00", "price": 1.5, "volume": "-3"}': ("a", "2026-03-16T11:00:00", 1.5, -3),
+        '{"symbol": " a ", "ts": "2026-03-16T13:00:00+02:00", "price": 1.5, "volume": "-3"}': (
+            "a", "2026-03-16T11:00:00", 1.5, -3
+        ),
         '{"symbol": 12, "ts": " ", "price": "2"}': ("12", ARRIVAL, 2, None),
         '{"symbol": true, "ts": null}': (None, ARRIVAL, None, None),
         '{"symbol": "true", "ts": "noon"}': ("true", None, None, None),
@@ -80,7 +90,11 @@ def test_a_quote_without_a_time_is_as_of_its_arrival(spark):
 
 def test_events_come_from_any_broker_and_need_their_own_time(spark):
     bodies = [b'{"symbol": "A", "seq": 4, "price": "1", "volume": 2}', b"\xff\xfe", None]
-    records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", [(3, n, ARRIVAL, body) for n, body in enumerate(bodies)])
+    records = frame(
+        spark,
+        "partition int, offset bigint, timestamp timestamp, value binary",
+        [(3, n, ARRIVAL, body) for n, body in enumerate(bodies)],
+    )
     events = flatten_events(bronze.raw_events(bronze.messages_from_kafka(records)))
     expected = [(3, 3, True, "A", None, 4), (4099, 3, False, None, None, None), (8195, 3, False, None, None, None)]
     assert_rows(events, expected, "message_id shard_no decoded symbol event_ts seq")
@@ -97,7 +111,8 @@ def test_json_fields_are_found_at_any_depth_and_counted_once_per_document(spark)
     first = [(series, "object"), (f"{series}/*", "object"), (f"{series}/*/v", "number"), (f"{series}/*/v", "string")]
     new = [("a/b", "array"), ("", "object"), ("/t", "null")]
     expected = [("2026-03-01", *field, 1, "2026-03-01") for field in first]
-    expected += [("2026-03-02", series, "object", 1, "2026-03-01")] + [("2026-03-02", *field, 1, "2026-03-02") for field in new]
+    expected += [("2026-03-02", series, "object", 1, "2026-03-01")]
+    expected += [("2026-03-02", *field, 1, "2026-03-02") for field in new]
     assert_rows(infer_json_fields(given), expected, "ingest_date field_path json_type n_documents first_seen")
 
 
@@ -106,5 +121,9 @@ def test_csv_types_go_by_majority_and_ties_to_the_wider_type(spark):
         "batch/A_20260429_101500.csv": "n,when,,n\n1,2024-01-02,x,y\n1.5, ,x,y\ncorrupt",
         "batch/B_20260429_101500.csv": "n,unused",
     }
-    expected = [("n", 2, 0, 1, 1, 0, 0, "decimal"), ("when", 1, 1, 0, 0, 1, 0, "date"), ("unused", 1, 0, 0, 0, 0, 0, "string")]
+    expected = [
+        ("n", 2, 0, 1, 1, 0, 0, "decimal"),
+        ("when", 1, 1, 0, 0, 1, 0, "date"),
+        ("unused", 1, 0, 0, 0, 0, 0, "string"),
+    ]
     assert_rows(infer_csv_columns(bronze.history_tables(files_of(spark, contents))).drop("ingest_date"), expected)

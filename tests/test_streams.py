@@ -41,12 +41,24 @@ def tick(seq, time, price, volume=1, arrival=None, symbol="A"):
 
 
 def body(time, price, volume=1, symbol="A", **more):
-    return json.dumps({"symbol": symbol, "ts": time and f"{on_the_2nd(time)}Z", "price": price, "volume": volume, **more})
+    return json.dumps(
+        {"symbol": symbol, "ts": time and f"{on_the_2nd(time)}Z", "price": price, "volume": volume, **more}
+    )
 
 
 TRADES = (
-    [tick(1, "10:00", 10), tick(2, "10:04", 12, 2), tick(3, "23:00", 99, arrival="10:05"), tick(4, "10:20", 11, 4, "10:10")],
-    [tick(2, "10:04", 12, 2), tick(5, "10:00", 9, 3, "10:10"), tick(6, "10:01", 99, arrival="10:11:01"), tick(7, "10:12", 0)],
+    [
+        tick(1, "10:00", 10),
+        tick(2, "10:04", 12, 2),
+        tick(3, "23:00", 99, arrival="10:05"),
+        tick(4, "10:20", 11, 4, "10:10"),
+    ],
+    [
+        tick(2, "10:04", 12, 2),
+        tick(5, "10:00", 9, 3, "10:10"),
+        tick(6, "10:01", 99, arrival="10:11:01"),
+        tick(7, "10:12", 0),
+    ],
     [tick(8, "10:50", 13), tick(9, "11:20:01", 14), tick(10, "12:30", 15)],
 )
 
@@ -78,7 +90,9 @@ def test_each_tick_is_in_every_sliding_window_that_covers_it(lake):
     run(lake, partial(ticks.stream_sliding_averages, width="10 minutes"), schemas.TICKS, *TRADES[:2])
     early, late = (3, 31 / 3, 6, 61 / 6), (1, 11, 4, 11)
     windows = {"09:55": early, "10:00": early, "10:15": late, "10:20": late}
-    assert_rows(lake["gold.sliding_averages"].read(), [("A", on_the_2nd(start), *row) for start, row in windows.items()])
+    assert_rows(
+        lake["gold.sliding_averages"].read(), [("A", on_the_2nd(start), *row) for start, row in windows.items()]
+    )
 
 
 def test_sessions_span_exactly_the_gap_and_include_the_open_one(lake):
@@ -94,7 +108,11 @@ def test_the_first_arrival_alerts_once_against_the_last_earlier_close(spark, lak
     closes = bars_of(spark, {"A": [50, 100, 70], "NEW": [None, None, 1]}, "2026-02-26")
     alerts.store_previous_closes(lake, closes.union(bars_of(spark, {"OLD": [10]}, "2021-01-04")))
     first = [tick(1, "10:00", "102.9999"), tick(2, "10:01", 103), tick(3, "10:02", 50, symbol="NEW")]
-    second = [tick(4, "09:00", 200, arrival="11:00"), tick(5, "08:00", 97, arrival="11:01"), tick(6, "11:02", 5, symbol="OLD")]
+    second = [
+        tick(4, "09:00", 200, arrival="11:00"),
+        tick(5, "08:00", 97, arrival="11:01"),
+        tick(6, "11:02", 5, symbol="OLD"),
+    ]
     unset_clock = (7, "A", "0001-01-02", 1, 1, on_the_2nd("10:03"))
     run(lake, alerts.stream_price_alerts, schemas.TICKS, [*first, unset_clock])
     forget_last_commit(lake, "gold.price_alerts")
@@ -122,7 +140,12 @@ def test_a_corrected_event_also_corrects_the_days_high(lake):
         return number, 0, on_the_2nd(f"12:0{number}"), text
 
     first = [message(1, body("10:00:00", 10, seq=1)), message(2, body("11:00:00", 99, seq=2)), message(3, "heartbeat")]
-    second = [first[2], message(4, body("11:00:00", 11, 5, seq=2)), message(5, body("09:00:00", 8, seq=3)), message(6, body("10:00:00", -1, seq=1))]
+    second = [
+        first[2],
+        message(4, body("11:00:00", 11, 5, seq=2)),
+        message(5, body("09:00:00", 8, seq=3)),
+        message(6, body("10:00:00", -1, seq=1)),
+    ]
     run(lake, medallion.events_to_gold, schemas.BROKER_MESSAGES, first)
     forget_last_commit(lake, "silver.streaming")
     run(lake, medallion.events_to_gold, schemas.BROKER_MESSAGES, second)
@@ -132,7 +155,11 @@ def test_a_corrected_event_also_corrects_the_days_high(lake):
 
 def test_a_late_old_quote_replaces_nothing_but_a_correction_does(lake):
     first = [(1, on_the_2nd("10:06"), body("10:05:00", 10)), (2, on_the_2nd("10:06"), body("10:05:00", 20, symbol="B"))]
-    second = [(3, on_the_2nd("11:00"), body("10:00:00", 1)), (4, on_the_2nd("11:00"), body("10:05:00", 21, symbol="B")), (5, on_the_2nd("11:00"), body(None, 0))]
+    second = [
+        (3, on_the_2nd("11:00"), body("10:00:00", 1)),
+        (4, on_the_2nd("11:00"), body("10:05:00", 21, symbol="B")),
+        (5, on_the_2nd("11:00"), body(None, 0)),
+    ]
     run(lake, partial(medallion.stream_latest_quotes, every=None), schemas.QUOTE_SNAPSHOTS, first, second)
     assert_rows(lake["gold.latest_quotes"].read(), [("A", 10, 1), ("B", 21, 4)], "symbol price snapshot_id")
 
@@ -149,10 +176,23 @@ def test_new_fields_become_columns_without_rewriting_earlier_rows(lake):
     assert_rows(evolving.describe_fields(evolving.read_with_fields(lake)), [])
     run(lake, job, schemas.QUOTE_SNAPSHOTS, [(1, early, '{"price": 1.10, "never": null}'), (2, early, "[1]")])
     before = stored_files(f"{lake.root}/bronze")
-    run(lake, job, schemas.QUOTE_SNAPSHOTS, [(3, late, '{"price": {"bid": 1}, "Price": "", "a.b `c": [], "payload": 1}')])
+    run(
+        lake,
+        job,
+        schemas.QUOTE_SNAPSHOTS,
+        [(3, late, '{"price": {"bid": 1}, "Price": "", "a.b `c": [], "payload": 1}')],
+    )
 
     assert before.items() <= stored_files(f"{lake.root}/bronze").items()
     table = evolving.read_with_fields(lake)
     new = [(key, 1, late, late) for key in ("Price", "a.b `c", "payload")]
     assert_rows(evolving.describe_fields(table), [("price", 2, early, late), ("never", 0, None, None), *new])
     assert_rows(table, [(1, "1.10"), (2, None), (3, '{"bid":1}')], "snapshot_id field_price")
+
+
+def test_a_flood_of_keys_is_kept_without_a_column_for_each(lake):
+    snapshots = [(n, on_the_2nd("10:00"), json.dumps({"price": 1, f"id{n}": n})) for n in range(3)]
+    run(lake, partial(evolving.stream_with_fields, every=None, max_fields=1), schemas.QUOTE_SNAPSHOTS, snapshots)
+    table = evolving.read_with_fields(lake)
+    assert [column for column in table.columns if column.startswith("field_")] == ["field_price"]
+    assert_rows(evolving.describe_fields(table), [("price", 3), ("id0", 1), ("id1", 1), ("id2", 1)], "field n_values")

@@ -62,7 +62,9 @@ def test_a_merge_that_died_while_swapping_a_partition_loses_nothing(table, monke
 def test_an_append_ignores_what_a_crashed_one_left_uncommitted(spark, table):
     table.append(frame(spark, SCHEMA, [("a", MAY, 1)]))
     [written] = stored_files(table.path)
-    leftover = Path(table.path, "_temporary/0/task_202401010000_0001_m_000000", written.parent.name, "part-left.parquet")
+    leftover = Path(
+        table.path, "_temporary/0/task_202401010000_0001_m_000000", written.parent.name, "part-left.parquet"
+    )
     leftover.parent.mkdir(parents=True)
     shutil.copy(written, leftover)
     table.append_unseen(frame(spark, SCHEMA, [("a", MAY, 9), ("b", MAY, 1)]), ["key"])

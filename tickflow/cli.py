@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -61,7 +62,7 @@ def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh_from_landing(Lake(spark, options.lake))
+    refresh_from_landing(Lake(spark, options.lake), json_fields=options.json_fields, csv_fields=options.csv_fields)
 
 
 def stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     requests.add_argument("--quotes", action="store_true", help="request current prices instead of daily series")
     requests.add_argument("--connections", type=int, help="how many requests may be under way at once")
 
-    command("refresh", refresh, "load what has landed into bronze, then rebuild silver and gold")
+    rebuild = command("refresh", refresh, "load what has landed into bronze, then rebuild silver and gold")
+    rebuild.add_argument("--json-fields", type=json.loads, help='other keys of a daily bar, as {"close": "4. close"}')
+    rebuild.add_argument("--csv-fields", type=json.loads, help='other CSV headers, as {"date": "timestamp"}')
 
     quotes = command("stream-quotes", stream_quotes, "take quote snapshots through all layers to daily bars")
     quotes.add_argument("--source", help="a folder of Parquet snapshots; else those that `fetch --quotes` lands")

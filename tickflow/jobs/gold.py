@@ -53,8 +53,9 @@ def gold_incremental_refresh(
 
 def dashboard_symbol_overview(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each listed stock's latest price, trend and 52-week range, in SQL from the published tables."""
+    lake = lake or Lake.scratch(spark, "dashboard")
     with cached(inputs.bars(spark, data_dir)) as bars:
-        gold.publish_gold(lake or Lake.scratch(spark, "dashboard"), bars, ["gold.daily_metrics", "gold.moving_averages"])
+        gold.publish_gold(lake, bars, ["gold.daily_metrics", "gold.moving_averages"])
     return gold.symbol_overview(read_dataset(spark, data_dir, "listings"))
 
 

@@ -21,12 +21,16 @@ def _silver(spark: SparkSession, data_dir: str, feed: Feed, lake: Lake | None, n
     return silver.build_silver(lake, feed, raw_feed(spark, data_dir, feed.name), now)
 
 
-def silver_daily_bars(spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK) -> DataFrame:
+def silver_daily_bars(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK
+) -> DataFrame:
     """Typed, valid daily bars from the JSON documents; the newest fetch of each day stands."""
     return _silver(spark, data_dir, STOCKS, lake, now)
 
 
-def silver_history_bars(spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK) -> DataFrame:
+def silver_history_bars(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK
+) -> DataFrame:
     """Typed, valid daily bars from the CSV history; the newest download of each day stands."""
     return _silver(spark, data_dir, BATCH, lake, now)
 
@@ -67,12 +71,15 @@ def daily_responses_to_gold(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK
 ) -> DataFrame:
     """The daily run from service replies to published averages; returns each bar with its averages."""
-    gold = refresh.run_daily(lake or Lake.scratch(spark, "daily-run"), read_dataset(spark, data_dir, "api_responses"), now)
+    responses = read_dataset(spark, data_dir, "api_responses")
+    gold = refresh.run_daily(lake or Lake.scratch(spark, "daily-run"), responses, now)
     averages = gold["gold.moving_averages"].select(*BAR_KEY, "ma_7d", "ma_30d")
     return gold["gold.daily_metrics"].select(*BAR_KEY, "close", "volume").join(averages, list(BAR_KEY))
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK) -> DataFrame:
+def refresh_all_layers(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK
+) -> DataFrame:
     """All four feeds through bronze and silver to the four gold tables; returns each day with its month."""
     deliveries = {feed: read_dataset(spark, data_dir, dataset) for feed, dataset in FEED_DATASETS.items()}
     gold = refresh.refresh_layers(lake or Lake.scratch(spark, "all-layers"), deliveries, now)

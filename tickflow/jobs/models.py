@@ -22,7 +22,9 @@ def _report_errors(forecast: forecasts.Forecast, model: str, lake: Lake | None)
     log.info("The %s forecast is %s; its errors on the later dates are in %s", model, forecast.model, report.path)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, lake: Lake | None = None, split: date = TEST_FROM) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, split: date = TEST_FROM
+) -> DataFrame:
     """Each stock's volatility over its next seven bars, learned before ``split`` and tested from it on."""
     forecast = forecasts.forecast_volatility(bars(spark, data_dir), split)
     _report_errors(forecast, "volatility", lake)

@@ -50,7 +50,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_feeds(Feed.fates, inputs.raw_feeds(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, lake: Lake | None = None, max_fail_rate: float = 0.03) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_fail_rate: float = 0.03
+) -> DataFrame:
     """Refuse the deliveries of bars that fail the rules too often, and write the passing rows of the others."""
     deliveries = read_dataset(spark, data_dir, "daily_bars")
     return silver.gate_deliveries(lake or Lake.scratch(spark, "gate"), deliveries, max_fail_rate).drop("failed_rules")

@@ -67,11 +67,12 @@ def risk_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
 
 def _band_centres(profiles: DataFrame, k: int) -> list[Point]:
     """The means of ``k`` runs of equal length in order of volatility, the longer runs first."""
-    ordered = tally_in_order(
-        profiles.withColumn("all", F.lit(0)), ["all"], ["volatility", "symbol", "log_volume"], magnitude_band(F.col("volatility"))
-    )
+    together = profiles.withColumn("all", F.lit(0))
+    order = ["volatility", "symbol", "log_volume"]
+    ordered = tally_in_order(together, ["all"], order, magnitude_band(F.col("volatility")))
     place, short, n_long = F.col("n_before"), F.floor(F.col("n_total") / k), F.col("n_total") % k
-    band = F.when(place < n_long * (short + 1), F.floor(place / (short + 1))).otherwise(F.floor((place - n_long) / short))
+    in_long_run = place < n_long * (short + 1)
+    band = F.when(in_long_run, F.floor(place / (short + 1))).otherwise(F.floor((place - n_long) / short))
     means = ordered.groupBy(band.alias("band")).agg(*map(F.avg, FEATURES)).drop("band")
     return sorted(map(tuple, means.collect()))
 

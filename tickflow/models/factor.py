@@ -30,7 +30,8 @@ def common_factor(returns: DataFrame, min_returns: int = 30, seed: int = 0) -> D
     squares add up to 1 and their sum isn't negative.
     """
     change, history = F.col("daily_return"), Window.partitionBy("symbol")
-    usable = (F.count(change).over(history) >= min_returns) & (F.min(change).over(history) < F.max(change).over(history))
+    moves = F.min(change).over(history) < F.max(change).over(history)
+    usable = moves & (F.count(change).over(history) >= min_returns)
     score = F.try_divide(change - F.avg(change).over(history), F.stddev_samp(change).over(history))
     scores = returns.withColumns({"usable": usable, "daily_return": score}).where("usable")
     series = pin(return_series(scores))
@@ -45,14 +46,18 @@ def common_factor(returns: DataFrame, min_returns: int = 30, seed: int = 0) -> D
         for batch in batches:
             points = points_of(batch)
             loading = np.bincount(points.owner, points.value * weights[np.searchsorted(calendar, points.day)])
-            yield pa.record_batch({"symbol": batch["symbol"], "n_returns": np.bincount(points.owner), "loading": loading})
+            yield pa.record_batch(
+                {"symbol": batch["symbol"], "n_returns": np.bincount(points.owner), "loading": loading}
+            )
 
     share = float(explained / squares.sum()) if daily else 0.0
     fitted = series.mapInArrow(loadings, "symbol string, n_returns bigint, loading double")
     return fitted.withColumn("explained_share", F.lit(share))
 
 
-def _leading_direction(series: DataFrame, calendar: np.ndarray, start: np.ndarray, seed: int) -> tuple[np.ndarray, float]:
+def _leading_direction(
+    series: DataFrame, calendar: np.ndarray, start: np.ndarray, seed: int
+) -> tuple[np.ndarray, float]:
     """Day weights ``w`` for which ``Z' w`` are the best unit loadings, and what those explain.
 
     Block Lanczos: each pass extends an orthonormal basis by the products of its newest vectors.

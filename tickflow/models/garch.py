@@ -21,7 +21,10 @@ _NEIGHBOURS = np.stack(np.meshgrid([-1.0, 0.0, 1.0], [-1.0, 0.0, 1.0]), axis=-1)
 _STEPS = (0.6, 0.4, 0.25, 0.15, 0.1, 0.05, 0.02)
 _SERIES_PER_FIT = 256
 
-_FITS = "symbol string, n_returns bigint, last_day int, variance double, alpha double, beta double, ratio double, gain double"
+_FITS = (
+    "symbol string, n_returns bigint, last_day int, variance double, alpha double, beta double, ratio double, "
+    "gain double"
+)
 
 
 def fit_garch(returns: DataFrame, min_returns: int = 60) -> DataFrame:

@@ -15,6 +15,7 @@ from tickflow.session import pin
 MIN_SHARED_DAYS = 60
 
 _RANK_DECIMALS = 9
+_LINKS = "symbol string, linked_to string, n_links bigint"
 
 
 def correlated_pairs(
@@ -40,7 +41,8 @@ def closest_peers(
 
     A symbol's best overall are among its best in each tile, so only those are shuffled.
     """
-    finalists = map_all_tiles(returns, min_days, partial(_best_both_ways, peers=peers), f"{CELLS}, level double", block_size)
+    best = partial(_best_both_ways, peers=peers)
+    finalists = map_all_tiles(returns, min_days, best, f"{CELLS}, level double", block_size)
     best_first = Window.partitionBy("symbol").orderBy(F.desc("level"), "peer")
     return (
         finalists.withColumn("peer_rank", F.row_number().over(best_first))
@@ -62,7 +64,7 @@ def correlation_groups(
     costs rows in proportion to its members, not to their pairs.
     """
     summary = partial(_link_summary, min_correlation=min_correlation)
-    links = pin(map_all_tiles(returns, min_days, summary, "symbol string, linked_to string, n_links bigint", block_size))
+    links = pin(map_all_tiles(returns, min_days, summary, _LINKS, block_size))
     roots = connected_components(links.select("symbol", "linked_to")).toDF("symbol", "group_symbol")
     # Sizes are joined to the linked symbols alone; they are counted, so a giant group is one row.
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))

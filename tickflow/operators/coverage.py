@@ -35,7 +35,8 @@ def missing_trading_days(bars: DataFrame, listings: DataFrame, markets: DataFram
         .withColumn("previous", F.lag(day).over(by_day()))
         .where(weekdays_between(previous, F.date_sub(day, 1)) > 0)
     )
-    missing = F.filter(F.sequence(F.unix_date(previous) + 1, F.unix_date(day) - 1), lambda n: is_trading(F.date_from_unix_date(n)))
+    days_between = F.sequence(F.unix_date(previous) + 1, F.unix_date(day) - 1)
+    missing = F.filter(days_between, lambda number: is_trading(F.date_from_unix_date(number)))
     return (
         stretches.withColumn("missing", missing)
         .select(

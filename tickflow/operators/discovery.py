@@ -33,8 +33,12 @@ def infer_json_fields(documents: DataFrame) -> DataFrame:
     field, ``*``. Documents are first reduced to their outlines and counted, so that the descent,
     one level at a time, visits each distinct shape once.
     """
-    objects = with_object(documents, "_object", F.col("payload"), text_fields(["_"])).where(F.col("_object").isNotNull())
-    shapes = objects.groupBy(*_DELIVERY, outline(F.col("payload")).alias("value")).agg(F.count("*").alias("n_documents"))
+    shapes = (
+        with_object(documents, "_object", F.col("payload"), text_fields(["_"]))
+        .where(F.col("_object").isNotNull())
+        .groupBy(*_DELIVERY, outline(F.col("payload")).alias("value"))
+        .agg(F.count("*").alias("n_documents"))
+    )
     shape = [*_DELIVERY, "shape_id", "n_documents"]
     parents = shapes.select(
         "*", F.unhex(F.sha2("value", 256)).alias("shape_id"), F.lit(None).cast("string").alias("field_path")

@@ -50,8 +50,8 @@ def tally_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str],
         .agg(F.count("*").alias("n_equal"))
         .withColumn("_earlier_in_band", F.ifnull(F.sum("n_equal").over(within_band), F.lit(0)))
     )
-    n_before = F.col("_in_earlier_bands") + F.col("_earlier_in_band")
-    return values.join(bands, [*group, "_band"]).select(*group, *order, "n_equal", n_before.alias("n_before"), "n_total")
+    n_before = (F.col("_in_earlier_bands") + F.col("_earlier_in_band")).alias("n_before")
+    return values.join(bands, [*group, "_band"]).select(*group, *order, "n_equal", n_before, "n_total")
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str, band: Column) -> DataFrame:

@@ -37,7 +37,8 @@ def _with_refusal(responses: DataFrame) -> DataFrame:
         .when(F.map_contains_key(members, ERROR_KEY), "api_error")
         .when(F.map_contains_key(members, NOTE_KEY), RATE_LIMITED)
     )
-    return with_object(responses, "_members", F.col("payload"), TEXT_MAP).withColumn("refusal", refusal).drop("_members")
+    parsed = with_object(responses, "_members", F.col("payload"), TEXT_MAP)
+    return parsed.withColumn("refusal", refusal).drop("_members")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

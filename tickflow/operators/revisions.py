@@ -46,7 +46,9 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_as_known(deliveries: DataFrame, first: date, last: date, step_days: int = 7, window: int = 30) -> DataFrame:
+def snapshots_as_known(
+    deliveries: DataFrame, first: date, last: date, step_days: int = 7, window: int = 30
+) -> DataFrame:
     """Each symbol's latest close and moving average as known at regular cut-offs from ``first`` to ``last``.
 
     A cut-off is midnight UTC and sees only what was fetched strictly before it. Each version of a
@@ -59,7 +61,8 @@ def snapshots_as_known(deliveries: DataFrame, first: date, last: date, step_days
 
     # Ordering a whole symbol, not each bar, gives the partitioning that all later steps need.
     in_order = Window.partitionBy("symbol").orderBy("trade_date", "first_cutoff")
-    replaced_at = F.when(F.lead("trade_date").over(in_order) == F.col("trade_date"), F.lead("first_cutoff").over(in_order))
+    is_replaced = F.lead("trade_date").over(in_order) == F.col("trade_date")
+    replaced_at = F.when(is_replaced, F.lead("first_cutoff").over(in_order))
     known = (
         deduplicate(seen, [*BAR_KEY, "first_cutoff"], BAR_VERSION)
         .withColumn("last_cutoff", F.ifnull(replaced_at, F.lit(n_cutoffs)) - 1)

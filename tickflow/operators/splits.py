@@ -23,7 +23,8 @@ def adjust_for_splits(bars: DataFrame, ratios: Sequence[int] = SPLIT_RATIOS, tol
     moves = bars.withColumns({"_step": before / own, "_wider_step": two_before / after})
 
     def near(ratio: float) -> Column:
-        return (F.abs(F.col("_step") / ratio - 1) <= tolerance) & (F.abs(F.col("_wider_step") / ratio - 1) <= 2 * tolerance)
+        miss, wider_miss = (F.abs(F.col(step) / ratio - 1) for step in ("_step", "_wider_step"))
+        return (miss <= tolerance) & (wider_miss <= 2 * tolerance)
 
     candidates = [each for ratio in ratios for each in (float(ratio), 1 / ratio)]
     marked = moves.withColumn("split_ratio", F.coalesce(*[F.when(near(ratio), ratio) for ratio in candidates]))
@@ -31,6 +32,7 @@ def adjust_for_splits(bars: DataFrame, ratios: Sequence[int] = SPLIT_RATIOS, tol
     shares = F.col("_shares")
     return (
         marked.withColumn("_shares", F.ifnull(F.product("split_ratio").over(later_bars), F.lit(1.0)))
-        .withColumns({"adjusted_close": F.col("close").cast("double") / shares, "adjusted_volume": F.col("volume") * shares})
+        .withColumn("adjusted_close", F.col("close").cast("double") / shares)
+        .withColumn("adjusted_volume", F.col("volume") * shares)
         .drop("_step", "_wider_step", "_shares")
     )

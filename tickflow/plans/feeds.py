@@ -30,7 +30,7 @@ class Feed:
     to_daily_bars: Callable[[DataFrame], DataFrame]
     delivery_id: str | None = None
 
-    def with_fields(self, fields: Fields) -> "Feed":
+    def with_fields(self, fields: Fields | None) -> "Feed":
         """The same JSON feed under other keys, such as ``{"close": "4. close"}``."""
         return replace(self, records=partial(self.records, fields=fields))
 

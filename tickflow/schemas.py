@@ -66,7 +66,9 @@ DAILY_METRICS = (
     f"symbol string, trade_date date, {_OHLCV}, daily_return double, range_pct double, rolling_volatility double, "
     "feed string"
 )
-MOVING_AVERAGES = "symbol string, trade_date date, close decimal(18,4), ma_7d double, n_7d int, ma_30d double, n_30d int"
+MOVING_AVERAGES = (
+    "symbol string, trade_date date, close decimal(18,4), ma_7d double, n_7d int, ma_30d double, n_30d int"
+)
 VOLATILITY = f"{_PERIOD}, n_days bigint, stddev_close double, stddev_return double, avg_volume double"
 COMPARISON = (
     f"{_PERIOD}, first_close decimal(18,4), last_close decimal(18,4), period_return double, return_rank bigint, "

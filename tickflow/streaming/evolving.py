@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from tickflow.streaming.sinks import start_writer
 
 _NAME = "bronze.api_fields"
 _PREFIX = "field_"
+_OTHERS = "other_fields"
 
 
 def field_column(key: str) -> str:
@@ -38,8 +39,8 @@ def stream_with_fields(
 
     Text holds a value of any type, nested ones as JSON, so a field that changes type loses nothing.
     Each micro-batch writes its own partitions with its own columns: earlier files are never
-    rewritten, and a repeated batch replaces only itself. A batch with more than ``max_fields``
-    keys stops the stream instead of flooding the schema.
+    rewritten, and a repeated batch replaces only itself. So that a flood of keys can't swamp the
+    schema, a batch's keys beyond its ``max_fields`` commonest go into the map ``other_fields``.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -47,11 +48,11 @@ def stream_with_fields(
         parsed = with_object(raw_quotes(batch), "members", quote_fractions(F.col("payload")), TEXT_MAP)
         parsed = parsed.withColumn("members", members)
         with cached(parsed):
-            keys = parsed.select(F.explode(F.map_keys("members"))).distinct().take(max_fields + 1)
-            if len(keys) > max_fields:
-                raise ValueError(f"Batch {batch_id} has more than {max_fields} different fields.")
-            fields = [F.try_element_at("members", F.lit(key)).alias(field_column(key)) for (key,) in sorted(keys)]
-            rows = parsed.select("*", *fields, F.lit(batch_id).alias("batch_id")).drop("members")
+            counts = parsed.select(F.explode(F.map_keys("members")).alias("key")).groupBy("key").count()
+            keys = sorted(key for key, _ in counts.orderBy(F.desc("count"), "key").take(max_fields))
+            fields = [F.try_element_at("members", F.lit(key)).alias(field_column(key)) for key in keys]
+            others = F.map_filter("members", lambda key, _: ~key.isin(keys)).alias(_OTHERS)
+            rows = parsed.select("*", *fields, others, F.lit(batch_id).alias("batch_id")).drop("members")
             writer = rows.write.format(lake.format).partitionBy("ingest_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(_path(lake))
 
@@ -61,23 +62,21 @@ def stream_with_fields(
 def read_with_fields(lake: Lake) -> DataFrame:
     """The table with all columns so far; rows from before a column appeared are null in it."""
     if not any(name.startswith("ingest_date=") for name in Location(lake.spark, _path(lake)).names()):
-        return lake["bronze.api"].empty()
+        return lake["bronze.api"].empty().withColumn(_OTHERS, F.lit(None).cast(TEXT_MAP))
     return lake.spark.read.format(lake.format).option("mergeSchema", "true").load(_path(lake))
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
-    """Per field column: its key, how many rows have a value, and when the first and last of them came."""
-
-    def summary(column: str) -> Column:
-        arrival = F.when(F.col(column).isNotNull(), F.col("ingest_ts"))
-        return F.struct(
-            F.lit(field_key(column)).alias("field"),
-            F.count(column).alias("n_values"),
-            F.min(arrival).alias("first_ingest_ts"),
-            F.max(arrival).alias("last_ingest_ts"),
-        )
-
-    row = "struct<field: string, n_values: bigint, first_ingest_ts: timestamp, last_ingest_ts: timestamp>"
-    summaries = [summary(column) for column in table.columns if column.startswith(_PREFIX)]
-    fields = F.array(*summaries) if summaries else F.array().cast(f"array<{row}>")
-    return table.agg(fields.alias("fields")).select(F.inline("fields"))
+    """Per field: its key, how many rows have a value, and when the first and last of them came."""
+    in_columns = [
+        F.struct(F.lit(field_key(column)).alias("key"), F.col(column).alias("value"))
+        for column in table.columns
+        if column.startswith(_PREFIX)
+    ]
+    members = table.select("ingest_ts", F.inline(F.concat(F.map_entries(_OTHERS), F.array(*in_columns))))
+    arrival = F.when(F.col("value").isNotNull(), F.col("ingest_ts"))
+    return members.groupBy(F.col("key").alias("field")).agg(
+        F.count("value").alias("n_values"),
+        F.min(arrival).alias("first_ingest_ts"),
+        F.max(arrival).alias("last_ingest_ts"),
+    )

@@ -16,7 +16,7 @@ _NEVER_TOO_OLD = "36500d"
 def file_stream(spark: SparkSession, folder: str, schema: str, format: str = "parquet", **options: str) -> DataFrame:
     """The files that appear in ``folder``, as a stream with a declared schema."""
     Location(spark, folder).make_folder()
-    return spark.readStream.format(format).schema(schema).options(maxFileAge=_NEVER_TOO_OLD).options(**options).load(folder)
+    return spark.readStream.load(folder, format, schema, **{"maxFileAge": _NEVER_TOO_OLD, **options})
 
 
 def start_writer(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
