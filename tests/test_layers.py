@@ -10,6 +10,7 @@ from tests.support import (
     at,
     daily_document,
     data_dir,
+    day,
     deliver,
     files_of,
     frame,
@@ -19,7 +20,7 @@ from tests.support import (
 from tickflow import cli, schemas
 from tickflow.operators.reconcile import feed_disagreements
 from tickflow.plans import gold, refresh, silver
-from tickflow.plans.feeds import STOCKS
+from tickflow.plans.feeds import STOCKS, STREAMING
 from tickflow.sources import bronze
 from tickflow.sources.service import QUOTE_ENDPOINT
 
@@ -70,6 +71,23 @@ def test_each_day_comes_from_the_best_feed_and_a_second_run_changes_nothing(spar
     assert_rows(gold.symbol_overview(listings), [("A", 15, 10), ("NEW", None, None)], "symbol last_close low_52w")
 
 
+def test_a_regular_run_merges_recent_deliveries_without_reading_older_ones(spark, lake):
+    earlier, later = ({path: content} for path, content in DAILY.items())
+    feeds = [STOCKS, STREAMING]
+
+    def deliveries(files, *message):
+        return {"stocks": files_of(spark, files), "streaming": frame(spark, schemas.BROKER_MESSAGES, [message])}
+
+    refresh.refresh_layers(lake, deliveries(earlier, 1, 0, "2026-03-03", trade(3, 12)), NOW, feeds)
+    # The damage is made up for the test: a run that opened these files would fail.
+    for path in stored_files(f"{lake.root}/bronze"):
+        path.write_bytes(b"unreadable")
+    refresh.refresh_layers(lake, deliveries(later, 2, 0, "2026-03-04", trade(4, 14)), NOW, feeds, day("2026-03-04"))
+
+    assert_rows(spark.table("gold.moving_averages"), [(10, 10), (12, 11), (14, 12)], "close ma_7d")
+    assert_rows(lake["quarantine.stocks"].read(), [("2026-03-03", 0)], "trade_date close")
+
+
 def test_the_layers_are_plain_dataframes_without_a_lake(spark):
     documents = bronze.daily_documents(files_of(spark, DAILY))
     tables = refresh.refine({"stocks": documents}, NOW)

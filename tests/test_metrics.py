@@ -1,14 +1,16 @@
 """Measures on daily bars, against values worked out by hand or by a plain loop."""
 
 import math
-from datetime import date
+import random
+from datetime import date, timedelta
+from itertools import groupby
 from statistics import mean, stdev
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bars_of, frame, rows_of, weekdays
+from tests.support import assert_rows, at, bars_of, frame, rows_of, weekdays
 from tickflow import schemas
 from tickflow.operators import coverage, cross_section, periods, revisions, series, signals, splits
 
@@ -166,6 +168,17 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
     assert_rows(revisions.version_history(fetches), expected, "version_no close valid_from valid_to n_fetches")
 
 
+def test_versions_of_an_endlessly_revised_bar_are_numbered_across_hours(spark):
+    draw = random.Random(4)
+    minutes = sorted(draw.sample(range(300), 120) + draw.sample(range(300, 3000), 80))
+    fetches = [(DAYS[0], draw.choice([1, 1, 2]), at("2026-03-01") + timedelta(minutes=minute)) for minute in minutes]
+    runs = [list(run) for _, run in groupby(fetches, key=lambda fetch: fetch[1])]
+    ends = [run[0][2] for run in runs[1:]] + [None]
+    expected = [(n, run[0][1], run[0][2], end, len(run)) for n, (run, end) in enumerate(zip(runs, ends), 1)]
+    history = revisions.version_history(fetches_of(spark, fetches))
+    assert_rows(history, expected, "version_no close valid_from valid_to n_fetches")
+
+
 def test_later_corrections_never_change_an_earlier_snapshot(spark):
     fetches = fetches_of(spark, [(DAYS[1], 10, "2025-06-01"), (DAYS[1], 20, "2026-01-12"), (DAYS[0], 40, "2026-01-13")])
     snapshots = revisions.snapshots_as_known(fetches, date(2026, 1, 5), date(2026, 1, 19))

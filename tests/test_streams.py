@@ -153,6 +153,20 @@ def test_a_corrected_event_also_corrects_the_days_high(lake):
     assert_rows(lake["quarantine.streaming"].read(), [(3, "heartbeat"), (6, second[3][3])], "message_id raw_text")
 
 
+def test_running_streams_take_new_quotes_to_gold_without_a_restart(lake):
+    inbox = f"{lake.landing}/inbox"
+    queries = medallion.quotes_to_gold(lake, bronze.snapshot_files(lake, inbox), every="100 milliseconds")
+    try:
+        for number, time, price, volume in [(1, "10:05:00", 11, 160), (2, "10:00:00", 10, 100)]:
+            deliver(inbox, schemas.QUOTE_SNAPSHOTS, [(number, on_the_2nd("11:00"), body(time, price, volume))])
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(lake["gold.quote_bars"].read(), [("A", "2026-03-02", 10, 11, 10, 11, 160, 2)])
+
+
 def test_a_late_old_quote_replaces_nothing_but_a_correction_does(lake):
     first = [(1, on_the_2nd("10:06"), body("10:05:00", 10)), (2, on_the_2nd("10:06"), body("10:05:00", 20, symbol="B"))]
     second = [

@@ -62,7 +62,8 @@ def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh_from_landing(Lake(spark, options.lake), json_fields=options.json_fields, csv_fields=options.csv_fields)
+    lake = Lake(spark, options.lake)
+    refresh_from_landing(lake, since=options.since, json_fields=options.json_fields, csv_fields=options.csv_fields)
 
 
 def stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     requests.add_argument("--connections", type=int, help="how many requests may be under way at once")
 
     rebuild = command("refresh", refresh, "load what has landed into bronze, then rebuild silver and gold")
+    rebuild.add_argument("--since", type=date.fromisoformat, help="merge only what was ingested from this date on")
     rebuild.add_argument("--json-fields", type=json.loads, help='other keys of a daily bar, as {"close": "4. close"}')
     rebuild.add_argument("--csv-fields", type=json.loads, help='other CSV headers, as {"date": "timestamp"}')
 

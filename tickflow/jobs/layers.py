@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, raw_feed
+from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, raw_feed, raw_feeds
 from tickflow.operators.cleaning import BAR_KEY
 from tickflow.plans import refresh, silver
 from tickflow.plans.feeds import API, BATCH, FEEDS, STOCKS, STREAMING, Feed
@@ -63,8 +63,9 @@ def silver_upsert_bars(
 
 def unify_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """One daily series per stock: each day from the daily JSON, else the CSV, else trades, else quotes."""
-    clean = {feed: feed.clean(feed.records(raw_feed(spark, data_dir, feed.name))) for feed in FEEDS}
-    return silver.write_unified_bars(lake or Lake.scratch(spark, "unified-bars"), clean)
+    raw = raw_feeds(spark, data_dir)
+    bars = {feed.name: feed.to_daily_bars(feed.clean(feed.records(raw[feed.name]))) for feed in FEEDS}
+    return silver.write_unified_bars(lake or Lake.scratch(spark, "unified-bars"), bars)
 
 
 def daily_responses_to_gold(

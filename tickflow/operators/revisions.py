@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.stats import mean_price
@@ -10,39 +10,57 @@ from tickflow.functions.times import DAY, HOUR, slot, utc_midnight
 from tickflow.operators.cleaning import BAR_KEY, BAR_VERSION, OHLCV, deduplicate
 
 
-def _merge_equal_neighbours(runs: DataFrame, within: list[str]) -> DataFrame:
-    """Join runs of fetches that follow each other with the same values, and number the result."""
-    in_order = Window.partitionBy(*within).orderBy("valid_from")
+def _in_fetch_order(within: str) -> WindowSpec:
+    return Window.partitionBy(*BAR_KEY, within).orderBy("valid_from")
+
+
+def _merge_equal_neighbours(spans: DataFrame, within: str) -> DataFrame:
+    """Join a bar's consecutive spans with equal values, and ``number`` the results.
+
+    A span that already has a number above 1 is known to differ from the one before it, and keeps
+    its distance from that one, which leaves room for spans that are numbered elsewhere.
+    """
+    in_order, number = _in_fetch_order(within), F.col("number")
     changed = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
+    step = F.when(number > 1, number - F.lag(number, 1, 1).over(in_order)).otherwise(changed.cast("int"))
     return (
-        runs.withColumn("changed", changed)
-        .withColumn("version_no", F.count_if("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*within, "version_no", "values")
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_fetches").alias("n_fetches"))
+        spans.withColumns({"step": step, "valid_to": F.ifnull("valid_to", F.lead("valid_from").over(in_order))})
+        .withColumn("number", F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*BAR_KEY, within, "number", "values")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("n_fetches").alias("n_fetches"),
+            F.max("last_hour").alias("last_hour"),
+        )
     )
 
 
 def version_history(deliveries: DataFrame) -> DataFrame:
     """One row per version of each bar, with the span in which it stood and how often it was fetched.
 
-    A return to earlier values is a new version. Equal fetches are first merged within their hour,
-    so a bar that is fetched without end brings only its changes into one task.
+    A return to earlier values is a new version. One bar may be fetched and revised without end, so
+    its fetches are first merged within each hour. Only an hour's first and last span can continue
+    in another hour, and only these are ordered per bar; those between count on from the first.
     """
+    hour = slot("ingest_ts", HOUR)
     fetches = deduplicate(deliveries, [*BAR_KEY, "ingest_ts"], ["bar_id"]).select(
         *BAR_KEY,
-        slot("ingest_ts", HOUR).alias("hour"),
+        hour.alias("hour"),
+        hour.alias("last_hour"),
         F.struct(*OHLCV).alias("values"),
         F.col("ingest_ts").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(1).alias("n_fetches"),
+        F.lit(1).alias("number"),
     )
-    versions = _merge_equal_neighbours(_merge_equal_neighbours(fetches, [*BAR_KEY, "hour"]), list(BAR_KEY))
+    number = F.col("number")
+    inner_hour = F.when((number > 1) & F.col("valid_to").isNotNull(), F.col("hour"))
+    hourly = _merge_equal_neighbours(fetches, "hour").withColumn("inner_hour", inner_hour)
+    versions = _merge_equal_neighbours(hourly, "inner_hour")
+    start = F.when(F.col("inner_hour").isNotNull(), F.first(number).over(_in_fetch_order("last_hour"))).otherwise(0)
     return versions.select(
-        *BAR_KEY,
-        F.col("version_no").cast("int"),
-        "values.*",
-        "valid_from",
-        F.lead("valid_from").over(Window.partitionBy(*BAR_KEY).orderBy("valid_from")).alias("valid_to"),
-        "n_fetches",
+        *BAR_KEY, (start + number).cast("int").alias("version_no"), "values.*", "valid_from", "valid_to", "n_fetches"
     )
 
 

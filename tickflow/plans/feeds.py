@@ -14,12 +14,17 @@ from tickflow.sources.bronze import Fields
 from tickflow.sources.records import flatten_daily, flatten_events, flatten_history, flatten_quotes
 
 
+def _unchanged(bars: DataFrame) -> DataFrame:
+    return bars
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """How one feed is refined.
 
     Of the valid records with the same ``keys``, the greatest in ``newest_by`` stands. Where a feed
-    may deliver a row twice, ``delivery_id`` is equal in the copies, which are one record.
+    may deliver a row twice, ``delivery_id`` is equal in the copies, which are one record. A feed of
+    single prices also has a ``bar_table``, which keeps what ``to_daily_bars`` makes of them.
     """
 
     name: str
@@ -27,8 +32,9 @@ class Feed:
     rules: Rules
     keys: tuple[str, ...]
     newest_by: tuple[str, ...]
-    to_daily_bars: Callable[[DataFrame], DataFrame]
     delivery_id: str | None = None
+    to_daily_bars: Callable[[DataFrame], DataFrame] = _unchanged
+    bar_table: str | None = None
 
     def with_fields(self, fields: Fields | None) -> "Feed":
         """The same JSON feed under other keys, such as ``{"close": "4. close"}``."""
@@ -86,22 +92,19 @@ class Feed:
         )
 
 
-def _unchanged(bars: DataFrame) -> DataFrame:
-    return bars
-
-
 _NEWEST_FILE = ("ingest_ts", "source_file", "close", "volume", "open", "high", "low")
 
-STOCKS = Feed("stocks", flatten_daily, BAR_RULES, BAR_KEY, _NEWEST_FILE, _unchanged)
-BATCH = Feed("batch", flatten_history, BAR_RULES, BAR_KEY, _NEWEST_FILE, _unchanged)
+STOCKS = Feed("stocks", flatten_daily, BAR_RULES, BAR_KEY, _NEWEST_FILE)
+BATCH = Feed("batch", flatten_history, BAR_RULES, BAR_KEY, _NEWEST_FILE)
 STREAMING = Feed(
     "streaming",
     flatten_events,
     EVENT_RULES,
     keys=("symbol", "event_ts", "seq"),
     newest_by=("ingest_ts", "message_id"),
-    to_daily_bars=partial(daily_ohlcv, volume="sum", count_as="n_events"),
     delivery_id="message_id",
+    to_daily_bars=partial(daily_ohlcv, volume="sum", count_as="n_events"),
+    bar_table="gold.event_bars",
 )
 API = Feed(
     "api",
@@ -109,8 +112,9 @@ API = Feed(
     TRADE_RULES,
     keys=("symbol", "event_ts"),
     newest_by=("ingest_ts", "snapshot_id"),
-    to_daily_bars=partial(daily_ohlcv, volume="last", count_as="n_quotes"),
     delivery_id="snapshot_id",
+    to_daily_bars=partial(daily_ohlcv, volume="last", count_as="n_quotes"),
+    bar_table="gold.quote_bars",
 )
 
 # Best first: a day is taken from the first of these that has it.

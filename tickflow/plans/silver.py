@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +55,30 @@ def build_silver(
         return side_by_side(lake.spark, writes)[0]
 
 
-def write_unified_bars(lake: Lake, silver_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
+def merge_into_silver(lake: Lake, bronze: DataFrame, feed: Feed, now: datetime | None = None) -> None:
+    """Take further ``bronze`` rows to the quarantine, silver and the feed's daily bars. Repeating it changes nothing.
+
+    The bars of the days that they touch are computed again from silver, so late rows count and a
+    correction also corrects the day's high and low.
+    """
+    silver, quarantine = lake[f"silver.{feed.name}"], lake[f"quarantine.{feed.name}"]
+
+    def set_aside(records: DataFrame) -> None:
+        quarantine.append_unseen(rejected_records(feed, records), [feed.delivery_id or "source_file"])
+
+    def merge(valid: DataFrame) -> None:
+        silver.upsert(stamp_processed(valid, now), feed.keys, feed.newest_by)
+        if feed.bar_table:
+            touched_days = silver.read_partitions_of(valid, levels=1)
+            lake[feed.bar_table].replace_partitions(feed.to_daily_bars(touched_days))
+
+    with cached(parsed_records(feed, bronze)) as records:
+        side_by_side(lake.spark, [partial(set_aside, records), partial(merge, feed.valid(records))])
+
+
+def write_unified_bars(lake: Lake, bars_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the one daily series per stock, taking each day from the first feed that has it."""
-    bars = {feed.name: feed.to_daily_bars(clean) for feed, clean in silver_by_feed.items()}
-    return lake["silver.unified_bars"].replace(unify_feeds(bars))
+    return lake["silver.unified_bars"].replace(unify_feeds(bars_by_feed))
 
 
 def merge_bars(lake: Lake, deliveries: DataFrame) -> None:
