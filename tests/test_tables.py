@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, stored_files
+from tests.support import assert_rows, frame, stored_files, write_files
 from tickflow import session
 from tickflow.sources.tables import Table
 
@@ -84,6 +84,16 @@ def test_a_named_table_serves_sql_and_is_replaced_whole(spark, tmp_path):
     assert_rows(spark.sql("SELECT key FROM served.days WHERE year = 2025"), [("b",)])
 
 
+def test_other_peoples_data_is_never_replaced(spark, table, tmp_path):
+    write_files(table.path, {"notes.txt": "keep"})
+    with pytest.raises(ValueError, match="notes.txt"):
+        table.replace(table.empty())
+    spark.range(1).write.saveAsTable("default.managed_elsewhere")
+    with pytest.raises(ValueError, match="not published"):
+        Table(spark, str(tmp_path / "new"), SCHEMA, name="default.managed_elsewhere").replace(table.empty())
+    assert Path(table.path, "notes.txt").exists() and spark.table("default.managed_elsewhere").count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):

@@ -80,6 +80,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and read them back."""
+        self._refuse_foreign_data()
         self.finish_interrupted_merges()
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         if self.name:
@@ -91,6 +92,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave all others alone."""
+        if not self.partitions:
+            self._refuse_foreign_data()
         self._overwrite(self.clustered(rows))
 
     def append(self, rows: DataFrame) -> None:
@@ -159,6 +162,15 @@ class Table:
         """Bring each partition's rows together for files of a good size; large ones are split again."""
         return self.with_partition_columns(rows).hint("rebalance", *self.partitions) if self.partitions else rows
 
+    def _refuse_foreign_data(self) -> None:
+        """A mistyped root or a clash of names must not cost anyone their files."""
+        own = ("part-", "_", ".", *[f"{name}=" for name in self.partitions])
+        if foreign := [name for name in self.location.names() if not name.startswith(own)]:
+            raise ValueError(f"{self.path} holds {foreign[0]!r}, which is no part of this table.")
+        catalog = self.spark.catalog
+        if self.name and catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"The catalog's {self.name} was not published from a lake.")
+
     def _load(self, paths: Sequence[str], where: Column | None = None) -> DataFrame:
         if not paths:
             return self.empty()
