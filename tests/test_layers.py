@@ -1,6 +1,7 @@
 """The layers from end to end, through the library and through the command line."""
 
 import json
+import os
 
 import pytest
 
@@ -21,6 +22,7 @@ from tickflow import cli, schemas
 from tickflow.operators.reconcile import feed_disagreements
 from tickflow.plans import gold, refresh, silver
 from tickflow.plans.feeds import STOCKS, STREAMING
+from tickflow.plans.lake import Lake
 from tickflow.sources import bronze
 from tickflow.sources.service import QUOTE_ENDPOINT
 
@@ -156,6 +158,16 @@ def test_a_day_at_the_command_line(spark, lake, tmp_path, monkeypatch):
     assert_rows(lake["gold.quote_bars"].read(), [("A", "2026-03-04", 21, 21, 21, 21, 5, 1)])
 
 
+def test_a_lake_may_be_named_by_a_relative_path_with_odd_characters(spark, tmp_path):
+    root = tmp_path / "o'dd lake #1"
+    write_files(str(root / "landing"), HISTORY)
+    refresh.run_history(Lake(spark, os.path.relpath(root)))
+    assert_rows(
+        spark.table("gold.comparison").where("period = 'year'"), [("A", 77, 11)], "symbol first_close last_close"
+    )
+    assert stored_files(str(root / "gold" / "comparison"))
+
+
 def test_any_job_runs_by_name(spark, tmp_path, capsys, monkeypatch):
     cli.main(["jobs"])
     assert "gold_moving_averages" in capsys.readouterr().out

@@ -15,6 +15,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme, as Spark resolves it against the default file system and folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -85,7 +85,7 @@ class Table:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         if self.name:
             self._create_database()
-            writer.option("path", self.path).saveAsTable(self.name)
+            writer.option("path", self.location.absolute).saveAsTable(self.name)
         else:
             writer.save(self.path)
         return self._load([self.path])
@@ -150,8 +150,8 @@ class Table:
         self._create_database()
         columns = self.with_partition_columns(self.empty()).schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
-        table = f"{self.name} ({columns}) USING {self.format} {layout} LOCATION {_literal(self.path)}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table}")
+        table = f"{self.name} ({columns}) USING {self.format} {layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} LOCATION {_literal(self.location.absolute)}")
         self._update_catalog()
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ class Table:
         return replace(self, path=f"{self.path}.merges/{merge_id}", name=None)
 
     def _create_database(self) -> None:
-        database, folder = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
+        database, folder = self.name.rpartition(".")[0], self.location.absolute.rpartition("/")[0]
         if database and not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
 
