@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from tests.support import assert_rows, files_of, frame
 from tickflow import schemas
 from tickflow.operators.discovery import infer_csv_columns, infer_json_fields
@@ -106,7 +104,8 @@ def test_json_fields_are_found_at_any_depth_and_counted_once_per_document(spark)
         ("2026-03-02", '{"Time Series (Daily)": {}, "a/b": [{"x": 1}], "": {"t": true, "t": null}}'),
         ("2026-03-02", '{"cut": 1'),
     ]
-    given = frame(spark, "ingest_date date, payload string", documents).withColumn("feed", F.lit("stocks"))
+    delivered_twice = [(n, "stocks", *document) for n, document in enumerate(documents)] * 2
+    given = frame(spark, "document_id int, feed string, ingest_date date, payload string", delivered_twice)
     series = "Time Series (Daily)"
     first = [(series, "object"), (f"{series}/*", "object"), (f"{series}/*/v", "number"), (f"{series}/*/v", "string")]
     new = [("a/b", "array"), ("", "object"), ("/t", "null")]

@@ -10,7 +10,7 @@ from tickflow.jobs import inputs
 from tickflow.operators import cleaning, discovery, quality, revisions
 from tickflow.operators.quality import VALUE_RULES, Rules
 from tickflow.plans import silver
-from tickflow.plans.feeds import BATCH, FEEDS, STOCKS, Feed, over_feeds
+from tickflow.plans.feeds import API, BATCH, STOCKS, STREAMING, Feed, over_feeds
 from tickflow.plans.lake import Lake
 from tickflow.session import side_by_side
 from tickflow.sources.bronze import history_tables
@@ -85,12 +85,12 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of the three JSON feeds per ingestion date, so that new fields show."""
-    documents = [
-        feed.without_copies(inputs.raw_feed(spark, data_dir, feed.name), "feed", "ingest_date", "payload")
-        for feed in FEEDS
-        if feed is not BATCH
-    ]
-    return discovery.infer_json_fields(reduce(DataFrame.union, documents))
+
+    def documents(feed: Feed) -> DataFrame:
+        document_id = F.col(feed.delivery_id or "source_file").cast("string").alias("document_id")
+        return inputs.raw_feed(spark, data_dir, feed.name).select("feed", "ingest_date", "payload", document_id)
+
+    return discovery.infer_json_fields(reduce(DataFrame.union, map(documents, (STOCKS, API, STREAMING))))
 
 
 def discover_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

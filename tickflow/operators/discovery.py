@@ -28,16 +28,16 @@ _CSV_KINDS = {"n_whole": "bigint", "n_decimal": "decimal", "n_date": "date", "n_
 def infer_json_fields(documents: DataFrame) -> DataFrame:
     """Per feed, ingestion date, key path and JSON type: how many documents have it, and since when.
 
-    ``documents`` has ``feed``, ``ingest_date`` and ``payload``; only strict JSON objects count.
-    Objects are entered to any depth, arrays are not, and the dates of a daily series are one
-    field, ``*``. Documents are first reduced to their outlines and counted, so that the descent,
-    one level at a time, visits each distinct shape once.
+    ``documents`` has ``feed``, ``ingest_date``, ``payload`` and a ``document_id`` that is equal in
+    copies; only strict JSON objects count. Objects are entered to any depth, arrays are not, and
+    the dates of a daily series are one field, ``*``. Documents are first reduced to their outlines
+    and counted, so that no payload is shuffled and the descent visits each distinct shape once.
     """
     shapes = (
         with_object(documents, "_object", F.col("payload"), text_fields(["_"]))
         .where(F.col("_object").isNotNull())
         .groupBy(*_DELIVERY, outline(F.col("payload")).alias("value"))
-        .agg(F.count("*").alias("n_documents"))
+        .agg(F.count_distinct("document_id").alias("n_documents"))
     )
     shape = [*_DELIVERY, "shape_id", "n_documents"]
     parents = shapes.select(

@@ -1,5 +1,7 @@
 """The input datasets: one Parquet table per name in a folder."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
@@ -24,6 +26,7 @@ _RAW_TEXT = {"api_responses", "landed_files", "history_files", "quote_snapshots"
 # Compressed raw text worth a core of its own, and the most that is worth dealing out at all.
 _BYTES_PER_PARSE_TASK = 128 * 1024
 _SMALL_INPUT_BYTES = 256 * 1024 * 1024
+_MANY_FILES = 16
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +39,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if name not in _RAW_TEXT:
         return rows
-    n_files, size = Location(spark, path).extent()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
-    return rows.repartition(tasks) if n_files < tasks and size < _SMALL_INPUT_BYTES else rows
+    sizes = list(islice(Location(spark, path).file_sizes(), _MANY_FILES))
+    tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // _BYTES_PER_PARSE_TASK)
+    is_small = len(sizes) < min(tasks, _MANY_FILES) and sum(sizes) < _SMALL_INPUT_BYTES
+    return rows.repartition(tasks) if is_small else rows

@@ -28,7 +28,7 @@ def start_writer(writer: DataStreamWriter, lake: Lake, name: str, every: str | N
 def append_to(lake: Lake, name: str, rows: DataFrame, every: str | None) -> StreamingQuery:
     """Append a stream to the table ``name``, each row exactly once. The table then belongs to the stream."""
     table = lake[name]
-    if table.location.names() and not table.location.holds("_spark_metadata"):
+    if not table.location.holds("_spark_metadata") and table.location.names():
         raise ValueError(f"{table.path} has rows from a batch job, which a stream's readers would not see.")
     writer = table.with_partition_columns(rows).writeStream.format(table.format).partitionBy(*table.partitions)
     return start_writer(writer.option("path", table.path), lake, name, every)
