@@ -151,9 +151,12 @@ def test_a_day_at_the_command_line(spark, lake, tmp_path, monkeypatch):
     deliver(str(tmp_path / "watchlist"), schemas.WATCHLIST, [(1, 1, "A")])
     write_files(lake.landing, DAILY | HISTORY)
     fetch = ["fetch", "--watchlist", str(tmp_path / "watchlist"), "--url", "https://quotes.example", "--run-id"]
-    for command in ([*fetch, "1"], [*fetch, "2", "--quotes"], ["stream-quotes"], ["refresh"]):
+    for command in ([*fetch, "1"], [*fetch, "2", "--quotes"], ["stream-quotes"]):
         cli.main([*command, "--lake", lake.root], spark)
+    written_by_the_stream = stored_files(lake["silver.api"].path)
+    cli.main(["refresh", "--lake", lake.root], spark)
 
+    assert written_by_the_stream and stored_files(lake["silver.api"].path) == written_by_the_stream
     assert_rows(spark.table("gold.daily_metrics"), [("stocks", 10), ("stocks", 20), ("api", 21)], "feed close")
     assert_rows(lake["gold.quote_bars"].read(), [("A", "2026-03-04", 21, 21, 21, 21, 5, 1)])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.functions.times import HOUR, slot, utc_date
 from tickflow.session import new_workspace
+from tickflow.sources.folders import Location
 from tickflow.sources.tables import Partitions, Table
 
 
@@ -99,6 +100,10 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 
+    def is_streamed(self, name: str) -> bool:
+        """Whether a stream has ever been started for the table ``name``."""
+        return Location(self.spark, self.checkpoint(name)).exists()
+
     def attach(self) -> None:
         """Make the published tables that exist available to SQL in this session."""
         for table in map(self.__getitem__, PUBLISHED):
