@@ -7,7 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# Text that is worked on at once, and text whose distinct words share one table.
 SLICE_BYTES = 512 * 1024
+TABLE_BYTES = 24 * 1024 * 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -64,11 +64,12 @@ def with_results(
     """``rows`` with the columns ``results`` (a DDL string) added by tasks.
 
     ``compute`` gets batches that start with ``inputs`` and yields consecutive slices of them, each with
-    its result arrays. ``carried`` are the columns to keep, by default all that no result replaces.
+    its result arrays. ``carried`` are the columns to keep, by default all but ``text`` and those that
+    a result replaces.
     """
     added = StructType.fromDDL(results)
     if carried is None:
-        carried = [named(name) for name in other_columns(rows, added.names)]
+        carried = [named(name) for name in other_columns(rows, ["text", *added.names])]
     inputs = [column.alias(f"input_{i}") for i, column in enumerate(inputs)]
     kept = rows.select(*carried).schema
     given = rows.select(*inputs, *[column.alias(f"kept_{i}") for i, column in enumerate(carried)])

@@ -4,8 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.byte_dedup import remove_repeated_bytes
-from tickflow.llm.corpus import read_table
+from tickflow.llm.corpus import read_table, text_bytes, tokenizer_file
+from tickflow.llm.decontamination import find_contamination
+from tickflow.llm.jaccard_join import near_duplicate_groups
+from tickflow.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from tickflow.llm.quality_rules import judge_quality
+from tickflow.llm.sentence_pieces import encode_documents
+from tickflow.llm.sharding import assign_shards, jump_shard
+from tickflow.llm.token_counts import count_tokens, word_pieces_of
+from tickflow.llm.token_files import read_token_files, write_token_files
 from tickflow.llm.word_dedup import remove_repeated_words
+from tickflow.session import new_workspace
+
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+SHARDS = 40
+ROW_OVERHEAD_BYTES = 16
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +36,57 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(spaced).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 0.8 Jaccard similarity between five-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir), threshold=0.8, width=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights fitted on a sample that its own markup labels."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_weights(label_by_markup(pages, sample_size=2000)))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds 80 percent of a benchmark item's five-word shingles, with that item."""
+    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), 0.8, width=5)
+
+
+def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all token ids as Simple-8b files and report each document as it is read back."""
+    folder = new_workspace(spark, "tokens")
+    write_token_files(_documents(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many greedy word pieces each document has."""
+    return count_tokens(_documents(spark, data_dir), word_pieces_of(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is too short or repetitive, and whether all rules keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words").alias("base_failed")
+    return judge_quality(_documents(spark, data_dir), report=counts).select("doc_id", *counts, base_failed, "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards, and its shard if there were one more."""
+    size = (F.length(text_bytes()).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
+    described = _documents(spark, data_dir).select("doc_id", size, F.crc32(text_bytes()).alias("text_crc32"))
+    grown = jump_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard")
+    placed = assign_shards(described, SHARDS, ties=("text_crc32", "size"))
+    return placed.select(*described.columns, F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    coded = encode_documents(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True)
+    digests = _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
+    return coded.select("doc_id", "n_tokens", *digests)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
