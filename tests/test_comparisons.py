@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, returns_of, rows_of, weekdays
 from tickflow import schemas
-from tickflow.operators import all_pairs, pairs, ranking, similar_pairs
+from tickflow.operators import all_pairs, pairs, ranking, similar_pairs, tiles
 from tickflow.operators.components import connected_components
 
 
@@ -131,6 +131,24 @@ def test_hashing_finds_nearly_all_strong_pairs_and_only_true_ones(spark):
     assert all(strong[a, b] == pytest.approx((n_days, value)) for a, b, n_days, value in found)
 
 
+def test_weekly_and_mixed_pairs_are_found_at_the_default_settings(spark):
+    draw, weekly = np.random.default_rng(11), np.where(np.arange(500) % 5 == 2, 1, np.nan)
+    series = {}
+    for kind, (first, second) in {"weekly": (weekly, weekly), "mixed": (weekly, 1), "dense": (1, 1)}.items():
+        for n in range(10):
+            common = draw.normal(0, 0.01, 500)
+            series[f"{kind}{n}a"], series[f"{kind}{n}b"] = common * first, (common + draw.normal(0, 0.005, 500)) * second
+    found = rows_of(similar_pairs.likely_correlated_pairs(returns_of(spark, series)), "symbol_a", "symbol_b")
+    assert found == sorted((name, f"{name[:-1]}b") for name in series if name.endswith("a"))
+
+
+def test_tiles_within_a_block_cover_each_pair_once(spark, market, monkeypatch):
+    returns = returns_of(spark, market)
+    whole = rows_of(all_pairs.correlated_pairs(returns), "symbol_a", "symbol_b")
+    monkeypatch.setattr(tiles, "TILE_SIZE", 3)
+    assert whole and rows_of(all_pairs.correlated_pairs(returns), "symbol_a", "symbol_b") == whole
+
+
 def test_standing_and_median_hold_with_one_value_in_a_third_of_the_rows(spark):
     draw = random.Random(2)
     values = [0.0] * 100 + [draw.choice([-1, 1]) * 10 ** draw.uniform(-9, 9) for _ in range(201)]

@@ -5,6 +5,9 @@ too. Histories are therefore cut into overlapping stretches on a common calendar
 and long histories meet. Within a stretch, random hyperplanes (Charikar, 2002) put series that
 point the same way into the same bucket. Only series in one bucket are compared, in tiles of
 bounded size, and the few pairs that stand out are then measured exactly over all their days.
+
+Hashing needs series that have mostly the same days. A thinly traded stock is therefore compared with
+all others over its whole history, so the exact work grows with the number of such stocks.
 """
 
 import math
@@ -13,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.all_pairs import MIN_SHARED_DAYS
@@ -28,6 +31,9 @@ _MISS_PER_STRETCH = 0.1
 # How far a stretch's correlation may fall short of the limit and still earn an exact look.
 _ALLOWANCE = 0.06
 _SERIES_PER_TASK = 200_000
+_LEAST_BITS = 2
+# Days from one return to the next average 1.4 for a stock that trades on every weekday.
+_THIN_GAP = 1.75
 
 
 def hashing_plan(population: int, bucket_size: int, min_correlation: float) -> tuple[int, int]:
@@ -35,9 +41,9 @@ def hashing_plan(population: int, bucket_size: int, min_correlation: float) -> t
 
     The number of codes grows as about the cube root of the population for a limit of 0.8.
     """
-    bits = int(math.log2(max(population / bucket_size, 1)))
-    same_bucket = (1 - math.acos(min_correlation) / math.pi) ** bits
-    return bits, 1 if same_bucket == 1 else math.ceil(math.log(_MISS_PER_STRETCH) / math.log(1 - same_bucket))
+    bits = max(int(math.log2(max(population / bucket_size, 1))), _LEAST_BITS)
+    same_bucket = (1 - math.acos(min_correlation - _ALLOWANCE) / math.pi) ** bits
+    return bits, math.ceil(math.log(_MISS_PER_STRETCH) / math.log(1 - same_bucket))
 
 
 def likely_correlated_pairs(
@@ -47,26 +53,63 @@ def likely_correlated_pairs(
     bucket_size: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """Nearly all pairs with at least ``min_correlation``; every pair reported is true and exact.
-
-    Pairs are found through stretches in which both trade on most days. Use
-    :func:`~tickflow.operators.all_pairs.correlated_pairs` for stocks that trade only now and then.
-    """
-    returns = pin(returns)
+    """Nearly all pairs with at least ``min_correlation``; every pair reported is true and exact."""
     # A stretch holds five sixths of the least number of shared days, and one starts every half stretch.
-    half_days, min_stretch_days = max(round(min_days * 7 / 12), 1), max(min_days // 3, 2)
-    half = F.floor(F.unix_date("trade_date") / half_days)
-    in_stretches = returns.repartition("symbol").withColumn("stretch", F.explode(F.array(half - 1, half)))
+    half_days = max(round(min_days * 7 / 12), 1)
+    returns = pin(returns)
+    histories = return_series(returns).where(F.array_size("days") >= min_days)
+    histories = pin(histories.withColumn("thin", _mean_gap(F.col("days"), half_days) > _THIN_GAP))
+    hits = _hashed_hits(histories.where(~F.col("thin")), half_days, min_days, min_correlation, bucket_size, seed)
+    hits = hits.union(_thin_hits(histories, min_days, min_correlation))
+    candidates = pin(hits.select(F.least("symbol", "peer"), F.greatest("symbol", "peer")).toDF(*PAIR).distinct())
+    return (
+        compare_pairs(returns, candidates)
+        .where((F.col("n_days") >= min_days) & (F.col("correlation") >= min_correlation))
+        .select(*PAIR, "n_days", "correlation")
+    )
+
+
+def _mean_gap(days: Column, longest: int) -> Column:
+    """The mean number of days between returns, in which a halt counts for at most ``longest``."""
+    gaps = F.zip_with(days, F.slice(days, 2, F.array_size(days)), lambda day, following: following - day)
+    total = F.aggregate(F.array_compact(gaps), F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(longest)))
+    return total / F.array_size(days)
+
+
+def _standing_out(tile: Tile, min_correlation: float) -> pa.Table:
+    return tile.cells(*np.nonzero(tile.correlation >= min_correlation - _ALLOWANCE))
+
+
+def _thin_hits(histories: DataFrame, min_days: int, min_correlation: float) -> DataFrame:
+    """Blocks of thin series come first and meet all blocks; the others meet only those."""
+    thin = F.col("thin")
+    counts = histories.agg(F.count_if(thin), F.count_if(~thin)).first()
+    n_thin, n_dense = (math.ceil(count / BLOCK_SIZE) for count in counts)
+    block = F.floor(uniform_hash("symbol") * F.when(thin, n_thin).otherwise(n_dense)) + F.when(thin, 0).otherwise(n_thin)
+    blocked = histories.withColumns({"block": block, "n_blocks": F.when(thin, n_thin + n_dense).otherwise(n_thin)})
+    keep = partial(_standing_out, min_correlation=min_correlation)
+    return map_tiles(blocked.where("n_blocks > 0"), [], min_days, keep, CELLS, max(n_thin * (n_thin + n_dense), 1))
+
+
+def _hashed_hits(
+    histories: DataFrame, half_days: int, min_days: int, min_correlation: float, bucket_size: int, seed: int
+) -> DataFrame:
+    min_stretch_days = max(min_days // 3, 2)
+    points = histories.select("symbol", F.inline(F.arrays_zip("days", "returns")))
+    half = F.floor(F.col("days") / half_days)
+    in_stretches = points.select(
+        "symbol",
+        F.date_from_unix_date("days").alias("trade_date"),
+        F.col("returns").alias("daily_return"),
+        F.explode(F.array(half - 1, half)).alias("stretch"),
+    )
     series = pin(return_series(in_stretches, ["symbol", "stretch"]).where(F.array_size("days") >= min_stretch_days))
 
     population, n_series = series.groupBy("stretch").count().agg(F.max("count"), F.sum("count")).first()
     bits, n_codes = hashing_plan(population or 0, bucket_size, min_correlation)
-    if bits:
-        hashing = partial(_with_buckets, half_days=half_days, bits=bits, n_codes=n_codes, seed=seed)
-        schema = "symbol string, stretch bigint, days array<int>, returns array<double>, buckets array<bigint>"
-        members = pin(series.mapInArrow(hashing, schema)).withColumn("bucket", F.explode("buckets"))
-    else:
-        members = series.withColumn("bucket", F.lit(0))
+    hashing = partial(_with_buckets, half_days=half_days, bits=bits, n_codes=n_codes, seed=seed)
+    schema = "symbol string, stretch bigint, days array<int>, returns array<double>, buckets array<bigint>"
+    members = pin(series.mapInArrow(hashing, schema)).withColumn("bucket", F.explode("buckets"))
 
     # A bucket that is crowded, as after a crash that moved all stocks alike, is split into blocks.
     bucket = ["stretch", "bucket"]
@@ -76,18 +119,9 @@ def likely_correlated_pairs(
         .fillna(1, ["n_blocks"])
         .withColumn("block", F.floor(uniform_hash("symbol") * F.col("n_blocks")))
     )
-
-    def standing_out(tile: Tile) -> pa.Table:
-        return tile.cells(*np.nonzero(tile.correlation >= min_correlation - _ALLOWANCE))
-
-    tasks = max(returns.sparkSession.sparkContext.defaultParallelism, (n_series or 0) * n_codes // _SERIES_PER_TASK)
-    hits = map_tiles(blocked, bucket, min_stretch_days, standing_out, CELLS, tasks)
-    candidates = pin(hits.select(F.least("symbol", "peer"), F.greatest("symbol", "peer")).toDF(*PAIR).distinct())
-    return (
-        compare_pairs(returns, candidates)
-        .where((F.col("n_days") >= min_days) & (F.col("correlation") >= min_correlation))
-        .select(*PAIR, "n_days", "correlation")
-    )
+    tasks = max(series.sparkSession.sparkContext.defaultParallelism, (n_series or 0) * n_codes // _SERIES_PER_TASK)
+    keep = partial(_standing_out, min_correlation=min_correlation)
+    return map_tiles(blocked, bucket, min_stretch_days, keep, CELLS, tasks)
 
 
 def _with_buckets(

@@ -2,7 +2,7 @@
 
 No bound on correlations over each pair's own shared days rules a pair out unseen, so the exact
 answer takes arithmetic on all pairs. It doesn't take a row per pair: series are cut into blocks of
-bounded size, a task multiplies two blocks, and only what the caller keeps of that tile leaves it.
+bounded size, a task multiplies two blocks tile by tile, and only what the caller keeps leaves it.
 """
 
 import math
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tickflow.operators.panels import on_calendar, points_of, return_series
 from tickflow.session import pin
 
-BLOCK_SIZE = 2048
+# A series is copied once per block, so blocks are as large as a task can hold; tiles bound the matrices.
+BLOCK_SIZE = 8192
+TILE_SIZE = 2048
 
 _COHORT_DAYS = 91
-_TILES_PER_TASK = 4
+_RECHECKS_AT_ONCE = 2048
 # Below this share of its sum of squares, a spread has lost too many digits and is computed again.
 _TRUSTED_SPREAD = 1e-4
 
@@ -79,15 +81,14 @@ def map_all_tiles(
     position = F.get(F.lit(np.cumsum(sizes) - sizes), place) + uniform_hash("symbol") * F.get(F.lit(sizes), place)
     block = F.least(F.floor(position * n_blocks / max(n_series, 1)), F.lit(n_blocks - 1))
     blocked = series.withColumns({"block": block, "n_blocks": F.lit(n_blocks)})
-    n_tiles = n_blocks * (n_blocks + 1) // 2
-    return map_tiles(blocked, [], min_days, keep, schema, tasks=max(cores, n_tiles // _TILES_PER_TASK))
+    return map_tiles(blocked, [], min_days, keep, schema, tasks=max(cores, n_blocks * (n_blocks + 1) // 4))
 
 
 def map_tiles(
     series: DataFrame, group: Sequence[str], min_days: int, keep: Callable[[Tile], pa.Table], schema: str, tasks: int
 ) -> DataFrame:
     """What ``keep`` makes of the tiles within each group, whose series have a ``block`` below ``n_blocks``."""
-    block, other = F.col("block"), F.col("other")
+    block, other, tile_size = F.col("block"), F.col("other"), TILE_SIZE
     tile = [*group, "row_block", "column_block"]
     copies = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         *group,
@@ -101,17 +102,39 @@ def map_tiles(
     )
 
     def process(members: pa.Table) -> pa.Table:
-        return keep(_correlate(members.sort_by("symbol"), min_days))
+        rows, columns = (_strips(members.filter(members[side]), tile_size) for side in ("is_row", "is_column"))
+        diagonal = pc.all(pc.and_(members["is_row"], members["is_column"])).as_py()
+        cells = [(i, j) for i in range(len(rows)) for j in range(i if diagonal else 0, len(columns))]
+        return pa.concat_tables(keep(_correlate(rows[i], columns[j], diagonal and i == j, min_days)) for i, j in cells)
 
     # Tasks are set by number, since the bytes of a tile say little about its work.
     return copies.repartition(tasks, *tile).groupBy(*tile).applyInArrow(process, schema)
 
 
-def _correlate(members: pa.Table, min_days: int) -> Tile:
-    rows, columns = members.filter(members["is_row"]), members.filter(members["is_column"])
+def _strips(series: pa.Table, size: int) -> list[pa.Table]:
+    """Groups of series that start at about the same time, each sorted by symbol."""
+    starts = series.append_column("start", pc.list_element(series["days"], 0))
+    ordered = starts.sort_by([("start", "ascending"), ("symbol", "ascending")])
+    return [ordered.slice(first, size).sort_by("symbol") for first in range(0, max(len(ordered), 1), size)]
+
+
+def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    return (values - values.sum(1, keepdims=True) / np.maximum(present.sum(1, keepdims=True), 1)) * present
+
+
+def _two_pass_correlation(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Of each row of ``x`` with that of ``y`` on their shared days; NaN if either is constant there."""
+    first = np.arange(len(x)), shared.argmax(1)
+    x, y = (_centred((side - side[first][:, None]) * shared, shared) for side in (x, y))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
+
+
+def _correlate(rows: pa.Table, columns: pa.Table, diagonal: bool, min_days: int) -> Tile:
     row_points, column_points = points_of(rows), points_of(columns)
     calendar = np.intersect1d(row_points.day, column_points.day)
-    (x, has_x), (y, has_y) = on_calendar(row_points, calendar), on_calendar(column_points, calendar)
+    (raw_x, has_x), (raw_y, has_y) = on_calendar(row_points, calendar), on_calendar(column_points, calendar)
+    x, y = _centred(raw_x, has_x), _centred(raw_y, has_y)
 
     n_days = has_x @ has_y.T
     sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, (x * x) @ has_y.T, has_x @ (y * y).T
@@ -120,12 +143,12 @@ def _correlate(members: pa.Table, min_days: int) -> Tile:
         correlation = (x @ y.T - sum_x * sum_y / n_days) / np.sqrt(spread_x * spread_y)
 
     wanted = (n_days >= min_days) & (squares_x > 0) & (squares_y > 0)
-    if pc.all(pc.and_(members["is_row"], members["is_column"])).as_py():
+    if diagonal:
         wanted = np.triu(wanted, 1)
     doubtful = wanted & ((spread_x < _TRUSTED_SPREAD * squares_x) | (spread_y < _TRUSTED_SPREAD * squares_y))
-    for row, column in zip(*np.nonzero(doubtful)):
-        shared = (has_x[row] * has_y[column]) > 0
-        a, b = x[row, shared], y[column, shared]
-        correlation[row, column] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+    cells = np.argwhere(doubtful)
+    for start in range(0, len(cells), _RECHECKS_AT_ONCE):
+        row, column = cells[start : start + _RECHECKS_AT_ONCE].T
+        correlation[row, column] = _two_pass_correlation(raw_x[row], raw_y[column], has_x[row] * has_y[column])
     correlation = np.where(wanted, np.clip(correlation, -1, 1), np.nan)
     return Tile(rows["symbol"].combine_chunks(), columns["symbol"].combine_chunks(), n_days, correlation)
