@@ -16,7 +16,6 @@ Point = tuple[float, ...]
 
 # Fitting ends when no more than this share of the stocks lies nearer to another group's mean.
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 200
 
 
 def risk_profiles(bars: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -34,12 +33,13 @@ def risk_profiles(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     )
 
 
-def risk_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
+def risk_clusters(profiles: DataFrame, k: int = 4, max_passes: int = 1000) -> DataFrame:
     """Add ``cluster``, numbered from 1 by rising mean volatility.
 
     Features are scaled to unit deviation. Fitting starts from equal bands of volatility, not at
     random, so it is repeatable and never ends worse than those bands. A missing cluster starts
-    again at the stock farthest from its own centre. Each pass is one aggregation.
+    again at the stock farthest from its own centre. Each pass is one aggregation, and a fit that
+    hasn't settled after ``max_passes`` raises.
     """
     profiles = pin(profiles)
     scales = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.var_pop(name))) for name in FEATURES]
@@ -49,20 +49,20 @@ def risk_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
 
     centres = _band_centres(profiles, k)
     assigned = F.lit(0)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(centres, weights)
         groups = _summarise(profiles, nearest, assigned)
         divisible = [group.farthest for group in groups if group.divisible]
         is_short = len(groups) < k and bool(divisible)
         # The last assignment stands once the means that it gave would move hardly anyone.
         if not is_short and sum(group.n_moved for group in groups) <= _SETTLED_SHARE * n_symbols:
-            break
+            return profiles.withColumn("cluster", assigned)
         groups.sort(key=lambda group: group.centre)
         assigned = F.create_map(*[F.lit(n) for rank, group in enumerate(groups, 1) for n in (group.cluster, rank)])[
             nearest["cluster"]
         ]
         centres = [tuple(group.centre) for group in groups] + ([max(divisible)[1:]] if is_short else [])
-    return profiles.withColumn("cluster", assigned)
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
 
 
 def _band_centres(profiles: DataFrame, k: int) -> list[Point]:

@@ -17,7 +17,6 @@ from tickflow.operators.panels import on_calendar, points_of, return_series
 from tickflow.session import pin
 
 _BLOCK_WIDTH = 32
-_MAX_PASSES = 30
 # The search ends when a pass adds less than this share to what the factor explains.
 _SETTLED_GAIN = 1e-5
 _SERIES_PER_PRODUCT = 2048
@@ -61,13 +60,14 @@ def _leading_direction(
     """Day weights ``w`` for which ``Z' w`` are the best unit loadings, and what those explain.
 
     Block Lanczos: each pass extends an orthonormal basis by the products of its newest vectors.
-    The equal-weight market ``start`` is usually close to the answer already.
+    The equal-weight market ``start`` is usually close to the answer already. The search always
+    ends, since a basis that spans the calendar gives the exact answer.
     """
     guesses = np.random.default_rng(seed).standard_normal((len(calendar), _BLOCK_WIDTH - 1))
     block = np.linalg.qr(np.column_stack([start, guesses]))[0]
     basis = products = np.empty((len(calendar), 0))
     explained = 0.0
-    for _ in range(_MAX_PASSES):
+    while True:
         newest = _gram_product(series, calendar, block)
         basis, products = np.hstack([basis, block]), np.hstack([products, newest])
         strengths, mixes = np.linalg.eigh(basis.T @ products)
@@ -75,8 +75,7 @@ def _leading_direction(
         explained, before = float(np.sum((products @ mix) ** 2)), explained
         block = np.linalg.qr(np.hstack([basis, newest]))[0][:, basis.shape[1] :]
         if explained - before <= _SETTLED_GAIN * explained or block.size == 0:
-            break
-    return basis @ mix, explained
+            return basis @ mix, explained
 
 
 def _gram_product(series: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
