@@ -1,10 +1,15 @@
 """Typed records from raw text. The broken documents here are made up for the test."""
 
 import json
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, files_of, frame
 from tickflow import schemas
 from tickflow.operators.discovery import infer_csv_columns, infer_json_fields
+from tickflow.operators.replies import SERIES_KEY, series_length
 from tickflow.sources import bronze
 from tickflow.sources.records import flatten_daily, flatten_events, flatten_history, flatten_quotes
 
@@ -47,6 +52,68 @@ def test_a_broken_entry_or_document_costs_no_other_record(spark):
     assert_rows(flatten_daily(documents), expected, "symbol trade_date close volume")
 
 
+def test_an_entry_keeps_its_own_text_and_goes_by_its_json_type(spark):
+    entries = ['{"close": -1.50, "volume": "{x"}', '" {\\"close\\":\\"5\\",\\"volume\\":\\"1\\"}"']
+    payload = f'{{"{SERIES_KEY}": {{"2024-01-02": {entries[0]}, "2024-01-03": {entries[1]}}}}}'
+    expected = [(-1.5, f"2024-01-02: {entries[0]}"), (None, f"2024-01-03: {entries[1]}")]
+    assert_rows(flatten_daily(documents_of(spark, A=payload)), expected, "close raw_text")
+
+
+def random_document(draw):
+    """Repeated and escaped keys, values of every type, brackets in strings and very deep nesting."""
+    odd = ["5", "null", "true", '"a}\\"{"', '"{\\"volume\\":1}"', '[1, {"volume": 2}]', "[]", "[" * 30 + "]" * 30]
+
+    def members(keys, value):
+        return "{ " + " ,\n".join(f"{draw.choice(keys)} : {value()}" for _ in range(draw.randrange(4))) + "}"
+
+    def entry():
+        return draw.choice([*odd, *[f'{{"x": {draw.choice(odd)}, "volume": {draw.randrange(9)}}}'] * 8])
+
+    def series():
+        return members(['"2024-01-02"', '"2024-01-0\\u0032"', '"2024-01-03"'], entry) if draw.random() < 0.6 else draw.choice(odd)
+
+    return members([f'"{SERIES_KEY}"', '"Time Series \\u0028Daily)"', '"other"'], series)
+
+
+def test_series_are_read_as_a_strict_parser_reads_them(spark):
+    draw = random.Random(0)
+    payloads = {f"S{n}": random_document(draw) for n in range(400)}
+    parsed = {symbol: json.loads(text).get(SERIES_KEY, {}) for symbol, text in payloads.items()}
+    lengths = [(symbol, len(series) if isinstance(series, dict | list | str) else None) for symbol, series in parsed.items()]
+    bars = [
+        (symbol, key, entry["volume"] if isinstance(entry, dict) else None)
+        for symbol, series in parsed.items()
+        if isinstance(series, dict)
+        for key, entry in series.items()
+    ]
+    documents = documents_of(spark, **payloads)
+    assert_rows(documents.select("symbol", series_length(F.col("payload")).alias("n_days")), lengths)
+    assert_rows(flatten_daily(documents), bars, "symbol trade_date volume")
+
+
+def test_only_an_enclosed_field_has_its_quotes_undoubled(spark):
+    files = files_of(spark, {"batch/A_20260429_101500.csv": 'date,open,close,volume\n"",1""2,"1""2","1"2"'})
+    assert_rows(bronze.history_lines(files), [(None, '1""2', '1"2', '"1"2"')], "date open close volume")
+
+
+def test_a_partition_whose_ids_would_collide_is_refused(spark):
+    records = frame(spark, "offset bigint, partition int, timestamp timestamp, value string", [(0, 4096, ARRIVAL, "")])
+    with pytest.raises(Exception, match="more than 4096 partitions"):
+        bronze.messages_from_kafka(records).collect()
+
+
+def test_discovery_takes_as_many_jobs_at_any_depth(spark):
+    def jobs_and_fields(depth):
+        documents = frame(spark, "feed string, ingest_date date, document_id int, payload string", [("api", "2026-03-02", 1, '{"a":' * depth + "1" + "}" * depth)])
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        n_fields = len(infer_json_fields(documents).collect())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}")), n_fields
+
+    (shallow, _), (deep, n_fields) = jobs_and_fields(2), jobs_and_fields(200)
+    assert n_fields == 200 and deep <= shallow + 1
+
+
 def test_a_feed_may_name_its_fields_differently(spark):
     payload = json.dumps({"Time Series (Daily)": {"2024-01-02": {"4. close": "7", "close": "1", "5. volume": "9"}}})
     records = flatten_daily(documents_of(spark, A=payload), {"close": "4. close", "volume": "5. volume"})

@@ -7,7 +7,7 @@ and number of their columns. These expressions let every file go by its own head
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def csv_lines(content: Column) -> Column:
@@ -18,9 +18,12 @@ def csv_lines(content: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The fields of ``line``, untrimmed and without enclosing quotes.
 
-    In a line with quotes, the commas between fields first become line feeds, which no field holds.
+    A doubled quote stands for one only inside an enclosed field.
     """
-    next_field = rf",(?:{_QUOTED}(?=,|\z)|([^,]*+))"
-    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), next_field, "\n$1$2")
-    unquoted = F.split(F.substr(F.replace(one_per_line, F.lit('""'), F.lit('"')), F.lit(2)), "\n")
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+    def without_quotes(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*+)"), 1)
+    return F.when(line.contains('"'), F.transform(fields, without_quotes)).otherwise(F.split(line, ","))

@@ -6,7 +6,7 @@ those gaps with built-in expressions, so payloads never have to cross into Pytho
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _SEAL = secrets.randbits(31)
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SPELLED_OUT_DEPTH = 16
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -77,10 +78,57 @@ def scalar_member(value: Column, text: Column, key: str) -> Column:
     return F.when(value.rlike(r"^(?:[{\[]|(?:true|false)\z)"), string_member(text, key)).otherwise(value)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is named."""
+    return F.get(F.transform(F.array(value), lambda once: use(once)), 0)
+
+
+def raw_members(text: Column) -> Column:
+    """A valid JSON object's members in order, as ``key`` and as the ``value``'s own untouched text.
+
+    Of a repeated key only the last is there. A pattern finds where values end; in an object that is
+    nested deeper than the pattern reaches, the brackets are counted instead.
+    """
+    string = f'"{_STRING_BODY}"'
+    nested = "(?!)"
+    for _ in range(_SPELLED_OUT_DEPTH):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    next_value = rf'\G\s*+[{{,]\s*+{string}\s*+:\s*+({string}|{nested}|[^\s,"\[\]{{}}]++)'
+
+    def entries(found: Column) -> Column:
+        is_whole = F.array_size(found["key"]) == F.array_size(found["value"])
+        values = F.when(is_whole, found["value"]).otherwise(_values_by_counting(text))
+        zipped = F.arrays_zip(found["key"].alias("key"), values.alias("value"))
+        return _last_of_each_key(found["key"], zipped.cast("array<struct<key:string,value:string>>"))
+
+    values = F.regexp_extract_all(text, F.lit(next_value), 1)
+    return let(F.struct(F.json_object_keys(text).alias("key"), values.alias("value")), entries)
+
+
+def _values_by_counting(text: Column) -> Column:
+    def step(state: Column, token: Column) -> Column:
+        at, start, on_top = state["at"], state["start"], state["depth"] == 1
+        value = F.btrim(F.substr(text, start + 1, at - start), F.lit(" \t\r\n"))
+        return F.struct(
+            (state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")).alias("depth"),
+            (at + F.length(token)).alias("at"),
+            F.when(on_top & (token == ":"), at + 1).otherwise(start).alias("start"),
+            F.when(on_top & token.isin(",", "}"), F.array_append(state["values"], value))
+            .otherwise(state["values"])
+            .alias("values"),
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'"{_STRING_BODY}"|[^"\[\]{{}},:]++|.'), 0)
+    nothing_read = F.expr("CAST((0, 0, 0, array()) AS struct<depth: int, at: int, start: int, values: array<string>>)")
+    return F.aggregate(tokens, nothing_read, step)["values"]
+
+
 def last_entries(members: Column) -> Column:
     """The entries of a parsed JSON map; of a repeated key only the last."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
+    return _last_of_each_key(F.map_keys(members), F.map_entries(members))
 
+
+def _last_of_each_key(keys: Column, entries: Column) -> Column:
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.array_size(keys)), entry["key"])
 
@@ -99,18 +147,6 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(no_strings, up_to_next_number, "$10")
 
 
-def outline_type(value: Column) -> Column:
-    """The JSON type of a member of an outline that was read as text."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value == "", "string")
-        .when(value == "0", "number")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .otherwise("boolean")
-    )
-
-
 def payload_json(document: Column) -> Column:
     """A struct or map as the JSON text that is stored. Fetched text is stored as it came."""
     return F.to_json(document, {"ignoreNullFields": "false", "timeZone": "UTC"})

@@ -1,25 +1,20 @@
 """Which fields the raw feeds hold, and of what type, so that a change in a feed shows."""
 
-from functools import reduce
+import json
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.csv_text import csv_fields
 from tickflow.functions.fields import read_date, read_price, read_text, read_whole
-from tickflow.functions.json_text import (
-    TEXT_MAP,
-    last_entries,
-    outline,
-    outline_type,
-    text_fields,
-    with_columns_once,
-    with_object,
-)
+from tickflow.functions.json_text import outline, text_fields, with_columns_once, with_object
 from tickflow.operators.replies import SERIES_KEY
 from tickflow.session import pin
 
 _DELIVERY = ("feed", "ingest_date")
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
 # Kinds of CSV field in the order in which they are tried, with the type that each suggests.
 _CSV_KINDS = {"n_whole": "bigint", "n_decimal": "decimal", "n_date": "date", "n_text": "string"}
@@ -30,40 +25,59 @@ def infer_json_fields(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``feed``, ``ingest_date``, ``payload`` and a ``document_id`` that is equal in
     copies; only strict JSON objects count. Objects are entered to any depth, arrays are not, and
-    the dates of a daily series are one field, ``*``. Documents are first reduced to their outlines
-    and counted, so that no payload is shuffled and the descent visits each distinct shape once.
+    the dates of a daily series are one field, ``*``. Documents are reduced to their outlines. Only
+    a digest travels with each document's id, and each distinct outline is walked once.
     """
-    shapes = (
-        with_object(documents, "_object", F.col("payload"), text_fields(["_"]))
-        .where(F.col("_object").isNotNull())
-        .groupBy(*_DELIVERY, outline(F.col("payload")).alias("value"))
-        .agg(F.count_distinct("document_id").alias("n_documents"))
-    )
-    shape = [*_DELIVERY, "shape_id", "n_documents"]
-    parents = shapes.select(
-        "*", F.unhex(F.sha2("value", 256)).alias("shape_id"), F.lit(None).cast("string").alias("field_path")
+    objects = with_object(documents, "_object", F.col("payload"), text_fields(["_"])).where("_object IS NOT NULL")
+    outlined = with_columns_once(objects, shape=outline(F.col("payload")))
+    # Each document gives two rows: its sighting, and its outline, of which a task keeps one copy.
+    is_sighting = F.col("is_sighting")
+    distinct = pin(
+        outlined.withColumn("shape_id", F.unhex(F.md5("shape")))
+        .withColumn("is_sighting", F.explode(F.array(F.lit(True), F.lit(False))))
+        .select(
+            "shape_id",
+            *[F.when(is_sighting, F.col(name)).alias(name) for name in (*_DELIVERY, "document_id")],
+            F.when(~is_sighting, F.col("shape")).alias("shape"),
+        )
+        .distinct()
     )
-
-    levels = []
-    while not levels or not parents.isEmpty():
-        members = with_columns_once(parents, members=F.from_json("value", TEXT_MAP))
-        members = members.select(*shape, "field_path", F.inline(last_entries(F.col("members"))))
-        in_series = (F.col("field_path") == SERIES_KEY) & F.lit(len(levels) == 1)
-        path = F.concat_ws("/", "field_path", F.when(in_series, "*").otherwise(F.col("key")))
-        levels.append(pin(members.select(*shape, path.alias("field_path"), "value").distinct()))
-        parents = levels[-1].where(F.col("value").startswith("{"))
-
+    sightings = distinct.where("shape IS NULL").groupBy(*_DELIVERY, "shape_id").agg(F.count("document_id").alias("n"))
+    shapes = distinct.where("shape IS NOT NULL").select("shape_id", "shape")
     field = ["field_path", "json_type"]
     return (
-        reduce(DataFrame.union, levels)
-        .select(*shape, "field_path", outline_type(F.col("value")).alias("json_type"))
-        .distinct()
+        shapes.mapInArrow(_walk_shapes, "shape_id binary, field_path string, json_type string")
+        .join(sightings, "shape_id")
         .groupBy(*_DELIVERY, *field)
-        .agg(F.sum("n_documents").alias("n_documents"))
+        .agg(F.sum("n").alias("n_documents"))
         .withColumn("first_seen", F.min("ingest_date").over(Window.partitionBy("feed", *field)))
     )
 
 
+def _walk_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"shape_id": pa.binary(), "field_path": pa.string(), "json_type": pa.string()})
+    for batch in batches:
+        found = [
+            {"shape_id": shape_id.as_py(), "field_path": path.encode(errors="replace"), "json_type": json_type}
+            for shape_id, shape in zip(batch["shape_id"], batch["shape"])
+            for path, json_type in _fields_of(json.loads(shape.as_py()))
+        ]
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
+def _fields_of(document: dict) -> set[tuple[str, str]]:
+    fields, waiting = set(), [("", document)]
+    while waiting:
+        prefix, members = waiting.pop()
+        in_series = members is document.get(SERIES_KEY)
+        for key, value in members.items():
+            path = prefix + ("*" if in_series else key)
+            fields.add((path, _JSON_TYPES[type(value)]))
+            if isinstance(value, dict):
+                waiting.append((f"{path}/", value))
+    return fields
+
+
 def infer_csv_columns(tables: DataFrame) -> DataFrame:
     """Per ingestion date and header name: the files that have it, its kinds of field and its usual type.
 

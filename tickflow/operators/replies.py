@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickflow.functions.json_text import TEXT_MAP, member, string_member, with_columns_once, with_object
+from tickflow.functions.csv_text import csv_fields, csv_lines
+from tickflow.functions.json_text import TEXT_MAP, let, raw_members, string_member, with_columns_once, with_object
 from tickflow.functions.times import utc_date
+from tickflow.sources.bronze import HISTORY_COLUMNS, Fields, feed_keys
 from tickflow.sources.service import CALLS_PER_DAY, DAILY_ENDPOINT
 
 # Top-level keys of a reply: the daily series, a refusal, and the notice of a spent quota.
@@ -17,14 +18,23 @@ OK = "ok"
 RATE_LIMITED = "rate_limited"
 
 
+def series_text(payload: Column) -> Column:
+    """The untouched text of a valid document's daily series, the last if it has several; null if none."""
+    return F.get(F.filter(raw_members(payload), lambda member: member["key"] == SERIES_KEY), 0)["value"]
+
+
 def series_length(payload: Column) -> Column:
     """The length of a document's daily series: 0 if absent, null if it is null, a number or a boolean."""
-    return F.coalesce(
-        F.array_size(F.array_distinct(F.map_keys(member(payload, SERIES_KEY, TEXT_MAP)))),
-        F.length(string_member(payload, SERIES_KEY)),
-        F.array_size(member(payload, SERIES_KEY, T.ArrayType(T.StringType()))),
-        F.when(~F.array_contains(F.json_object_keys(payload), SERIES_KEY), 0),
-    )
+
+    def length(series: Column) -> Column:
+        return (
+            F.when(series.isNull(), 0)
+            .when(series.startswith("{"), F.array_size(F.array_distinct(F.json_object_keys(series))))
+            .when(series.startswith("["), F.json_array_length(series))
+            .when(series.startswith('"'), F.length(F.try_parse_json(series).cast("string")))
+        )
+
+    return let(series_text(payload), length)
 
 
 def _with_refusal(responses: DataFrame) -> DataFrame:
@@ -63,21 +73,40 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ).drop("refusal")
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """Per run: its time span, how many replies were saved or empty, and the failed symbols in order.
+def classify_histories(responses: DataFrame, fields: Fields | None = None) -> DataFrame:
+    """Add ``status`` to replies that should be CSV history.
 
-    Only failures are gathered into the list, and the list is the one thing that grows with a run.
+    It is the first that applies of ``transport_error``, ``http_error``, ``api_error``, ``rate_limited``,
+    ``bad_payload`` (no header with both the date and the close) and ``ok``.
     """
+    names, refusal = feed_keys(HISTORY_COLUMNS, fields), F.col("refusal")
+    header = csv_fields(F.get(csv_lines(F.col("payload")), 0))
+    is_history = F.array_contains(header, names["date"]) & F.array_contains(header, names["close"])
+    status = F.when(refusal != "bad_payload", refusal).when(is_history, OK).otherwise("bad_payload")
+    return _with_refusal(responses).withColumn("status", status).drop("refusal")
+
+
+def _run_measures() -> list[Column]:
     saved = F.col("status") == OK
-    failure = F.when(~saved, F.struct("requested_at", "request_id", "symbol"))
-    return outcomes.groupBy("run_id").agg(
+    return [
         F.min("requested_at").alias("started_at"),
         F.max("requested_at").alias("ended_at"),
         F.count("*").alias("n_requests"),
         F.count_if(saved).alias("n_saved"),
         F.count_if(saved & (F.col("n_days") == 0)).alias("n_empty"),
-        F.sort_array(F.collect_list(failure))["symbol"].alias("failed_symbols"),
-    )
+    ]
+
+
+def run_counts(outcomes: DataFrame) -> DataFrame:
+    """Per run: its time span, and how many replies were saved or empty."""
+    return outcomes.groupBy("run_id").agg(*_run_measures())
+
+
+def run_summary(outcomes: DataFrame) -> DataFrame:
+    """:func:`run_counts` with the failed symbols in order, a list that grows with the run's failures."""
+    failure = F.when(F.col("status") != OK, F.struct("requested_at", "request_id", "symbol"))
+    failed_symbols = F.sort_array(F.collect_list(failure))["symbol"].alias("failed_symbols")
+    return outcomes.groupBy("run_id").agg(*_run_measures(), failed_symbols)
 
 
 def symbol_availability(candidates: DataFrame, outcomes: DataFrame) -> DataFrame:

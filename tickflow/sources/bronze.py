@@ -131,10 +131,16 @@ def labelled_events(messages: DataFrame, symbol_key: str = "symbol") -> DataFram
     return events.withColumn("symbol", symbol).drop("_body")
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Broker messages from the columns of Spark's Kafka source, for one topic of up to 4,096 partitions."""
+def messages_from_kafka(records: DataFrame, max_partitions: int = 4096) -> DataFrame:
+    """Broker messages from the columns of Spark's Kafka source, for one topic.
+
+    A message's id packs its offset and partition, so ``max_partitions`` must stay the same for a lake.
+    A partition beyond it raises, since its ids would be taken for those of other messages.
+    """
+    too_many = F.raise_error(F.lit(f"The topic has more than {max_partitions} partitions."))
+    partition = F.when(F.col("partition") < max_partitions, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * 4096 + F.col("partition")).alias("message_id"),
+        (F.col("offset") * max_partitions + partition).alias("message_id"),
         F.col("partition").alias("shard_no"),
         F.col("timestamp").alias("enqueued_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("body"),

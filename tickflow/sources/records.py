@@ -6,19 +6,17 @@ on the JVM, happens once per payload and needs no shuffle.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickflow.functions.fields import read_date, read_price, read_text, read_time, read_whole
 from tickflow.functions.json_text import (
-    TEXT_MAP,
-    last_entries,
     quote_fractions,
+    raw_members,
     scalar_member,
     text_fields,
     with_columns_once,
     with_object,
 )
-from tickflow.operators.replies import SERIES_KEY
+from tickflow.operators.replies import series_text
 from tickflow.sources.bronze import Fields, feed_keys
 
 BAR_FIELDS = ("open", "high", "low", "close", "volume")
@@ -45,12 +43,12 @@ def _typed_bars(rows: DataFrame, text: dict[str, Column]) -> DataFrame:
 def flatten_daily(documents: DataFrame, fields: Fields | None = None) -> DataFrame:
     """One bar per entry of each document's daily series. A broken entry costs no other one."""
     keys = feed_keys(BAR_FIELDS, fields)
-    # Entries are read as text first. A string that spells an object is marked so it isn't taken for one.
-    payload = F.replace(quote_fractions(F.col("payload")), F.lit('"{'), F.lit('"~{'))
-    parsed = with_object(documents, "document", payload, T.StructType().add(SERIES_KEY, TEXT_MAP))
-    entries = parsed.select(*_FILE_ORIGIN, F.inline(last_entries(F.col("document")[SERIES_KEY])))
-    entries = with_columns_once(entries, entry=F.from_json("value", text_fields(keys.values())))
-    entries = entries.withColumn("raw_text", F.concat_ws(": ", "key", F.ifnull("value", F.lit("null"))))
+    payload, series, value = F.col("payload"), F.col("series"), F.col("value")
+    valid = with_object(documents, "document", payload, text_fields(["_"])).where(F.col("document").isNotNull())
+    objects = with_columns_once(valid, series=series_text(payload)).where(series.startswith("{"))
+    entries = objects.select(*_FILE_ORIGIN, F.inline(raw_members(series)))
+    entry = F.when(value.startswith("{"), F.from_json(quote_fractions(value), text_fields(keys.values())))
+    entries = with_columns_once(entries, entry=entry).withColumn("raw_text", F.concat_ws(": ", "key", value))
     return _typed_bars(entries, {"date": F.col("key"), **{name: F.col("entry")[key] for name, key in keys.items()}})
 
 
