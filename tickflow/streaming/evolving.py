@@ -16,7 +16,6 @@ from tickflow.streaming.sinks import start_writer
 
 _NAME = "bronze.api_fields"
 _PREFIX = "field_"
-_OTHERS = "other_fields"
 
 
 def field_column(key: str) -> str:
@@ -28,19 +27,24 @@ def field_key(column: str) -> str:
     return re.sub(r"_([0-9a-f]+)_", lambda found: chr(int(found[1], 16)), column.removeprefix(_PREFIX))
 
 
+def _text(value: str) -> str:
+    """Any text as a constant in SQL."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
 def _path(lake: Lake) -> str:
     return f"{lake.root}/{_NAME.replace('.', '/')}"
 
 
 def stream_with_fields(
-    lake: Lake, snapshots: DataFrame, every: str | None = POLL_CADENCE, max_fields: int = 1000
+    lake: Lake, snapshots: DataFrame, every: str | None = POLL_CADENCE, max_fields: int | None = None
 ) -> StreamingQuery:
     """Append snapshots with one text column per top-level key that their payloads have.
 
     Text holds a value of any type, nested ones as JSON, so a field that changes type loses nothing.
     Each micro-batch writes its own partitions with its own columns: earlier files are never
-    rewritten, and a repeated batch replaces only itself. So that a flood of keys can't swamp the
-    schema, a batch's keys beyond its ``max_fields`` commonest go into the map ``other_fields``.
+    rewritten, and a repeated batch replaces only itself. A batch with more than ``max_fields`` keys
+    stops the stream before anything is written, so that a flood of keys need not swamp the schema.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -48,11 +52,12 @@ def stream_with_fields(
         parsed = with_object(raw_quotes(batch), "members", quote_fractions(F.col("payload")), TEXT_MAP)
         parsed = parsed.withColumn("members", members)
         with cached(parsed):
-            counts = parsed.select(F.explode(F.map_keys("members")).alias("key")).groupBy("key").count()
-            keys = sorted(key for key, _ in counts.orderBy(F.desc("count"), "key").take(max_fields))
-            fields = [F.try_element_at("members", F.lit(key)).alias(field_column(key)) for key in keys]
-            others = F.map_filter("members", lambda key, _: ~key.isin(keys)).alias(_OTHERS)
-            rows = parsed.select("*", *fields, others, F.lit(batch_id).alias("batch_id")).drop("members")
+            found = parsed.select(F.explode(F.map_keys("members"))).distinct()
+            keys = sorted(key for (key,) in (found.collect() if max_fields is None else found.take(max_fields + 1)))
+            if max_fields is not None and len(keys) > max_fields:
+                raise ValueError(f"Batch {batch_id} has more than {max_fields} different keys.")
+            fields = [F.expr(f"try_element_at(members, {_text(key)}) AS {field_column(key)}") for key in keys]
+            rows = parsed.select("*", *fields, F.lit(batch_id).alias("batch_id")).drop("members")
             writer = rows.write.format(lake.format).partitionBy("ingest_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(_path(lake))
 
@@ -62,18 +67,15 @@ def stream_with_fields(
 def read_with_fields(lake: Lake) -> DataFrame:
     """The table with all columns so far; rows from before a column appeared are null in it."""
     if not any(name.startswith("ingest_date=") for name in Location(lake.spark, _path(lake)).names()):
-        return lake["bronze.api"].empty().withColumn(_OTHERS, F.lit(None).cast(TEXT_MAP))
+        return lake["bronze.api"].empty()
     return lake.spark.read.format(lake.format).option("mergeSchema", "true").load(_path(lake))
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
     """Per field: its key, how many rows have a value, and when the first and last of them came."""
-    in_columns = [
-        F.struct(F.lit(field_key(column)).alias("key"), F.col(column).alias("value"))
-        for column in table.columns
-        if column.startswith(_PREFIX)
-    ]
-    members = table.select("ingest_ts", F.inline(F.concat(F.map_entries(_OTHERS), F.array(*in_columns))))
+    columns = [column for column in table.columns if column.startswith(_PREFIX)]
+    entries = ", ".join(f"{_text(field_key(column))}, {column}" for column in columns)
+    members = table.selectExpr("ingest_ts", f"explode(CAST(map({entries}) AS map<string, string>))")
     arrival = F.when(F.col("value").isNotNull(), F.col("ingest_ts"))
     return members.groupBy(F.col("key").alias("field")).agg(
         F.count("value").alias("n_values"),

@@ -8,7 +8,7 @@ from tickflow.plans.lake import Lake
 from tickflow.session import with_settings
 from tickflow.sources.folders import Location
 from tickflow.streaming.sinks import append_to
-from tickflow.streaming.ticks import clean_stream
+from tickflow.streaming.ticks import SHIFTED_TIME, clean_stream
 
 _TABLE = "gold.sessions"
 _MEASURES = ("session_start", "session_end", "n_ticks", "volume")
@@ -25,7 +25,7 @@ def stream_sessions(lake: Lake, ticks: DataFrame, gap: str = "30 minutes", every
     measures = F.min("event_ts"), F.max("event_ts"), F.count("*"), F.sum("volume")
     sessions = (
         clean_stream(ticks)
-        .groupBy("symbol", F.session_window("event_ts", gap))
+        .groupBy("symbol", F.session_window(SHIFTED_TIME, gap))
         .agg(*[measure.alias(name) for name, measure in zip(_MEASURES, measures)])
     )
     with with_settings(lake.spark, _MERGE_BEFORE_SHUFFLE):
