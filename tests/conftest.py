@@ -30,4 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    # Tests share one catalog, in which an earlier test's lake may hold the names.
+    if spark.catalog.listDatabases("gold|silver|quarantine"):
+        lake.attach(take_over=True)
+    return lake

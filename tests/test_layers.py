@@ -70,7 +70,7 @@ def test_each_day_comes_from_the_best_feed_and_a_second_run_changes_nothing(spar
     listings = frame(spark, schemas.LISTINGS, [("A", "A Co", "M"), ("NEW", None, None)])
     spark.sql("DROP TABLE gold.daily_metrics")
     lake.attach()
-    assert_rows(gold.symbol_overview(listings), [("A", 15, 10), ("NEW", None, None)], "symbol last_close low_52w")
+    assert_rows(gold.symbol_overview(lake, listings), [("A", 15, 10), ("NEW", None, None)], "symbol last_close low_52w")
 
 
 def test_a_regular_run_merges_recent_deliveries_without_reading_older_ones(spark, lake):
@@ -88,6 +88,8 @@ def test_a_regular_run_merges_recent_deliveries_without_reading_older_ones(spark
 
     assert_rows(spark.table("gold.moving_averages"), [(10, 10), (12, 11), (14, 12)], "close ma_7d")
     assert_rows(lake["quarantine.stocks"].read(), [("2026-03-03", 0)], "trade_date close")
+    counts = lake["reports.rule_counts"].read().where("feed = 'stocks' AND rule = 'price_positive'")
+    assert_rows(counts, [("2026-03-03", 1, 0), ("2026-03-04", 1, 1)], "ingest_date n_passed n_failed")
 
 
 def test_the_layers_are_plain_dataframes_without_a_lake(spark):
@@ -128,14 +130,15 @@ def test_a_refresh_reports_what_a_correction_moves_and_equals_a_rebuild(spark, l
     for _ in range(2):
         silver.merge_bars(lake, increment)
 
-    changes = gold.refresh_moving_averages(lake, increment)
+    changes = gold.refresh_moving_averages(lake, increment, merge_id=1)
     assert_rows(
         changes,
         [("A", "updated", 12, 10), ("A", "updated", 16, 15), ("B", "inserted", 6, None)],
         "symbol change ma_7d old_ma_7d",
     )
     assert_rows(spark.table("gold.moving_averages"), [("A", 12), ("A", 16), ("B", 5), ("B", 6)], "symbol ma_30d")
-    assert gold.refresh_moving_averages(lake, increment).isEmpty()
+    assert gold.refresh_moving_averages(lake, increment, merge_id=1).count() == 3
+    assert gold.refresh_moving_averages(lake, increment, merge_id=2).isEmpty()
     assert_rows(lake["quarantine.bars"].read(), [(8,)], "bar_id")
 
 
@@ -161,7 +164,7 @@ def test_a_day_at_the_command_line(spark, lake, tmp_path, monkeypatch):
     assert_rows(lake["gold.quote_bars"].read(), [("A", "2026-03-04", 21, 21, 21, 21, 5, 1)])
 
 
-def test_a_lake_may_be_named_by_a_relative_path_with_odd_characters(spark, tmp_path):
+def test_a_lake_may_be_named_by_a_relative_path_with_odd_characters(spark, lake, tmp_path):
     root = tmp_path / "o'dd lake #1"
     write_files(str(root / "landing"), HISTORY)
     refresh.run_history(Lake(spark, os.path.relpath(root)))
@@ -176,6 +179,9 @@ def test_any_job_runs_by_name(spark, tmp_path, capsys, monkeypatch):
     assert "gold_moving_averages" in capsys.readouterr().out
     cli.main(["run", "api_quota_usage", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "usage")], spark)
     assert not spark.read.parquet(str(tmp_path / "usage")).isEmpty()
+    snapshots = ["run", "point_in_time_snapshots", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "weeks")]
+    cli.main([*snapshots, "--set", "first=2026-06-01", "--set", "last=2026-06-01"], spark)
+    assert all(day("2026-06-01") in row for row in spark.read.parquet(str(tmp_path / "weeks")).collect())
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
         cli.main(["fetch", "--lake", "x", "--watchlist", "x", "--url", "x", "--run-id", "1"], spark)

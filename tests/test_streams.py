@@ -204,9 +204,44 @@ def test_new_fields_become_columns_without_rewriting_earlier_rows(lake):
     assert_rows(table, [(1, "1.10"), (2, None), (3, '{"bid":1}')], "snapshot_id field_price")
 
 
-def test_a_flood_of_keys_is_kept_without_a_column_for_each(lake):
-    snapshots = [(n, on_the_2nd("10:00"), json.dumps({"price": 1, f"id{n}": n})) for n in range(3)]
-    run(lake, partial(evolving.stream_with_fields, every=None, max_fields=1), schemas.QUOTE_SNAPSHOTS, snapshots)
+def test_every_key_gets_a_column_however_the_keys_are_batched(lake):
+    wide = json.dumps({f"id{n}": n for n in range(1499)})
+    first, second = [(1, on_the_2nd("10:00"), wide), (2, on_the_2nd("10:00"), '{"price": 1}')], [(3, on_the_2nd("11:00"), '{"id7": 0}')]
+    run(lake, partial(evolving.stream_with_fields, every=None), schemas.QUOTE_SNAPSHOTS, first, second)
     table = evolving.read_with_fields(lake)
-    assert [column for column in table.columns if column.startswith("field_")] == ["field_price"]
-    assert_rows(evolving.describe_fields(table), [("price", 3), ("id0", 1), ("id1", 1), ("id2", 1)], "field n_values")
+    assert sum(column.startswith("field_") for column in table.columns) == 1500
+    assert_rows(table, [(1, None, "7"), (2, "1", None), (3, None, "0")], "snapshot_id field_price field_id7")
+
+
+def test_a_caller_may_have_a_flood_of_keys_stop_the_stream(lake):
+    snapshots = [(n, on_the_2nd("10:00"), json.dumps({f"id{n}": n})) for n in range(3)]
+    with pytest.raises(Exception, match="more than 2 different keys"):
+        run(lake, partial(evolving.stream_with_fields, every=None, max_fields=2), schemas.QUOTE_SNAPSHOTS, snapshots)
+    assert evolving.read_with_fields(lake).isEmpty()
+
+
+def test_a_timely_tick_from_before_1970_reaches_every_table(lake):
+    def all_streams(lake, source):
+        others = (ticks.stream_ohlcv, ticks.stream_sliding_averages, sessions.stream_sessions)
+        return [*ticks.stream_clean_ticks(lake, source), *(start(lake, source) for start in others)]
+
+    run(lake, all_streams, schemas.TICKS, arrived([(1, "A", "1969-07-20T20:17:00", 5, 1)]))
+    assert_rows(lake["silver.live_ticks"].read(), [("1969-07-20T20:17:00",)], "event_ts")
+    assert_rows(lake["gold.intraday_bars"].read(), [("1969-07-20T20:15:00",)], "window_start")
+    assert lake["gold.sliding_averages"].read().count() == 6
+    assert_rows(sessions.all_sessions(lake), [("1969-07-20T20:17:00", 1)], "session_start n_ticks")
+
+
+def test_a_new_quote_reads_and_rewrites_only_its_own_hour(spark, lake):
+    job, arrival = partial(medallion.quotes_to_gold, every=None), on_the_2nd("12:00")
+    first = [(1, arrival, body("09:00:00", 8, 10)), (2, arrival, body("10:00:00", 99, 20))]
+    run(lake, job, schemas.QUOTE_SNAPSHOTS, first)
+    lake.attach()
+    assert spark.table("gold.quote_bars").first().high == 99
+    earlier_hour = f"{lake['silver.api'].path}/trade_date=2026-03-02/trade_hour=9"
+    # The damage is made up for the test: a batch that opened this hour would fail.
+    for path in stored_files(earlier_hour):
+        path.write_bytes(b"unreadable")
+    run(lake, job, schemas.QUOTE_SNAPSHOTS, [(3, arrival, body("10:00:00", 11, 20)), (4, arrival, body("10:05:00", 9, 30))])
+    assert set(stored_files(earlier_hour).values()) == {b"unreadable"}
+    assert_rows(spark.table("gold.quote_bars"), [(8, 11, 8, 9, 30, 3)], "open high low close volume n_quotes")

@@ -1,5 +1,6 @@
 """Stored tables, and what a crash in the middle of a write leaves behind."""
 
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -76,6 +77,7 @@ def test_a_named_table_serves_sql_and_is_replaced_whole(spark, tmp_path):
         return Table(spark, str(tmp_path / "days"), SCHEMA, {"year": lambda: F.year("day")}, name="served.days")
 
     published().replace(frame(spark, SCHEMA, [("old", "2020-01-01", 1)]))
+    published().register()
     published().replace(frame(spark, SCHEMA, [("a", MAY, 1)]))
     merge(published(), ("b", "2025-01-01", 1))
     assert_rows(spark.sql("SELECT key FROM served.days"), [("a",), ("b",)])
@@ -89,11 +91,20 @@ def test_other_peoples_data_is_never_replaced(spark, table, tmp_path):
     with pytest.raises(ValueError, match="notes.txt"):
         table.replace(table.empty())
     spark.range(1).write.saveAsTable("default.managed_elsewhere")
+    clashing = Table(spark, str(tmp_path / "new"), SCHEMA, name="default.managed_elsewhere")
+    with pytest.raises(ValueError, match="serves"):
+        clashing.register()
     with pytest.raises(ValueError, match="not published"):
-        Table(spark, str(tmp_path / "new"), SCHEMA, name="default.managed_elsewhere").replace(table.empty())
+        clashing.take_name()
     assert Path(table.path, "notes.txt").exists() and spark.table("default.managed_elsewhere").count() == 1
 
 
+def test_stored_keys_are_reduced_before_they_are_shuffled(spark, table):
+    table.append(frame(spark, SCHEMA, [("a", MAY, n) for n in range(5)]))
+    plan = table.unseen(frame(spark, SCHEMA, [("a", MAY, 9)]), ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*HashAggregate\(keys=\[key", plan)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):

@@ -6,15 +6,18 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
 from tickflow.jobs import comparison, gold, ingestion, intraday, layers, models, monitoring, quality, trends
-from tickflow.operators.replies import run_summary
+from tickflow.operators.replies import run_counts
+from tickflow.plans.feeds import FEEDS, STOCKS
 from tickflow.plans.ingest import ingest_symbols
 from tickflow.plans.lake import Lake
-from tickflow.plans.refresh import refresh_from_landing
+from tickflow.plans.refetch import ingest_histories
+from tickflow.plans.refresh import refresh_from_landing, withdraw_daily_files
 from tickflow.session import build_session
 from tickflow.sources.service import DAILY_ENDPOINT, QUOTE_ENDPOINT, http_transport
 from tickflow.streaming.bronze import polled_snapshots, snapshot_files
@@ -36,11 +39,32 @@ def describe_jobs() -> str:
     return "\n".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
 
 
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake(spark, options.lake, catalog_prefix=options.catalog_prefix)
+
+
+def _read_setting(text: str, like: Any) -> Any:
+    """``text`` as a value of the same kind as a parameter's default."""
+    if isinstance(like, tuple):
+        return tuple(_read_setting(part, like[0]) for part in text.split(","))
+    if isinstance(like, datetime):
+        instant = datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    if isinstance(like, date):
+        return date.fromisoformat(text)
+    return type(like)(text) if isinstance(like, int | float) else text
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    offered = {"lake": options.lake and Lake(spark, options.lake), "now": datetime.now(UTC), "through": options.through}
-    wanted = inspect.signature(job).parameters
-    result = job(spark, options.data, **{name: value for name, value in offered.items() if value and name in wanted})
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    offered = {"lake": options.lake and _lake(spark, options), "now": datetime.now(UTC)}
+    arguments = {name: value for name, value in offered.items() if value and name in parameters}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{options.job} has no parameter {name!r}, only {sorted(parameters)}.")
+        arguments[name] = _read_setting(text, parameters[name].default)
+    result = job(spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -49,32 +73,34 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     watchlist = spark.read.schema(schemas.WATCHLIST).parquet(options.watchlist)
-    outcomes = ingest_symbols(
-        Lake(spark, options.lake),
-        watchlist,
-        http_transport(options.url),
-        os.environ[API_KEY_VARIABLE],
-        options.run_id,
-        endpoint=QUOTE_ENDPOINT if options.quotes else DAILY_ENDPOINT,
-        connections=options.connections,
-    )
-    run_summary(outcomes).show(truncate=80)
+    request = _lake(spark, options), watchlist, http_transport(options.url), os.environ[API_KEY_VARIABLE], options.run_id
+    if options.history:
+        outcomes = ingest_histories(*request, fields=options.csv_fields, connections=options.connections)
+        outcomes.groupBy("status").count().show()
+        return
+    outcomes = ingest_symbols(*request, QUOTE_ENDPOINT if options.quotes else DAILY_ENDPOINT, options.connections)
+    run_counts(outcomes).show()
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     refresh_from_landing(lake, since=options.since, json_fields=options.json_fields, csv_fields=options.csv_fields)
 
 
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    feeds = [feed.with_fields(options.json_fields) if feed is STOCKS else feed for feed in FEEDS]
+    withdraw_daily_files(_lake(spark, options), options.ingest_date, feeds=feeds)
+
+
 def stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     snapshots = snapshot_files(lake, options.source) if options.source else polled_snapshots(lake)
     await_all(quotes_to_gold(lake, snapshots, options.every))
 
 
 def stream_events(spark: SparkSession, options: argparse.Namespace) -> None:
     messages = file_stream(spark, options.source, schemas.BROKER_MESSAGES)
-    await_all(events_to_gold(Lake(spark, options.lake), messages, options.every))
+    await_all(events_to_gold(_lake(spark, options), messages, options.every))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str, needs_lake: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--lake", required=needs_lake, help="the root folder of the lake")
+        added.add_argument("--catalog-prefix", default="", help="goes before the lake's names in the catalog")
         added.set_defaults(action=action)
         return added
 
@@ -94,19 +121,27 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="the folder of input datasets")
     run.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-    run.add_argument("--through", type=date.fromisoformat, help="the last trading day, for refetch_plan")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, as last=2026-06-29"
+    )
 
     requests = command("fetch", fetch, f"request a watchlist and land the replies; the key is ${API_KEY_VARIABLE}")
     requests.add_argument("--watchlist", required=True, help="Parquet with entry_id, account_id and symbol")
     requests.add_argument("--url", required=True, help="the address of the quote service")
     requests.add_argument("--run-id", required=True, type=int, help="a run with the same id is resumed")
-    requests.add_argument("--quotes", action="store_true", help="request current prices instead of daily series")
+    kind = requests.add_mutually_exclusive_group()
+    kind.add_argument("--quotes", action="store_true", help="request current prices instead of daily series")
+    kind.add_argument("--history", action="store_true", help="request each symbol's whole series as CSV")
     requests.add_argument("--connections", type=int, help="how many requests may be under way at once")
 
     rebuild = command("refresh", refresh, "load what has landed into bronze, then rebuild silver and gold")
     rebuild.add_argument("--since", type=date.fromisoformat, help="merge only what was ingested from this date on")
-    rebuild.add_argument("--json-fields", type=json.loads, help='other keys of a daily bar, as {"close": "4. close"}')
-    rebuild.add_argument("--csv-fields", type=json.loads, help='other CSV headers, as {"date": "timestamp"}')
+    recall = command("withdraw", withdraw, "take one ingestion date's daily files back out of silver and gold")
+    recall.add_argument("--ingest-date", required=True, type=date.fromisoformat, help="the date of their folder")
+    for reader in (rebuild, recall):
+        reader.add_argument("--json-fields", type=json.loads, help='other keys of a bar, as {"close": "4. close"}')
+    for reader in (rebuild, requests):
+        reader.add_argument("--csv-fields", type=json.loads, help='other CSV headers, as {"date": "timestamp"}')
 
     quotes = command("stream-quotes", stream_quotes, "take quote snapshots through all layers to daily bars")
     quotes.add_argument("--source", help="a folder of Parquet snapshots; else those that `fetch --quotes` lands")

@@ -36,6 +36,11 @@ def landing_path(feed: str, symbol: Column | str, instant: Column | str) -> Colu
     return F.format_string(f"{feed}/ingest_date=%s/%s_%s.json", day, symbol, ingest_stamp(instant))
 
 
+def history_path(symbol: Column | str, instant: Column | str) -> Column:
+    """The name, relative to the landing area, of a history download fetched at ``instant``."""
+    return F.format_string("batch/%s_%s.csv", symbol, ingest_stamp(instant))
+
+
 def _read_stamp(stamp: Column) -> Column:
     return read_time(F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6Z"))
 

@@ -48,7 +48,7 @@ def gold_incremental_refresh(
     merge_bars(lake, deliveries.where(~is_new))
     gold.publish_gold(lake, lake["silver.bars"].read(), ["gold.moving_averages"])
     merge_bars(lake, deliveries.where(is_new))
-    return gold.refresh_moving_averages(lake, valid_bars(deliveries.where(is_new)))
+    return gold.refresh_moving_averages(lake, valid_bars(deliveries.where(is_new)), int(since.timestamp()))
 
 
 def dashboard_symbol_overview(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def dashboard_symbol_overview(spark: SparkSession, data_dir: str, lake: Lake | N
     lake = lake or Lake.scratch(spark, "dashboard")
     with cached(inputs.bars(spark, data_dir)) as bars:
         gold.publish_gold(lake, bars, ["gold.daily_metrics", "gold.moving_averages"])
-    return gold.symbol_overview(read_dataset(spark, data_dir, "listings"))
+    return gold.symbol_overview(lake, read_dataset(spark, data_dir, "listings"))
 
 
 def point_in_time_snapshots(

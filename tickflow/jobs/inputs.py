@@ -14,6 +14,7 @@ RUN_CLOCK = datetime(2026, 3, 20, tzinfo=UTC)
 LAST_TRADING_DAY = date(2026, 3, 17)
 MERGE_STARTS = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 3, 10, tzinfo=UTC))
 FIRST_SNAPSHOT, LAST_SNAPSHOT = date(2026, 1, 5), date(2026, 3, 23)
+WITHDRAWN_DATE = date(2026, 3, 16)
 TEST_FROM = date(2026, 1, 1)
 
 FEED_DATASETS = {

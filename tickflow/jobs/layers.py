@@ -1,18 +1,20 @@
 """Building silver, and the runs that take raw feeds all the way to gold."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, raw_feed, raw_feeds
+from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, WITHDRAWN_DATE, raw_feed, raw_feeds
 from tickflow.operators.cleaning import BAR_KEY
 from tickflow.plans import refresh, silver
 from tickflow.plans.feeds import API, BATCH, FEEDS, STOCKS, STREAMING, Feed
 from tickflow.plans.gold import period_report
 from tickflow.plans.lake import Lake
-from tickflow.session import pin
+from tickflow.plans.status import feed_status
+from tickflow.session import side_by_side
 from tickflow.sources.datasets import read_dataset
 
 
@@ -55,10 +57,11 @@ def silver_upsert_bars(
     lake = lake or Lake.scratch(spark, "bar-merges")
     deliveries, fetched = read_dataset(spark, data_dir, "daily_bars"), F.col("ingest_ts")
     silver.merge_bars(lake, deliveries.where(fetched < starts[0]))
-    before = pin(lake["silver.bars"].read())
+    merge_id = int(starts[0].timestamp())
+    silver.note_bar_changes(lake, deliveries.where(fetched >= starts[0]), merge_id)
     for start, end in zip(starts, [*starts[1:], None]):
         silver.merge_bars(lake, deliveries.where((fetched >= start) & (fetched < end) if end else fetched >= start))
-    return silver.bar_changes(before, lake["silver.bars"].read())
+    return silver.bar_changes(lake, merge_id)
 
 
 def unify_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -103,3 +106,27 @@ def refresh_all_layers(
             F.col("return_rank").alias("month_rank"),
         )
     )
+
+
+def catalog_feed_status(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, now: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Publish silver, the quarantine and the live bars by name, and tell in SQL how each stock's feeds stand."""
+    lake, raw = lake or Lake.scratch(spark, "feed-status"), raw_feeds(spark, data_dir)
+    side_by_side(spark, [partial(refresh.rebuild_feed, lake, feed, raw[feed.name], now) for feed in FEEDS])
+    lake.attach()
+    return feed_status(lake)
+
+
+def withdraw_ingest_date(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    ingest_date: date = WITHDRAWN_DATE,
+    now: datetime = RUN_CLOCK,
+) -> DataFrame:
+    """Build all layers from the daily files, take one ingestion date back out, and tell what became of each bar."""
+    lake = lake or Lake.scratch(spark, "withdrawal")
+    refresh.refresh_layers(lake, {"stocks": read_dataset(spark, data_dir, "landed_files")}, now, [STOCKS])
+    refresh.withdraw_daily_files(lake, ingest_date, now, [STOCKS])
+    return refresh.withdrawal_report(lake, ingest_date)

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.stats import price_units, volume_weighted_price
-from tickflow.functions.times import MICROS_PER_SECOND, MINUTE, is_time_zone, local_date, micros_between, slot, utc_date
+from tickflow.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    is_time_zone,
+    local_date,
+    micros_between,
+    slot,
+    slot_start,
+    utc_date,
+)
 
 LATENESS_SECONDS = 10 * MINUTE
 UTC = "UTC"
@@ -48,6 +57,25 @@ def daily_ohlcv(prices: DataFrame, volume: str = "sum", tz: str = UTC, count_as:
     )
 
 
+def slot_bars(prices: DataFrame, seconds: int, volume: str = "sum") -> DataFrame:
+    """One bar per symbol and slot of ``seconds``, from which :func:`roll_up_days` makes daily ones."""
+    return prices.groupBy("symbol", slot_start("event_ts", seconds).alias("slot_start")).agg(
+        *ohlcv(trade_order(prices), volume), F.count("*").alias("n_prices")
+    )
+
+
+def roll_up_days(slots: DataFrame, volume: str = "sum", count_as: str = "n_ticks") -> DataFrame:
+    """One bar per symbol and UTC date from :func:`slot_bars`."""
+    return slots.groupBy("symbol", utc_date("slot_start").alias("trade_date")).agg(
+        F.min_by("open", "slot_start").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "slot_start").alias("close"),
+        (F.sum("volume") if volume == "sum" else F.max_by("volume", "slot_start")).alias("volume"),
+        F.sum("n_prices").alias(count_as),
+    )
+
+
 def with_market_date(minutes: DataFrame, listings: DataFrame, markets: DataFrame) -> DataFrame:
     """Add ``time_zone`` and the local ``trade_date`` to rows of ``symbol`` and ``minute``.
 

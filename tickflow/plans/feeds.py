@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import utc_date
 from tickflow.operators.cleaning import BAR_KEY, deduplicate
 from tickflow.operators.intraday import daily_ohlcv
 from tickflow.operators.quality import BAR_RULES, EVENT_RULES, TRADE_RULES, Rules, fails, passes, quality_report
@@ -14,17 +15,14 @@ from tickflow.sources.bronze import Fields
 from tickflow.sources.records import flatten_daily, flatten_events, flatten_history, flatten_quotes
 
 
-def _unchanged(bars: DataFrame) -> DataFrame:
-    return bars
-
-
 @dataclass(frozen=True, eq=False)
 class Feed:
     """How one feed is refined.
 
     Of the valid records with the same ``keys``, the greatest in ``newest_by`` stands. Where a feed
     may deliver a row twice, ``delivery_id`` is equal in the copies, which are one record. A feed of
-    single prices also has a ``bar_table``, which keeps what ``to_daily_bars`` makes of them.
+    single prices also has a ``bar_table`` of daily bars, whose ``volume`` is the sum or the last of the
+    prices' volumes and whose column ``count_as`` counts them.
     """
 
     name: str
@@ -33,8 +31,16 @@ class Feed:
     keys: tuple[str, ...]
     newest_by: tuple[str, ...]
     delivery_id: str | None = None
-    to_daily_bars: Callable[[DataFrame], DataFrame] = _unchanged
     bar_table: str | None = None
+    volume: str = "sum"
+    count_as: str = "n_prices"
+
+    def to_daily_bars(self, clean: DataFrame) -> DataFrame:
+        return daily_ohlcv(clean, self.volume, count_as=self.count_as) if self.bar_table else clean
+
+    def trade_date(self) -> Column:
+        """The day of the bar that a record goes into."""
+        return utc_date("event_ts") if self.bar_table else F.col("trade_date")
 
     def with_fields(self, fields: Fields | None) -> "Feed":
         """The same JSON feed under other keys, such as ``{"close": "4. close"}``."""
@@ -60,6 +66,17 @@ class Feed:
         report = quality_report(self.without_copies(verdicts, *rules), {name: name for name in rules})
         return report.select(F.lit(self.name).alias("feed"), "*")
 
+    def daily_rule_counts(self, records: DataFrame) -> DataFrame:
+        """Passes and failures of each rule per ingestion date, so that a date can be counted again alone."""
+        verdicts = records.withColumns({name: fails(rule) for name, rule in self.rules.items()})
+        failures = [F.struct(F.lit(name).alias("rule"), F.count_if(name).alias("n_failed")) for name in self.rules]
+        totals = (
+            self.without_copies(verdicts, "ingest_date", *self.rules)
+            .groupBy(F.lit(self.name).alias("feed"), "ingest_date")
+            .agg(F.count("*").alias("n_rows"), F.array(*failures).alias("failures"))
+        )
+        return totals.select("*", F.inline("failures")).withColumn("n_passed", F.col("n_rows") - F.col("n_failed"))
+
     def fates(self, records: DataFrame) -> DataFrame:
         """Per ingestion date: how many records there were, and how many were quarantined, superseded or kept.
 
@@ -103,8 +120,8 @@ STREAMING = Feed(
     keys=("symbol", "event_ts", "seq"),
     newest_by=("ingest_ts", "message_id"),
     delivery_id="message_id",
-    to_daily_bars=partial(daily_ohlcv, volume="sum", count_as="n_events"),
     bar_table="gold.event_bars",
+    count_as="n_events",
 )
 API = Feed(
     "api",
@@ -113,8 +130,9 @@ API = Feed(
     keys=("symbol", "event_ts"),
     newest_by=("ingest_ts", "snapshot_id"),
     delivery_id="snapshot_id",
-    to_daily_bars=partial(daily_ohlcv, volume="last", count_as="n_quotes"),
     bar_table="gold.quote_bars",
+    volume="last",
+    count_as="n_quotes",
 )
 
 # Best first: a day is taken from the first of these that has it.

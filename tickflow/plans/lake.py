@@ -1,6 +1,7 @@
 """The layout of a lake: which tables there are, where they lie and how they are partitioned."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ def _by_date_of(instant: str, name: str = "trade_date") -> Partitions:
     return {name: lambda: utc_date(instant)}
 
 
+def _by_hour_of(instant: str) -> Partitions:
+    return {**_by_date_of(instant), "trade_hour": lambda: F.pmod(slot(instant, HOUR), 24).cast("int")}
+
+
 # Rebuilt tables take whole years, which every task can write without another shuffle. Tables that
 # are merged into take about the span of one delivery, since a merge rewrites each partition it touches.
 _BY_ARRIVAL = _by_columns("ingest_date")
@@ -27,7 +32,8 @@ _BY_YEAR = {"trade_year": lambda: F.year("trade_date")}
 _BY_QUARTER = {"trade_quarter": lambda: F.trunc("trade_date", "quarter")}
 _BY_DELIVERY = {**_by_date_of("ingest_ts", "ingest_date"), "sent_by": lambda: F.col("feed")}
 _BY_EVENT_DATE = _by_date_of("event_ts")
-_BY_EVENT_HOUR = {**_BY_EVENT_DATE, "trade_hour": lambda: F.pmod(slot("event_ts", HOUR), 24).cast("int")}
+_BY_EVENT_HOUR = _by_hour_of("event_ts")
+_BY_PERIOD = {**_by_columns("period"), "period_year": lambda: F.year("period_start")}
 
 TABLES: dict[str, tuple[str, Partitions]] = {
     "bronze.attempts": (schemas.ATTEMPTS, _by_columns("run_id")),
@@ -37,8 +43,10 @@ TABLES: dict[str, tuple[str, Partitions]] = {
     "bronze.streaming": (schemas.BRONZE_EVENTS, _BY_ARRIVAL),
     "silver.stocks": (schemas.SILVER_FILE_BARS, _BY_YEAR),
     "silver.batch": (schemas.SILVER_FILE_BARS, _BY_YEAR),
-    "silver.api": (schemas.SILVER_QUOTES, _BY_EVENT_DATE),
+    "silver.api": (schemas.SILVER_QUOTES, _BY_EVENT_HOUR),
     "silver.streaming": (schemas.SILVER_EVENTS, _BY_EVENT_HOUR),
+    "silver.api_hours": (schemas.SLOT_BARS, _by_hour_of("slot_start")),
+    "silver.streaming_hours": (schemas.SLOT_BARS, _by_hour_of("slot_start")),
     "silver.unified_bars": (schemas.UNIFIED_BARS, _BY_YEAR),
     "silver.accepted_bars": (schemas.DAILY_BARS, _BY_DELIVERY),
     "silver.bars": (schemas.SILVER_BARS, _BY_QUARTER),
@@ -52,16 +60,22 @@ TABLES: dict[str, tuple[str, Partitions]] = {
     "quarantine.live_ticks": (schemas.SET_ASIDE_TICKS, _by_columns("reason")),
     "gold.daily_metrics": (schemas.DAILY_METRICS, _BY_YEAR),
     "gold.moving_averages": (schemas.MOVING_AVERAGES, _BY_YEAR),
-    "gold.volatility": (schemas.VOLATILITY, _by_columns("period")),
-    "gold.comparison": (schemas.COMPARISON, _by_columns("period")),
+    "gold.volatility": (schemas.VOLATILITY, _BY_PERIOD),
+    "gold.comparison": (schemas.COMPARISON, _BY_PERIOD),
     "gold.quote_bars": (schemas.QUOTE_BARS, _by_columns("trade_date")),
     "gold.event_bars": (schemas.EVENT_BARS, _by_columns("trade_date")),
     "gold.latest_quotes": (schemas.LATEST_QUOTES, {}),
-    "gold.intraday_bars": (schemas.INTRADAY_BARS, _by_date_of("window_start")),
-    "gold.sliding_averages": (schemas.SLIDING_AVERAGES, _by_date_of("window_start")),
+    "gold.intraday_bars": (schemas.INTRADAY_BARS, _by_hour_of("window_start")),
+    "gold.sliding_averages": (schemas.SLIDING_AVERAGES, _by_hour_of("window_start")),
     "gold.sessions": (schemas.SESSIONS, _by_date_of("session_start")),
     "gold.price_alerts": (schemas.PRICE_ALERTS, _by_columns("trade_date")),
     "reports.runs": (schemas.RUNS, _by_date_of("started_at", "run_date")),
+    "reports.failed_requests": (schemas.FAILED_REQUESTS, _by_date_of("requested_at", "run_date")),
+    "reports.refetch_calls": (schemas.REFETCH_CALLS, _by_columns("call_date")),
+    "reports.bar_changes": (schemas.BAR_CHANGES, _by_columns("merge_id")),
+    "reports.average_changes": (schemas.AVERAGE_CHANGES, _by_columns("merge_id")),
+    "reports.withdrawals": (schemas.WITHDRAWALS, {}),
+    "reports.withdrawn_bars": (schemas.WITHDRAWN_BARS, _BY_ARRIVAL),
     "reports.rule_counts": (schemas.RULE_COUNTS, _by_columns("feed")),
     "reports.deliveries": (schemas.DELIVERIES, {}),
     "reports.stream_quality": (schemas.STREAM_QUALITY, _by_date_of("hour_start", "ingest_date")),
@@ -69,29 +83,36 @@ TABLES: dict[str, tuple[str, Partitions]] = {
 }
 
 PUBLISHED = ("gold.daily_metrics", "gold.moving_averages", "gold.volatility", "gold.comparison")
+SERVED = tuple(name for name in TABLES if name.startswith(("silver.", "quarantine.", "gold.")))
 
 
 @dataclass(frozen=True)
 class Lake:
     """A root folder with a landing area, the layers' tables and the streams' checkpoints.
 
-    ``lake["gold.volatility"]`` is the table in ``<root>/gold/volatility``. The four
-    :data:`PUBLISHED` tables are also in the catalog under those names.
+    ``lake["gold.volatility"]`` is the table in ``<root>/gold/volatility``. In the catalog it is
+    ``<catalog_prefix>gold.volatility``, so lakes with different prefixes can share a catalog.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    catalog_prefix: str = ""
+    clients: SparkSession | None = field(default=None, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Lake":
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_workspace(spark, label))
+        """A new, empty lake in the cluster's shared folder, with catalog names of its own."""
+        return cls(spark, new_workspace(spark, label), catalog_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def __getitem__(self, name: str) -> Table:
         ddl, partitions = TABLES[name]
-        path = f"{self.root}/{name.replace('.', '/')}"
-        return Table(self.spark, path, ddl, partitions, self.format, name if name in PUBLISHED else None)
+        path, served_as = f"{self.root}/{name.replace('.', '/')}", self.catalog_prefix + name
+        return Table(self.spark, path, ddl, partitions, self.format, served_as if name in SERVED else None, self.clients)
+
+    def in_session(self, spark: SparkSession) -> "Lake":
+        """The same lake for the session of a micro-batch; SQL in this one still sees what is written."""
+        return replace(self, spark=spark, clients=self.clients or self.spark)
 
     @property
     def landing(self) -> str:
@@ -104,8 +125,16 @@ class Lake:
         """Whether a stream has ever been started for the table ``name``."""
         return Location(self.spark, self.checkpoint(name)).exists()
 
-    def attach(self) -> None:
-        """Make the published tables that exist available to SQL in this session."""
-        for table in map(self.__getitem__, PUBLISHED):
+    def attach(self, take_over: bool = False) -> None:
+        """Make the silver, quarantine and gold tables that exist available to SQL; later writes show there.
+
+        A name that serves another lake raises, unless ``take_over`` moves the names to this one.
+        """
+        tables = [self[name] for name in SERVED]
+        for table in tables:
+            if take_over:
+                table.take_name()
+            table.check_name()
+        for table in tables:
             if table.location.exists():
                 table.register()

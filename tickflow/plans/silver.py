@@ -1,14 +1,15 @@
 """From bronze to silver: validated, deduplicated tables, with failing records in a quarantine."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import utc_date
-from tickflow.operators.cleaning import BAR_KEY, BAR_VERSION, OHLCV, stamp_processed
+from tickflow.functions.times import HOUR, utc_date, utc_midnight
+from tickflow.operators.cleaning import BAR_KEY, BAR_VERSION, OHLCV, deduplicate, stamp_processed
+from tickflow.operators.intraday import roll_up_days, slot_bars
 from tickflow.operators.quality import BAR_RULES, VALUE_RULES, apply_expectations, fails, judge_deliveries, passes
 from tickflow.operators.reconcile import unify_feeds
 from tickflow.plans.feeds import Feed
@@ -51,29 +52,58 @@ def build_silver(
             lambda: write_quarantine(lake, feed, records),
         ]
         if count_rules:
-            writes.append(lambda: lake["reports.rule_counts"].replace_partitions(feed.rule_counts(records)))
-        return side_by_side(lake.spark, writes)[0]
+            writes.append(lambda: lake["reports.rule_counts"].replace_partitions(feed.daily_rule_counts(records)))
+        stored = side_by_side(lake.spark, writes)[0]
+    if feed.bar_table and (hours := lake[f"silver.{feed.name}_hours"]).location.exists():
+        hours.replace(hours.clustered(slot_bars(stored, HOUR, feed.volume)))
+    return stored
 
 
 def merge_into_silver(lake: Lake, bronze: DataFrame, feed: Feed, now: datetime | None = None) -> None:
-    """Take further ``bronze`` rows to the quarantine, silver and the feed's daily bars. Repeating it changes nothing.
+    """Take further ``bronze`` rows to the quarantine, silver and the feed's daily bars. Repeating it changes nothing."""
+    with cached(parsed_records(feed, bronze)) as records:
+        _merge_records(lake, records, feed, now)
+
 
-    The bars of the days that they touch are computed again from silver, so late rows count and a
-    correction also corrects the day's high and low.
+def merge_since(lake: Lake, bronze: DataFrame, feed: Feed, since: date, now: datetime | None = None) -> date | None:
+    """:func:`merge_into_silver` for all ``bronze`` rows from ``since`` on, whose rule counts are renewed too.
+
+    Returns the earliest trade date among them, before which no bar has changed.
     """
-    silver, quarantine = lake[f"silver.{feed.name}"], lake[f"quarantine.{feed.name}"]
+    counts = lake["reports.rule_counts"]
+    with cached(parsed_records(feed, bronze)) as records:
+        _merge_records(lake, records, feed, now)
+        earlier = counts.read((F.col("feed") == feed.name) & (F.col("ingest_date") < since))
+        counts.replace_partitions(pin(earlier.union(feed.daily_rule_counts(records).select(counts.columns))))
+        return feed.valid(records).agg(F.min(feed.trade_date())).first()[0]
 
-    def set_aside(records: DataFrame) -> None:
+
+def _merge_records(lake: Lake, records: DataFrame, feed: Feed, now: datetime | None) -> None:
+    def set_aside() -> None:
+        quarantine = lake[f"quarantine.{feed.name}"]
         quarantine.append_unseen(rejected_records(feed, records), [feed.delivery_id or "source_file"])
 
     def merge(valid: DataFrame) -> None:
-        silver.upsert(stamp_processed(valid, now), feed.keys, feed.newest_by)
+        lake[f"silver.{feed.name}"].upsert(stamp_processed(valid, now), feed.keys, feed.newest_by)
         if feed.bar_table:
-            touched_days = silver.read_partitions_of(valid, levels=1)
-            lake[feed.bar_table].replace_partitions(feed.to_daily_bars(touched_days))
+            _update_daily_bars(lake, valid, feed)
+
+    side_by_side(lake.spark, [set_aside, partial(merge, feed.valid(records))])
 
-    with cached(parsed_records(feed, bronze)) as records:
-        side_by_side(lake.spark, [partial(set_aside, records), partial(merge, feed.valid(records))])
+
+def _update_daily_bars(lake: Lake, merged: DataFrame, feed: Feed) -> None:
+    """Compute the bars of the hours that ``merged`` touches from silver, and their days from hourly bars.
+
+    Late rows count and a correction also corrects high and low, yet no other hour's prices are read,
+    except once for an hour that a rebuild wrote.
+    """
+    silver, hours = lake[f"silver.{feed.name}"], lake[f"silver.{feed.name}_hours"]
+    touched = silver.folders_of(merged)
+    days = {folder.partition("/")[0] for folder in touched}
+    without_bars = set(silver.subfolders(days)) - set(hours.subfolders(days))
+    if touched:
+        hours.replace_partitions(slot_bars(silver.read_folders({*touched, *without_bars}), HOUR, feed.volume))
+        lake[feed.bar_table].replace_partitions(roll_up_days(hours.read_folders(days), feed.volume, feed.count_as))
 
 
 def write_unified_bars(lake: Lake, bars_by_feed: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,15 +125,27 @@ def merge_bars(lake: Lake, deliveries: DataFrame) -> None:
     side_by_side(lake.spark, writes)
 
 
-def bar_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The bars in ``after``, each with its ``change``: inserted, updated or unchanged in its values."""
-    earlier = before.select(*BAR_KEY, F.struct(*OHLCV).alias("earlier"))
-    change = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.struct(*OHLCV), "unchanged")
-        .otherwise("updated")
-    )
-    return after.join(earlier, list(BAR_KEY), "left").select(*after.columns, change.alias("change"))
+def note_bar_changes(lake: Lake, deliveries: DataFrame, merge_id: int) -> None:
+    """Store which bars merging ``deliveries`` will insert or update, before any of them is merged.
+
+    The first note of a bar under ``merge_id`` stands, so the report survives a repeated merge.
+    """
+    table, valid = lake["silver.bars"], deliveries.where(passes(BAR_RULES))
+    table.finish_interrupted_merges()
+    stored = table.read_partitions_of(valid)
+    merged = deduplicate(stored.unionByName(valid.select(table.columns)), BAR_KEY, BAR_VERSION)
+    compared = merged.join(stored.select(*BAR_KEY, F.struct(*OHLCV).alias("earlier")), list(BAR_KEY), "left")
+    changed = compared.where(~F.col("earlier").eqNullSafe(F.struct(*OHLCV)))
+    change = F.when(F.col("earlier").isNull(), "inserted").otherwise("updated")
+    notes = changed.select(*BAR_KEY, change.alias("change"), F.lit(merge_id).cast("bigint").alias("merge_id"))
+    lake["reports.bar_changes"].append_unseen(notes, BAR_KEY)
+
+
+def bar_changes(lake: Lake, merge_id: int) -> DataFrame:
+    """The stored bars, each with its ``change`` in that merge: inserted, updated or unchanged in its values."""
+    notes = lake["reports.bar_changes"].read(F.col("merge_id") == merge_id).drop("merge_id")
+    bars = lake["silver.bars"].read()
+    return bars.join(notes, list(BAR_KEY), "left").fillna("unchanged", ["change"])
 
 
 def gate_deliveries(lake: Lake, deliveries: DataFrame, max_fail_rate: float = 0.03) -> DataFrame:
@@ -111,13 +153,16 @@ def gate_deliveries(lake: Lake, deliveries: DataFrame, max_fail_rate: float = 0.
 
     A delivery is what one feed sent on one UTC date. All are judged before anything is written.
     The verdicts, with each delivery's failed rules, are kept in ``reports.deliveries`` and
-    returned with ``n_written``, which is counted in the written table.
+    returned with ``n_written``, which is counted in the written table. A delivery that was let in
+    before and is refused now loses its rows.
     """
     dated = deliveries.withColumn("ingest_date", utc_date("ingest_ts"))
     verdicts = pin(judge_deliveries(dated, _DELIVERY, VALUE_RULES, _FAILURE_COUNTERS, max_fail_rate))
     lake["reports.deliveries"].upsert(verdicts, _DELIVERY)
 
     table = lake["silver.accepted_bars"]
+    without_rows = verdicts.where("NOT accepted OR n_failed = n_rows")
+    table.empty_partitions_of(without_rows.withColumn("ingest_ts", utc_midnight("ingest_date")))
     accepted = broadcast_if_few(verdicts.where("accepted").select(*_DELIVERY))
     table.replace_partitions(dated.where(passes(VALUE_RULES)).join(accepted, _DELIVERY, "left_semi"))
     written = table.read().groupBy("feed", utc_date("ingest_ts").alias("ingest_date")).count()

@@ -51,6 +51,7 @@ SILVER_EVENTS = (
 )
 SILVER_BARS = f"symbol string, trade_date date, {_OHLCV}, bar_id bigint, ingest_ts timestamp"
 SILVER_LIVE_TICKS = f"{TICKS}, processed_timestamp timestamp"
+SLOT_BARS = f"symbol string, slot_start timestamp, {_OHLCV}, n_prices bigint"
 PREVIOUS_CLOSES = "symbol string, closed_on date, next_close_on date, close decimal(18,4)"
 UNIFIED_BARS = f"symbol string, trade_date date, feed string, {_OHLCV}, n_feeds int"
 
@@ -87,11 +88,20 @@ PRICE_ALERTS = (
 
 # Reports
 
-RUNS = (
-    "run_id bigint, started_at timestamp, ended_at timestamp, n_requests bigint, n_saved bigint, n_empty bigint, "
-    "failed_symbols array<string>"
+RUNS = "run_id bigint, started_at timestamp, ended_at timestamp, n_requests bigint, n_saved bigint, n_empty bigint"
+FAILED_REQUESTS = "run_id bigint, request_id bigint, symbol string, requested_at timestamp, status string"
+REFETCH_CALLS = (
+    "account_id bigint, symbol string, call_no int, needs_history boolean, call_date date, status string, "
+    "n_records bigint"
 )
-RULE_COUNTS = "feed string, rule string, n_passed bigint, n_failed bigint, fail_rate double"
+RULE_COUNTS = "feed string, ingest_date date, rule string, n_passed bigint, n_failed bigint"
+BAR_CHANGES = "symbol string, trade_date date, change string, merge_id bigint"
+AVERAGE_CHANGES = (
+    "symbol string, trade_date date, change string, close decimal(18,4), ma_7d double, ma_30d double, "
+    "old_ma_7d double, old_ma_30d double, merge_id bigint"
+)
+WITHDRAWALS = "feed string, ingest_date date"
+WITHDRAWN_BARS = "symbol string, trade_date date, ingest_date date"
 DELIVERIES = (
     "feed string, ingest_date date, n_rows bigint, n_bad_price bigint, n_no_volume bigint, n_no_symbol bigint, "
     "n_failed bigint, accepted boolean, failed_rules array<string>"

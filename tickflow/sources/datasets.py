@@ -1,11 +1,8 @@
 """The input datasets: one Parquet table per name in a folder."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
-from tickflow.sources.folders import Location
 
 SCHEMAS = {
     "markets": schemas.MARKETS,
@@ -23,23 +20,15 @@ SCHEMAS = {
 
 _RAW_TEXT = {"api_responses", "landed_files", "history_files", "quote_snapshots", "broker_messages"}
 
-# Compressed raw text worth a core of its own, and the most that is worth dealing out at all.
-_BYTES_PER_PARSE_TASK = 128 * 1024
-_SMALL_INPUT_BYTES = 256 * 1024 * 1024
-_MANY_FILES = 16
+PARSE_TASKS = "spark.tickflow.parseTasks"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` with its declared schema.
 
-    A few small files of raw text are dealt out over the cores, since parsing them costs far more
-    than a shuffle. A larger input already scans in parallel and is left alone.
+    A session that sets :data:`PARSE_TASKS` has raw text dealt out over that many tasks before it is
+    parsed. This helps where a dataset is too few row groups to keep the cores busy.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name not in _RAW_TEXT:
-        return rows
-    sizes = list(islice(Location(spark, path).file_sizes(), _MANY_FILES))
-    tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // _BYTES_PER_PARSE_TASK)
-    is_small = len(sizes) < min(tasks, _MANY_FILES) and sum(sizes) < _SMALL_INPUT_BYTES
-    return rows.repartition(tasks) if is_small else rows
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks and name in _RAW_TEXT else rows

@@ -1,7 +1,5 @@
 """Single file-system calls, made with the same configuration and credentials as Spark's own."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +26,6 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._path.suffix(f"/{name}"))
 
-    def file_sizes(self) -> Iterator[int]:
-        """The sizes of the files at or below this place, listed only as far as they are read."""
-        files = self._system.listFiles(self._path, True)
-        while files.hasNext():
-            yield files.next().getLen()
-
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted; none if it doesn't exist."""
         if not self.exists():

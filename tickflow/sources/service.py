@@ -17,12 +17,16 @@ from tickflow.functions.times import clock
 # The service's names for its endpoints, and how many trading days a "compact" reply covers.
 DAILY_ENDPOINT = "TIME_SERIES_DAILY"
 QUOTE_ENDPOINT = "GLOBAL_QUOTE"
+FULL_SERIES = "full"
 COMPACT_DAYS = 100
 CALLS_PER_DAY = 25
 
 Transport = Callable[[Mapping[str, str]], tuple[int | None, str | None]]
 """Takes a request's parameters and returns the status and body, or raises if no reply came."""
 
+ApiKey = str | Callable[[int], str]
+"""One key for all requests, or a function that gives an account's key on the executors."""
+
 _REPLY = "requested_at timestamp, http_status int, payload string, transport_error string"
 _REQUESTS_PER_BATCH = 256
 _HIDDEN = "[key removed]"
@@ -45,7 +49,7 @@ def http_transport(url: str, timeout: float = 30.0) -> Transport:
 def fetch_daily(
     watchlist: DataFrame,
     transport: Transport,
-    api_key: str,
+    api_key: ApiKey,
     outputsize: str = "compact",
     connections: int | None = None,
     now: datetime | None = None,
@@ -55,10 +59,22 @@ def fetch_daily(
     return fetch(watchlist, transport, api_key, parameters, connections, now)
 
 
+def fetch_history(
+    watchlist: DataFrame,
+    transport: Transport,
+    api_key: ApiKey,
+    connections: int | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Request the whole daily series of every watchlist entry with a symbol as CSV; see :func:`fetch`."""
+    parameters = {"function": DAILY_ENDPOINT, "outputsize": FULL_SERIES, "datatype": "csv"}
+    return fetch(watchlist, transport, api_key, parameters, connections, now)
+
+
 def fetch_quotes(
     watchlist: DataFrame,
     transport: Transport,
-    api_key: str,
+    api_key: ApiKey,
     connections: int | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
@@ -69,7 +85,7 @@ def fetch_quotes(
 def fetch(
     watchlist: DataFrame,
     transport: Transport,
-    api_key: str,
+    api_key: ApiKey,
     parameters: Mapping[str, str],
     connections: int | None = None,
     now: datetime | None = None,
@@ -100,12 +116,16 @@ def fetch(
 
 
 def _send_all(
-    batches: Iterator[pd.DataFrame], transport: Transport, api_key: str, parameters: dict[str, str]
+    batches: Iterator[pd.DataFrame], transport: Transport, api_key: ApiKey, parameters: dict[str, str]
 ) -> Iterator[pd.DataFrame]:
+    key_of = api_key if callable(api_key) else lambda _: api_key
     for batch in batches:
         for start in range(0, len(batch), _REQUESTS_PER_BATCH):
             requests = batch.iloc[start : start + _REQUESTS_PER_BATCH]
-            replies = [_send(transport, api_key, {**parameters, "symbol": symbol}) for symbol in requests["symbol"]]
+            replies = [
+                _send(transport, key_of(account_id), {**parameters, "symbol": symbol})
+                for account_id, symbol in zip(requests["account_id"], requests["symbol"])
+            ]
             sent_at, status, body, error = zip(*replies)
             yield requests.assign(
                 requested_at=sent_at, http_status=pd.array(status, "Int32"), payload=body, transport_error=error

@@ -3,12 +3,14 @@
 Every write can be repeated after a crash. A table has one writer at a time.
 """
 
+import json
 import re
 import secrets
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ class Table:
     """A folder of files with a declared schema.
 
     ``partitions`` maps each folder level to the expression that gives a row's value for it. A
-    table with a ``name`` is also kept in the catalog, for SQL clients.
+    table with a ``name`` can be registered in the catalog, and every write then keeps that entry
+    current for the session ``clients``, by default the table's own.
 
     Methods that look up the partitions of ``rows`` read them twice, so pin them if they are costly.
     """
@@ -42,6 +45,7 @@ class Table:
     partitions: Partitions = field(default_factory=dict)
     format: str = "parquet"
     name: str | None = None
+    clients: SparkSession | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -71,24 +75,61 @@ class Table:
 
         Only those folders are listed, so the cost doesn't grow with the table.
         """
-        return self._load(self._stored_folders_of(rows, levels))
+        return self.read_folders(self.folders_of(rows, levels))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in existing partition ``folders``, which are named relative to the table."""
+        return self._load([f"{self.path}/{folder}".rstrip("/") for folder in sorted(folders)])
+
+    def folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
+        """The existing partition folders of ``rows``. Each parent folder is listed once."""
+        if not self.location.exists():
+            return []
+        names = list(self.partitions)[:levels]
+        if not names:
+            return [""]
+        values = [F.ifnull(self.partitions[name]().cast("string"), F.lit(_NULL_PARTITION)) for name in names]
+        wanted = set()
+        for partition in rows.select(*values).distinct().collect():
+            if not all(re.fullmatch(r"[\w.+-]+", value, re.ASCII) for value in partition):
+                raise ValueError(f"Partition values must be dates, numbers or plain words, not {tuple(partition)}.")
+            wanted.add(tuple(f"{name}={value}" for name, value in zip(names, partition)))
+        found = [""]
+        for level in range(1, len(names) + 1):
+            prefixes = {"/".join(parts[:level]) for parts in wanted}
+            found = [folder for folder in self.subfolders(found) if folder in prefixes]
+        return found
+
+    def subfolders(self, parents: Iterable[str]) -> list[str]:
+        """The partition folders directly below ``parents``."""
+        listed = ((parent, name) for parent in parents for name in (self.location / parent).names())
+        return [f"{parent}/{name}".lstrip("/") for parent, name in listed if "=" in name]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose keys their partition doesn't hold yet."""
-        folders = self._stored_folders_of(rows)
-        return rows.join(self._load(folders).select(*keys), list(keys), "left_anti") if folders else rows
+        """Those ``rows`` whose keys their partition doesn't hold yet. Tasks send each stored key only once."""
+        folders = self.folders_of(rows)
+        seen = self.read_folders(folders).select(*keys).distinct()
+        return rows.join(seen, list(keys), "left_anti") if folders else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and read them back."""
+        """Make ``rows`` the whole table, and read them back.
+
+        A partitioned table changes only once all new files are written, so a failed rebuild leaves it as it was.
+        """
         self._refuse_foreign_data()
         self.finish_interrupted_merges()
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.name:
-            self._create_database()
-            writer.option("path", self.location.absolute).saveAsTable(self.name)
-        else:
-            writer.save(self.path)
-        return self._load([self.path])
+        folders = [""]
+        for _ in self.partitions:
+            folders = self.subfolders(folders)
+        old_files = {folder: self._some_file(folder) for folder in folders if folder}
+        self._overwrite(rows)
+        self._empty(folder for folder, file in old_files.items() if file and self.location.holds(file))
+        return self.read()
+
+    def empty_partitions_of(self, rows: DataFrame) -> None:
+        """Leave no rows in the partitions in which ``rows`` fall."""
+        self.finish_interrupted_merges()
+        self._empty(self.folders_of(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave all others alone."""
@@ -120,12 +161,12 @@ class Table:
         table first, and the next write completes a swap that was cut short.
         """
         self.finish_interrupted_merges()
-        folders = self._stored_folders_of(rows)
+        folders = self.folders_of(rows)
         incoming = rows.selectExpr(*self.columns)
         if not folders:
             self.replace_partitions(deduplicate(incoming, keys, newest_by) if newest_by else incoming)
             return
-        stored = self._load(folders)
+        stored = self.read_folders(folders)
         if newest_by:
             merged = deduplicate(stored.unionByName(incoming), keys, newest_by)
         else:
@@ -146,14 +187,29 @@ class Table:
                 (staged.location / "_APPLIED").touch()
 
     def register(self) -> None:
-        """Make the stored files known to this session's catalog under the table's name."""
-        self._create_database()
-        columns = self.with_partition_columns(self.empty()).schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
-        table = f"{self.name} ({columns}) USING {self.format} {layout}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} LOCATION {_literal(self.location.absolute)}")
+        """Make the stored files known to the catalog under the table's name, unless that serves other data."""
+        if self._served_from() is None:
+            self._create_database()
+            self.location.make_folder()
+            columns = self.with_partition_columns(self.empty()).schema.toNullable().toDDL()
+            layout = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+            table = f"{self.name} ({columns}) USING {self.format} {layout}"
+            self.spark.sql(f"CREATE TABLE {table} LOCATION {_literal(self.location.absolute)}")
+        self.check_name()
         self._update_catalog()
 
+    def check_name(self) -> None:
+        """Raise if the catalog has the table's name for data in another place."""
+        if (place := self._served_from()) not in (None, self.location.absolute):
+            raise ValueError(f"The catalog's {self.name} serves {place}, not {self.location.absolute}.")
+
+    def take_name(self) -> None:
+        """Release the table's name from another lake. No files are touched, so a managed table is refused."""
+        if self._served_from() not in (None, self.location.absolute):
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"The catalog's {self.name} was not published from a lake.")
+            self.spark.sql(f"DROP TABLE {self.name}")
+
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows`` and the values of their partition."""
         return rows.selectExpr(*self.columns).withColumns({name: value() for name, value in self.partitions.items()})
@@ -167,9 +223,17 @@ class Table:
         own = ("part-", "_", ".", *[f"{name}=" for name in self.partitions])
         if foreign := [name for name in self.location.names() if not name.startswith(own)]:
             raise ValueError(f"{self.path} holds {foreign[0]!r}, which is no part of this table.")
-        catalog = self.spark.catalog
-        if self.name and catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"The catalog's {self.name} was not published from a lake.")
+
+    def _some_file(self, folder: str) -> str | None:
+        names = (self.location / folder).names()
+        return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
+
+    def _empty(self, folders: Iterable[str]) -> None:
+        """Overwrite partitions with no rows."""
+        for folder in list(folders):
+            no_rows = self.empty().drop(*self.partitions)
+            no_rows.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
+            self._update_catalog()
 
     def _load(self, paths: Sequence[str], where: Column | None = None) -> DataFrame:
         if not paths:
@@ -190,31 +254,24 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self._update_catalog()
 
-    def _stored_folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
-        """The existing partition folders of ``rows``. Partitions are spans of time, so they are few."""
-        if not self.location.exists():
-            return []
-        names = list(self.partitions)[:levels]
-        if not names:
-            return [self.path]
-        values = [F.ifnull(self.partitions[name]().cast("string"), F.lit(_NULL_PARTITION)) for name in names]
-        folders = []
-        for partition in rows.select(*values).distinct().collect():
-            if not all(re.fullmatch(r"[\w.-]+", value, re.ASCII) for value in partition):
-                raise ValueError(f"Partition values must be dates, numbers or plain words, not {tuple(partition)}.")
-            folders.append("/".join(f"{name}={value}" for name, value in zip(names, partition)))
-        return [f"{self.path}/{folder}" for folder in sorted(folders) if self.location.holds(folder)]
-
     def _staged(self, merge_id: str) -> "Table":
         return replace(self, path=f"{self.path}.merges/{merge_id}", name=None)
 
     def _create_database(self) -> None:
-        database, folder = self.name.rpartition(".")[0], self.location.absolute.rpartition("/")[0]
-        if database and not self.spark.catalog.databaseExists(database):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
+        if database := self.name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def _served_from(self) -> str | None:
+        """Where the catalog's table of this name lies, if there is one."""
+        if not (self.name and self.spark.catalog.tableExists(self.name)):
+            return None
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        place = json.loads(details).get("location")
+        return Location(self.spark, unquote(place)).absolute if place else "a view"
 
     def _update_catalog(self) -> None:
-        if self.name and self.spark.catalog.tableExists(self.name):
+        if self.name and self._served_from() == self.location.absolute:
+            catalog = (self.clients or self.spark).catalog
             if self.partitions:
-                self.spark.catalog.recoverPartitions(self.name)
-            self.spark.catalog.refreshTable(self.name)
+                catalog.recoverPartitions(self.name)
+            catalog.refreshTable(self.name)

@@ -45,7 +45,7 @@ def for_each_batch(
     """Call ``apply`` on each micro-batch. It is called again after a crash, so it must be idempotent."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(Lake(batch.sparkSession, lake.root, lake.format), batch)
+        apply(lake.in_session(batch.sparkSession), batch)
 
     return start_writer(rows.writeStream.outputMode(mode).foreachBatch(on_batch), lake, name, every)
 
