@@ -137,7 +137,8 @@ def test_weekly_and_mixed_pairs_are_found_at_the_default_settings(spark):
     for kind, (first, second) in {"weekly": (weekly, weekly), "mixed": (weekly, 1), "dense": (1, 1)}.items():
         for n in range(10):
             common = draw.normal(0, 0.01, 500)
-            series[f"{kind}{n}a"], series[f"{kind}{n}b"] = common * first, (common + draw.normal(0, 0.005, 500)) * second
+            series[f"{kind}{n}a"] = common * first
+            series[f"{kind}{n}b"] = (common + draw.normal(0, 0.005, 500)) * second
     found = rows_of(similar_pairs.likely_correlated_pairs(returns_of(spark, series)), "symbol_a", "symbol_b")
     assert found == sorted((name, f"{name[:-1]}b") for name in series if name.endswith("a"))
 

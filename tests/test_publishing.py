@@ -60,7 +60,9 @@ def test_a_failed_rebuild_leaves_the_old_table_queryable(spark, lake):
 
 def test_a_delivery_that_is_refused_later_loses_its_rows(spark, lake):
     rows = [(n, "A", "2026-03-02", 1, 1, 1, n, 1, "stocks", "2026-03-03") for n in range(100)]
-    deliveries = frame(spark, schemas.DAILY_BARS, [*rows, (100, "A", "2026-03-02", 1, 1, 1, 1, 1, "batch", "2026-03-03")])
+    deliveries = frame(
+        spark, schemas.DAILY_BARS, [*rows, (100, "A", "2026-03-02", 1, 1, 1, 1, 1, "batch", "2026-03-03")]
+    )
     for limit, verdict in [(0.03, (True, 99)), (0, (False, 0)), (0.03, (True, 99))]:
         judged = silver.gate_deliveries(lake, deliveries, limit)
         assert_rows(judged, [("stocks", *verdict), ("batch", True, 1)], "feed accepted n_written")
@@ -68,14 +70,20 @@ def test_a_delivery_that_is_refused_later_loses_its_rows(spark, lake):
 
 def test_a_repeated_merge_reports_the_same_changes(spark, lake):
     def fetched(*bars):
-        return frame(spark, schemas.DAILY_BARS, [(n, s, "2026-03-02", 1, 1, 1, c, 1, "stocks", f"2026-03-0{n}") for n, s, c in bars])
+        return frame(
+            spark,
+            schemas.DAILY_BARS,
+            [(n, s, "2026-03-02", 1, 1, 1, c, 1, "stocks", f"2026-03-0{n}") for n, s, c in bars],
+        )
 
     silver.merge_bars(lake, fetched((1, "A", 1), (2, "B", 1)))
     increment = fetched((3, "A", 2), (4, "B", 1), (5, "C", 1))
     for _ in range(2):
         silver.note_bar_changes(lake, increment, merge_id=7)
         silver.merge_bars(lake, increment)
-        assert_rows(silver.bar_changes(lake, 7), [("A", "updated"), ("B", "unchanged"), ("C", "inserted")], "symbol change")
+        assert_rows(
+            silver.bar_changes(lake, 7), [("A", "updated"), ("B", "unchanged"), ("C", "inserted")], "symbol change"
+        )
 
 
 def test_a_partial_refresh_equals_a_rebuild_and_leaves_old_years_alone(spark, lake):
@@ -83,9 +91,13 @@ def test_a_partial_refresh_equals_a_rebuild_and_leaves_old_years_alone(spark, la
         return {each.isoformat(): str(10 + i % 7) for i, each in enumerate(weekdays(first, n))}
 
     earlier = landed(spark, "2026-01-02", GAP=closes("2023-11-01", 50), DAILY=closes("2025-11-03", 44))
-    later = landed(spark, "2026-01-09", GAP=closes("2026-01-05", 3), DAILY=closes("2026-01-02", 5), NEW=closes("2026-01-08", 1))
+    later = landed(
+        spark, "2026-01-09", GAP=closes("2026-01-05", 3), DAILY=closes("2026-01-02", 5), NEW=closes("2026-01-08", 1)
+    )
     refresh.refresh_layers(lake, earlier, NOW, [STOCKS])
-    old_years = {path: content for path, content in stored_files(f"{lake.root}/gold").items() if "year=2023" in str(path)}
+    old_years = {
+        path: content for path, content in stored_files(f"{lake.root}/gold").items() if "year=2023" in str(path)
+    }
     updated = refresh.refresh_layers(lake, later, NOW, [STOCKS], since=day("2026-01-09"))
 
     assert old_years and old_years.items() <= stored_files(f"{lake.root}/gold").items()
@@ -99,7 +111,9 @@ def test_a_withdrawal_restores_what_it_displaced_and_stays_in_force(spark, lake)
     bad = landed(spark, "2026-03-04", A={"2026-03-02": "40", "2026-03-03": "50"}, B={"2020-01-02": "1"})
     refresh.refresh_layers(lake, bad, NOW, [STOCKS])
     raw = stored_files(f"{lake.root}/bronze")
-    expected = [("A", "kept", 2, 2), ("A", "replaced", 4, 3), ("A", "removed", None, None), ("B", "removed", None, None)]
+    expected = [
+        ("A", "kept", 2, 2), ("A", "replaced", 4, 3), ("A", "removed", None, None), ("B", "removed", None, None)
+    ]
     for _ in range(2):
         refresh.withdraw_daily_files(lake, day("2026-03-04"), NOW, [STOCKS])
     refresh.refresh_layers(lake, bad, NOW, [STOCKS], since=day("2026-03-04"))
@@ -112,7 +126,9 @@ def test_the_daily_run_resumes_after_a_stop(spark, lake, monkeypatch):
     def reply(n, status, payload):
         return n, 1, 1, "AB"[n], "TIME_SERIES_DAILY", "2026-03-03T08:00", status, payload, None
 
-    responses = frame(spark, schemas.API_RESPONSES, [reply(0, 200, daily_document({"2026-03-02": "9"})), reply(1, 500, "")])
+    responses = frame(
+        spark, schemas.API_RESPONSES, [reply(0, 200, daily_document({"2026-03-02": "9"})), reply(1, 500, "")]
+    )
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
         crash.setattr(refresh, "build_silver", lambda *_: 1 / 0)
         refresh.run_daily(lake, responses, NOW)

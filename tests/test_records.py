@@ -70,7 +70,8 @@ def random_document(draw):
         return draw.choice([*odd, *[f'{{"x": {draw.choice(odd)}, "volume": {draw.randrange(9)}}}'] * 8])
 
     def series():
-        return members(['"2024-01-02"', '"2024-01-0\\u0032"', '"2024-01-03"'], entry) if draw.random() < 0.6 else draw.choice(odd)
+        dates = ['"2024-01-02"', '"2024-01-0\\u0032"', '"2024-01-03"']
+        return members(dates, entry) if draw.random() < 0.6 else draw.choice(odd)
 
     return members([f'"{SERIES_KEY}"', '"Time Series \\u0028Daily)"', '"other"'], series)
 
@@ -79,7 +80,9 @@ def test_series_are_read_as_a_strict_parser_reads_them(spark):
     draw = random.Random(0)
     payloads = {f"S{n}": random_document(draw) for n in range(400)}
     parsed = {symbol: json.loads(text).get(SERIES_KEY, {}) for symbol, text in payloads.items()}
-    lengths = [(symbol, len(series) if isinstance(series, dict | list | str) else None) for symbol, series in parsed.items()]
+    lengths = [
+        (symbol, len(series) if isinstance(series, dict | list | str) else None) for symbol, series in parsed.items()
+    ]
     bars = [
         (symbol, key, entry["volume"] if isinstance(entry, dict) else None)
         for symbol, series in parsed.items()
@@ -104,7 +107,11 @@ def test_a_partition_whose_ids_would_collide_is_refused(spark):
 
 def test_discovery_takes_as_many_jobs_at_any_depth(spark):
     def jobs_and_fields(depth):
-        documents = frame(spark, "feed string, ingest_date date, document_id int, payload string", [("api", "2026-03-02", 1, '{"a":' * depth + "1" + "}" * depth)])
+        documents = frame(
+            spark,
+            "feed string, ingest_date date, document_id int, payload string",
+            [("api", "2026-03-02", 1, '{"a":' * depth + "1" + "}" * depth)],
+        )
         spark.sparkContext.setJobGroup(f"depth {depth}", "")
         n_fields = len(infer_json_fields(documents).collect())
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -10,14 +10,24 @@ HISTORY = "close,date\r\n1,2026-03-02\r\ncut\r\n"
 
 
 def test_only_real_histories_land_and_each_lands_once(spark, lake):
-    replies = {"A": HISTORY, "../UP": HISTORY, "BARE": "date,close", "NOTE": '{"Note": null}', "PAGE": "<html>", "NONE": None}
+    replies = {
+        "A": HISTORY, "../UP": HISTORY, "BARE": "date,close", "NOTE": '{"Note": null}', "PAGE": "<html>", "NONE": None
+    }
 
     def transport(parameters):
         assert (parameters["outputsize"], parameters["datatype"]) == ("full", "csv")
         return 200, replies[parameters["symbol"]]
 
-    watchlist = frame(spark, schemas.WATCHLIST, [(n, n, symbol) for n, symbol in enumerate([*replies, "A", "LOST", None])])
-    failures = {"../UP": "bad_symbol", "NOTE": "rate_limited", "PAGE": "bad_payload", "NONE": "bad_payload", "LOST": "transport_error"}
+    watchlist = frame(
+        spark, schemas.WATCHLIST, [(n, n, symbol) for n, symbol in enumerate([*replies, "A", "LOST", None])]
+    )
+    failures = {
+        "../UP": "bad_symbol",
+        "NOTE": "rate_limited",
+        "PAGE": "bad_payload",
+        "NONE": "bad_payload",
+        "LOST": "transport_error",
+    }
     expected = [("A", "ok", HISTORY, 2, 1), ("BARE", "ok", "date,close", 0, 0)]
     expected += [(symbol, status, None, None, None) for symbol, status in failures.items()]
     for _ in range(2):
@@ -37,15 +47,23 @@ def test_each_account_spends_only_its_own_remaining_calls(spark, lake, tmp_path)
 
     rows = [(1, "A", 1, True), (1, "B", 2, False), (1, "C", 3, False), (2, "A", 1, True)]
     plan = frame(spark, "account_id bigint, symbol string, call_no int, needs_history boolean", rows)
-    elsewhere = frame(spark, "account_id bigint, requested_at timestamp", [(1, "2026-03-17T23:59"), *[(2, "2026-03-17")] * 3])
+    elsewhere = frame(
+        spark, "account_id bigint, requested_at timestamp", [(1, "2026-03-17T23:59"), *[(2, "2026-03-17")] * 3]
+    )
 
     def run(day):
-        return work_off_plan(lake, plan, elsewhere, transport, "made-up-{}".format, day, at(f"2026-03-{day}"), calls_per_day=2)
+        return work_off_plan(
+            lake, plan, elsewhere, transport, "made-up-{}".format, day, at(f"2026-03-{day}"), calls_per_day=2
+        )
 
     columns = "account_id symbol call_date status n_records"
     first = [(1, "A", "2026-03-17", "ok", 2)]
-    assert_rows(run(17), first + [(account, symbol, None, "deferred", None) for account, symbol, *_ in rows[1:]], columns)
-    second = [(1, "B", "2026-03-18", "http_error", None), (1, "C", "2026-03-18", "ok", 1), (2, "A", "2026-03-18", "ok", 2)]
+    assert_rows(
+        run(17), first + [(account, symbol, None, "deferred", None) for account, symbol, *_ in rows[1:]], columns
+    )
+    second = [
+        (1, "B", "2026-03-18", "http_error", None), (1, "C", "2026-03-18", "ok", 1), (2, "A", "2026-03-18", "ok", 2)
+    ]
     for _ in range(2):
         assert_rows(run(18), first + second, columns)
     assert sorted(Path(log).read_text().split()) == ["made-up-1:A", "made-up-1:B", "made-up-1:C", "made-up-2:A"]

@@ -206,7 +206,8 @@ def test_new_fields_become_columns_without_rewriting_earlier_rows(lake):
 
 def test_every_key_gets_a_column_however_the_keys_are_batched(lake):
     wide = json.dumps({f"id{n}": n for n in range(1499)})
-    first, second = [(1, on_the_2nd("10:00"), wide), (2, on_the_2nd("10:00"), '{"price": 1}')], [(3, on_the_2nd("11:00"), '{"id7": 0}')]
+    first = [(1, on_the_2nd("10:00"), wide), (2, on_the_2nd("10:00"), '{"price": 1}')]
+    second = [(3, on_the_2nd("11:00"), '{"id7": 0}')]
     run(lake, partial(evolving.stream_with_fields, every=None), schemas.QUOTE_SNAPSHOTS, first, second)
     table = evolving.read_with_fields(lake)
     assert sum(column.startswith("field_") for column in table.columns) == 1500
@@ -242,6 +243,11 @@ def test_a_new_quote_reads_and_rewrites_only_its_own_hour(spark, lake):
     # The damage is made up for the test: a batch that opened this hour would fail.
     for path in stored_files(earlier_hour):
         path.write_bytes(b"unreadable")
-    run(lake, job, schemas.QUOTE_SNAPSHOTS, [(3, arrival, body("10:00:00", 11, 20)), (4, arrival, body("10:05:00", 9, 30))])
+    run(
+        lake,
+        job,
+        schemas.QUOTE_SNAPSHOTS,
+        [(3, arrival, body("10:00:00", 11, 20)), (4, arrival, body("10:05:00", 9, 30))],
+    )
     assert set(stored_files(earlier_hour).values()) == {b"unreadable"}
     assert_rows(spark.table("gold.quote_bars"), [(8, 11, 8, 9, 30, 3)], "open high low close volume n_quotes")

@@ -73,7 +73,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     watchlist = spark.read.schema(schemas.WATCHLIST).parquet(options.watchlist)
-    request = _lake(spark, options), watchlist, http_transport(options.url), os.environ[API_KEY_VARIABLE], options.run_id
+    transport, api_key = http_transport(options.url), os.environ[API_KEY_VARIABLE]
+    request = _lake(spark, options), watchlist, transport, api_key, options.run_id
     if options.history:
         outcomes = ingest_histories(*request, fields=options.csv_fields, connections=options.connections)
         outcomes.groupBy("status").count().show()

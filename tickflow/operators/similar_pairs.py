@@ -85,7 +85,8 @@ def _thin_hits(histories: DataFrame, min_days: int, min_correlation: float) -> D
     thin = F.col("thin")
     counts = histories.agg(F.count_if(thin), F.count_if(~thin)).first()
     n_thin, n_dense = (math.ceil(count / BLOCK_SIZE) for count in counts)
-    block = F.floor(uniform_hash("symbol") * F.when(thin, n_thin).otherwise(n_dense)) + F.when(thin, 0).otherwise(n_thin)
+    draw = uniform_hash("symbol")
+    block = F.when(thin, F.floor(draw * n_thin)).otherwise(n_thin + F.floor(draw * n_dense))
     blocked = histories.withColumns({"block": block, "n_blocks": F.when(thin, n_thin + n_dense).otherwise(n_thin)})
     keep = partial(_standing_out, min_correlation=min_correlation)
     return map_tiles(blocked.where("n_blocks > 0"), [], min_days, keep, CELLS, max(n_thin * (n_thin + n_dense), 1))

@@ -108,7 +108,9 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         ddl, partitions = TABLES[name]
         path, served_as = f"{self.root}/{name.replace('.', '/')}", self.catalog_prefix + name
-        return Table(self.spark, path, ddl, partitions, self.format, served_as if name in SERVED else None, self.clients)
+        return Table(
+            self.spark, path, ddl, partitions, self.format, served_as if name in SERVED else None, self.clients
+        )
 
     def in_session(self, spark: SparkSession) -> "Lake":
         """The same lake for the session of a micro-batch; SQL in this one still sees what is written."""

@@ -32,7 +32,9 @@ def ingest_histories(
     """Request each distinct symbol's history once, under its least account; see :func:`land_histories`."""
     symbols = watchlist.groupBy("symbol").agg(F.min("account_id").alias("account_id"))
     requests = symbols.withColumn("entry_id", F.xxhash64("symbol"))
-    attempts = store_attempts(lake, run_id, requests, lambda due: fetch_history(due, transport, api_key, connections, now))
+    attempts = store_attempts(
+        lake, run_id, requests, lambda due: fetch_history(due, transport, api_key, connections, now)
+    )
     return land_histories(lake, attempts, fields)
 
 
@@ -83,7 +85,8 @@ def work_off_plan(
     waiting = pin(plan.select(*_ENTRY, "call_no", "needs_history").join(called, _ENTRY, "left_anti"))
 
     elsewhere = other_calls.where(utc_date("requested_at") == today).select("account_id")
-    spent = elsewhere.union(called.where(F.col("call_date") == today).select("account_id")).groupBy("account_id").count()
+    own = called.where(F.col("call_date") == today).select("account_id")
+    spent = elsewhere.union(own).groupBy("account_id").count()
     turn = F.row_number().over(Window.partitionBy("account_id").orderBy("call_no"))
     due = pin(
         waiting.withColumn("turn", turn)
@@ -99,7 +102,9 @@ def work_off_plan(
 
     attempts, is_history = store_attempts(lake, run_id, due, fetch), F.col("outputsize") == FULL_SERIES
     outcomes = land_histories(lake, attempts.where(is_history)).select("request_id", "status", "n_records")
-    outcomes = outcomes.union(land_responses(lake, attempts.where(~is_history)).select("request_id", "status", "n_days"))
+    outcomes = outcomes.union(
+        land_responses(lake, attempts.where(~is_history)).select("request_id", "status", "n_days")
+    )
     calls = due.join(outcomes, F.col("entry_id") == F.col("request_id")).withColumn("call_date", F.lit(today))
     table.append(calls)
 

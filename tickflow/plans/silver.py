@@ -60,7 +60,7 @@ def build_silver(
 
 
 def merge_into_silver(lake: Lake, bronze: DataFrame, feed: Feed, now: datetime | None = None) -> None:
-    """Take further ``bronze`` rows to the quarantine, silver and the feed's daily bars. Repeating it changes nothing."""
+    """Take further ``bronze`` rows to the quarantine, silver and the feed's daily bars; a repeat changes nothing."""
     with cached(parsed_records(feed, bronze)) as records:
         _merge_records(lake, records, feed, now)
 
