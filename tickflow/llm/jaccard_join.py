@@ -9,7 +9,8 @@ segment with two units differs by at most one shingle. The join applies this in
 2. The other nodes are verified against the first nodes of their index lists. That connects a large
    group of near copies with a few checks per member, where all its pairs would be quadratic.
 3. Nodes that could still reach another group also index their one-deletion neighbourhoods. Each puts its
-   units where the lists hold the fewest nodes of other groups, and those nodes are verified.
+   units where the lists are shortest, and the nodes of other groups that it finds there are verified.
+   Probes meet their lists in tiles of bounded size, so no row is ever made for a candidate pair.
 
 Verification intersects the whole sets. Shingles are compared by 64-bit hashes.
 """
@@ -23,17 +24,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import Texts, changes, owners, run_offsets, slices, sums
+from tickflow.llm.arrays import Texts, changes, offsets_of, owners, ranges, run_offsets, slices, sums
 from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
 from tickflow.llm.corpus import KEY, key_columns, keyed, scratch, store, text_bytes, with_results
 from tickflow.llm.hashing import mix, scale
-from tickflow.llm.shingle_sets import Sets, segment
+from tickflow.llm.shingle_sets import Segments, Sets, segment
 from tickflow.operators.components import connected_components
 from tickflow.session import broadcast_if_few
 
 _NODE = ["size", "node"]
 _LEADERS = 3
 _LONG_LIST = 32
+_BLOCK_SHINGLES = 300_000
+_LINKS_PER_TASK = 1_000_000
 _ENTRY = np.dtype([("signature", "u8"), ("node", "i8"), ("owner", "i8"), ("size", "u4"), ("guest", "?"), ("state", "u1")])
 # A list that a batch finds shared sends on only its leader; its other entries are reported from there.
 _OPEN, _LEADS_SHARED, _SHARED = range(3)
@@ -76,7 +79,7 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         shared = keep(_shared_segments(texts.select("text"), nodes, similarity, partial(_own_nodes, width)))
         sets = keep(_fetch_sets(texts, keep(_not_alone(nodes, shared, _NODE)), width))
         groups = keep(_components(sets, keep(_verified(_leader_pairs(shared, sets, similarity), sets, similarity))))
-        links = _links_between(groups.withColumnRenamed("root", "owner"), sets, similarity, keep)
+        links = keep(_links_between(groups.withColumnRenamed("root", "owner"), sets, similarity, keep))
         roots = _components(groups.select(F.col("root").alias("id")).distinct(), links).toDF("root", "group")
         labels = sets.select(*_NODE, "id").join(groups, "id").join(roots, "root").select(*_NODE, "group")
         return store(_with_first_member(keep(members.join(labels, _NODE, "left"))))
@@ -201,9 +204,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, content in slices(batches, 8 * 1024 * 1024):
             own, others = Sets.unpack(content), Sets.unpack(Texts.of(part["other_shingles"]))
-            shared = own.overlaps(others)
-            similar = shared * similarity.denominator >= (own.sizes + others.sizes - shared) * similarity.numerator
-            yield part.select(["id", "other"]).filter(similar)
+            yield part.select(["id", "other"]).filter(_is_similar(own.overlaps(others), own.sizes, others.sizes, similarity))
 
     own = sets.select("id", "shingles")
     both = pairs.join(own, "id").join(own.toDF("other", "other_shingles"), "other")
@@ -211,102 +212,174 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``root`` for all nodes."""
-    roots = connected_components(links).toDF("id", "root")
+    """``id`` and ``root`` for all nodes. Tasks first reduce their own links to stars, which saves most passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+            ids, places = np.unique(ends, return_inverse=True)
+            yield pa.record_batch({"id": ids, "other": ids[_least_connected(len(ids), *places.reshape(2, -1))]})
+
+    stars = links.repartition(links.count() // _LINKS_PER_TASK + 1).mapInArrow(contract, "id long, other long")
+    roots = connected_components(stars).toDF("id", "root")
     return nodes.select("id").join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
 
 
+def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` vertices the least one that the edges connect it with."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
 def _links_between(groups: DataFrame, sets: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
-    """Pairs of groups (``owner``) that hold similar nodes."""
+    """Links that connect all groups (``owner``) that hold similar nodes."""
     owned = sets.join(broadcast_if_few(groups), "id")
     shared = _shared_segments(owned.select("shingles", "id", "owner"), sets, similarity, _grouped_nodes)
-    reaching = keep(_not_alone(sets.select("id", "slack"), shared.withColumnRenamed("node", "id"), ["id"]).select("id"))
-    owned = keep(owned.join(broadcast_if_few(reaching), "id").select("shingles", "id", "owner"))
+    reaching = keep(_not_alone(sets.select("id", "size", "slack"), shared.withColumnRenamed("node", "id"), ["id"]))
+    owned = owned.join(broadcast_if_few(reaching.select("id")), "id").select("shingles", "id", "owner")
     entries = keep(owned.mapInArrow(partial(_neighbourhoods, similarity), _NEIGHBOURHOODS))
-    mixed = entries.groupBy("signature").agg((F.min("owner") < F.max("owner")).alias("mixed"), F.bool_or("whole"))
-    entries = keep(entries.join(mixed.toDF("signature", "mixed", "whole").where("mixed AND whole"), "signature", "semi"))
-    pairs = _candidates(keep(_allocate(entries)), entries, similarity)
-    links = _verified(pairs, owned, similarity).join(groups, "id").join(groups.toDF("other", "other_owner"), "other")
-    return keep(links.select("owner", "other_owner").distinct())
 
+    listed, whole = ~F.col("guest"), F.col("whole")
+    lists = entries.groupBy("signature").agg(
+        ((F.min("owner") < F.max("owner")) & F.bool_or(whole)).alias("mixed"),
+        F.count_if(listed & whole).alias("n_whole"),
+        F.count_if(listed & ~whole).alias("n_reduced"),
+    )
+    entries = keep(entries.join(lists.where("mixed"), "signature").drop("owner", "mixed"))
+    # A probe looks for a whole subset under its signature, and for a reduced one under its complement.
+    index = entries.where(listed).select("id", F.when(whole, F.col("signature")).otherwise(_complement()).alias("key"))
+    blocks = max((reaching.agg(F.sum("size")).first()[0] or 0) // _BLOCK_SHINGLES + 1, 3)
+    tiles = _tiles(keep(_allocate(entries)), index, blocks).join(owned, "id")
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, similarity)
 
-_NEIGHBOURHOODS = (
-    "signature long, whole boolean, segment long, guest boolean, id long, owner long, size long, spare long"
-)
+    return tiles.groupBy("probe_block", "index_block").applyInArrow(search, "id long, other long")
 
 
-def _neighbourhoods(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each segment's subset (``whole``) and each subset less one shingle.
+def _complement() -> Column:
+    return F.bitwise_not("signature")
 
-    ``spare`` is how many of a node's units, two per segment, it may leave unallocated.
-    """
+
+_NEIGHBOURHOODS = "signature long, whole boolean, segment long, guest boolean, id long, owner long, spare long"
+
+
+def _neighbourhood(band: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signature, wholeness and segment of each segment's subset, and of each subset less one shingle."""
+    count = len(band.signatures)
+    places = np.concatenate([np.arange(count), band.element_segments])
+    signatures = band.signatures[places] - np.concatenate([np.zeros(count, np.uint64), band.elements])
+    return signatures.view(np.int64), np.arange(len(places)) < count, places
+
+
+def _neighbourhoods(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of all nodes. ``spare`` is how many of its units, two per segment, a node may leave out."""
     for part, content in slices(batches):
         sets, ids, owner = _grouped_nodes(part, content)
         for band in segment(sets, similarity):
-            count = len(band.signatures)
-            places = np.concatenate([np.arange(count), band.element_segments])
-            signatures = band.signatures[places] - np.concatenate([np.zeros(count, np.uint64), band.elements])
+            signatures, whole, places = _neighbourhood(band)
             member = owners(band.offsets)[places]
-            of = band.members[member]
             yield pa.record_batch(
                 {
-                    "signature": signatures.view(np.int64),
-                    "whole": np.arange(len(places)) < count,
+                    "signature": signatures,
+                    "whole": whole,
                     "segment": places - band.offsets[member],
                     "guest": np.full(len(places), band.guest),
-                    "id": ids[of],
-                    "owner": owner[of],
-                    "size": sets.sizes[of],
+                    "id": ids[band.members[member]],
+                    "owner": owner[band.members[member]],
                     "spare": (2 * np.diff(band.offsets) - band.downward_tolerance - 1)[member],
                 }
             )
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
-    """The ``units`` of each listed segment: every node leaves out the dearest ones that it can spare.
+    """Each node's probes (``key``), after it has left out the dearest units that it can spare.
 
-    The first unit costs the other groups' equal subsets, the second their subsets one shingle away.
+    A segment's first unit looks for equal subsets and its second for those one shingle away. A unit costs
+    the length of its lists; those that no other group is on are free and need no probe.
     """
-    own = entries.groupBy("signature", "owner").agg(
-        F.count_if(F.col("whole") & ~F.col("guest")).alias("own_whole"),
-        F.count_if(~F.col("whole") & ~F.col("guest")).alias("own_reduced"),
-    )
-    totals = own.groupBy("signature").agg(F.sum("own_whole").alias("n_whole"), F.sum("own_reduced").alias("n_reduced"))
-    whole, reduced = F.col("n_whole") - F.col("own_whole"), F.col("n_reduced") - F.col("own_reduced")
-    costs = (
-        entries.join(own.join(totals, "signature"), ["signature", "owner"])
+    whole, signature = F.col("whole"), F.col("signature")
+    first_keys, second_keys = F.when(whole, signature), F.when(whole, _complement()).otherwise(signature)
+    first, second = F.when(whole, F.col("n_whole")), F.when(whole, F.col("n_reduced")).otherwise(F.col("n_whole"))
+    segments = (
+        entries.repartition("id")
         .groupBy("id", "guest", "spare", "segment")
         .agg(
-            F.sum(F.when(F.col("whole"), whole).otherwise(0)).alias("first"),
-            F.sum(F.when(F.col("whole"), reduced).otherwise(whole)).alias("second"),
+            F.struct(F.ifnull(F.sum(first), F.lit(0)).alias("cost"), F.collect_list(first_keys).alias("keys")).alias("first"),
+            F.struct(F.sum(second).alias("cost"), F.collect_list(second_keys).alias("keys")).alias("second"),
         )
     )
-    units = costs.select("*", F.posexplode(F.array("first", F.greatest("first", "second"))).alias("unit", "cost"))
-    dearest = F.row_number().over(Window.partitionBy("id", "guest").orderBy(F.desc("cost"), F.desc("unit"), "segment"))
-    taken = units.withColumn("rank", dearest).where("rank > spare")
-    return taken.groupBy("id", "guest", "segment").agg(F.count("*").alias("units"))
+    # The second unit never goes without the first.
+    after_first = F.col("second").withField("cost", F.greatest("first.cost", "second.cost"))
+    units = segments.select("id", "guest", "spare", "segment", F.posexplode(F.array("first", after_first)))
+    dearest = Window.partitionBy("id", "guest").orderBy(F.desc("col.cost"), F.desc("pos"), "segment")
+    taken = units.withColumn("rank", F.row_number().over(dearest)).where("rank > spare")
+    return taken.select("id", F.explode("col.keys").alias("key"))
 
 
-def _candidates(units: DataFrame, entries: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each node with the smaller nodes of other groups that its allocated segments find.
+def _tiles(probes: DataFrame, index: DataFrame, blocks: int) -> DataFrame:
+    """Nodes are hashed into blocks. A node goes to a tile of two blocks if it shares a key with the other one.
 
-    Probes meet a list's owners before its entries, so no pair within a group is ever formed.
+    There it is a prober with its ``keys``, or else one of the indexed nodes.
     """
-    probes = entries.join(units, ["id", "guest", "segment"]).where("whole OR units = 2")
-    listed = entries.where(~F.col("guest")).select("signature", "whole", "owner", "id", "size")
-    listed = listed.toDF("signature", "other_whole", "other_owner", "other", "other_size")
-    within_reach = F.when(F.col("other_whole"), True).otherwise(F.col("whole") & (F.col("units") == 2))
-    lists = listed.select("signature", "other_whole", "other_owner").distinct()
-    return (
-        probes.join(lists, "signature")
-        .where((F.col("owner") != F.col("other_owner")) & within_reach)
-        .join(listed, lists.columns)
-        .where(_sizes_fit(similarity) & F.expr("other_size < size OR (other_size = size AND other < id)"))
-        .select("id", "other")
-        .distinct()
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    sides = probes.withColumn("probes", F.lit(True)).union(index.withColumn("probes", F.lit(False)))
+    opposite = sides.groupBy("key", ~F.col("probes")).agg(F.collect_set(block)).toDF("key", "probes", "blocks")
+    routes = (
+        sides.join(opposite, ["key", "probes"], "left")
+        .groupBy("id", "probes")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"),
+            F.collect_list(F.when(F.col("probes"), F.col("key"))).alias("keys"),
+        )
+        .withColumn("met", F.explode("blocks"))
+    )
+    return routes.select(
+        "id",
+        F.when(F.col("probes"), block).otherwise(F.col("met")).alias("probe_block"),
+        F.when(F.col("probes"), F.col("met")).otherwise(block).alias("index_block"),
+        F.when(F.col("probes"), F.col("keys")).alias("keys"),
     )
 
 
+def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    """Verify each prober against the smaller nodes on its lists, but for those it is connected with by then."""
+    sets, wanted = Sets.unpack(Texts.of(tile["shingles"].combine_chunks())), tile["keys"].combine_chunks()
+    ids, owner, sizes = tile["id"].to_numpy(), tile["owner"].to_numpy(), sets.sizes
+    home, probing = next(segment(sets, similarity)), wanted.is_valid().to_numpy(False)
+    signatures, whole, places = _neighbourhood(home)
+    rows = home.members[owners(home.offsets)[places]]
+    keys, rows = np.where(whole, signatures, ~signatures)[~probing[rows]], rows[~probing[rows]]
+    order = np.argsort(keys)
+    keys, rows = keys[order], rows[order]
+
+    shingles = np.unique(sets.hashes, return_inverse=True)[1]
+    held, labels = np.zeros(len(shingles), bool), owner.copy()
+    for row in np.flatnonzero(probing):
+        own_keys, own = wanted[row].values.to_numpy(), shingles[sets.offsets[row] : sets.offsets[row + 1]]
+        starts = np.searchsorted(keys, own_keys)
+        found = np.flatnonzero(np.bincount(rows[ranges(starts, np.searchsorted(keys, own_keys, "right") - starts)]))
+        smaller = (sizes[found] < sizes[row]) | ((sizes[found] == sizes[row]) & (ids[found] < ids[row]))
+        found = found[smaller & (labels[found] != labels[row])]
+        held[own] = True
+        shared = sums(held[shingles[ranges(sets.offsets[found], sizes[found])]], offsets_of(sizes[found]))
+        held[own] = False
+        similar = found[_is_similar(shared, sizes[row], sizes[found], similarity)]
+        if len(similar):
+            labels[np.isin(labels, labels[similar])] = labels[row]
+    links = np.unique(np.stack([owner, labels])[:, owner != labels], axis=1)
+    return pa.table({"id": links[0].copy(), "other": links[1].copy()})
+
+
+def _is_similar(shared: np.ndarray, size: np.ndarray, other_size: np.ndarray, similarity: Fraction) -> np.ndarray:
+    return shared * similarity.denominator >= (size + other_size - shared) * similarity.numerator
+
+
 def _with_first_member(members: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``is_first``. A node without a group is one itself, as is an empty document."""
     empty, grouped = F.col("size") == 0, F.col("group").isNotNull()
