@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tickflow.sources.folders import Location
 KEY = ["doc", "tag"]
 LAST_ID = 2**63 - 1
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,6 +91,11 @@ def bounded_sample(rows: DataFrame, size: int, column: str) -> DataFrame:
     return rows.select(column).where(draw < int(share * 2**62)).orderBy(draw).limit(size)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, tasks get their rows a few megabytes at a time, which saves memory outside the heap."""
+    return with_settings(spark, _SMALL_BATCHES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Texts, changes, offsets_of, owners, ranges, run_offsets, slices, sums
 from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
-from tickflow.llm.corpus import KEY, key_columns, keyed, scratch, store, text_bytes, with_results
+from tickflow.llm.corpus import KEY, key_columns, keyed, scratch, small_batches, store, text_bytes, with_results
 from tickflow.llm.hashing import mix, scale
 from tickflow.llm.shingle_sets import Segments, Sets, segment
 from tickflow.operators.components import connected_components
@@ -35,7 +35,7 @@ from tickflow.session import broadcast_if_few
 _NODE = ["size", "node"]
 _LEADERS = 3
 _LONG_LIST = 32
-_BLOCK_SHINGLES = 300_000
+_BLOCK_SHINGLES = 200_000
 _LINKS_PER_TASK = 1_000_000
 _ENTRY = np.dtype([("signature", "u8"), ("node", "i8"), ("owner", "i8"), ("size", "u4"), ("guest", "?"), ("state", "u1")])
 # A list that a batch finds shared sends on only its leader; its other entries are reported from there.
@@ -68,7 +68,7 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     if not Fraction(1, 2) < similarity <= 1:
         raise ValueError("The threshold must lie above 0.5 and at most at 1.")
     texts = docs.select(text_bytes().alias("text"), *key_columns(), "doc_id")
-    with scratch(docs.sparkSession) as keep:
+    with scratch(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         members = keep(_members(texts, width, similarity))
         nodes = keep(
             members.where("size > 0")
@@ -82,7 +82,7 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         links = keep(_links_between(groups.withColumnRenamed("root", "owner"), sets, similarity, keep))
         roots = _components(groups.select(F.col("root").alias("id")).distinct(), links).toDF("root", "group")
         labels = sets.select(*_NODE, "id").join(groups, "id").join(roots, "root").select(*_NODE, "group")
-        return store(_with_first_member(keep(members.join(labels, _NODE, "left"))))
+        return store(_with_first_member(keep(members.join(keep(labels), _NODE, "left")), keep))
 
 
 def _members(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -380,7 +380,7 @@ def _is_similar(shared: np.ndarray, size: np.ndarray, other_size: np.ndarray, si
     return shared * similarity.denominator >= (size + other_size - shared) * similarity.numerator
 
 
-def _with_first_member(members: DataFrame) -> DataFrame:
+def _with_first_member(members: DataFrame, keep: Keep) -> DataFrame:
     """Add ``component_id`` and ``is_first``. A node without a group is one itself, as is an empty document."""
     empty, grouped = F.col("size") == 0, F.col("group").isNotNull()
     labelled = members.withColumns(
@@ -393,6 +393,7 @@ def _with_first_member(members: DataFrame) -> DataFrame:
         F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("first")
     )
     is_first = (F.col("first") == F.struct(*KEY)).alias("is_first")
-    return labelled.join(firsts, ["kind", "label"]).select(
+    # Joined as a stored table, a large group can be split over tasks.
+    return labelled.join(keep(firsts), ["kind", "label"]).select(
         *KEY, "doc_id", F.col("size").alias("n_shingles"), "component_id", is_first
     )
