@@ -24,8 +24,20 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import SLICE_BYTES, Spans, Texts, changes, owners, ranges, run_offsets, slices, sums, true_runs
 from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
-from tickflow.llm.corpus import KEY, key_columns, keyed, named, other_columns, scratch, store, text_bytes, with_results
+from tickflow.llm.corpus import (
+    KEY,
+    key_columns,
+    keyed,
+    named,
+    other_columns,
+    scratch,
+    small_batches,
+    store,
+    text_bytes,
+    with_results,
+)
 from tickflow.llm.hashing import SECOND_MULTIPLIER, mix, scale, span_hashes
+from tickflow.session import broadcast_if_few
 
 _RECORD = np.dtype(
     [("anchor", "u8"), ("phrase", "u8"), ("doc", "i8"), ("tag", "u4"), ("start", "u4"), ("end", "u4"), ("state", "u1")]
@@ -71,9 +83,11 @@ def repeated_spans(docs: DataFrame, matcher: Matcher) -> DataFrame:
     texts = docs.select(text_bytes().alias("text"), *key_columns())
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(spark, size / matcher.bytes_per_phrase)
-    with scratch(spark) as keep:
+    with scratch(spark) as keep, small_batches(spark):
         found = keep(_dictionary(texts, partial(_phrases, matcher), matcher.slice_bytes, buckets))
-        rivals = keep(_fetch(found.where("rival"), texts, matcher.max_rivals))
+        counts = found.where("rival").groupBy("anchor").agg((F.count("*") > matcher.max_rivals).alias("crowded"))
+        flagged = found.where("rival").join(broadcast_if_few(keep(counts.where("crowded"))), "anchor", "left")
+        rivals = keep(_fetch(flagged.fillna(False, "crowded"), texts))
         compared = (
             rivals.where(~F.col("crowded"))
             .repartition("anchor")
@@ -186,8 +200,8 @@ def _settle(records: np.ndarray) -> np.ndarray:
     return np.concatenate([records[alone], shared[elsewhere]])
 
 
-def _fetch(rivals: DataFrame, texts: DataFrame, max_rivals: int) -> DataFrame:
-    """The rivals with their own text, flagged ``crowded`` if their anchor has over ``max_rivals``."""
+def _fetch(rivals: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rivals with their own text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, whole in slices(batches):
@@ -196,13 +210,7 @@ def _fetch(rivals: DataFrame, texts: DataFrame, max_rivals: int) -> DataFrame:
             columns = {"text": whole.cut(starts, ends).arrow(), **{name: part[name].take(rows) for name in KEY}}
             yield pa.record_batch(columns | {name: wanted.field(name) for name in ("start", "anchor", "crowded")})
 
-    crowded = rivals.groupBy("anchor").agg((F.count("*") > max_rivals).alias("crowded")).where("crowded")
-    wanted = (
-        rivals.join(crowded, "anchor", "left")
-        .fillna(False, "crowded")
-        .groupBy(KEY)
-        .agg(F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("wanted"))
-    )
+    wanted = rivals.groupBy(KEY).agg(F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("wanted"))
     return (
         texts.join(wanted, KEY)
         .dropDuplicates(KEY)
