@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tickflow.llm.arrays import TABLE_BYTES, Texts, distinct_values, look_up, offsets_of, run_offsets, slices
+from tickflow.llm.arrays import Texts, distinct_values, look_up, offsets_of, run_offsets, slices
 from tickflow.llm.corpus import named, other_columns, scratch, text_bytes, with_results
 
 MARKER = "▁"
 _MAX_TABLE_CHUNK_BYTES = 32
+_BATCH_BYTES = 12 * 1024 * 1024
 _CALL_SIZE = 20_000
 _PROBE = "  A  ｂ\tﬁ\n ë\x01  c "
 
@@ -43,7 +44,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         processor = _load(model)
-        for large, _ in slices(batches, TABLE_BYTES):
+        for large, _ in slices(batches, _BATCH_BYTES):
             parts = [(part, *_chunks(texts)) for part, texts in slices([large])]
             chunks, places = distinct_values([chunks for _, chunks, _ in parts])
             chunk_ids = _ids_of(chunks, table.value, processor)
@@ -107,7 +108,7 @@ def _recurring_chunks(docs: DataFrame, model: bytes, table_size: int) -> pa.Tabl
     """``chunk`` and ``ids`` of the short chunks that the most batches hold, at least two."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for large, _ in slices(batches, TABLE_BYTES):
+        for large, _ in slices(batches, _BATCH_BYTES):
             chunks, _ = distinct_values([_chunks(texts)[0] for _, texts in slices([large])])
             yield pa.record_batch({"chunk": chunks.filter(pc.less_equal(pc.binary_length(chunks), _MAX_TABLE_CHUNK_BYTES))})
 
