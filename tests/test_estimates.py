@@ -217,3 +217,21 @@ def test_planted_oddities_are_the_unusual_days(spark):
     expected = [("A", calendar[20 + 10 * n], cause) for n, cause in enumerate(anomalies.MEASURES)]
     assert_rows(scored.where("unusual"), expected, "symbol trade_date main_cause")
     assert_rows(scored.where("symbol <> 'A'").groupBy("symbol").max("score"), [("FLAT", 0), ("NEW", None)])
+
+
+def test_clusters_that_have_not_settled_raise(spark):
+    profiles = frame(spark, "symbol string, volatility double, log_volume double", [("A", 1.0, 1.0), ("B", 2.0, 1.0)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.risk_clusters(profiles, max_passes=1)
+
+
+def test_the_model_jobs_cover_the_sample_stocks(spark):
+    folder = data_dir("sf0.01")
+    symbols = set(exact("SELECT DISTINCT symbol FROM daily_bars")["symbol"])
+    loadings = table_of(models.common_return_factor(spark, folder))
+    assert (loadings["loading"] ** 2).sum() == pytest.approx(1) and loadings["loading"].sum() >= 0
+    fits = table_of(models.volatility_model_fit(spark, folder))
+    assert fits["symbol"].is_unique and (fits["alpha"] + fits["beta"]).between(0, 1).all()
+    scores = table_of(models.unusual_trading_scores(spark, folder))
+    assert not scores.duplicated(["symbol", "trade_date"]).any()
+    assert all(len(symbols) / 4 < len(set(rows["symbol"]) & symbols) for rows in (loadings, fits, scores))

@@ -181,7 +181,7 @@ def test_any_job_runs_by_name(spark, tmp_path, capsys, monkeypatch):
     assert not spark.read.parquet(str(tmp_path / "usage")).isEmpty()
     snapshots = ["run", "point_in_time_snapshots", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "weeks")]
     cli.main([*snapshots, "--set", "first=2026-06-01", "--set", "last=2026-06-01"], spark)
-    assert all(day("2026-06-01") in row for row in spark.read.parquet(str(tmp_path / "weeks")).collect())
+    assert_rows(spark.read.parquet(str(tmp_path / "weeks")).select("as_of").distinct(), [("2026-06-01",)])
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
         cli.main(["fetch", "--lake", "x", "--watchlist", "x", "--url", "x", "--run-id", "1"], spark)

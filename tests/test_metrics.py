@@ -184,3 +184,12 @@ def test_later_corrections_never_change_an_earlier_snapshot(spark):
     snapshots = revisions.snapshots_as_known(fetches, date(2026, 1, 5), date(2026, 1, 19))
     expected = [("2026-01-05", 1, 10, 10), ("2026-01-12", 1, 10, 10), ("2026-01-19", 2, 20, 30)]
     assert_rows(snapshots, expected, "as_of n_bars last_close ma_30d")
+
+
+def test_a_markets_mean_volume_weighs_every_bar_alike(spark):
+    rows = [("A", "2024-01-02", 10), ("A", "2024-01-03", 20), ("B", "2024-01-02", 60), ("UNLISTED", "2024-01-02", 5)]
+    bars = frame(spark, "symbol string, trade_date date, volume bigint", rows)
+    listings = frame(spark, schemas.LISTINGS, [("A", None, "M"), ("B", None, "M")])
+    volumes = cross_section.market_volumes(bars, listings, ["month"])
+    expected = [("M", 2, 3, 30, "B"), ("unknown", 1, 1, 5, "UNLISTED")]
+    assert_rows(volumes, expected, "market_code n_symbols n_bars avg_volume top_symbol")

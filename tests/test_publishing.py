@@ -28,8 +28,8 @@ AVERAGES = ["gold.moving_averages"]
 
 def landed(spark, ingest_date, **closes):
     stamp = ingest_date.replace("-", "")
-    documents = {f"stocks/ingest_date={ingest_date}/{symbol}_{stamp}_080000.json": daily_document(series) for symbol, series in closes.items()}
-    return {"stocks": files_of(spark, documents)}
+    paths = [f"stocks/ingest_date={ingest_date}/{symbol}_{stamp}_080000.json" for symbol in closes]
+    return {"stocks": files_of(spark, dict(zip(paths, map(daily_document, closes.values()))))}
 
 
 def test_a_lake_takes_no_other_lakes_names_unasked(spark, lake, tmp_path):
