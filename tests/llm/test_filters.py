@@ -62,8 +62,13 @@ def test_each_rule_rejects_its_kind_of_junk_and_no_prose():
 
 def test_a_later_rule_sees_only_what_is_left():
     seen = []
-    rules = [Rule("short", lambda text: text.n_words < 2), Rule("spy", lambda text: seen.append(text.n_words) or text.n_words > 2)]
-    assert cascade(Measures(Texts.of(pa.array(["a", "a b", "", "a b c"]))), 4, rules).tolist() == [False, True, False, False]
+    rules = [
+        Rule("short", lambda text: text.n_words < 2),
+        Rule("spy", lambda text: seen.append(text.n_words) or text.n_words > 2),
+    ]
+    assert cascade(
+        Measures(Texts.of(pa.array(["a", "a b", "", "a b c"]))), 4, rules
+    ).tolist() == [False, True, False, False]
     assert [counts.tolist() for counts in seen] == [[2, 3]]
 
 
@@ -72,7 +77,9 @@ def test_cheap_and_selective_rules_come_first(spark):
         sum(range(3_000_000))
         return text.n_words < 50
 
-    rules = [Rule("dear", dear), Rule("idle", lambda text: text.n_words < 0), Rule("cheap", lambda text: text.n_words < 50)]
+    rules = [
+        Rule("dear", dear), Rule("idle", lambda text: text.n_words < 0), Rule("cheap", lambda text: text.n_words < 50)
+    ]
     docs = frame(spark, [(i, sentences(i, 10)) for i in range(300)])
     assert order_rules(docs, rules)[0].name == "cheap"
 
@@ -103,7 +110,9 @@ def test_contamination_is_exact_containment(spark):
     texts = [items[1][1].upper() + "!", "la " * 7, prose("long", 120_000) + " " + items[5][1]]
     for _, item in items[:-3]:
         words = item.split()
-        versions = [item, item.upper().replace(" ", ", "), *(edited(item, seed, 1 + len(words) // 30) for seed in range(3))]
+        versions = [
+            item, item.upper().replace(" ", ", "), *(edited(item, seed, 1 + len(words) // 30) for seed in range(3))
+        ]
         versions += [" ".join(words[: len(words) * percent // 100]) for percent in (50, 80, 85, 90)]
         texts += [f"{prose(draw.random(), draw.randrange(200))} {version}" for version in versions]
     rows = list(enumerate(texts)) + odd_rows() + [(None, items[8][1]), (950, items[8][1]), (950, items[8][1])]

@@ -48,7 +48,9 @@ def borderline_rows():
 
 def test_groups_are_those_of_all_pairs(spark):
     rows = borderline_rows()
-    assert in_any_order(near_duplicate_groups(frame(spark, rows)).collect()) == in_any_order(expected_groups(rows, 0.8, 5))
+    assert in_any_order(
+        near_duplicate_groups(frame(spark, rows)).collect()
+    ) == in_any_order(expected_groups(rows, 0.8, 5))
 
 
 def test_the_allocation_alone_finds_every_link(spark, monkeypatch):

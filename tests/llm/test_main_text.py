@@ -30,7 +30,10 @@ def test_the_scan_finds_the_best_sum(scores):
         ("just  words\n&amp; more", "just words & more"),
         ("<p>1 < 2 &lt;b&gt; a<b>b</b>c<br>d<p title='>'>next", "1 < 2 <b> abc d\n\nnext"),
         ("<script>var p = '</p>';</script><style>p {}</style><!-- <p>no</p> --><p>yes<script>cut off", "yes"),
-        (f"<nav><a href=/>Home</a></nav><article><header><h1>Title</h1></header><p>{BODY}</p></article>", f"Title\n\n{BODY}"),
+        (
+            f"<nav><a href=/>Home</a></nav><article><header><h1>Title</h1></header><p>{BODY}</p></article>",
+            f"Title\n\n{BODY}",
+        ),
         (f"<p>{BODY}</p><div class='x ad-slot'><div>{BODY}</div> buy</div><p>{BODY}</p>", f"{BODY}\n\n{BODY}"),
         (f"<div class=has-sidebar><p>{BODY}</div><section id=comments><p>{BODY} {BODY}</section>", BODY),
         (f"<form><p>{BODY}</form><p hidden>gone<p>stays<footer>{BODY}", "stays"),
@@ -73,6 +76,8 @@ def test_odd_pages_empty_tables_and_clashing_columns(spark):
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS text"))
     found = extract_main_text(pages, fit_weights(label_by_markup(pages))).select("page_id", "text", "n_chars", "row")
     texts = ["", "", "🙂é", "🙂é", long]
-    assert in_any_order(found.collect()) == in_any_order((row[0], text, len(text), "extra row") for row, text in zip(rows, texts))
+    assert in_any_order(found.collect()) == in_any_order(
+        (row[0], text, len(text), "extra row") for row, text in zip(rows, texts)
+    )
     empty = spark.createDataFrame([], PAGES)
     assert extract_main_text(empty, fit_weights(label_by_markup(empty))).collect() == []

@@ -25,7 +25,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, item)
-    result = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").select("doc_id", "decoded", "n_chars").collect()
+    result = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").select(
+        "doc_id", "decoded", "n_chars"
+    ).collect()
     assert result == [(i, text, len(text)) for i, text in ((0, texts[0]), (3, second), (6, texts[6]))]
 
 

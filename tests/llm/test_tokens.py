@@ -45,7 +45,9 @@ def test_pieces_are_those_of_the_library(spark, table_size):
 
 
 def test_null_ids_decode_to_nothing(spark):
-    assert decode_documents(spark.createDataFrame([(None,)], "ids binary"), tokenizer_file(PIECE_MODEL)).first().text == ""
+    assert decode_documents(
+        spark.createDataFrame([(None,)], "ids binary"), tokenizer_file(PIECE_MODEL)
+    ).first().text == ""
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -79,7 +81,9 @@ def test_simple8b_round_trip(widths, block):
     packed = simple8b.encode(values)
     assert simple8b.decode(packed).tolist() == values.tolist()
     if block * simple8b.BLOCK < len(values):
-        assert simple8b.decode(packed, block, block + 1).tolist() == values[block * simple8b.BLOCK :][: simple8b.BLOCK].tolist()
+        assert simple8b.decode(
+            packed, block, block + 1
+        ).tolist() == values[block * simple8b.BLOCK :][: simple8b.BLOCK].tolist()
 
 
 def test_simple8b_fills_its_words():

@@ -92,7 +92,9 @@ def _items(benchmark: DataFrame, share: Fraction, width: int) -> DataFrame:
         worded.where(F.size("words") > 0)
         .withColumn("shingles", F.array_distinct(_shingles(width)))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
-        .withColumn("needed", F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}"))
+        .withColumn(
+            "needed", F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+        )
         .withColumn("partition", F.length(F.bin("n_shingles")))
         .withColumn("item", F.monotonically_increasing_id())
     )

@@ -37,7 +37,9 @@ _LEADERS = 3
 _LONG_LIST = 32
 _BLOCK_SHINGLES = 200_000
 _LINKS_PER_TASK = 1_000_000
-_ENTRY = np.dtype([("signature", "u8"), ("node", "i8"), ("owner", "i8"), ("size", "u4"), ("guest", "?"), ("state", "u1")])
+_ENTRY = np.dtype(
+    [("signature", "u8"), ("node", "i8"), ("owner", "i8"), ("size", "u4"), ("guest", "?"), ("state", "u1")]
+)
 # A list that a batch finds shared sends on only its leader; its other entries are reported from there.
 _OPEN, _LEADS_SHARED, _SHARED = range(3)
 
@@ -73,7 +75,11 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         nodes = keep(
             members.where("size > 0")
             .groupBy(_NODE)
-            .agg(F.min(F.struct(*KEY)).alias("first"), F.min("home_slack").alias("home"), F.min("guest_slack").alias("guest"))
+            .agg(
+                F.min(F.struct(*KEY)).alias("first"),
+                F.min("home_slack").alias("home"),
+                F.min("guest_slack").alias("guest"),
+            )
             .select(*_NODE, "first.*", F.struct("home", "guest").alias("slack"))
         )
         shared = keep(_shared_segments(texts.select("text"), nodes, similarity, partial(_own_nodes, width)))
@@ -139,7 +145,9 @@ def _shared_segments(rows: DataFrame, nodes: DataFrame, similarity: Fraction, re
         columns = {"size": records["size"].astype(np.int64), "node": records["node"], "guest": records["guest"]}
         return {name: np.ascontiguousarray(values) for name, values in columns.items()} | {"leader": leaders}
 
-    found = per_bucket(rows.mapInArrow(send, BLOCKS), _ENTRY, report, "size long, node long, guest boolean, leader long")
+    found = per_bucket(
+        rows.mapInArrow(send, BLOCKS), _ENTRY, report, "size long, node long, guest boolean, leader long"
+    )
     return found.groupBy(found.columns).agg(F.count("*").alias("n_shared"))
 
 
@@ -204,7 +212,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, content in slices(batches, 8 * 1024 * 1024):
             own, others = Sets.unpack(content), Sets.unpack(Texts.of(part["other_shingles"]))
-            yield part.select(["id", "other"]).filter(_is_similar(own.overlaps(others), own.sizes, others.sizes, similarity))
+            yield part.select(["id", "other"]).filter(
+                _is_similar(own.overlaps(others), own.sizes, others.sizes, similarity)
+            )
 
     own = sets.select("id", "shingles")
     both = pairs.join(own, "id").join(own.toDF("other", "other_shingles"), "other")
@@ -310,7 +320,9 @@ def _allocate(entries: DataFrame) -> DataFrame:
         entries.repartition("id")
         .groupBy("id", "guest", "spare", "segment")
         .agg(
-            F.struct(F.ifnull(F.sum(first), F.lit(0)).alias("cost"), F.collect_list(first_keys).alias("keys")).alias("first"),
+            F.struct(
+                F.ifnull(F.sum(first), F.lit(0)).alias("cost"), F.collect_list(first_keys).alias("keys")
+            ).alias("first"),
             F.struct(F.sum(second).alias("cost"), F.collect_list(second_keys).alias("keys")).alias("second"),
         )
     )

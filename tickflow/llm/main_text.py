@@ -53,7 +53,9 @@ def fit_weights(labelled: DataFrame, max_features: int = 2000) -> dict[str, floa
                     seen[token.feature] += token.count
                     content[token.feature] += token.count * (hits[0] <= token.block <= hits[-1])
             if seen:
-                yield pa.record_batch({"feature": list(seen), "n": list(seen.values()), "hits": [content[key] for key in seen]})
+                yield pa.record_batch(
+                    {"feature": list(seen), "n": list(seen.values()), "hits": [content[key] for key in seen]}
+                )
 
     counts = labelled.select(text_bytes("html"), "main_text").mapInArrow(count, "feature string, n long, hits long")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("hits"))

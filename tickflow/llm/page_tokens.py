@@ -23,7 +23,8 @@ FURNITURE_HINTS = frozenset(
 )
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""", re.DOTALL
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _SELF_CLOSING = ("/", " /", '"/', "'/")
@@ -118,4 +119,6 @@ class _OpenElements:
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         # "has-sidebar" and its like describe a wrapper by what else it holds.
         parts = (re.split(r"[^a-z]+", label) for label in labels)
-        return any(words[0] not in ("has", "no", "with", "tag", "category") and FURNITURE_HINTS & set(words) for words in parts)
+        return any(
+            words[0] not in ("has", "no", "with", "tag", "category") and FURNITURE_HINTS & set(words) for words in parts
+        )

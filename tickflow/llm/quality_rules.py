@@ -142,7 +142,9 @@ def estimate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size:
             for rule in rules:
                 began = time.thread_time()
                 rejected = int(rule.rejects(Measures(texts)).sum())
-                yield pa.record_batch({"rule": [rule.name], "seconds": [time.thread_time() - began], "rejected": [rejected]})
+                yield pa.record_batch(
+                    {"rule": [rule.name], "seconds": [time.thread_time() - began], "rejected": [rejected]}
+                )
 
     sample = bounded_sample(docs, sample_size, "text").select(text_bytes())
     trials = sample.mapInArrow(trial, "rule string, seconds double, rejected long")

@@ -194,7 +194,9 @@ def _settle(records: np.ndarray) -> np.ndarray:
     new_anchor, new_phrase = changes(shared["anchor"]), changes(shared["anchor"], shared["phrase"])
     anchors = run_offsets(new_anchor)
     disputed = (sums(new_phrase, anchors) > 1) | (sums(shared["state"] == _DISPUTED, anchors) > 0)
-    shared["state"] = np.select([~new_phrase, ~new_anchor, disputed[owners(anchors)]], [_COPY, _RIVAL, _DISPUTED], _OPEN)
+    shared["state"] = np.select(
+        [~new_phrase, ~new_anchor, disputed[owners(anchors)]], [_COPY, _RIVAL, _DISPUTED], _OPEN
+    )
     # A repeated row sends the same place twice, which makes no copy.
     elsewhere = changes(*(shared[name] for name in ("anchor", "phrase", *KEY, "start")))
     return np.concatenate([records[alone], shared[elsewhere]])

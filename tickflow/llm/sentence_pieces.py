@@ -110,7 +110,9 @@ def _recurring_chunks(docs: DataFrame, model: bytes, table_size: int) -> pa.Tabl
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for large, _ in slices(batches, _BATCH_BYTES):
             chunks, _ = distinct_values([_chunks(texts)[0] for _, texts in slices([large])])
-            yield pa.record_batch({"chunk": chunks.filter(pc.less_equal(pc.binary_length(chunks), _MAX_TABLE_CHUNK_BYTES))})
+            yield pa.record_batch(
+                {"chunk": chunks.filter(pc.less_equal(pc.binary_length(chunks), _MAX_TABLE_CHUNK_BYTES))}
+            )
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _load(model)

@@ -32,7 +32,9 @@ class Sets(NamedTuple):
         n_words = np.diff(words.offsets)
         counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
         starts = ranges(words.offsets[:-1], counts)
-        hashes = span_hashes(word_hashes(lowered, words), starts, starts + np.repeat(np.minimum(n_words, width), counts))
+        hashes = span_hashes(
+            word_hashes(lowered, words), starts, starts + np.repeat(np.minimum(n_words, width), counts)
+        )
         offsets = offsets_of(counts)
         for start, stop in pairwise(offsets.tolist()):
             hashes[start:stop].sort()

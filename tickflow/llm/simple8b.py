@@ -54,7 +54,9 @@ def encode(values: np.ndarray) -> Packed:
 def decode(packed: Packed, first_block: int = 0, stop_block: int | None = None) -> np.ndarray:
     """The values of a range of blocks, by default of all."""
     offsets = packed.block_offsets
-    words = packed.words[offsets[first_block] : offsets[-1 if stop_block is None else min(stop_block, len(offsets) - 1)]]
+    words = packed.words[
+        offsets[first_block] : offsets[-1 if stop_block is None else min(stop_block, len(offsets) - 1)]
+    ]
     selectors = (words >> _PAYLOAD_BITS).astype(np.uint8)
     starts = offsets_of(COUNTS[selectors])
     values = np.zeros(starts[-1], np.uint64)
