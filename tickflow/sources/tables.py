@@ -8,8 +8,10 @@ import re
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +24,7 @@ from tickflow.sources.folders import Location
 Partitions = Mapping[str, Callable[[], Column]]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOOKUPS_PER_THREAD, _MAX_LOOKUP_THREADS = 32, 32
 
 
 def _literal(text: str) -> str:
@@ -82,23 +85,21 @@ class Table:
         return self._load([f"{self.path}/{folder}".rstrip("/") for folder in sorted(folders)])
 
     def folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
-        """The existing partition folders of ``rows``. Each parent folder is listed once."""
+        """The existing partition folders of ``rows``, or of their first ``levels``."""
         if not self.location.exists():
             return []
         names = list(self.partitions)[:levels]
         if not names:
             return [""]
         values = [F.ifnull(self.partitions[name]().cast("string"), F.lit(_NULL_PARTITION)) for name in names]
-        wanted = set()
+        wanted = []
         for partition in rows.select(*values).distinct().collect():
             if not all(re.fullmatch(r"[\w.+-]+", value, re.ASCII) for value in partition):
                 raise ValueError(f"Partition values must be dates, numbers or plain words, not {tuple(partition)}.")
-            wanted.add(tuple(f"{name}={value}" for name, value in zip(names, partition)))
-        found = [""]
-        for level in range(1, len(names) + 1):
-            prefixes = {"/".join(parts[:level]) for parts in wanted}
-            found = [folder for folder in self.subfolders(found) if folder in prefixes]
-        return found
+            wanted.append("/".join(f"{name}={value}" for name, value in zip(names, partition)))
+        # Wrong clocks can scatter rows over many partitions, and each look-up may be a request to a store.
+        with ThreadPoolExecutor(min(len(wanted) // _LOOKUPS_PER_THREAD + 1, _MAX_LOOKUP_THREADS)) as pool:
+            return sorted(compress(wanted, pool.map(self.location.holds, wanted)))
 
     def subfolders(self, parents: Iterable[str]) -> list[str]:
         """The partition folders directly below ``parents``."""
