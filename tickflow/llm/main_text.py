@@ -59,7 +59,8 @@ def fit_weights(labelled: DataFrame, max_features: int = 2000) -> dict[str, floa
 
     counts = labelled.select(text_bytes("html"), "main_text").mapInArrow(count, "feature string, n long, hits long")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("hits"))
-    return {feature: _weight(feature, n, hits) for feature, n, hits in totals.orderBy(F.desc("n"), "feature").take(max_features)}
+    commonest = totals.orderBy(F.desc("n"), "feature").take(max_features)
+    return {feature: _weight(feature, n, hits) for feature, n, hits in commonest}
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
