@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -86,20 +85,7 @@ class Table:
 
     def folders_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
         """The existing partition folders of ``rows``, or of their first ``levels``."""
-        if not self.location.exists():
-            return []
-        names = list(self.partitions)[:levels]
-        if not names:
-            return [""]
-        values = [F.ifnull(self.partitions[name]().cast("string"), F.lit(_NULL_PARTITION)) for name in names]
-        wanted = []
-        for partition in rows.select(*values).distinct().collect():
-            if not all(re.fullmatch(r"[\w.+-]+", value, re.ASCII) for value in partition):
-                raise ValueError(f"Partition values must be dates, numbers or plain words, not {tuple(partition)}.")
-            wanted.append("/".join(f"{name}={value}" for name, value in zip(names, partition)))
-        # Wrong clocks can scatter rows over many partitions, and each look-up may be a request to a store.
-        with ThreadPoolExecutor(min(len(wanted) // _LOOKUPS_PER_THREAD + 1, _MAX_LOOKUP_THREADS)) as pool:
-            return sorted(compress(wanted, pool.map(self.location.holds, wanted)))
+        return [folder for folder, exists in self._look_up_folders(rows, levels).items() if exists]
 
     def subfolders(self, parents: Iterable[str]) -> list[str]:
         """The partition folders directly below ``parents``."""
@@ -159,13 +145,18 @@ class Table:
         A key must determine its partition.
 
         Swapping a partition is not atomic. The merged partitions are therefore written beside the
-        table first, and the next write completes a swap that was cut short.
+        table first, and the next write completes a swap that was cut short. New ones are written at once.
         """
         self.finish_interrupted_merges()
-        folders = self.folders_of(rows)
-        incoming = rows.selectExpr(*self.columns)
+        touched = self._look_up_folders(rows)
+        folders = [folder for folder, exists in touched.items() if exists]
+        incoming = fresh = rows.selectExpr(*self.columns)
+        if 0 < len(folders) < len(touched):
+            is_stored = self._folder().isin(folders)
+            incoming, fresh = incoming.where(is_stored), incoming.where(~is_stored)
+        if len(folders) < len(touched) or not folders:
+            self.replace_partitions(deduplicate(fresh, keys, newest_by) if newest_by else fresh)
         if not folders:
-            self.replace_partitions(deduplicate(incoming, keys, newest_by) if newest_by else incoming)
             return
         stored = self.read_folders(folders)
         if newest_by:
@@ -225,6 +216,28 @@ class Table:
         if foreign := [name for name in self.location.names() if not name.startswith(own)]:
             raise ValueError(f"{self.path} holds {foreign[0]!r}, which is no part of this table.")
 
+    def _folder(self, levels: int | None = None) -> Column:
+        """The name of a row's partition folder."""
+        parts = [
+            F.concat(F.lit(f"{name}="), F.ifnull(value().cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in list(self.partitions.items())[:levels]
+        ]
+        return F.concat_ws("/", *parts)
+
+    def _look_up_folders(self, rows: DataFrame, levels: int | None = None) -> dict[str, bool]:
+        """Whether each partition folder of ``rows`` exists; nothing for a table that was never written."""
+        if not self.location.exists():
+            return {}
+        if not self.partitions:
+            return {"": True}
+        folders = sorted(folder for (folder,) in rows.select(self._folder(levels)).distinct().collect())
+        for folder in folders:
+            if not re.fullmatch(r"\w+=[\w.+-]+(/\w+=[\w.+-]+)*", folder, re.ASCII):
+                raise ValueError(f"Partition values must be dates, numbers or plain words, not {folder!r}.")
+        # Wrong clocks can scatter rows over many partitions, and each look-up may be a request to a store.
+        with ThreadPoolExecutor(min(len(folders) // _LOOKUPS_PER_THREAD + 1, _MAX_LOOKUP_THREADS)) as pool:
+            return dict(zip(folders, pool.map(self.location.holds, folders)))
+
     def _some_file(self, folder: str) -> str | None:
         names = (self.location / folder).names()
         return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
@@ -259,8 +272,10 @@ class Table:
         return replace(self, path=f"{self.path}.merges/{merge_id}", name=None)
 
     def _create_database(self) -> None:
-        if database := self.name.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        # The database's folder holds no table, so dropping the database costs no data.
+        database, folder = self.name.rpartition(".")[0], self.location.absolute.rpartition("/")[0]
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(f'{folder}/_database')}")
 
     def _served_from(self) -> str | None:
         """Where the catalog's table of this name lies, if there is one."""
