@@ -10,6 +10,7 @@ as three arrays; then the block offsets, the escapes and the words of ``simple8b
 """
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -18,6 +19,7 @@ from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +35,8 @@ MAGIC = int.from_bytes(b"SIMPLE8B", "little")
 _WORDS_PER_CALL = 2000
 _TOKENS_AT_ONCE = 256 * simple8b.BLOCK
 _PROBES = ["It's", "ǅé,", "́x1", "<b>", "ΑΣ"]
+_PLAIN_WORD, _PLAIN_ENDINGS = r"^[A-Za-z]+[.,]?$", ".,"
+_PLAIN_PROBES = ["I", "camelCase", "NASA", "s", string.ascii_letters * 3]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | os.PathLike, end_id: int) -> DataFrame:
@@ -108,6 +112,22 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return all(ids(gap + gap.join(_PROBES) + gap) == apart for gap in [*" \t\n\v\f\r", " \n  "])
 
 
+def _leaves_plain_words_to_its_model(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII letters reach the model lower-cased and in one piece, apart from a stop or comma after them."""
+    plain = set(string.ascii_letters + _PLAIN_ENDINGS)
+    if any(set(token.content) <= plain for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return False
+
+    def pieces(text: str) -> list[str]:
+        return [
+            piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+        ]
+
+    return all(pieces(word + end) == [word.lower(), *end] for word in _PLAIN_PROBES for end in ["", *_PLAIN_ENDINGS])
+
+
 def _encode(rows: pa.RecordBatch, tokenizer: Tokenizer, by_word: bool, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows laid end to end, and how many each row has."""
     parts = [texts for _, texts in slices([rows])]
@@ -126,12 +146,35 @@ def _strings(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values.to_numpy(False)]
 
 
-def _text_ids(texts: pa.Array, tokenizer: Tokenizer) -> Texts:
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)]
+def _laid_out(ids: list[list[int]]) -> Texts:
     return Texts(np.fromiter(chain.from_iterable(ids), "<u4").view(np.uint8), 4 * offsets_of(list(map(len, ids))))
 
 
+def _text_ids(texts: pa.Array, tokenizer: Tokenizer) -> Texts:
+    return _laid_out([tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)])
+
+
 def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> Texts:
+    """The ids of distinct words. Preparing a word costs more than the model does, so plain ones skip that."""
+    if not _leaves_plain_words_to_its_model(tokenizer):
+        return _prepared_word_ids(words, tokenizer)
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+    plain = words.filter(is_plain).cast(pa.string())
+    pieces = [pc.ascii_lower(pc.ascii_rtrim(plain, _PLAIN_ENDINGS)), pc.ascii_ltrim(plain, string.ascii_letters)]
+    distinct, places = distinct_values([part.cast(pa.binary()) for part in pieces])
+    piece_ids = [pa.array([], pa.binary())]
+    for start in range(0, len(distinct), _WORDS_PER_CALL):
+        tokens = map(tokenizer.model.tokenize, _strings(distinct.slice(start, _WORDS_PER_CALL)))
+        piece_ids.append(_laid_out([[token.id for token in own] for own in tokens]).arrow())
+    pairs = np.column_stack(places).ravel(), 2 * np.arange(len(plain) + 1)
+    found = [
+        look_up(Texts.of(pa.concat_arrays(piece_ids)), *pairs), _prepared_word_ids(words.filter(~is_plain), tokenizer)
+    ]
+    order = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return Texts.of(pa.concat_arrays([part.arrow() for part in found]).take(order))
+
+
+def _prepared_word_ids(words: pa.Array, tokenizer: Tokenizer) -> Texts:
     ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = _strings(words.slice(start, _WORDS_PER_CALL))
