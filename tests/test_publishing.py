@@ -11,13 +11,16 @@ from tests.support import (
     at,
     bars_of,
     daily_document,
+    data_dir,
     day,
     files_of,
     frame,
+    rows_of,
     stored_files,
     weekdays,
 )
 from tickflow import schemas
+from tickflow.cli import JOBS
 from tickflow.plans import gold, refresh, silver
 from tickflow.plans.feeds import STOCKS
 from tickflow.plans.lake import PUBLISHED, Lake
@@ -137,3 +140,12 @@ def test_the_daily_run_resumes_after_a_stop(spark, lake, monkeypatch):
     assert_rows(result["gold.moving_averages"], [("A", 9)], "symbol ma_7d")
     assert_rows(result["runs"], [(2, 1)], "n_requests n_saved")
     assert_rows(result["failures"], [("B", "http_error")], "symbol status")
+
+
+def test_tagging_stores_its_failures_per_date_and_a_repeat_adds_none(spark, lake):
+    for _ in range(2):
+        tagged = JOBS["tag_rule_failures"](spark, data_dir("sf0.001"), lake)
+    counts = lake["reports.rule_counts"].read()
+    stored = counts.groupBy("rule").sum("n_failed").where("`sum(n_failed)` > 0")
+    assert rows_of(stored) == rows_of(tagged.selectExpr("explode(failed_rules) AS rule").groupBy("rule").count())
+    assert counts.select("ingest_date").distinct().count() > 1

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import utc_date
 from tickflow.jobs import inputs
 from tickflow.operators import cleaning, discovery, quality, revisions
 from tickflow.operators.quality import VALUE_RULES, Rules
@@ -63,11 +64,12 @@ def tag_rule_failures(
 ) -> DataFrame:
     """Keep every bar and tag it with the built-in and the given ``rules`` that it fails.
 
-    The number of failures per rule goes to ``reports.rule_counts``.
+    The number of failures per ingestion date and rule goes to ``reports.rule_counts``.
     """
     deliveries, rules = read_dataset(spark, data_dir, "daily_bars"), {**VALUE_RULES, **rules}
     report = (lake or Lake.scratch(spark, "rule-tags"))["reports.rule_counts"]
-    report.replace_partitions(quality.quality_report(deliveries, rules).withColumn("feed", F.lit("daily_bars")))
+    counts = quality.quality_report(deliveries.withColumn("ingest_date", utc_date("ingest_ts")), rules, ["ingest_date"])
+    report.replace_partitions(counts.withColumn("feed", F.lit("daily_bars")))
     log.info("Failures per rule are in %s", report.path)
     tagged = quality.apply_expectations(deliveries, rules, "warn")[0]
     return tagged.select("bar_id", "symbol", "trade_date", "failed_rules", (F.size("failed_rules") == 0).alias("clean"))

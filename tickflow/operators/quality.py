@@ -54,11 +54,15 @@ def apply_expectations(rows: DataFrame, rules: Rules, action: str = "quarantine"
     return rows.where(passes(rules)), rejected
 
 
-def quality_report(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Passes and failures of each rule, from one pass over ``rows``; a row per rule even without input."""
+def quality_report(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """Passes and failures of each rule in each group ``by``, from one pass over ``rows``.
+
+    Without groups there is a row per rule even without input.
+    """
     failures = [F.struct(F.lit(name).alias("rule"), F.count_if(fails(rules[name])).alias("n_failed")) for name in rules]
-    totals = rows.agg(F.count("*").alias("n_rows"), F.array(*failures).alias("failures"))
-    return totals.select("n_rows", F.inline("failures")).select(
+    totals = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.array(*failures).alias("failures"))
+    return totals.select(*by, "n_rows", F.inline("failures")).select(
+        *by,
         "rule",
         (F.col("n_rows") - F.col("n_failed")).alias("n_passed"),
         "n_failed",

@@ -1,6 +1,6 @@
 """The four feeds, each with its own way from bronze rows to clean records and daily bars."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -59,23 +59,16 @@ class Feed:
             return records.select(*columns)
         return records.select(*dict.fromkeys([self.delivery_id, *columns])).distinct().select(*columns)
 
-    def rule_counts(self, records: DataFrame, rules: Rules | None = None) -> DataFrame:
+    def rule_counts(self, records: DataFrame, rules: Rules | None = None, by: Sequence[str] = ()) -> DataFrame:
         """How many records pass and fail each rule. Only the verdicts are shuffled, not the records."""
         rules = self.rules if rules is None else rules
         verdicts = records.withColumns({name: ~fails(rules[name]) for name in rules})
-        report = quality_report(self.without_copies(verdicts, *rules), {name: name for name in rules})
+        report = quality_report(self.without_copies(verdicts, *by, *rules), {name: name for name in rules}, by)
         return report.select(F.lit(self.name).alias("feed"), "*")
 
     def daily_rule_counts(self, records: DataFrame) -> DataFrame:
         """Passes and failures of each rule per ingestion date, so that a date can be counted again alone."""
-        verdicts = records.withColumns({name: fails(rule) for name, rule in self.rules.items()})
-        failures = [F.struct(F.lit(name).alias("rule"), F.count_if(name).alias("n_failed")) for name in self.rules]
-        totals = (
-            self.without_copies(verdicts, "ingest_date", *self.rules)
-            .groupBy(F.lit(self.name).alias("feed"), "ingest_date")
-            .agg(F.count("*").alias("n_rows"), F.array(*failures).alias("failures"))
-        )
-        return totals.select("*", F.inline("failures")).withColumn("n_passed", F.col("n_rows") - F.col("n_failed"))
+        return self.rule_counts(records, by=["ingest_date"])
 
     def fates(self, records: DataFrame) -> DataFrame:
         """Per ingestion date: how many records there were, and how many were quarantined, superseded or kept.
