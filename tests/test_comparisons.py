@@ -162,3 +162,10 @@ def test_standing_and_median_hold_with_one_value_in_a_third_of_the_rows(spark):
     tally = ranking.tally_in_order(given.where("value <> 0 AND id > 100 OR id = 0"), ["kind"], ["value"], band)
     medians = tally.groupBy("kind").agg(ranking.median_of_tally("value").alias("median"))
     assert_rows(medians, [("alone", 0), ("all", median(values[101:]))])
+
+
+def test_a_repeated_tally_row_still_counts_all_its_ties(spark):
+    given = frame(spark, "kind string, value double, part int", [("all", float(n > 1), n % 3) for n in range(9)])
+    tally = ranking.tally_in_order(given, ["kind"], ["value"], ranking.magnitude_band(F.col("value")), ["part"])
+    expected = [(0, part, 2, 0, 9) for part in (0, 1)] + [(1, part, 7, 2, 9) for part in (0, 1, 2)]
+    assert_rows(tally, expected, "value part n_equal n_before n_total")

@@ -2,13 +2,16 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from statistics import median
 
-from tests.support import BARS, assert_rows, at, frame, ticks_of
+import pytest
+
+from tests.support import BARS, assert_rows, at, frame, rows_of, ticks_of
 from tickflow import schemas
-from tickflow.operators import coverage, intraday, reconcile, spikes
+from tickflow.operators import coverage, intraday, ranking, reconcile, spikes
 from tickflow.operators.cleaning import clean_ticks
 
 QUOTES = "symbol string, event_ts timestamp, price decimal(18,4), volume bigint"
@@ -85,8 +88,9 @@ def test_exactly_ten_minutes_is_timely_either_way(spark):
     assert_rows(report, [("A", 2, 1, 0, 2, 11, 10, True), ("C", 1, 0, 1, 8, 10, None, True)])
 
 
-def test_spikes_are_the_same_as_from_ordering_each_whole_day(spark):
-    ticks, expected = random_ticks(600, seconds=1200), []
+@pytest.mark.parametrize("seconds", [1200, 1])
+def test_spikes_are_the_same_as_from_ordering_each_whole_day(spark, seconds):
+    ticks, expected = random_ticks(600, seconds), []
     for symbol, trade_date in {(tick[1], tick[2].date()) for tick in ticks}:
         trades = sorted(
             (tick[2], tick[0], tick[3]) for tick in ticks if (tick[1], tick[2].date()) == (symbol, trade_date)
@@ -96,11 +100,19 @@ def test_spikes_are_the_same_as_from_ordering_each_whole_day(spark):
             if len(around) >= 4 and abs(price - median(around)) * 5 > median(around):
                 expected.append((seq, len(around), float(median(around))))
     assert len(expected) > 20
-    for slot_seconds in (7, 60):
-        found = spikes.price_spikes(ticks_of(spark, ticks), slot_seconds=slot_seconds)
+    for n_stretches in (None, 20, 170):
+        found = spikes.price_spikes(ticks_of(spark, ticks), n_stretches=n_stretches)
         assert_rows(found, expected, "seq n_neighbours neighbour_median")
 
 
+def test_a_burst_at_one_instant_is_cut_into_even_stretches(spark):
+    ticks = ticks_of(spark, random_ticks(2000, seconds=1))
+    cut = rows_of(ranking.in_stretches(ticks, ["symbol", "event_ts", "seq"], 10), "symbol", "seq", "stretch")
+    stretches = [stretch for _, _, stretch in cut]
+    assert stretches == sorted(stretches)
+    assert max(Counter(stretches).values()) < 400
+
+
 def test_each_quote_meets_the_last_trade_that_is_not_too_old(spark):
     ticks = random_ticks(300, seconds=900)
     quotes = sorted({(tick[1], tick[2]) for tick in random_ticks(200, seconds=1000)} | {("UNTRADED", ticks[0][2])})
@@ -126,6 +138,16 @@ def test_trades_are_checked_against_the_bars_range(spark):
     )
 
 
+def test_every_trade_of_a_burst_counts_against_the_bar(spark):
+    ticks = [(seq, "A", "2026-03-02T10:00", 1 + seq * 7 % 200, 1) for seq in range(1000)]
+    bars = frame(spark, BARS, [("A", "2026-03-02", None, 150, 11, 100, 1)])
+    checked = reconcile.ticks_against_bars(
+        ticks_of(spark, ticks), bars, frame(spark, schemas.LISTINGS, []), frame(spark, schemas.MARKETS, [])
+    )
+    outside = sum(not 11 <= tick[3] <= 150 for tick in ticks)
+    assert_rows(checked, [(1000, ticks[-1][3], outside)], "n_ticks last_price n_outside")
+
+
 def test_polling_gaps_lie_between_a_poll_and_a_half_and_a_closed_market(spark):
     times = ["10:00", "10:00", "10:07:30", "10:15:01", "10:27:31", "14:27:31", "18:27:32"]
     quotes = frame(spark, QUOTES, [("A", f"2026-03-02T{when}", 1, 1) for when in times])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BANDS_PER_LOG_STEP = 32
+_TIE_SHARES = 1024
 
 
 def magnitude_band(value: Column, finest: float = 1e-4) -> Column:
@@ -22,14 +23,28 @@ def magnitude_band(value: Column, finest: float = 1e-4) -> Column:
     return F.signum(value).cast("int") * F.ceil(F.log1p(F.abs(value) / finest) * _BANDS_PER_LOG_STEP)
 
 
-def tally_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
+def in_stretches(rows: DataFrame, order: Sequence[str], n_stretches: int | None = None) -> DataFrame:
+    """Add ``stretch``, a number that never decreases with ``order`` and that about equally many rows share.
+
+    Spark draws the bounds once per execution, so a lost task gets the same rows again but another
+    action may not. Use it only where any bounds give the same result.
+    """
+    ranged = rows.repartitionByRange(n_stretches, *order) if n_stretches else rows.repartitionByRange(*order)
+    return ranged.withColumn("stretch", F.spark_partition_id())
+
+
+def tally_in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], band: Column, repeat_for: Sequence[str] = ()
+) -> DataFrame:
     """One row per group and distinct ``order`` value, with its place in the group.
 
     ``n_equal`` counts the rows with that value, ``n_before`` those with a lesser one (nulls are
     least) and ``n_total`` all rows of the group. ``band`` must be non-null, depend on ``order``
     only and never decrease with it. ``rows`` is read twice, so pin it if it is costly.
+
+    A value's row comes once for each value of the columns ``repeat_for`` that occurs with it.
     """
-    banded = rows.select(*group, *order, band.alias("_band"))
+    banded = rows.select(*group, *order, *repeat_for, band.alias("_band"))
     earlier = (Window.unboundedPreceding, -1)
 
     over_bands = Window.partitionBy(*group).orderBy("_band")
@@ -44,26 +59,36 @@ def tally_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str],
         )
     )
 
-    within_band = Window.partitionBy(*group, "_band").orderBy(*order).rowsBetween(*earlier)
+    within_band = Window.partitionBy(*group, "_band").orderBy(*order)
     values = (
-        banded.groupBy(*group, "_band", *order)
-        .agg(F.count("*").alias("n_equal"))
-        .withColumn("_earlier_in_band", F.ifnull(F.sum("n_equal").over(within_band), F.lit(0)))
+        banded.groupBy(*group, "_band", *order, *repeat_for)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns(
+            {
+                "n_equal": F.sum("n_rows").over(within_band.rangeBetween(0, 0)),
+                "_so_far_in_band": F.sum("n_rows").over(within_band.rangeBetween(Window.unboundedPreceding, 0)),
+            }
+        )
     )
-    n_before = (F.col("_in_earlier_bands") + F.col("_earlier_in_band")).alias("n_before")
-    return values.join(bands, [*group, "_band"]).select(*group, *order, "n_equal", n_before, "n_total")
+    n_before = (F.col("_in_earlier_bands") + F.col("_so_far_in_band") - F.col("n_equal")).alias("n_before")
+    return values.join(bands, [*group, "_band"]).select(*group, *order, *repeat_for, "n_equal", n_before, "n_total")
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str, band: Column) -> DataFrame:
-    """Add ``n_lower``, ``n_higher`` and ``n_total``: where a row's ``value`` stands in its group."""
-    tally = tally_in_order(rows, group, [value], band).select(
-        *group,
-        value,
+    """Add ``n_lower``, ``n_higher`` and ``n_total``: where a row's ``value`` stands in its group.
+
+    Tied rows, such as all unchanged prices of a week, are dealt into shares that join on their own.
+    The tally has a row only for the shares that occur, so a value without ties costs no more.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), _TIE_SHARES))
+    key = [*group, value, "_share"]
+    tally = tally_in_order(dealt, group, [value], band, repeat_for=["_share"]).select(
+        *key,
         F.col("n_before").alias("n_lower"),
         (F.col("n_total") - F.col("n_before") - F.col("n_equal")).alias("n_higher"),
         "n_total",
     )
-    return rows.join(tally, [*group, value])
+    return dealt.join(tally, key).drop("_share")
 
 
 def median_of_tally(value: str) -> Column:

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import MINUTE, slot, utc_date
+from tickflow.functions.times import utc_date
+from tickflow.operators.ranking import in_stretches
 
 
 def _neighbours(order: WindowSpec, reach: int) -> Column:
@@ -18,16 +19,17 @@ def _is_inside(order: WindowSpec, margin: int) -> Column:
 
 
 def price_spikes(
-    ticks: DataFrame, reach: int = 5, min_neighbours: int = 4, limit: float = 0.2, slot_seconds: int = MINUTE
+    ticks: DataFrame, reach: int = 5, min_neighbours: int = 4, limit: float = 0.2, n_stretches: int | None = None
 ) -> DataFrame:
     """The trades that lie more than the share ``limit`` off the median price of their neighbours.
 
     A trade's neighbours are the ``reach`` trades on either side of it in its symbol's UTC day.
 
-    A busy symbol's day is too much for one task, so the neighbours are found in two steps. Within
-    each time slot, trades at least ``reach`` from both ends see all theirs. The first and last
-    ``2 * reach`` trades of every slot then form a short outline of the day, in which the remaining
-    trades have the same neighbours as in the whole of it.
+    A busy symbol's day is too much for one task, so the trades are cut, in their order, into
+    ``n_stretches`` of about equal size (by default as many as a shuffle has partitions). That splits
+    a burst too, even at one instant. Within a stretch, trades at least ``reach`` from both ends see
+    all their neighbours. The first and last ``2 * reach`` trades of every stretch then form a short
+    outline of the day, in which the remaining trades have the same neighbours as in the whole of it.
     """
     day = ["symbol", "trade_date"]
     share = F.lit(Decimal(str(limit)))
@@ -35,24 +37,24 @@ def price_spikes(
     # The median lies between the least and the greatest neighbour, which clears most trades cheaply.
     suspect = (price > F.array_min(neighbours) * (1 + share)) | (price < F.array_max(neighbours) * (1 - share))
 
-    in_slot = Window.partitionBy(*day, "slot").orderBy("event_ts", "seq")
-    slotted = (
-        ticks.select("seq", "symbol", "event_ts", "price")
-        .withColumns({"trade_date": utc_date("event_ts"), "slot": slot("event_ts", slot_seconds)})
+    in_stretch = Window.partitionBy(*day, "stretch").orderBy("event_ts", "seq")
+    outlined = (
+        in_stretches(ticks.select("seq", "symbol", "event_ts", "price"), ["symbol", "event_ts", "seq"], n_stretches)
+        .withColumn("trade_date", utc_date("event_ts"))
         .withColumns(
             {
-                "neighbours": _neighbours(in_slot, reach),
-                "settled": _is_inside(in_slot, reach),
-                "in_outline": ~_is_inside(in_slot, 2 * reach),
+                "neighbours": _neighbours(in_stretch, reach),
+                "settled": _is_inside(in_stretch, reach),
+                "in_outline": ~_is_inside(in_stretch, 2 * reach),
             }
         )
         .where(F.col("in_outline") | suspect)
         .withColumn("neighbours", F.when(F.col("settled"), neighbours))
     )
 
-    in_day = Window.partitionBy(*day, F.when(~F.col("in_outline"), F.col("slot"))).orderBy("event_ts", "seq")
+    in_day = Window.partitionBy(*day, F.when(~F.col("in_outline"), F.col("stretch"))).orderBy("event_ts", "seq")
     suspects = (
-        slotted.withColumn("neighbours", F.ifnull(neighbours, _neighbours(in_day, reach)))
+        outlined.withColumn("neighbours", F.ifnull(neighbours, _neighbours(in_day, reach)))
         .where(suspect)
         .withColumn("neighbours", F.sort_array(F.array_compact(neighbours)))
         .withColumn("n_neighbours", F.array_size(neighbours))

@@ -17,6 +17,7 @@ from tickflow.streaming.sinks import for_each_batch
 
 _ALERT_KEY = (*BAR_KEY, "direction")
 _ARRIVAL = ("ingest_ts", "seq")
+_PRICE_SHARES = 64
 
 
 def store_previous_closes(lake: Lake, bars: DataFrame) -> None:
@@ -31,7 +32,7 @@ def store_previous_closes(lake: Lake, bars: DataFrame) -> None:
 
 
 def previous_closes(lake: Lake, days: DataFrame) -> DataFrame:
-    """Add ``reference_close`` to distinct ``symbol`` and ``trade_date`` rows; those without one are left out."""
+    """Add ``reference_close`` to rows with ``symbol`` and ``trade_date``; those without one are left out."""
     first, last = days.agg(F.min(F.unix_date("trade_date")), F.max(F.unix_date("trade_date"))).first()
     earliest, latest = (F.date_from_unix_date(F.lit(number).cast("int")) for number in (first, last))
     closed_on, next_close_on, day = F.col("closed_on"), F.col("next_close_on"), F.col("trade_date")
@@ -39,7 +40,7 @@ def previous_closes(lake: Lake, days: DataFrame) -> DataFrame:
     return (
         days.join(lake["silver.previous_closes"].read(where=recent), "symbol")
         .where((closed_on < day) & (day <= next_close_on))
-        .select(*BAR_KEY, F.col("close").alias("reference_close"))
+        .select(*days.columns, F.col("close").alias("reference_close"))
     )
 
 
@@ -58,15 +59,16 @@ def first_moves(prices: DataFrame, limit: float) -> DataFrame:
 
 
 def _raise_alerts(lake: Lake, ticks: DataFrame, limit: float) -> None:
-    # Only the first arrival at each price can alert, which is all that a busy symbol brings to the join.
+    # Only the first arrival at each price can alert, and a busy symbol's prices join in several shares.
+    share = [*BAR_KEY, "share"]
     first_at_each_price = (
         ticks.groupBy("symbol", utc_date("event_ts").alias("trade_date"), "price")
         .agg(F.min(F.struct(*_ARRIVAL, "event_ts")).alias("first"))
-        .select(*BAR_KEY, "price", "first.*")
+        .select(*BAR_KEY, "price", "first.*", F.pmod(F.hash("price"), _PRICE_SHARES).alias("share"))
     )
     with cached(first_at_each_price) as prices:
-        references = previous_closes(lake, prices.select(*BAR_KEY).distinct())
-        with cached(first_moves(prices.join(references, list(BAR_KEY)), limit)) as alerts:
+        references = previous_closes(lake, prices.select(*share).distinct())
+        with cached(first_moves(prices.join(references, share), limit)) as alerts:
             lake["gold.price_alerts"].append_unseen(alerts, _ALERT_KEY)
 
 
