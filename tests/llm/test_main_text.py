@@ -43,6 +43,42 @@ def test_markup_and_furniture_go(page, text):
     assert main_text(page, {}) == text
 
 
+STORY = f"<h1>Title</h1><p>{BODY}</p>"
+CHATTER = prose("chatter", 300)
+
+
+@pytest.fixture(scope="module")
+def sample_weights(spark):
+    return fit_weights(label_by_markup(read_table(spark, data_dir("sf0.001"), "pages"), sample_size=20))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=x1>{CHATTER}</div><article>{STORY}</article><div class=x2><p>{CHATTER}</div>",
+        f"<main><article>{STORY}</article><article><p>{CHATTER}</article><p>{CHATTER}</main>",
+        f"<div>{CHATTER}</div><main>{STORY}</main>",
+        f"<article><p>a teaser</article><nav></nav><div>{STORY}</div>",
+        f"<article><h1>Title</h1><div class=share>Share</div><aside>{CHATTER}</aside><p>{BODY}</article>",
+        f"<form id=page><div class=masthead><h1>Site</h1></div><div>{STORY}</div><footer>{CHATTER}</footer></form>",
+        f"<div class=content-sidebar-wrap><main>{STORY}</main><aside>{CHATTER}</aside></div>",
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<div class=cookieBanner>{CHATTER}</div><div>{STORY}</div><div id=side-bar>{CHATTER}</div>",
+        f"<div>{STORY}</div><div class=related><article><h1>Other</h1><p>{CHATTER}</article></div>",
+    ],
+    ids=lambda page: page[:24],
+)
+def test_weights_of_one_layout_serve_others(sample_weights, page):
+    assert main_text(page, sample_weights) == main_text(page, {}) == f"Title\n\n{BODY}"
+
+
+def test_labels_can_overrule_the_markup(spark):
+    page = f"<article>{STORY}</article><p>{CHATTER}</p>"
+    whole = f"Title\n\n{BODY}\n\n{CHATTER}"
+    weights = fit_weights(spark.createDataFrame([(page, whole)], "html string, main_text string"))
+    assert main_text(page, weights) == whole
+
+
 def unmarked_page(seed):
     """A page of plain boxes, in which only the scores can tell the article from the links around it."""
     draw = random.Random(seed)
@@ -61,10 +97,9 @@ def test_labelled_pages_teach_the_weights(spark):
         assert main_text(page, weights) == text
 
 
-def test_held_out_sample_pages_give_their_article(spark):
-    weights = fit_weights(label_by_markup(read_table(spark, data_dir("sf0.001"), "pages"), sample_size=20))
+def test_held_out_sample_pages_give_their_article(spark, sample_weights):
     pages = read_table(spark, data_dir("sf0.1"), "pages").selectExpr("html", "html AS source")
-    for row in extract_main_text(pages, weights).collect():
+    for row in extract_main_text(pages, sample_weights).collect():
         article = re.search("<article>(.*)</article>", row.source, re.DOTALL)[1]
         blocks = [html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", article)]
         assert row.text == "\n\n".join(" ".join(words) for words in blocks if words)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import slices
 from tickflow.llm.corpus import bounded_sample, named, other_columns, text_bytes, with_results
-from tickflow.llm.page_tokens import INLINE, Token, is_tag, tokenize
+from tickflow.llm.page_tokens import BARRIER, INLINE, INSET, OUTSIDE, Token, is_tag, marked_blocks, tokenize
 
 # What a tag costs in words if it never occurs in content; the paper's fixed score for all tags.
 TAG_COST = 3.25
 # The share of content assumed where labels are lacking, and how many tokens this assumption is worth.
 _TEXT_ELEMENTS = INLINE - {"a"} | set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre td th tr".split())
+_PRIORS = {BARRIER: 0.1, INSET: 0.95, OUTSIDE: 0.0}
 _PRIOR_TOKENS = 2
 
 
@@ -30,7 +31,7 @@ def label_by_markup(pages: DataFrame, sample_size: int = 2000) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for part, _ in slices(batches):
-            texts = [_joined([token for token in tokenize(page) if token.in_main]) for page in _pages(part)]
+            texts = [_joined(tokens, marked_blocks(tokens)) for tokens in map(tokenize, _pages(part))]
             yield part, [pa.array(texts, pa.string())]
 
     sample = bounded_sample(pages, sample_size, "html")
@@ -47,7 +48,7 @@ def fit_weights(labelled: DataFrame, max_features: int = 2000) -> dict[str, floa
         for part, _ in slices(batches):
             seen, content = Counter(), Counter()
             for page, label in zip(_pages(part), part.column(1).to_pylist()):
-                tokens, wanted = list(tokenize(page)), set((label or "").split("\n\n")) - {""}
+                tokens, wanted = tokenize(page), set((label or "").split("\n\n")) - {""}
                 hits = [block for block, text in _blocks(tokens) if text in wanted]
                 for token in tokens if hits else ():
                     seen[token.feature] += token.count
@@ -83,11 +84,10 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
 
 def main_text(page: str, weights: Mapping[str, float]) -> str:
     """The text of one page; the region is widened to whole blocks."""
-    tokens = list(tokenize(page))
+    tokens = tokenize(page)
     scores = [token.count * (weights.get(token.feature) or _weight(token.feature)) for token in tokens]
     start, stop = best_region(scores)
-    blocks = range(tokens[start].block, tokens[stop - 1].block + 1) if stop else ()
-    return _joined([token for token in tokens if token.block in blocks])
+    return _joined(tokens, range(tokens[start].block, tokens[stop - 1].block + 1)) if stop else ""
 
 
 def best_region(scores: Sequence[float]) -> tuple[int, int]:
@@ -103,7 +103,9 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _weight(feature: str, n: int = 0, hits: int = 0) -> float:
-    if is_tag(feature):
+    if feature in _PRIORS:
+        prior = _PRIORS[feature]
+    elif is_tag(feature):
         prior = 0.95 if feature.strip("</>") in _TEXT_ELEMENTS else 0.6
     else:
         prior = 0.3 if feature.startswith("link") else 0.9
@@ -121,5 +123,5 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:
             yield block, " ".join(words)
 
 
-def _joined(tokens: Sequence[Token]) -> str:
-    return "\n\n".join(text for _, text in _blocks(tokens))
+def _joined(tokens: Sequence[Token], blocks: range) -> str:
+    return "\n\n".join(text for block, text in _blocks(tokens) if block in blocks)

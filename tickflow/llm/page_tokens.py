@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 # Element names by the part that they play.
@@ -13,31 +15,38 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 UNPARSED = frozenset("iframe noscript script style template textarea title".split())
-FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
-MAIN = frozenset({"article", "main"})
+FURNITURE = frozenset("aside button dialog footer header menu nav select svg".split())
 # Words in a class, id or role that name something other than the article.
 FURNITURE_HINTS = frozenset(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
-    "related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies copyright disqus footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
+# Features of furniture, of furniture inside the article that a page marks up, and of a word outside it.
+BARRIER, INSET, OUTSIDE = "<furniture>", "<inset>", "word outside"
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SELF_CLOSING = ("/", " /", '"/', "'/")
 _CLOSING = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in UNPARSED}
 
 
 class Token(NamedTuple):
-    """``count`` words or one tag. Weights are kept by ``feature``; ``block`` numbers the page's blocks."""
+    """``count`` words or one tag. Weights are kept by ``feature``; ``block`` numbers the page's blocks.
+
+    ``article`` numbers the outermost ``article`` elements from 1, and is 0 between them.
+    """
 
     feature: str
     count: int
     text: str
     block: int
+    article: int
     in_main: bool
 
 
@@ -45,15 +54,51 @@ def is_tag(feature: str) -> bool:
     return feature.startswith("<")
 
 
-def tokenize(page: str) -> Iterator[Token]:
-    """The tokens of a page. Scripts and whatever the markup itself calls furniture are one tag each."""
+def tokenize(page: str) -> list[Token]:
+    """The tokens of a page. Whatever the markup itself calls furniture is one tag.
+
+    If the page marks up its article, words outside it and furniture inside it get features of their own.
+    """
+    tokens = list(_scan(page))
+    marked = marked_blocks(tokens)
+    for place, token in enumerate(tokens if marked else ()):
+        if token.block in marked:
+            if token.feature == BARRIER:
+                tokens[place] = token._replace(feature=INSET)
+        elif not is_tag(token.feature) and not _in_title(token):
+            tokens[place] = token._replace(feature=OUTSIDE)
+    return tokens
+
+
+def marked_blocks(tokens: Sequence[Token]) -> range:
+    """The blocks of the ``article``, or else ``main``, element that can be trusted to hold the page's article.
+
+    Teasers and comments are marked up as articles too. An element is trusted if it holds the page's
+    title with some text, or else half of its words.
+    """
+    words = [token for token in tokens if token.count and not is_tag(token.feature)]
+    title, total = next(filter(_in_title, words), None), sum(token.count for token in words)
+    for element in (attrgetter("article"), attrgetter("in_main")):
+        parts = [list(members) for inside, members in groupby(words, element) if inside]
+        titled = (part for part in parts if title in part and not all(map(_in_title, part)))
+        large = (part for part in parts if 2 * sum(token.count for token in part) >= total)
+        if part := next(chain(titled, large), None):
+            return range(part[0].block, part[-1].block + 1)
+    return range(0)
+
+
+def _in_title(token: Token) -> bool:
+    return token.feature.endswith(" in h1")
+
+
+def _scan(page: str) -> Iterator[Token]:
     elements, position, block = _OpenElements(), 0, 0
     while position < len(page):
         markup = _MARKUP.search(page, position)
         text = page[position : markup.start() if markup else len(page)]
         if text and not elements.in_furniture:
             text = html.unescape(text)
-            yield Token(elements.word_feature(), len(text.split()), text, block, elements.in_main)
+            yield Token(elements.word_feature(), len(text.split()), text, block, *elements.place())
         position = markup.end() if markup else len(page)
         if not markup or not markup[2]:
             continue
@@ -68,25 +113,31 @@ def tokenize(page: str) -> Iterator[Token]:
             elements.open(name, attributes)
         if not was_furniture:
             block += name not in INLINE
-            feature = "<furniture>" if elements.in_furniture else f"<{closes}{name}>"
-            yield Token(feature, 1, " " * (name == "br"), block, elements.in_main)
+            feature = BARRIER if elements.in_furniture else f"<{closes}{name}>"
+            yield Token(feature, 1, " " * (name == "br"), block, *elements.place())
 
 
 class _OpenElements:
-    """The stack of open elements. A closing tag also closes what was left open inside its element."""
+    """The stack of open elements. A closing tag also closes what was left open inside its element.
+
+    Elements are furniture for one of three reasons: they are ``certain`` to be, are a ``form``, or are
+    ``named`` like it. The last two may turn out to wrap the whole page.
+    """
 
     def __init__(self):
         self._stack: list[tuple[str, str]] = []
         self._open: Counter[str] = Counter()
-        self._furniture_depth: int | None = None
+        self._furniture: dict[str, int] = {}
+        self._articles = 0
+        self._seen_title = False
 
     @property
     def in_furniture(self) -> bool:
-        return self._furniture_depth is not None
+        return bool(self._furniture)
 
-    @property
-    def in_main(self) -> bool:
-        return bool(self._open["article"] or self._open["main"])
+    def place(self) -> tuple[int, bool]:
+        """The number of the open article, or 0, and whether ``main`` is open."""
+        return self._articles if self._open["article"] else 0, self._open["main"] > 0
 
     def word_feature(self) -> str:
         return ("link in " if self._open["a"] else "word in ") + (self._stack[-1][1] if self._stack else "body")
@@ -94,8 +145,11 @@ class _OpenElements:
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE and self._stack and self._stack[-1][1] == "p":
             self.close("p")
-        if not self.in_furniture and self._is_furniture(name, attributes):
-            self._furniture_depth = len(self._stack)
+        self._release_wrappers(name)
+        if "certain" not in self._furniture and (reason := self._furniture_reason(name, attributes)):
+            self._furniture.setdefault(reason, len(self._stack))
+        self._seen_title |= name == "h1" and not self.in_furniture
+        self._articles += name == "article" and not self._open["article"]
         enclosing_block = self._stack[-1][1] if self._stack else "body"
         self._stack.append((name, enclosing_block if name in INLINE else name))
         self._open[name] += 1
@@ -104,21 +158,35 @@ class _OpenElements:
         wanted = self._open[name] - 1
         while self._open[name] > max(wanted, 0):
             self._open[self._stack.pop()[0]] -= 1
-        if self.in_furniture and len(self._stack) <= self._furniture_depth:
-            self._furniture_depth = None
-
-    def _is_furniture(self, name: str, attributes: str) -> bool:
+        if self.in_furniture:
+            self._furniture = {reason: depth for reason, depth in self._furniture.items() if depth < len(self._stack)}
+
+    def _release_wrappers(self, name: str) -> None:
+        """What encloses ``main`` or the first title is no furniture; a name yields only to an article's title."""
+        is_title = name == "h1" and not self._seen_title
+        if name == "main" or is_title:
+            self._furniture.pop("form", None)
+        if name == "main" or (is_title and self._open["article"]):
+            self._furniture.pop("named", None)
+
+    def _furniture_reason(self, name: str, attributes: str) -> str | None:
+        if name == "form":
+            return "form"
         if name in FURNITURE:
             # An article's own header holds its title.
-            return not (name == "header" and self._open["article"])
+            return None if name == "header" and self._open["article"] else "certain"
         if not attributes or name in ("html", "body", "main"):
-            return False
-        values = {key.lower(): value.strip("\"'").lower() for key, value in _ATTRIBUTE.findall(attributes)}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return True
+            return None
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+            return "certain"
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        # "has-sidebar" and its like describe a wrapper by what else it holds.
-        parts = (re.split(r"[^a-z]+", label) for label in labels)
-        return any(
-            words[0] not in ("has", "no", "with", "tag", "category") and FURNITURE_HINTS & set(words) for words in parts
-        )
+        return "named" if any(map(_names_furniture, labels)) else None
+
+
+def _names_furniture(label: str) -> bool:
+    words = [word.lower() for word in _LABEL_WORD.findall(label)]
+    # "has-sidebar" and its like describe a wrapper by what else it holds.
+    if not words or words[0] in ("has", "no", "with", "tag", "category"):
+        return False
+    return not FURNITURE_HINTS.isdisjoint([*words, "".join(words)])
