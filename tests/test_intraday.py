@@ -113,7 +113,8 @@ def test_a_burst_at_one_instant_is_cut_into_even_stretches(spark):
     assert max(Counter(stretches).values()) < 400
 
 
-def test_each_quote_meets_the_last_trade_that_is_not_too_old(spark):
+@pytest.mark.parametrize("n_stretches", [None, 1, 90])
+def test_each_quote_meets_the_last_trade_that_is_not_too_old(spark, n_stretches):
     ticks = random_ticks(300, seconds=900)
     quotes = sorted({(tick[1], tick[2]) for tick in random_ticks(200, seconds=1000)} | {("UNTRADED", ticks[0][2])})
 
@@ -121,9 +122,8 @@ def test_each_quote_meets_the_last_trade_that_is_not_too_old(spark):
         fresh = [tick for tick in ticks if tick[1] == symbol and 0 <= (instant - tick[2]).total_seconds() <= 70]
         return max(fresh, key=lambda tick: (tick[2], tick[0]), default=[None])[0]
 
-    checked = reconcile.quotes_against_ticks(
-        frame(spark, QUOTES, [(*quote, 100, 1) for quote in quotes]), ticks_of(spark, ticks + ticks[:1] * 150), 70
-    )
+    polled = frame(spark, QUOTES, [(*quote, 100, 1) for quote in quotes])
+    checked = reconcile.quotes_against_ticks(polled, ticks_of(spark, ticks + ticks[:1] * 150), 70, n_stretches)
     assert_rows(checked, [(*quote, match(*quote)) for quote in quotes], "symbol event_ts tick_seq")
 
 
