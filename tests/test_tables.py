@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, stored_files, write_files
 from tickflow import session
+from tickflow.session import with_settings
 from tickflow.sources.tables import Table
 
 SCHEMA = "key string, day date, version int"
@@ -115,3 +116,13 @@ def test_only_few_rows_are_marked_for_a_broadcast(spark):
     rows = spark.range(3)
     assert session.broadcast_if_few(rows, max_rows=2) is rows
     assert session.broadcast_if_few(rows, max_rows=3) is not rows
+
+
+def test_without_adaptive_execution_small_partitions_stay_whole_and_a_large_one_is_split(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "ids"), "id long, bucket long", {"bucket": lambda: F.col("bucket")})
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id % 40) AS bucket")
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        table.upsert(rows, ["id"])
+    assert sorted(table.read().collect()) == sorted(rows.collect())
+    assert len(list(tmp_path.glob("ids/bucket=*/part-*"))) < 21 + 8
+    assert len(list(tmp_path.glob("ids/bucket=0/part-*"))) >= 3

@@ -207,8 +207,17 @@ class Table:
         return rows.selectExpr(*self.columns).withColumns({name: value() for name, value in self.partitions.items()})
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for files of a good size; large ones are split again."""
-        return self.with_partition_columns(rows).hint("rebalance", *self.partitions) if self.partitions else rows
+        """Bring each partition's rows together for files of a good size; large ones are split again.
+
+        Rebalancing needs adaptive execution, which Spark turns off in stateful streams. Ranges do the
+        same there, at the price of a sampling pass.
+        """
+        if not self.partitions:
+            return rows
+        placed = self.with_partition_columns(rows)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return placed.hint("rebalance", *self.partitions)
+        return placed.repartitionByRange(*self.partitions, F.xxhash64(*self.columns))
 
     def _refuse_foreign_data(self) -> None:
         """A mistyped root or a clash of names must not cost anyone their files."""
