@@ -142,11 +142,11 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], columns: str =
     assert_same_rows(chosen, arrow_table(", ".join(f"`{name}` {kind}" for name, kind in chosen.dtypes), expected))
 
 
-def query_sql(folder: str, statement: str) -> pa.Table:
-    """Run ``statement`` in DuckDB over the datasets in ``folder``."""
+def query_sql(folder: str, statement: str, datasets: Iterable[str] = SCHEMAS) -> pa.Table:
+    """Run ``statement`` in DuckDB over the ``datasets`` in ``folder``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in datasets:
             database.read_parquet(os.path.join(folder, f"{name}.parquet")).create_view(name)
         return database.sql(statement).to_arrow_table()
 
