@@ -97,6 +97,10 @@ class Texts(NamedTuple):
         """The same texts with only the flagged bytes."""
         return Texts(self.data[flags], offsets_of(sums(flags, self.offsets)))
 
+    def lower(self) -> "Texts":
+        """The same texts with A-Z in lower case."""
+        return Texts(self.data | (self.data - np.uint8(ord("A")) < 26).view(np.uint8) << 5, self.offsets)
+
     def spaces(self) -> np.ndarray:
         """Which bytes are ASCII white space."""
         return (self.data == 0x20) | (self.data - np.uint8(0x09) < 5)

@@ -18,6 +18,8 @@ LAST_ID = 2**63 - 1
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``."""
@@ -100,6 +102,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_of(spark: SparkSession, *columns: str) -> Column:
+    """One of as many shares as there are shuffle partitions, into which a hot key's rows are dealt."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark)))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``lookup``, which has one row per key, to stored ``rows``, any number of which may share a key.
+
+    A key's rows are dealt into shares by the columns ``by``, and its lookup row is copied to each share that occurs.
+    """
+    dealt = rows.withColumn("share", share_of(rows.sparkSession, *by))
+    copies = dealt.select(*keys, "share").distinct().join(lookup, keys)
+    return dealt.join(copies, [*keys, "share"], how).drop("share")
+
+
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` below ``folder``, by default a new one in the shared folder, and read them back.
 
@@ -113,7 +130,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """A ``store`` into a new folder that is removed when the block ends."""
     folder = new_workspace(spark, "scratch")
     try:

@@ -7,10 +7,12 @@ from tickflow.llm.byte_dedup import remove_repeated_bytes
 from tickflow.llm.corpus import read_table, text_bytes, tokenizer_file
 from tickflow.llm.decontamination import find_contamination
 from tickflow.llm.jaccard_join import near_duplicate_groups
+from tickflow.llm.lexical_search import build_index, search
 from tickflow.llm.main_text import extract_main_text, fit_weights, label_by_markup
 from tickflow.llm.quality_rules import judge_quality
 from tickflow.llm.sentence_pieces import encode_documents
 from tickflow.llm.sharding import assign_shards, jump_shard
+from tickflow.llm.simhash import simhash_groups
 from tickflow.llm.token_counts import count_tokens, word_pieces_of
 from tickflow.llm.token_files import read_token_files, write_token_files
 from tickflow.llm.word_dedup import remove_repeated_words
@@ -22,6 +24,38 @@ END_ID = 2
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
+BEST_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL SELECT false, item_id, text FROM benchmark
+),
+terms AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df, count(DISTINCT id) OVER () AS n_documents,
+           sum(count(*)) OVER () AS n_terms
+    FROM terms
+    WHERE is_document
+    GROUP BY id, term
+),
+scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_documents) // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE NOT is_document) JOIN postings USING (term)
+    GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""
+
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 100-byte strings that start earlier are removed."""
@@ -87,6 +121,17 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group under links of at most two bits."""
+    groups = simhash_groups(_documents(spark, data_dir), max_distance=2, width=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each benchmark item."""
+    return search(build_index(_documents(spark, data_dir)), read_table(spark, data_dir, "benchmark"), k=50)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

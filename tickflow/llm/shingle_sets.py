@@ -27,7 +27,7 @@ class Sets(NamedTuple):
     @classmethod
     def of_texts(cls, texts: Texts, width: int) -> "Sets":
         """The distinct ``width``-word shingles after lower-casing A-Z; a shorter text is one shingle."""
-        lowered = Texts(texts.data | (texts.data - np.uint8(ord("A")) < 26).view(np.uint8) << 5, texts.offsets)
+        lowered = texts.lower()
         words = lowered.words()
         n_words = np.diff(words.offsets)
         counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
