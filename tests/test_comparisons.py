@@ -143,6 +143,34 @@ def test_weekly_and_mixed_pairs_are_found_at_the_default_settings(spark):
     assert found == sorted((name, f"{name[:-1]}b") for name in series if name.endswith("a"))
 
 
+def test_thin_series_are_hashed_on_their_calendars_and_only_irregular_ones_meet_all_others(spark, monkeypatch):
+    draw, days = np.random.default_rng(3), np.arange(1300)
+    schedules = {"weekly": days % 5 == 4, "third": days % 3 == 0, "twice": days % 5 >= 3, "daily": days >= 0}
+    kinds = [(kind, kind) for kind in ("weekly", "third", "twice")]
+    kinds += [("weekly", "daily"), ("weekly", "twice"), ("third", "twice"), ("odd", "daily")]
+    series = {}
+    for n in range(140):
+        common, listed = draw.normal(0, 0.01, len(days)), (days >= draw.integers(300)) & (days < draw.integers(950, 1300))
+        for side, kind in zip("ab", kinds[n % len(kinds)]):
+            trades = schedules.get(kind, draw.random(len(days)) < 0.4) & listed & (draw.random(len(days)) > 0.04)
+            series[f"{n:03}{side}-{kind}"] = np.where(trades, common + draw.normal(0, 0.0047, len(days)), np.nan)
+    names = sorted(series)
+    planted = {pair: pearson(*map(series.get, pair)) for pair in zip(names[::2], names[1::2])}
+    strong = {pair for pair, (n_days, value) in planted.items() if n_days >= 60 and value >= 0.8}
+
+    compared_with_all, exact_way = [], similar_pairs._irregular_hits
+
+    def spy(histories, *limits):
+        compared_with_all.extend(row.symbol for row in histories.collect() if row.calendar == similar_pairs.IRREGULAR)
+        return exact_way(histories, *limits)
+
+    monkeypatch.setattr(similar_pairs, "_irregular_hits", spy)
+    found = similar_pairs.likely_correlated_pairs(returns_of(spark, series), bucket_size=8)
+    found = set(rows_of(found, "symbol_a", "symbol_b"))
+    assert found <= strong and len(found) >= 0.9 * len(strong) > 80
+    assert sorted(compared_with_all) == [name for name in names if name.endswith("odd")]
+
+
 def test_tiles_within_a_block_cover_each_pair_once(spark, market, monkeypatch):
     returns = returns_of(spark, market)
     whole = rows_of(all_pairs.correlated_pairs(returns), "symbol_a", "symbol_b")

@@ -6,8 +6,9 @@ and long histories meet. Within a stretch, random hyperplanes (Charikar, 2002) p
 point the same way into the same bucket. Only series in one bucket are compared, in tiles of
 bounded size, and the few pairs that stand out are then measured exactly over all their days.
 
-Hashing needs series that have mostly the same days. A thinly traded stock is therefore compared with
-all others over its whole history, so the exact work grows with the number of such stocks.
+Hashing needs series that have mostly the same days. Thinly traded stocks are therefore hashed on their own
+calendars (see ``calendars``), together with the other stocks' returns on those days. Only a stock that
+follows no common calendar is compared with all others, since it shares too few days with any group.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.all_pairs import MIN_SHARED_DAYS
+from tickflow.operators.calendars import DAILY, IRREGULAR, common_calendars, on_shared_days, with_calendar
 from tickflow.operators.pairs import PAIR, compare_pairs
 from tickflow.operators.panels import points_of, return_series
 from tickflow.operators.tiles import BLOCK_SIZE, CELLS, Tile, map_tiles, uniform_hash
@@ -59,8 +61,15 @@ def likely_correlated_pairs(
     returns = pin(returns)
     histories = return_series(returns).where(F.array_size("days") >= min_days)
     histories = pin(histories.withColumn("thin", _mean_gap(F.col("days"), half_days) > _THIN_GAP))
-    hits = _hashed_hits(histories.where(~F.col("thin")), half_days, min_days, min_correlation, bucket_size, seed)
-    hits = hits.union(_thin_hits(histories, min_days, min_correlation))
+    calendars = common_calendars(histories.where("thin"))
+    histories = pin(with_calendar(histories, calendars))
+    search = partial(_hashed_hits, min_days=min_days, min_correlation=min_correlation, bucket_size=bucket_size, seed=seed)
+    hits = search(histories.where(F.col("calendar") == DAILY), half_days)
+    if calendars:
+        # Some of a pair's days may lie off its calendars, and the axes have no weekends.
+        shared = on_shared_days(histories, calendars, min_days * 2 // 3)
+        hits = hits.union(search(shared, max(round(min_days * 5 / 12), 1)))
+    hits = hits.union(_irregular_hits(histories, min_days, min_correlation))
     candidates = pin(hits.select(F.least("symbol", "peer"), F.greatest("symbol", "peer")).toDF(*PAIR).distinct())
     return (
         compare_pairs(returns, candidates)
@@ -80,16 +89,16 @@ def _standing_out(tile: Tile, min_correlation: float) -> pa.Table:
     return tile.cells(*np.nonzero(tile.correlation >= min_correlation - _ALLOWANCE))
 
 
-def _thin_hits(histories: DataFrame, min_days: int, min_correlation: float) -> DataFrame:
-    """Blocks of thin series come first and meet all blocks; the others meet only those."""
-    thin = F.col("thin")
-    counts = histories.agg(F.count_if(thin), F.count_if(~thin)).first()
-    n_thin, n_dense = (math.ceil(count / BLOCK_SIZE) for count in counts)
+def _irregular_hits(histories: DataFrame, min_days: int, min_correlation: float) -> DataFrame:
+    """Blocks of irregular series come first and meet all blocks; the others meet only those."""
+    odd = F.col("calendar") == IRREGULAR
+    counts = histories.agg(F.count_if(odd), F.count_if(~odd)).first()
+    n_odd, n_other = (math.ceil(count / BLOCK_SIZE) for count in counts)
     draw = uniform_hash("symbol")
-    block = F.when(thin, F.floor(draw * n_thin)).otherwise(n_thin + F.floor(draw * n_dense))
-    blocked = histories.withColumns({"block": block, "n_blocks": F.when(thin, n_thin + n_dense).otherwise(n_thin)})
+    block = F.when(odd, F.floor(draw * n_odd)).otherwise(n_odd + F.floor(draw * n_other))
+    blocked = histories.withColumns({"block": block, "n_blocks": F.when(odd, n_odd + n_other).otherwise(n_odd)})
     keep = partial(_standing_out, min_correlation=min_correlation)
-    return map_tiles(blocked.where("n_blocks > 0"), [], min_days, keep, CELLS, max(n_thin * (n_thin + n_dense), 1))
+    return map_tiles(blocked.where("n_blocks > 0"), [], min_days, keep, CELLS, max(n_odd * (n_odd + n_other), 1))
 
 
 def _hashed_hits(
