@@ -133,7 +133,7 @@ def test_the_daily_run_resumes_after_a_stop(spark, lake, monkeypatch):
         spark, schemas.API_RESPONSES, [reply(0, 200, daily_document({"2026-03-02": "9"})), reply(1, 500, "")]
     )
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
-        crash.setattr(refresh, "build_silver", lambda *_: 1 / 0)
+        crash.setattr(refresh, "refine_new_files", lambda *_: 1 / 0)
         refresh.run_daily(lake, responses, NOW)
     result = refresh.run_daily(lake, responses, NOW)
     assert lake["bronze.stocks"].read().count() == 1

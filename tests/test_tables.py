@@ -2,11 +2,13 @@
 
 import re
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Catalog
 
 from tests.support import assert_rows, frame, stored_files, write_files
 from tickflow import session
@@ -87,6 +89,30 @@ def test_a_named_table_serves_sql_and_is_replaced_whole(spark, tmp_path):
     assert_rows(spark.sql("SELECT key FROM served.days WHERE year = 2025"), [("b",)])
 
 
+def test_every_write_tells_the_catalog_just_its_own_partitions(spark, table, monkeypatch):
+    served = replace(table, name="served.months")
+    served.register()
+    monkeypatch.setattr(Catalog, "recoverPartitions", None)
+    table.append(frame(spark, SCHEMA, [("unannounced", "2020-01-01", 1)]))
+    served.append(served.empty())
+    served.append(frame(spark, SCHEMA, [("a", MAY, 1), ("undated", None, 1)]))
+    served.replace_partitions(frame(spark, SCHEMA, [("b", JUNE, 1)]))
+    merge(served, ("a", MAY, 2), ("c", "2024-07-01", 1))
+    assert_rows(spark.table("served.months"), [("a", 2), ("undated", 1), ("b", 1), ("c", 1)], "key version")
+    monkeypatch.undo()
+    served.register(catch_up=True)
+    assert spark.table("served.months").count() == 5
+
+
+def test_an_exchange_removes_keys_and_leaves_equal_partitions_alone(spark, table):
+    merge(table, ("same", MAY, 1), ("gone", JUNE, 1), ("changed", "2024-07-01", 1), ("outside", "2024-07-01", 1))
+    may = stored_files(f"{table.path}/month={MAY}")
+    new = [("same", MAY, 1), ("changed", "2024-07-01", None), ("new", "2024-08-01", None)]
+    table.exchange(table.read().where("key <> 'outside'"), frame(spark, SCHEMA, new), ["key", "day"])
+    assert_rows(table.read(), [*new, ("outside", "2024-07-01", 1)])
+    assert stored_files(f"{table.path}/month={MAY}") == may
+
+
 def test_other_peoples_data_is_never_replaced(spark, table, tmp_path):
     write_files(table.path, {"notes.txt": "keep"})
     with pytest.raises(ValueError, match="notes.txt"):
@@ -96,7 +122,7 @@ def test_other_peoples_data_is_never_replaced(spark, table, tmp_path):
     with pytest.raises(ValueError, match="serves"):
         clashing.register()
     with pytest.raises(ValueError, match="not published"):
-        clashing.take_name()
+        clashing.entry.release()
     assert Path(table.path, "notes.txt").exists() and spark.table("default.managed_elsewhere").count() == 1
 
 

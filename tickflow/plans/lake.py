@@ -1,9 +1,11 @@
 """The layout of a lake: which tables there are, where they lie and how they are partitioned."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
@@ -21,8 +23,8 @@ def _by_date_of(instant: str, name: str = "trade_date") -> Partitions:
     return {name: lambda: utc_date(instant)}
 
 
-def _by_hour_of(instant: str) -> Partitions:
-    return {**_by_date_of(instant), "trade_hour": lambda: F.pmod(slot(instant, HOUR), 24).cast("int")}
+def _by_hour_of(instant: str, name: str = "trade") -> Partitions:
+    return {**_by_date_of(instant, f"{name}_date"), f"{name}_hour": lambda: F.pmod(slot(instant, HOUR), 24).cast("int")}
 
 
 # Rebuilt tables take whole years, which every task can write without another shuffle. Tables that
@@ -40,6 +42,7 @@ TABLES: dict[str, tuple[str, Partitions]] = {
     "bronze.stocks": (schemas.BRONZE_DOCUMENTS, _BY_ARRIVAL),
     "bronze.batch": (schemas.BRONZE_LINES, _BY_ARRIVAL),
     "bronze.api": (schemas.BRONZE_QUOTES, _BY_ARRIVAL),
+    "bronze.api_field_list": (schemas.FIELD_LIST, {}),
     "bronze.streaming": (schemas.BRONZE_EVENTS, _BY_ARRIVAL),
     "silver.stocks": (schemas.SILVER_FILE_BARS, _BY_YEAR),
     "silver.batch": (schemas.SILVER_FILE_BARS, _BY_YEAR),
@@ -65,18 +68,22 @@ TABLES: dict[str, tuple[str, Partitions]] = {
     "gold.quote_bars": (schemas.QUOTE_BARS, _by_columns("trade_date")),
     "gold.event_bars": (schemas.EVENT_BARS, _by_columns("trade_date")),
     "gold.latest_quotes": (schemas.LATEST_QUOTES, {}),
-    "gold.intraday_bars": (schemas.INTRADAY_BARS, _by_hour_of("window_start")),
-    "gold.sliding_averages": (schemas.SLIDING_AVERAGES, _by_hour_of("window_start")),
+    "gold.intraday_bars": (schemas.INTRADAY_BARS, _by_hour_of("window_start", "closed")),
+    "gold.sliding_averages": (schemas.SLIDING_AVERAGES, _by_hour_of("window_start", "closed")),
     "gold.sessions": (schemas.SESSIONS, _by_date_of("session_start")),
     "gold.price_alerts": (schemas.PRICE_ALERTS, _by_columns("trade_date")),
     "reports.runs": (schemas.RUNS, _by_date_of("started_at", "run_date")),
     "reports.failed_requests": (schemas.FAILED_REQUESTS, _by_date_of("requested_at", "run_date")),
+    "reports.entries": (schemas.ENTRIES, _by_columns("run_id")),
+    "reports.cycles": (schemas.CYCLES, _by_columns("cycle")),
     "reports.refetch_calls": (schemas.REFETCH_CALLS, _by_columns("call_date")),
     "reports.bar_changes": (schemas.BAR_CHANGES, _by_columns("merge_id")),
     "reports.average_changes": (schemas.AVERAGE_CHANGES, _by_columns("merge_id")),
     "reports.withdrawals": (schemas.WITHDRAWALS, {}),
     "reports.withdrawn_bars": (schemas.WITHDRAWN_BARS, _BY_ARRIVAL),
     "reports.rule_counts": (schemas.RULE_COUNTS, _by_columns("feed")),
+    "reports.stocks_file_counts": (schemas.FILE_COUNTS, _BY_ARRIVAL),
+    "reports.batch_file_counts": (schemas.FILE_COUNTS, _BY_ARRIVAL),
     "reports.deliveries": (schemas.DELIVERIES, {}),
     "reports.stream_quality": (schemas.STREAM_QUALITY, _by_date_of("hour_start", "ingest_date")),
     "reports.forecast_errors": (schemas.FORECAST_ERRORS, _by_columns("model")),
@@ -84,6 +91,13 @@ TABLES: dict[str, tuple[str, Partitions]] = {
 
 PUBLISHED = ("gold.daily_metrics", "gold.moving_averages", "gold.volatility", "gold.comparison")
 SERVED = tuple(name for name in TABLES if name.startswith(("silver.", "quarantine.", "gold.")))
+SINKS = ("silver.live_ticks", "quarantine.live_ticks", "gold.sessions")
+
+# These tables are divided by a hash of the symbol as well, so that a correction rewrites a part of each year.
+# Ranks tie all symbols of a period together, so gold.comparison gains nothing from it.
+BY_SYMBOL = ("silver.stocks", "silver.batch", "silver.unified_bars", *PUBLISHED[:3])
+BUCKET = "symbol_bucket"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -92,25 +106,49 @@ class Lake:
 
     ``lake["gold.volatility"]`` is the table in ``<root>/gold/volatility``. In the catalog it is
     ``<catalog_prefix>gold.volatility``, so lakes with different prefixes can share a catalog.
+
+    ``symbol_buckets`` is fixed when the lake is first used, and need not be given again. Choose it so
+    that a year of one bucket's bars is some hundred megabytes.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     catalog_prefix: str = ""
+    symbol_buckets: int | None = None
     clients: SparkSession | None = field(default=None, repr=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Lake":
-        """A new, empty lake in the cluster's shared folder, with catalog names of its own."""
-        return cls(spark, new_workspace(spark, label), catalog_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, label: str, symbol_buckets: int = 1) -> "Lake":
+        """A new, empty lake in the cluster's shared folder, with catalog names of its own.
+
+        Most are written once and never corrected, and so need no buckets.
+        """
+        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, new_workspace(spark, label), catalog_prefix=prefix, symbol_buckets=symbol_buckets)
 
     def __getitem__(self, name: str) -> Table:
         ddl, partitions = TABLES[name]
-        path, served_as = f"{self.root}/{name.replace('.', '/')}", self.catalog_prefix + name
-        return Table(
-            self.spark, path, ddl, partitions, self.format, served_as if name in SERVED else None, self.clients
-        )
+        if self.n_buckets > 1 and name in BY_SYMBOL:
+            partitions = {**partitions, BUCKET: self.bucket}
+        path, served_as = f"{self.root}/{name.replace('.', '/')}", self.catalog_prefix + name if name in SERVED else None
+        return Table(self.spark, path, ddl, partitions, self.format, served_as, self.clients, name in SINKS)
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """The number of buckets that the lake has recorded. One that has tables but no record has none."""
+        layout = Location(self.spark, f"{self.root}/layout")
+        if not layout.names():
+            has_tables = any(map(Location(self.spark, self.root).holds, ("silver", "gold")))
+            (layout / f"{BUCKET}s={1 if has_tables else self.symbol_buckets or DEFAULT_BUCKETS}").make_folder()
+        [recorded] = (int(name.partition("=")[2]) for name in layout.names())
+        if self.symbol_buckets not in (None, recorded):
+            raise ValueError(f"The lake in {self.root} has {recorded} symbol buckets, not {self.symbol_buckets}.")
+        return recorded
+
+    def bucket(self) -> Column:
+        """A row's bucket. This is the hash that Spark shuffles by, so a task of whole symbols has few buckets."""
+        return F.pmod(F.hash("symbol"), self.n_buckets)
 
     def in_session(self, spark: SparkSession) -> "Lake":
         """The same lake for the session of a micro-batch; SQL in this one still sees what is written."""
@@ -120,6 +158,10 @@ class Lake:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
+    @property
+    def call_ledger(self) -> str:
+        return Location(self.spark, f"{self.root}/calls").absolute
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 
@@ -130,13 +172,19 @@ class Lake:
     def attach(self, take_over: bool = False) -> None:
         """Make the silver, quarantine and gold tables that exist available to SQL; later writes show there.
 
-        A name that serves another lake raises, unless ``take_over`` moves the names to this one.
+        This lists the tables, and so also finds what sessions with another catalog have written. A name that
+        serves another lake raises, unless ``take_over`` moves the names to this one.
         """
         tables = [self[name] for name in SERVED]
         for table in tables:
             if take_over:
-                table.take_name()
-            table.check_name()
+                table.entry.release()
+            table.entry.check()
         for table in tables:
             if table.location.exists():
-                table.register()
+                table.register(catch_up=True)
+
+    def publish(self, names: Iterable[str] | None = None) -> None:
+        """Put the named tables, by default all that exist, into the catalog; those in it are not listed again."""
+        for name in names or [name for name in SERVED if self[name].location.exists()]:
+            self[name].register()

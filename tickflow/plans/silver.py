@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR, utc_date, utc_midnight
@@ -12,11 +12,13 @@ from tickflow.operators.cleaning import BAR_KEY, BAR_VERSION, OHLCV, deduplicate
 from tickflow.operators.intraday import roll_up_days, slot_bars
 from tickflow.operators.quality import BAR_RULES, VALUE_RULES, apply_expectations, fails, judge_deliveries, passes
 from tickflow.operators.reconcile import unify_feeds
+from tickflow.plans.changes import note_changes
 from tickflow.plans.feeds import Feed
 from tickflow.plans.lake import Lake
 from tickflow.session import broadcast_if_few, cached, pin, side_by_side
 
 _DELIVERY = ["feed", "ingest_date"]
+_FILE = ["source_file", "ingest_date"]
 _FAILURE_COUNTERS = {"price_positive": "n_bad_price", "volume_present": "n_no_volume", "symbol_present": "n_no_symbol"}
 
 
@@ -48,11 +50,13 @@ def build_silver(
     with cached(parsed_records(feed, bronze)) as records:
         clean = stamp_processed(feed.clean(records), now)
         writes = [
-            lambda: silver.replace(silver.clustered(clean) if feed.delivery_id else clean),
+            lambda: silver.replace(silver.clustered(clean) if len(silver.partitions) > 1 else clean),
             lambda: write_quarantine(lake, feed, records),
         ]
         if count_rules:
-            writes.append(lambda: lake["reports.rule_counts"].replace_partitions(feed.daily_rule_counts(records)))
+            writes.append(lambda: renew_rule_counts(lake, feed, feed.daily_rule_counts(records)))
+        if not feed.bar_table and (by_file := lake[f"reports.{feed.name}_file_counts"]).location.exists():
+            writes.append(lambda: by_file.replace(feed.rule_counts(records, by=_FILE)))
         stored = side_by_side(lake.spark, writes)[0]
     if feed.bar_table and (hours := lake[f"silver.{feed.name}_hours"]).location.exists():
         hours.replace(hours.clustered(slot_bars(stored, HOUR, feed.volume)))
@@ -65,17 +69,58 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, feed: Feed, now: datetime |
         _merge_records(lake, records, feed, now)
 
 
-def merge_since(lake: Lake, bronze: DataFrame, feed: Feed, since: date, now: datetime | None = None) -> date | None:
-    """:func:`merge_into_silver` for all ``bronze`` rows from ``since`` on, whose rule counts are renewed too.
+def merge_since(lake: Lake, bronze: DataFrame, feed: Feed, since: date, now: datetime | None = None) -> None:
+    """:func:`merge_into_silver` for all ``bronze`` rows from ``since`` on, whose rule counts are renewed too."""
+    with cached(parsed_records(feed, bronze)) as records:
+        _merge_records(lake, records, feed, now)
+        renew_rule_counts(lake, feed, feed.daily_rule_counts(records), keep=F.col("ingest_date") < since)
+
+
+def merge_files(lake: Lake, bronze: DataFrame, feed: Feed, now: datetime | None = None) -> None:
+    """:func:`merge_into_silver` for the ``bronze`` rows of further whole files, however old their dates are.
 
-    Returns the earliest trade date among them, before which no bar has changed.
+    Rules are counted per file, so the counts of a date are brought up to date without parsing its other files.
     """
-    counts = lake["reports.rule_counts"]
+    by_file = lake[f"reports.{feed.name}_file_counts"]
+
+    def count(records: DataFrame) -> None:
+        counts = pin(feed.rule_counts(records, by=_FILE))
+        by_file.append_unseen(counts, ["source_file"])
+        days = [day for (day,) in counts.select("ingest_date").distinct().collect()]
+        sums = [F.sum(name).alias(name) for name in ("n_passed", "n_failed")]
+        totals = by_file.read_partitions_of(counts).groupBy(*_DELIVERY, "rule").agg(*sums)
+        renew_rule_counts(lake, feed, totals, keep=~F.col("ingest_date").isin(days))
+
     with cached(parsed_records(feed, bronze)) as records:
-        _merge_records(lake, records, feed, now)
-        earlier = counts.read((F.col("feed") == feed.name) & (F.col("ingest_date") < since))
-        counts.replace_partitions(pin(earlier.union(feed.daily_rule_counts(records).select(counts.columns))))
-        return feed.valid(records).agg(F.min(feed.trade_date())).first()[0]
+        side_by_side(lake.spark, [partial(_merge_records, lake, records, feed, now), partial(count, records)])
+
+
+def renew_rule_counts(lake: Lake, feed: Feed, counts: DataFrame, keep: Column | None = None) -> None:
+    """Replace the feed's rows of ``reports.rule_counts`` with ``counts``, but for the stored ones to ``keep``."""
+    table = lake["reports.rule_counts"]
+    own = list(filter(table.location.holds, [f"feed={feed.name}"]))
+    if own:
+        kept = table.empty() if keep is None else table.read_folders(own).where(keep)
+        counts = pin(kept.union(counts.select(table.columns)))
+    if own and counts.isEmpty():
+        table.empty_folders(own)
+    else:
+        table.replace_partitions(counts)
+
+
+def restore_displaced(lake: Lake, feed: Feed, keys: DataFrame, bronze: DataFrame, now: datetime | None = None) -> None:
+    """Give the bars with the stored ``keys`` their newest version in ``bronze``, and remove those that have none.
+
+    Only the documents of their symbols are parsed.
+    """
+    symbols = broadcast_if_few(pin(keys.select("symbol").distinct()))
+    # Stored first, or else the optimizer would be free to parse every document before it joins.
+    documents = pin(bronze.join(symbols, "symbol", "left_semi"))
+    versions = feed.records(documents).join(keys, list(BAR_KEY), "left_semi")
+    restored = keys.select(*BAR_KEY).join(stamp_processed(feed.clean(versions), now), list(BAR_KEY), "left")
+    silver = lake[f"silver.{feed.name}"]
+    silver.upsert(pin(restored.select(silver.columns)), BAR_KEY, remove=F.isnull("source_file"))
+    note_changes(lake, feed.name, keys)
 
 
 def _merge_records(lake: Lake, records: DataFrame, feed: Feed, now: datetime | None) -> None:
@@ -87,6 +132,7 @@ def _merge_records(lake: Lake, records: DataFrame, feed: Feed, now: datetime | N
         lake[f"silver.{feed.name}"].upsert(stamp_processed(valid, now), feed.keys, feed.newest_by)
         if feed.bar_table:
             _update_daily_bars(lake, valid, feed)
+        note_changes(lake, feed.name, valid.select("symbol", feed.trade_date().alias("trade_date")))
 
     side_by_side(lake.spark, [set_aside, partial(merge, feed.valid(records))])
 
@@ -108,7 +154,8 @@ def _update_daily_bars(lake: Lake, merged: DataFrame, feed: Feed) -> None:
 
 def write_unified_bars(lake: Lake, bars_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the one daily series per stock, taking each day from the first feed that has it."""
-    return lake["silver.unified_bars"].replace(unify_feeds(bars_by_feed))
+    table, unified = lake["silver.unified_bars"], unify_feeds(bars_by_feed)
+    return table.replace(table.clustered(unified) if len(table.partitions) > 1 else unified)
 
 
 def merge_bars(lake: Lake, deliveries: DataFrame) -> None:

@@ -24,6 +24,8 @@ TICKS = f"seq bigint, {_TRADE}, ingest_ts timestamp"
 # Landing and bronze. The partition column comes last, where a file stream expects it.
 
 ATTEMPTS = f"{API_RESPONSES}, outputsize string"
+CALLS = "account_id bigint, run_id bigint, request_id bigint"
+SAVE_ERRORS = "run_id bigint, request_id bigint, save_error string"
 LANDED_REPLIES = (
     "run_id bigint, request_id bigint, source_file string, symbol string, ingest_ts timestamp, payload string, "
     "ingest_date date"
@@ -34,6 +36,7 @@ BRONZE_LINES = (
     "low string, close string, volume string, corrupt boolean, raw_text string, ingest_date date"
 )
 BRONZE_QUOTES = "snapshot_id bigint, feed string, ingest_ts timestamp, payload string, ingest_date date"
+FIELD_LIST = "field string, first_batch_id bigint"
 BRONZE_EVENTS = (
     "message_id bigint, shard_no int, feed string, symbol string, ingest_ts timestamp, payload string, "
     "ingest_date date"
@@ -54,6 +57,7 @@ SILVER_LIVE_TICKS = f"{TICKS}, processed_timestamp timestamp"
 SLOT_BARS = f"symbol string, slot_start timestamp, {_OHLCV}, n_prices bigint"
 PREVIOUS_CLOSES = "symbol string, closed_on date, next_close_on date, close decimal(18,4)"
 UNIFIED_BARS = f"symbol string, trade_date date, feed string, {_OHLCV}, n_feeds int"
+CHANGE_NOTES = "symbol string, since date"
 
 QUARANTINED_FILE_BARS = f"source_file string, symbol string, trade_date date, {_OHLCV}, {_FAILURE}"
 QUARANTINED_QUOTES = f"snapshot_id bigint, {_TRADE}, {_FAILURE}"
@@ -90,11 +94,21 @@ PRICE_ALERTS = (
 
 RUNS = "run_id bigint, started_at timestamp, ended_at timestamp, n_requests bigint, n_saved bigint, n_empty bigint"
 FAILED_REQUESTS = "run_id bigint, request_id bigint, symbol string, requested_at timestamp, status string"
+ENTRIES = (
+    "entry_id bigint, account_id bigint, symbol string, entry_no int, status string, n_calls int, n_landed int, "
+    "message string, run_id bigint"
+)
+CYCLES = (
+    "cycle int, symbol string, month_start date, last_date date, feed string, close decimal(18,4), ma_30d double, "
+    "n_days bigint, stddev_return double, avg_volume double, period_return double, return_rank bigint, "
+    "n_live_ticks bigint"
+)
 REFETCH_CALLS = (
     "account_id bigint, symbol string, call_no int, needs_history boolean, call_date date, status string, "
     "n_records bigint"
 )
 RULE_COUNTS = "feed string, ingest_date date, rule string, n_passed bigint, n_failed bigint"
+FILE_COUNTS = f"source_file string, {RULE_COUNTS}"
 BAR_CHANGES = "symbol string, trade_date date, change string, merge_id bigint"
 AVERAGE_CHANGES = (
     "symbol string, trade_date date, change string, close decimal(18,4), ma_7d double, ma_30d double, "

@@ -3,7 +3,6 @@
 Every write can be repeated after a crash. A table has one writer at a time.
 """
 
-import json
 import re
 import secrets
 import uuid
@@ -11,23 +10,31 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.operators.cleaning import deduplicate
+from tickflow.session import pin
+from tickflow.sources.catalog import NULL_PARTITION, CatalogEntry
 from tickflow.sources.folders import Location
 
 Partitions = Mapping[str, Callable[[], Column]]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOOKUPS_PER_THREAD, _MAX_LOOKUP_THREADS = 32, 32
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``new`` rows that differ from the ``old`` ones in their columns, and the keys that are ``gone``."""
+    values = F.struct(*[name for name in old.columns if name not in keys])
+    both = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
+    return both.where("old IS DISTINCT FROM new").select(*keys, "new.*", F.isnull("new").alias("gone"))
+
+
+def _folder_name(values: Mapping[str, Column]) -> Column:
+    texts = {name: F.ifnull(value.cast("string"), F.lit(NULL_PARTITION)) for name, value in values.items()}
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), text) for name, text in texts.items()])
 
 
 @dataclass(frozen=True)
@@ -35,8 +42,8 @@ class Table:
     """A folder of files with a declared schema.
 
     ``partitions`` maps each folder level to the expression that gives a row's value for it. A
-    table with a ``name`` can be registered in the catalog, and every write then keeps that entry
-    current for the session ``clients``, by default the table's own.
+    table with a ``name`` can be registered in the catalog, and every write then adds the partitions that
+    it wrote for the session ``clients``, by default the table's own. A ``sink`` is written by a stream.
 
     Methods that look up the partitions of ``rows`` read them twice, so pin them if they are costly.
     """
@@ -48,6 +55,7 @@ class Table:
     format: str = "parquet"
     name: str | None = None
     clients: SparkSession | None = None
+    sink: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,6 +65,10 @@ class Table:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @cached_property
+    def entry(self) -> CatalogEntry:
+        return CatalogEntry(self.clients or self.spark, self.name, self.location)
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
@@ -94,9 +106,7 @@ class Table:
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose keys their partition doesn't hold yet. Tasks send each stored key only once."""
-        folders = self.folders_of(rows)
-        seen = self.read_folders(folders).select(*keys).distinct()
-        return rows.join(seen, list(keys), "left_anti") if folders else rows
+        return self._not_in(self.folders_of(rows), rows, keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and read them back.
@@ -110,13 +120,22 @@ class Table:
             folders = self.subfolders(folders)
         old_files = {folder: self._some_file(folder) for folder in folders if folder}
         self._overwrite(rows)
-        self._empty(folder for folder, file in old_files.items() if file and self.location.holds(file))
+        self.empty_folders(folder for folder, file in old_files.items() if file and self.location.holds(file))
         return self.read()
 
     def empty_partitions_of(self, rows: DataFrame) -> None:
         """Leave no rows in the partitions in which ``rows`` fall."""
         self.finish_interrupted_merges()
-        self._empty(self.folders_of(rows))
+        self.empty_folders(self.folders_of(rows))
+
+    def empty_folders(self, folders: Iterable[str]) -> None:
+        """Overwrite those of the partition ``folders`` that exist with no rows."""
+        existing = list(filter(self.location.holds, folders))
+        for folder in existing:
+            no_rows = self.empty().drop(*self.partitions)
+            no_rows.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
+        if existing and self.is_registered():
+            self.entry.add_partitions(existing)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave all others alone."""
@@ -124,83 +143,92 @@ class Table:
             self._refuse_foreign_data()
         self._overwrite(self.clustered(rows))
 
+    def swap_partitions(self, rows: DataFrame, folders: Iterable[str] = ()) -> None:
+        """:meth:`replace_partitions` for ``rows`` that are made from the stored ones.
+
+        Those of ``folders`` that get no row are emptied. Swapping a partition is not atomic, so the rows are
+        written beside the table first, and the next write completes a swap that was cut short.
+        """
+        staged = self._staged(uuid.uuid4().hex)
+        staged._write(self.clustered(rows), "error")
+        (staged.location / "_READY").touch()
+        self._overwrite(staged.read())
+        self.empty_folders(folder for folder in folders if not staged.location.holds(folder))
+        (staged.location / "_READY").remove()
+        staged.location.remove()
+
     def append(self, rows: DataFrame) -> None:
         """Add new files; existing ones are never touched."""
         if self.location.holds("_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see a batch append.")
         # With an attempt number of its own, the commit ignores task output that a crashed job left.
-        attempt = 1 + secrets.randbelow(2**30)
-        self._writer(rows).mode("append").option("mapreduce.job.application.attempt.id", attempt).save(self.path)
-        self._update_catalog()
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))})
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows with new keys, so that a repeated load adds nothing."""
-        self.append(self.unseen(rows, keys))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
+        folders = self.folders_of(rows)
+        self.append(self._not_in(folders, rows, keys))
+        # The load that is repeated may have stopped before it told the catalog.
+        if folders and self.is_registered():
+            self.entry.add_partitions(folders)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (), remove: Column | None = None
+    ) -> None:
         """Insert new keys and replace stored rows, rewriting only the partitions that ``rows`` touch.
 
         With ``newest_by`` the row that is greatest in those columns stands, stored or not, so the
-        order of merges doesn't matter. Without it ``rows`` must have unique keys and always win.
-        A key must determine its partition.
-
-        Swapping a partition is not atomic. The merged partitions are therefore written beside the
-        table first, and the next write completes a swap that was cut short. New ones are written at once.
+        order of merges doesn't matter. Without it ``rows`` must have unique keys and always win, and
+        those for which ``remove`` holds take their key out. A key must determine its partition.
         """
         self.finish_interrupted_merges()
         touched = self._look_up_folders(rows)
         folders = [folder for folder, exists in touched.items() if exists]
-        incoming = fresh = rows.selectExpr(*self.columns)
+        incoming = fresh = (rows if remove is None else rows.where(~remove)).selectExpr(*self.columns)
         if 0 < len(folders) < len(touched):
             is_stored = self._folder().isin(folders)
             incoming, fresh = incoming.where(is_stored), incoming.where(~is_stored)
-        if len(folders) < len(touched) or not folders:
+        if len(folders) < len(touched) or not self.location.exists():
             self.replace_partitions(deduplicate(fresh, keys, newest_by) if newest_by else fresh)
         if not folders:
             return
         stored = self.read_folders(folders)
         if newest_by:
-            merged = deduplicate(stored.unionByName(incoming), keys, newest_by)
+            self.swap_partitions(deduplicate(stored.unionByName(incoming), keys, newest_by))
         else:
-            merged = stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
-        staged = self._staged(uuid.uuid4().hex)
-        staged._writer(self.clustered(merged)).save(staged.path)
-        (staged.location / "_READY").touch()
-        self._overwrite(staged.read())
-        (staged.location / "_READY").remove()
-        staged.location.remove()
+            self.swap_partitions(stored.join(rows, list(keys), "left_anti").unionByName(incoming), folders)
+
+    def exchange(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``new`` in the place of the stored rows ``old``; a partition without a difference keeps its files."""
+        self.upsert(pin(differences(old.select(self.columns), new, keys)), keys, remove=F.col("gone"))
 
     def finish_interrupted_merges(self) -> None:
-        """Complete the swap of an :meth:`upsert` that was cut short. Writes do this by themselves."""
+        """Complete a swap that was cut short. Writes do this by themselves."""
         for merge_id in Location(self.spark, f"{self.path}.merges").names():
             staged = self._staged(merge_id)
             if staged.location.holds("_READY") and not staged.location.holds("_APPLIED"):
                 self._overwrite(staged.read())
                 (staged.location / "_APPLIED").touch()
 
-    def register(self) -> None:
-        """Make the stored files known to the catalog under the table's name, unless that serves other data."""
-        if self._served_from() is None:
-            self._create_database()
-            self.location.make_folder()
-            columns = self.with_partition_columns(self.empty()).schema.toNullable().toDDL()
-            layout = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
-            table = f"{self.name} ({columns}) USING {self.format} {layout}"
-            self.spark.sql(f"CREATE TABLE {table} LOCATION {_literal(self.location.absolute)}")
-        self.check_name()
-        self._update_catalog()
-
-    def check_name(self) -> None:
-        """Raise if the catalog has the table's name for data in another place."""
-        if (place := self._served_from()) not in (None, self.location.absolute):
-            raise ValueError(f"The catalog's {self.name} serves {place}, not {self.location.absolute}.")
-
-    def take_name(self) -> None:
-        """Release the table's name from another lake. No files are touched, so a managed table is refused."""
-        if self._served_from() not in (None, self.location.absolute):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog's {self.name} was not published from a lake.")
-            self.spark.sql(f"DROP TABLE {self.name}")
+    def register(self, catch_up: bool = False) -> None:
+        """Make the stored files known to the catalog under the table's name, unless that serves other data.
+
+        A table that is registered already is listed again only to ``catch_up`` with writers on other catalogs.
+        """
+        self.entry.check()
+        schema = self.with_partition_columns(self.empty()).schema
+        if self.sink:
+            self.entry.create_view(schema, self.format, self.has_files())
+        elif not self.entry.exists():
+            self.entry.create_table(schema, list(self.partitions), self.format)
+        elif catch_up:
+            self.entry.catch_up(bool(self.partitions))
+
+    def is_registered(self) -> bool:
+        return bool(self.name) and self.entry.exists()
+
+    def has_files(self) -> bool:
+        return not self.read().isEmpty()
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows`` and the values of their partition."""
@@ -227,11 +255,7 @@ class Table:
 
     def _folder(self, levels: int | None = None) -> Column:
         """The name of a row's partition folder."""
-        parts = [
-            F.concat(F.lit(f"{name}="), F.ifnull(value().cast("string"), F.lit(_NULL_PARTITION)))
-            for name, value in list(self.partitions.items())[:levels]
-        ]
-        return F.concat_ws("/", *parts)
+        return _folder_name({name: value() for name, value in list(self.partitions.items())[:levels]})
 
     def _look_up_folders(self, rows: DataFrame, levels: int | None = None) -> dict[str, bool]:
         """Whether each partition folder of ``rows`` exists; nothing for a table that was never written."""
@@ -247,17 +271,14 @@ class Table:
         with ThreadPoolExecutor(min(len(folders) // _LOOKUPS_PER_THREAD + 1, _MAX_LOOKUP_THREADS)) as pool:
             return dict(zip(folders, pool.map(self.location.holds, folders)))
 
+    def _not_in(self, folders: Sequence[str], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        seen = self.read_folders(folders).select(*keys).distinct()
+        return rows.join(seen, list(keys), "left_anti") if folders else rows
+
     def _some_file(self, folder: str) -> str | None:
         names = (self.location / folder).names()
         return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
 
-    def _empty(self, folders: Iterable[str]) -> None:
-        """Overwrite partitions with no rows."""
-        for folder in list(folders):
-            no_rows = self.empty().drop(*self.partitions)
-            no_rows.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
-            self._update_catalog()
-
     def _load(self, paths: Sequence[str], where: Column | None = None) -> DataFrame:
         if not paths:
             return self.empty()
@@ -269,34 +290,18 @@ class Table:
             rows = (rows if has_partitions else self.with_partition_columns(rows)).where(where)
         return rows.selectExpr(*self.columns)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self.with_partition_columns(rows).write.format(self.format)
-        return writer.partitionBy(*self.partitions) if self.partitions else writer
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str] | None = None) -> None:
+        """The tasks that write a registered table also note their partitions, which costs no other pass."""
+        placed, written, registered = self.with_partition_columns(rows), Observation(), self.is_registered()
+        if registered:
+            folder = _folder_name({name: F.col(name) for name in self.partitions})
+            placed = placed.observe(written, F.collect_set(folder).alias("folders"))
+        placed.write.save(self.path, self.format, mode, list(self.partitions) or None, **(options or {}))
+        if registered:
+            self.entry.add_partitions(written.get["folders"])
 
     def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._update_catalog()
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def _staged(self, merge_id: str) -> "Table":
         return replace(self, path=f"{self.path}.merges/{merge_id}", name=None)
-
-    def _create_database(self) -> None:
-        # The database's folder holds no table, so dropping the database costs no data.
-        database, folder = self.name.rpartition(".")[0], self.location.absolute.rpartition("/")[0]
-        if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(f'{folder}/_database')}")
-
-    def _served_from(self) -> str | None:
-        """Where the catalog's table of this name lies, if there is one."""
-        if not (self.name and self.spark.catalog.tableExists(self.name)):
-            return None
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
-        place = json.loads(details).get("location")
-        return Location(self.spark, unquote(place)).absolute if place else "a view"
-
-    def _update_catalog(self) -> None:
-        if self.name and self._served_from() == self.location.absolute:
-            catalog = (self.clients or self.spark).catalog
-            if self.partitions:
-                catalog.recoverPartitions(self.name)
-            catalog.refreshTable(self.name)

@@ -1,22 +1,54 @@
 """Reading folders as streams, and writing streams to a lake's tables."""
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from tickflow.plans.lake import Lake
 from tickflow.session import pin
 from tickflow.sources.folders import Location
+from tickflow.sources.tables import Table
 
-# Spark would pass over a file that is a week older than the newest, as a late copy can be.
-_NEVER_TOO_OLD = "36500d"
+MAX_FILE_AGE = timedelta(days=7)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, format: str = "parquet", **options: str) -> DataFrame:
-    """The files that appear in ``folder``, as a stream with a declared schema."""
+def file_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    format: str = "parquet",
+    max_age: timedelta = MAX_FILE_AGE,
+    **options: str,
+) -> DataFrame:
+    """The files that are written into ``folder``, as a stream with a declared schema.
+
+    It neither remembers nor takes a file that is ``max_age`` older than its newest. Where files may be
+    copied in with an old modification time, use an ``Inbox``.
+    """
     Location(spark, folder).make_folder()
-    return spark.readStream.load(folder, format, schema, **{"maxFileAge": _NEVER_TOO_OLD, **options})
+    return spark.readStream.load(folder, format, schema, maxFileAge=f"{max_age.total_seconds():.0f}s", **options)
+
+
+class _FirstRows(StreamingQueryListener):
+    """Points the empty view of a sink at its files as soon as its stream has committed any."""
+
+    def __init__(self, table: Table, run_id: str):
+        self.table, self.run_id = table, run_id
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self.run_id and self.table.has_files():
+            self.table.spark.streams.removeListener(self)
+            if self.table.is_registered():
+                self.table.register()
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run_id:
+            self.table.spark.streams.removeListener(self)
 
 
 def start_writer(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
@@ -31,7 +63,12 @@ def append_to(lake: Lake, name: str, rows: DataFrame, every: str | None) -> Stre
     if not table.location.holds("_spark_metadata") and table.location.names():
         raise ValueError(f"{table.path} has rows from a batch job, which a stream's readers would not see.")
     writer = table.with_partition_columns(rows).writeStream.format(table.format).partitionBy(*table.partitions)
-    return start_writer(writer.option("path", table.path), lake, name, every)
+    # A stream that keeps running may be attached at any time.
+    view_may_be_empty = table.name and (every or table.is_registered()) and not table.has_files()
+    query = start_writer(writer.option("path", table.path), lake, name, every)
+    if view_may_be_empty:
+        lake.spark.streams.addListener(_FirstRows(table, query.runId))
+    return query
 
 
 def for_each_batch(
