@@ -10,9 +10,9 @@ HISTORY = "close,date\r\n1,2026-03-02\r\ncut\r\n"
 
 
 def test_only_real_histories_land_and_each_lands_once(spark, lake):
-    replies = {
-        "A": HISTORY, "../UP": HISTORY, "BARE": "date,close", "NOTE": '{"Note": null}', "PAGE": "<html>", "NONE": None
-    }
+    plain, unsafe = ["A", "_B", "X:Y"], ["../UP", "", "L" * 210, "株" * 90]
+    replies = dict.fromkeys(plain + unsafe, HISTORY)
+    replies |= {"BARE": "date,close", "NOTE": '{"Note": null}', "PAGE": "<html>", "NONE": None}
 
     def transport(parameters):
         assert (parameters["outputsize"], parameters["datatype"]) == ("full", "csv")
@@ -22,19 +22,21 @@ def test_only_real_histories_land_and_each_lands_once(spark, lake):
         spark, schemas.WATCHLIST, [(n, n, symbol) for n, symbol in enumerate([*replies, "A", "LOST", None])]
     )
     failures = {
-        "../UP": "bad_symbol",
         "NOTE": "rate_limited",
         "PAGE": "bad_payload",
         "NONE": "bad_payload",
         "LOST": "transport_error",
     }
-    expected = [("A", "ok", HISTORY, 2, 1), ("BARE", "ok", "date,close", 0, 0)]
-    expected += [(symbol, status, None, None, None) for symbol, status in failures.items()]
+    name = "batch/{}_20260320_000000.csv".format
+    expected = [(symbol, "ok", name(symbol), HISTORY, 2, 1) for symbol in plain + unsafe]
+    expected += [("BARE", "ok", name("BARE"), "date,close", 0, 0)]
+    expected += [(symbol, status, None, None, None, None) for symbol, status in failures.items()]
     for _ in range(2):
         outcomes = ingest_histories(lake, watchlist, transport, "made-up-key", 1, at("2026-03-20"))
-        assert_rows(outcomes, expected, "symbol status content n_records n_corrupt")
-    landed = sorted(path.name for path in Path(lake.landing).rglob("*") if path.is_file())
-    assert landed == ["A_20260320_000000.csv", "BARE_20260320_000000.csv"]
+        assert_rows(outcomes, expected, "symbol status source_file content n_records n_corrupt")
+    landed = [str(path.relative_to(lake.landing)) for path in Path(lake.landing).rglob("*") if path.is_file()]
+    assert {path for path in landed if "renamed" not in path} == set(map(name, [*plain, "BARE"]))
+    assert len(landed) == len(plain + unsafe) + 1
 
 
 def test_each_account_spends_only_its_own_remaining_calls(spark, lake, tmp_path):

@@ -14,6 +14,7 @@ _DATE_FOLDER = r"ingest_date=(\d{4}-\d\d-\d\d)"
 _STEM = r"([^/]+)_(\d{8}_\d{6})"
 _DAILY_FILE = rf"^stocks/{_DATE_FOLDER}/{_STEM}\.json\z"
 _HISTORY_FILE = rf"^batch/{_STEM}\.csv\z"
+_MAX_SYMBOL_BYTES = 200
 
 
 def ingest_time(instant: Column | str) -> Column:
@@ -41,6 +42,13 @@ def history_path(symbol: Column | str, instant: Column | str) -> Column:
     return F.format_string("batch/%s_%s.csv", symbol, ingest_stamp(instant))
 
 
+def stored_history_path(symbol: Column, instant: Column | str) -> Column:
+    """:func:`history_path` if a file system can take that name, and else one made of its SHA-256."""
+    path = history_path(symbol, instant)
+    is_safe = symbol.rlike(r"^[^/\x00]+\z") & (F.octet_length(symbol) <= _MAX_SYMBOL_BYTES)
+    return F.when(is_safe, path).otherwise(F.format_string("batch/renamed/%s.csv", F.sha2(path, 256)))
+
+
 def _read_stamp(stamp: Column) -> Column:
     return read_time(F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6Z"))
 

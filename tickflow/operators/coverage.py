@@ -9,7 +9,8 @@ from tickflow.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, is_weekday
 from tickflow.operators.ranking import tally_in_order
 from tickflow.operators.series import by_day
 from tickflow.session import pin
-from tickflow.sources.service import CALLS_PER_DAY, COMPACT_DAYS
+from tickflow.sources.quota import CALLS_PER_DAY
+from tickflow.sources.service import COMPACT_DAYS
 
 
 def missing_trading_days(bars: DataFrame, listings: DataFrame, markets: DataFrame) -> DataFrame:

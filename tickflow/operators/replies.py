@@ -7,7 +7,8 @@ from tickflow.functions.csv_text import csv_fields, csv_lines
 from tickflow.functions.json_text import TEXT_MAP, let, raw_members, string_member, with_columns_once, with_object
 from tickflow.functions.times import utc_date
 from tickflow.sources.bronze import HISTORY_COLUMNS, Fields, feed_keys
-from tickflow.sources.service import CALLS_PER_DAY, DAILY_ENDPOINT
+from tickflow.sources.quota import CALLS_PER_DAY
+from tickflow.sources.service import DAILY_ENDPOINT
 
 # Top-level keys of a reply: the daily series, a refusal, and the notice of a spent quota.
 SERIES_KEY = "Time Series (Daily)"
@@ -16,6 +17,7 @@ NOTE_KEY = "Note"
 
 OK = "ok"
 RATE_LIMITED = "rate_limited"
+DEFERRED = "deferred"
 
 
 def series_text(payload: Column) -> Column:

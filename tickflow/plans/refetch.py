@@ -1,21 +1,21 @@
 """Fetching CSV history, and working off a refetch plan within each account's daily quota."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.file_names import history_path
+from tickflow.functions.file_names import history_path, ingest_time, stored_history_path
 from tickflow.functions.times import utc_date
-from tickflow.operators.replies import OK, classify_histories
+from tickflow.operators.replies import DEFERRED, OK, classify_histories
 from tickflow.plans.ingest import append_history_files, land_responses, store_attempts
 from tickflow.plans.lake import Lake
-from tickflow.session import cached, pin
+from tickflow.session import broadcast_if_few, cached, pin
 from tickflow.sources.bronze import Fields
 from tickflow.sources.landing import land_files, read_files
-from tickflow.sources.service import CALLS_PER_DAY, FULL_SERIES, ApiKey, Transport, fetch_daily, fetch_history
+from tickflow.sources.quota import CALLS_PER_DAY, Quota
+from tickflow.sources.service import FULL_SERIES, ApiKey, Transport, fetch_daily, fetch_history
 
-DEFERRED = "deferred"
 _ENTRY = ["account_id", "symbol"]
 
 
@@ -28,12 +28,13 @@ def ingest_histories(
     now: datetime | None = None,
     fields: Fields | None = None,
     connections: int | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """Request each distinct symbol's history once, under its least account; see :func:`land_histories`."""
     symbols = watchlist.groupBy("symbol").agg(F.min("account_id").alias("account_id"))
     requests = symbols.withColumn("entry_id", F.xxhash64("symbol"))
     attempts = store_attempts(
-        lake, run_id, requests, lambda due: fetch_history(due, transport, api_key, connections, now)
+        lake, run_id, requests, lambda due: fetch_history(due, transport, api_key, connections, now, quota), quota
     )
     return land_histories(lake, attempts, fields)
 
@@ -42,26 +43,29 @@ def land_histories(lake: Lake, responses: DataFrame, fields: Fields | None = Non
     """Check replies, land the accepted ones as CSV files, load those into bronze and return the outcomes.
 
     For an accepted reply, ``content`` is read back from its ``source_file``, and ``n_records`` and
-    ``n_corrupt`` count its lines in bronze. A symbol that can't be part of a file name is ``bad_symbol``.
+    ``n_corrupt`` count its lines in bronze. A symbol that can't be part of a file name lands under a safe one
+    (see ``stored_history_path``) and keeps its own in ``source_file``.
     """
-    status, is_ok = F.col("status"), F.col("status") == OK
-    checked = classify_histories(responses, fields).withColumn(
-        "status", F.when(is_ok & ~F.col("symbol").rlike(r"^[^/\x00]{1,200}\z"), "bad_symbol").otherwise(status)
-    )
-    with cached(checked.withColumn("path", F.when(is_ok, history_path("symbol", "requested_at")))) as named:
-        land_files(named.where(is_ok).withColumn("content", F.col("payload")), lake.landing)
-        size, ingest_date = F.octet_length("payload").alias("size_bytes"), utc_date("requested_at").alias("ingest_date")
-        outcomes = pin(named.select("request_id", "symbol", "status", "path", size, ingest_date))
-
-    landed = outcomes.where(is_ok).dropDuplicates(["path"])
-    files = read_files(landed, lake.landing)
-    append_history_files(lake, files, fields)
-    lines = lake["bronze.batch"].read_partitions_of(landed).withColumnRenamed("source_file", "path")
-    counts = lines.groupBy("path").agg(F.count("*").alias("n_records"), F.count_if("corrupt").alias("n_corrupt"))
-    loaded = files.join(counts, "path", "left").fillna(0, ["n_records", "n_corrupt"])
-    results = outcomes.where(is_ok).join(loaded, "path").unionByName(outcomes.where(~is_ok), allowMissingColumns=True)
-    source_file = F.col("path").alias("source_file")
-    return results.select("request_id", "symbol", "status", source_file, "content", "n_records", "n_corrupt")
+    is_ok, symbol = F.col("status") == OK, F.col("symbol")
+    origin = {
+        "path": stored_history_path(symbol, "requested_at"),
+        "source_file": history_path(symbol, "requested_at"),
+        "ingest_ts": ingest_time("requested_at"),
+        "ingest_date": utc_date("requested_at"),
+    }
+    with cached(classify_histories(responses, fields)) as checked:
+        land_files(checked.where(is_ok).withColumns({**origin, "content": F.col("payload")}), lake.landing)
+        outcomes = pin(checked.select("request_id", "symbol", "status", "requested_at"))
+
+    accepted = outcomes.where(is_ok).withColumns(origin)
+    landed = accepted.select("symbol", *origin).distinct()
+    files = read_files(lake.spark, lake.landing, "batch", lambda listing: listing.join(landed, "path", "left_semi"))
+    append_history_files(lake, files.join(landed, "path"), fields)
+    lines = lake["bronze.batch"].read_partitions_of(landed)
+    counts = lines.groupBy("source_file").agg(F.count("*").alias("n_records"), F.count_if("corrupt").alias("n_corrupt"))
+    loaded = accepted.join(files, "path").join(counts, "source_file", "left").fillna(0, ["n_records", "n_corrupt"])
+    results = loaded.unionByName(outcomes.where(~is_ok), allowMissingColumns=True)
+    return results.select("request_id", "symbol", "status", "source_file", "content", "n_records", "n_corrupt")
 
 
 def work_off_plan(
@@ -76,39 +80,34 @@ def work_off_plan(
 ) -> DataFrame:
     """Spend what is left of each account's calls on the UTC date of ``now`` on its next rows of ``plan``.
 
-    ``other_calls`` (``account_id``, ``requested_at``) were made elsewhere and count against the quota. A
-    row is called once, whatever comes back. Calls and deferred rows are kept in ``reports.refetch_calls``,
-    which is returned and from which the next run continues; repeating a run makes no call twice.
+    ``other_calls`` (``account_id``, ``requested_at``) were made without this lake's ledger and count against the
+    quota, as does a call whose reply a crash has lost. A row that has a reply is not called again, whatever came
+    back. Calls and deferred rows are kept in ``reports.refetch_calls``, which is returned and from which the
+    next run continues.
     """
-    table, today = lake["reports.refetch_calls"], now.astimezone(UTC).date()
-    called = table.read(F.col("call_date").isNotNull())
-    waiting = pin(plan.select(*_ENTRY, "call_no", "needs_history").join(called, _ENTRY, "left_anti"))
-
-    elsewhere = other_calls.where(utc_date("requested_at") == today).select("account_id")
-    own = called.where(F.col("call_date") == today).select("account_id")
-    spent = elsewhere.union(own).groupBy("account_id").count()
-    turn = F.row_number().over(Window.partitionBy("account_id").orderBy("call_no"))
-    due = pin(
-        waiting.withColumn("turn", turn)
-        .where(F.col("turn") <= calls_per_day)
-        .join(spent, "account_id", "left")
-        .where(F.col("turn") + F.ifnull("count", F.lit(0)) <= calls_per_day)
-        .withColumn("entry_id", F.xxhash64(*_ENTRY))
+    table, quota = lake["reports.refetch_calls"], Quota(lake.call_ledger, run_id, calls_per_day, now=now)
+    elsewhere = other_calls.where(utc_date("requested_at") == quota.today()).groupBy("account_id").count()
+    waiting = pin(
+        plan.select(*_ENTRY, "call_no", "needs_history", F.xxhash64(*_ENTRY).alias("entry_id"))
+        .join(table.read(F.col("call_date").isNotNull()), _ENTRY, "left_anti")
+        .join(broadcast_if_few(pin(elsewhere.toDF("account_id", "spent_elsewhere"))), "account_id", "left")
+        .fillna(0, ["spent_elsewhere"])
     )
 
     def fetch(entries: DataFrame) -> DataFrame:
-        histories = fetch_history(entries.where("needs_history"), transport, api_key, now=now)
-        return histories.union(fetch_daily(entries.where("NOT needs_history"), transport, api_key, now=now))
+        histories = fetch_history(entries.where("needs_history"), transport, api_key, now=now, quota=quota)
+        return histories.union(fetch_daily(entries.where("NOT needs_history"), transport, api_key, now=now, quota=quota))
 
-    attempts, is_history = store_attempts(lake, run_id, due, fetch), F.col("outputsize") == FULL_SERIES
+    attempts = store_attempts(lake, run_id, waiting, fetch, quota, order="call_no")
+    is_history = F.col("outputsize") == FULL_SERIES
     outcomes = land_histories(lake, attempts.where(is_history)).select("request_id", "status", "n_records")
     outcomes = outcomes.union(
         land_responses(lake, attempts.where(~is_history)).select("request_id", "status", "n_days")
     )
-    calls = due.join(outcomes, F.col("entry_id") == F.col("request_id")).withColumn("call_date", F.lit(today))
-    table.append(calls)
+    is_answered = F.col("entry_id") == F.col("request_id")
+    table.append(waiting.join(outcomes, is_answered).withColumn("call_date", F.lit(quota.today())))
 
-    deferred = waiting.join(due, _ENTRY, "left_anti").withColumns(
+    deferred = waiting.join(attempts.select("request_id"), is_answered, "left_anti").withColumns(
         {"call_date": F.lit(None).cast("date"), "status": F.lit(DEFERRED), "n_records": F.lit(None).cast("bigint")}
     )
     if deferred.isEmpty():

@@ -28,6 +28,9 @@ def feed_keys(names: tuple[str, ...], fields: Fields | None) -> dict[str, str]:
 
 
 def _well_named(files: DataFrame, read_name: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Files that have a ``source_file`` are named already, by their sender or by an earlier step."""
+    if "source_file" in files.columns:
+        return files
     named = with_columns_once(files, source_file=F.col("path"), **read_name(F.col("path")))
     return named.where(F.col("ingest_ts").isNotNull() & F.col("ingest_date").isNotNull())
 

@@ -1,10 +1,19 @@
-"""Single file-system calls, made with the same configuration and credentials as Spark's own."""
+"""Single file-system calls."""
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """For use in a task: the file system of the absolute path ``root``, and the folder's path on it."""
+    system, base = fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
+    return system, base.rstrip("/")
+
+
 class Location:
-    """A file or folder on any file system that Spark can reach."""
+    """A file or folder, reached with the same configuration and credentials as Spark's own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark

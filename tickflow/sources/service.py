@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import clock
+from tickflow.sources.quota import Quota
 
 # The service's names for its endpoints, and how many trading days a "compact" reply covers.
 DAILY_ENDPOINT = "TIME_SERIES_DAILY"
 QUOTE_ENDPOINT = "GLOBAL_QUOTE"
 FULL_SERIES = "full"
 COMPACT_DAYS = 100
-CALLS_PER_DAY = 25
 
 Transport = Callable[[Mapping[str, str]], tuple[int | None, str | None]]
 """Takes a request's parameters and returns the status and body, or raises if no reply came."""
@@ -53,10 +53,11 @@ def fetch_daily(
     outputsize: str = "compact",
     connections: int | None = None,
     now: datetime | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """Request the daily series of every watchlist entry with a symbol; see :func:`fetch`."""
     parameters = {"function": DAILY_ENDPOINT, "outputsize": outputsize}
-    return fetch(watchlist, transport, api_key, parameters, connections, now)
+    return fetch(watchlist, transport, api_key, parameters, connections, now, quota)
 
 
 def fetch_history(
@@ -65,10 +66,11 @@ def fetch_history(
     api_key: ApiKey,
     connections: int | None = None,
     now: datetime | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """Request the whole daily series of every watchlist entry with a symbol as CSV; see :func:`fetch`."""
     parameters = {"function": DAILY_ENDPOINT, "outputsize": FULL_SERIES, "datatype": "csv"}
-    return fetch(watchlist, transport, api_key, parameters, connections, now)
+    return fetch(watchlist, transport, api_key, parameters, connections, now, quota)
 
 
 def fetch_quotes(
@@ -77,9 +79,10 @@ def fetch_quotes(
     api_key: ApiKey,
     connections: int | None = None,
     now: datetime | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """Request the current price of every watchlist entry with a symbol; see :func:`fetch`."""
-    return fetch(watchlist, transport, api_key, {"function": QUOTE_ENDPOINT}, connections, now)
+    return fetch(watchlist, transport, api_key, {"function": QUOTE_ENDPOINT}, connections, now, quota)
 
 
 def fetch(
@@ -89,6 +92,7 @@ def fetch(
     parameters: Mapping[str, str],
     connections: int | None = None,
     now: datetime | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """One row per request, with the entry's id as ``request_id`` and whatever came back.
 
@@ -96,14 +100,20 @@ def fetch(
     ``transport_error`` and costs no other row. The API key appears nowhere in the result. At
     most ``connections`` requests are under way at once.
 
+    With a ``quota``, ``watchlist`` is one of its turns. Each request is noted there before it is sent, and
+    one for which its account has no call left is not sent and gets no row.
+
     Every action on the result spends quota again, so store it once and read that.
     """
     requests = watchlist.where(F.col("symbol").isNotNull()).select(
-        F.col("entry_id").cast("bigint").alias("request_id"), F.col("account_id").cast("bigint"), "symbol"
+        F.col("entry_id").cast("bigint").alias("request_id"),
+        F.col("account_id").cast("bigint"),
+        "symbol",
+        "spent_elsewhere" if quota else F.lit(0).alias("spent_elsewhere"),
     )
     tasks = connections or watchlist.sparkSession.sparkContext.defaultParallelism
     attempts = requests.repartition(tasks, "request_id").mapInPandas(
-        partial(_send_all, transport=transport, api_key=api_key, parameters=dict(parameters)),
+        partial(_send_all, transport=transport, api_key=api_key, parameters=dict(parameters), quota=quota),
         f"request_id bigint, account_id bigint, symbol string, {_REPLY}",
     )
     return attempts.withColumns(
@@ -116,20 +126,26 @@ def fetch(
 
 
 def _send_all(
-    batches: Iterator[pd.DataFrame], transport: Transport, api_key: ApiKey, parameters: dict[str, str]
+    batches: Iterator[pd.DataFrame],
+    transport: Transport,
+    api_key: ApiKey,
+    parameters: dict[str, str],
+    quota: Quota | None,
 ) -> Iterator[pd.DataFrame]:
     key_of = api_key if callable(api_key) else lambda _: api_key
+    reserve = quota.reservations() if quota else lambda *_: True
     for batch in batches:
         for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-            requests = batch.iloc[start : start + _REQUESTS_PER_BATCH]
-            replies = [
-                _send(transport, key_of(account_id), {**parameters, "symbol": symbol})
-                for account_id, symbol in zip(requests["account_id"], requests["symbol"])
-            ]
-            sent_at, status, body, error = zip(*replies)
-            yield requests.assign(
-                requested_at=sent_at, http_status=pd.array(status, "Int32"), payload=body, transport_error=error
-            )
+            replies = {
+                request.Index: _send(transport, key_of(request.account_id), {**parameters, "symbol": request.symbol})
+                for request in batch.iloc[start : start + _REQUESTS_PER_BATCH].itertuples()
+                if reserve(request.account_id, request.request_id, request.spent_elsewhere)
+            }
+            if replies:
+                sent_at, status, body, error = zip(*replies.values())
+                yield batch.loc[list(replies), ["request_id", "account_id", "symbol"]].assign(
+                    requested_at=sent_at, http_status=pd.array(status, "Int32"), payload=body, transport_error=error
+                )
 
 
 def _send(transport: Transport, api_key: str, parameters: dict[str, str]) -> tuple:
