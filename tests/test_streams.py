@@ -155,7 +155,7 @@ def test_a_corrected_event_also_corrects_the_days_high(lake):
 
 def test_running_streams_take_new_quotes_to_gold_without_a_restart(lake):
     inbox = f"{lake.landing}/inbox"
-    queries = medallion.quotes_to_gold(lake, bronze.snapshot_files(lake, inbox), every="100 milliseconds")
+    queries = medallion.quotes_to_gold(lake, bronze.snapshot_inbox(lake, inbox).open(), every="100 milliseconds")
     try:
         for number, time, price, volume in [(1, "10:05:00", 11, 160), (2, "10:00:00", 10, 100)]:
             deliver(inbox, schemas.QUOTE_SNAPSHOTS, [(number, on_the_2nd("11:00"), body(time, price, volume))])

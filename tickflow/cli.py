@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow import schemas
 from tickflow.jobs import comparison, gold, ingestion, intraday, layers, models, monitoring, quality, trends
 from tickflow.operators.replies import run_counts
+from tickflow.plans.cycle import report_cycle, run_cycle
+from tickflow.plans.daily import failed_entries, ingest_within_quota
 from tickflow.plans.feeds import FEEDS, STOCKS
 from tickflow.plans.ingest import ingest_symbols
 from tickflow.plans.lake import Lake
 from tickflow.plans.refetch import ingest_histories
 from tickflow.plans.refresh import refresh_from_landing, withdraw_daily_files
 from tickflow.session import build_session
-from tickflow.sources.service import DAILY_ENDPOINT, QUOTE_ENDPOINT, http_transport
-from tickflow.streaming.bronze import polled_snapshots, snapshot_files
+from tickflow.sources.quota import CALLS_PER_DAY, Quota
+from tickflow.sources.service import QUOTE_ENDPOINT, http_transport
+from tickflow.streaming.bronze import message_inbox, polled_snapshots, snapshot_inbox
+from tickflow.streaming.inbox import Inbox
 from tickflow.streaming.medallion import events_to_gold, quotes_to_gold
-from tickflow.streaming.sinks import await_all, file_stream
+from tickflow.streaming.sinks import await_all
+from tickflow.streaming.ticks import tick_inbox
 
 API_KEY_VARIABLE = "TICKFLOW_API_KEY"
 
@@ -74,13 +79,38 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     watchlist = spark.read.schema(schemas.WATCHLIST).parquet(options.watchlist)
     transport, api_key = http_transport(options.url), os.environ[API_KEY_VARIABLE]
-    request = _lake(spark, options), watchlist, transport, api_key, options.run_id
+    lake, connections = _lake(spark, options), options.connections
+    request = lake, watchlist, transport, api_key, options.run_id
+    quota = Quota(lake.call_ledger, options.run_id, options.calls_per_day)
     if options.history:
-        outcomes = ingest_histories(*request, fields=options.csv_fields, connections=options.connections)
+        outcomes = ingest_histories(*request, fields=options.csv_fields, connections=connections, quota=quota)
         outcomes.groupBy("status").count().show()
-        return
-    outcomes = ingest_symbols(*request, QUOTE_ENDPOINT if options.quotes else DAILY_ENDPOINT, options.connections)
-    run_counts(outcomes).show()
+    elif options.quotes:
+        run_counts(ingest_symbols(*request, QUOTE_ENDPOINT, connections, quota=quota)).show()
+    else:
+        report = ingest_within_quota(*request, calls_per_day=options.calls_per_day, connections=connections)
+        report.groupBy("status").count().show()
+        failed_entries(report).show(truncate=60)
+
+
+def _inboxes(lake: Lake, options: argparse.Namespace) -> dict[str, Inbox]:
+    kinds = {"snapshots": snapshot_inbox, "messages": message_inbox, "ticks": tick_inbox}
+    return {name: inbox(lake, folder) for name, inbox in kinds.items() if (folder := getattr(options, name))}
+
+
+def cycle(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = _lake(spark, options)
+    streams = {name: inbox.open() for name, inbox in _inboxes(lake, options).items()}
+    if not options.snapshots:
+        streams["snapshots"] = polled_snapshots(lake)
+    run_cycle(lake, **streams, json_fields=options.json_fields, csv_fields=options.csv_fields)
+    if options.report is not None:
+        report_cycle(lake, options.report).where(f"cycle = {options.report}").show()
+
+
+def sweep(spark: SparkSession, options: argparse.Namespace) -> None:
+    for inbox in _inboxes(_lake(spark, options), options).values():
+        inbox.sweep()
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,13 +125,13 @@ def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
-    snapshots = snapshot_files(lake, options.source) if options.source else polled_snapshots(lake)
+    snapshots = snapshot_inbox(lake, options.source).open() if options.source else polled_snapshots(lake)
     await_all(quotes_to_gold(lake, snapshots, options.every))
 
 
 def stream_events(spark: SparkSession, options: argparse.Namespace) -> None:
-    messages = file_stream(spark, options.source, schemas.BROKER_MESSAGES)
-    await_all(events_to_gold(_lake(spark, options), messages, options.every))
+    lake = _lake(spark, options)
+    await_all(events_to_gold(lake, message_inbox(lake, options.source).open(), options.every))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,14 +164,22 @@ def build_parser() -> argparse.ArgumentParser:
     kind.add_argument("--quotes", action="store_true", help="request current prices instead of daily series")
     kind.add_argument("--history", action="store_true", help="request each symbol's whole series as CSV")
     requests.add_argument("--connections", type=int, help="how many requests may be under way at once")
+    requests.add_argument("--calls-per-day", type=int, default=CALLS_PER_DAY, help="each account's limit, for all runs")
+
+    regular = command("cycle", cycle, "take in all new files and stream rows, and refresh only what they affect")
+    regular.add_argument("--report", type=int, metavar="NUMBER", help="keep each stock's months under this number")
+    late = command("sweep", sweep, "hand running streams the files that appeared with a time too old for them")
+    for reader in (regular, late):
+        for name in ("snapshots", "messages", "ticks"):
+            reader.add_argument(f"--{name}", help=f"a folder of Parquet {name}")
 
     rebuild = command("refresh", refresh, "load what has landed into bronze, then rebuild silver and gold")
     rebuild.add_argument("--since", type=date.fromisoformat, help="merge only what was ingested from this date on")
     recall = command("withdraw", withdraw, "take one ingestion date's daily files back out of silver and gold")
     recall.add_argument("--ingest-date", required=True, type=date.fromisoformat, help="the date of their folder")
-    for reader in (rebuild, recall):
+    for reader in (regular, rebuild, recall):
         reader.add_argument("--json-fields", type=json.loads, help='other keys of a bar, as {"close": "4. close"}')
-    for reader in (rebuild, requests):
+    for reader in (regular, rebuild, requests):
         reader.add_argument("--csv-fields", type=json.loads, help='other CSV headers, as {"date": "timestamp"}')
 
     quotes = command("stream-quotes", stream_quotes, "take quote snapshots through all layers to daily bars")

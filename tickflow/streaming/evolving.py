@@ -1,4 +1,7 @@
-"""A bronze table of quote snapshots that grows a column for every field that appears."""
+"""A bronze table of quote snapshots that grows a column for every field that appears.
+
+The fields are listed in a small table of their own, which gives readers the schema without a look at any file.
+"""
 
 import re
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow import schemas
 from tickflow.functions.json_text import TEXT_MAP, last_entries, quote_fractions, with_object
 from tickflow.plans.lake import Lake
 from tickflow.session import cached
@@ -14,7 +18,9 @@ from tickflow.sources.folders import Location
 from tickflow.streaming.bronze import POLL_CADENCE
 from tickflow.streaming.sinks import start_writer
 
-_NAME = "bronze.api_fields"
+MAX_COLUMNS = 10_000
+
+_NAME, _FIELD_LIST = "bronze.api_fields", "bronze.api_field_list"
 _PREFIX = "field_"
 
 
@@ -37,45 +43,68 @@ def _path(lake: Lake) -> str:
 
 
 def stream_with_fields(
-    lake: Lake, snapshots: DataFrame, every: str | None = POLL_CADENCE, max_fields: int | None = None
+    lake: Lake,
+    snapshots: DataFrame,
+    every: str | None = POLL_CADENCE,
+    max_fields: int | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> StreamingQuery:
     """Append snapshots with one text column per top-level key that their payloads have.
 
     Text holds a value of any type, nested ones as JSON, so a field that changes type loses nothing.
     Each micro-batch writes its own partitions with its own columns: earlier files are never
-    rewritten, and a repeated batch replaces only itself. A batch with more than ``max_fields`` keys
-    stops the stream before anything is written, so that a flood of keys need not swamp the schema.
+    rewritten, and a repeated batch replaces only itself.
+
+    A flood of keys can't swamp the schema: once there are ``max_columns``, further fields are kept in the map
+    ``more_fields``. A batch with more than ``max_fields`` keys stops the stream before anything is written.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         members = F.map_from_entries(last_entries(F.col("members")))
         parsed = with_object(raw_quotes(batch), "members", quote_fractions(F.col("payload")), TEXT_MAP)
         parsed = parsed.withColumn("members", members)
-        with cached(parsed):
-            found = parsed.select(F.explode(F.map_keys("members"))).distinct()
-            keys = sorted(key for (key,) in (found.collect() if max_fields is None else found.take(max_fields + 1)))
-            if max_fields is not None and len(keys) > max_fields:
+        with cached(parsed), cached(parsed.select(F.explode(F.map_keys("members")).alias("field")).distinct()) as found:
+            if max_fields is not None and found.count() > max_fields:
                 raise ValueError(f"Batch {batch_id} has more than {max_fields} different keys.")
-            fields = [F.expr(f"try_element_at(members, {_text(key)}) AS {field_column(key)}") for key in keys]
-            rows = parsed.select("*", *fields, F.lit(batch_id).alias("batch_id")).drop("members")
+            keys, has_more = _give_columns(lake.in_session(batch.sparkSession), found, batch_id, max_columns)
+            fields = [f"try_element_at(members, {_text(key)}) AS {field_column(key)}" for key in keys]
+            if has_more:
+                listed = f"CAST(array({', '.join(map(_text, keys))}) AS array<string>)"
+                fields.append(f"map_filter(members, (key, value) -> NOT array_contains({listed}, key)) AS more_fields")
+            rows = parsed.selectExpr("*", *fields, f"{batch_id} AS batch_id").drop("members")
             writer = rows.write.format(lake.format).partitionBy("ingest_date", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(_path(lake))
 
     return start_writer(snapshots.writeStream.foreachBatch(append), lake, _NAME, every)
 
 
+def _give_columns(lake: Lake, found: DataFrame, batch_id: int, max_columns: int) -> tuple[list[str], bool]:
+    """List as many new fields as there is room for; tell the ``found`` ones with a column, and if others remain."""
+    field_list = lake[_FIELD_LIST]
+    marked = found.withColumn("found", F.lit(True)).join(field_list.read(), "field", "full")
+    fields = marked.orderBy(F.isnull("first_batch_id"), "field").take(max_columns + 1)
+    if new := [(row.field, batch_id) for row in fields[:max_columns] if row.first_batch_id is None]:
+        field_list.append(lake.spark.createDataFrame(new, field_list.ddl).coalesce(1))
+    return sorted(row.field for row in fields[:max_columns] if row.found), len(fields) > max_columns
+
+
 def read_with_fields(lake: Lake) -> DataFrame:
     """The table with all columns so far; rows from before a column appeared are null in it."""
-    if not any(name.startswith("ingest_date=") for name in Location(lake.spark, _path(lake)).names()):
-        return lake["bronze.api"].empty()
-    return lake.spark.read.format(lake.format).option("mergeSchema", "true").load(_path(lake))
+    keys = [row.field for row in lake[_FIELD_LIST].read().orderBy("first_batch_id", "field").collect()]
+    columns = [schemas.BRONZE_QUOTES, *(f"{field_column(key)} string" for key in keys)]
+    schema = ", ".join([*columns, "more_fields map<string, string>", "batch_id bigint"])
+    if not Location(lake.spark, _path(lake)).exists():
+        return lake.spark.createDataFrame([], schema)
+    return lake.spark.read.load(_path(lake), lake.format, schema)
 
 
 def describe_fields(table: DataFrame) -> DataFrame:
     """Per field: its key, how many rows have a value, and when the first and last of them came."""
     columns = [column for column in table.columns if column.startswith(_PREFIX)]
     entries = ", ".join(f"{_text(field_key(column))}, {column}" for column in columns)
-    members = table.selectExpr("ingest_ts", f"explode(CAST(map({entries}) AS map<string, string>))")
+    maps = f"map({entries})", "ifnull(more_fields, map())"
+    all_entries = ", ".join(f"map_entries(CAST({each} AS map<string, string>))" for each in maps)
+    members = table.selectExpr("ingest_ts", f"inline(concat({all_entries}))")
     arrival = F.when(F.col("value").isNotNull(), F.col("ingest_ts"))
     return members.groupBy(F.col("key").alias("field")).agg(
         F.count("value").alias("n_values"),
