@@ -1,14 +1,15 @@
 """Small corpora, all made up for the tests, and helpers for brute-force checks."""
 
+import hashlib
 import random
 import re
-import zlib
 
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns and results.
 CLASHING = ["doc", "tag", "row", "spans", "KEPT", "n_words", "size", "shard", "bucket", "ids", "input_0", "a.b`c"]
+CLASHING += ["seal", "share"]
 
 
 def words_of(text):
@@ -33,6 +34,12 @@ def odd_rows():
     return [
         (None, body),
         (None, None),
+        # Different texts with the same CRC-32, and an id that null ones are ordered next to.
+        (None, f"plumless {body}"),
+        (None, f"buckeroo {body}"),
+        (None, "plumless"),
+        (None, "buckeroo"),
+        (2**63 - 1, "buckeroo"),
         (900, None),
         (901, ""),
         (902, " \t\r\n\x0b\x0c"),
@@ -55,7 +62,7 @@ def with_clashing_columns(docs):
 
 def place(row):
     """A document's place in the corpus."""
-    return (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode()))
+    return (row[0] is None, row[0] or 0, hashlib.sha256((row[1] or "").encode()).digest())
 
 
 def in_any_order(rows):

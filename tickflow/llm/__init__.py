@@ -4,7 +4,7 @@ Documents are rows with ``doc_id`` (integer) and ``text``. These rules hold for
 
 - A null text counts as an empty one, and an empty table gives an empty result.
 - Texts are processed whole; a task needs memory in proportion to its longest text.
-- Documents are ordered by ``doc_id``, null ids last and equal ids by the CRC-32 of their text. Rows with
+- Documents are ordered by ``doc_id``, null ids last and equal ids by the SHA-256 of their text. Rows with
   the same id and text are one document, and each of them gets that document's result.
 - Other columns may have any name. A filter returns them all unchanged. An operator that adds results
   puts them in place of ``text`` and of any column with the same name, and leaves the rest alone.

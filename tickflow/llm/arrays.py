@@ -137,6 +137,15 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
                 yield part, Texts.of(part.column(0))
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def one_list(values: pa.Array) -> pa.Array:
+    """A column of one row that lists all ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def distinct_values(parts: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct values of binary arrays, and for each array the place of its values among them."""
     coded = pa.chunked_array(parts, pa.binary()).dictionary_encode()

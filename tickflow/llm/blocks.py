@@ -52,7 +52,7 @@ def scatter(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(buckets[offsets[:-1]], pa.int64()), blocks.arrow()], ["bucket", "block"])
 
 
-def per_bucket(blocks: DataFrame, layout: np.dtype, reduce: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+def per_bucket(blocks: DataFrame, layout: np.dtype, reduce: Callable, schema: str) -> DataFrame:
     """The columns that ``reduce`` makes of each bucket's records."""
 
     def unpack(bucket: pa.Table) -> pa.Table:

@@ -13,13 +13,13 @@ from pyspark.sql.types import StructType
 from tickflow.session import new_workspace, with_settings
 from tickflow.sources.folders import Location
 
-KEY = ["doc", "tag"]
+KEY = ["doc", "tag", "seal"]
+KEY_SCHEMA = "doc long, tag long, seal long"
 LAST_ID = 2**63 - 1
+_MAX_BUCKETS = 100_000
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``."""
@@ -42,12 +42,18 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def key_columns() -> list[Column]:
-    """``doc`` and ``tag``: never null, they identify a document and give the corpus its order."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), F.crc32(text_bytes()).alias("tag")]
+    """The columns of :data:`KEY`: never null, they identify a document and give the corpus its order.
+
+    ``tag`` and ``seal`` are the first 124 bits of the text's SHA-256, after a bit that marks a null id.
+    """
+    digest, doc_id = F.sha2(text_bytes(), 256), F.col("doc_id").cast("long")
+    tag, seal = (F.ifnull(F.conv(digest.substr(*digits), 16, -10).cast("long"), F.lit(0)) for digits in ((1, 15), (16, 16)))
+    tag += F.shiftleft(doc_id.isNull().cast("long"), 60)
+    return [F.ifnull(doc_id, F.lit(LAST_ID)).alias("doc"), tag.alias("tag"), seal.alias("seal")]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc``, ``tag`` and ``row``, a struct that keeps the input's column names out of the way."""
+    """The key and ``row``, a struct that keeps the input's column names out of the way."""
     return docs.select(*key_columns(), F.struct(*map(named, docs.columns)).alias("row"))
 
 
@@ -108,32 +114,61 @@ def share_of(spark: SparkSession, *columns: str) -> Column:
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], by: list[str], how: str = "inner") -> DataFrame:
-    """Join ``lookup``, which has one row per key, to stored ``rows``, any number of which may share a key.
+    """Join ``lookup``, which has few rows per key, to stored ``rows``, any number of which may share a key.
 
-    A key's rows are dealt into shares by the columns ``by``, and its lookup row is copied to each share that occurs.
+    A key's rows are dealt into shares by the columns ``by``, and its lookup rows are copied to those that occur.
     """
     dealt = rows.withColumn("share", share_of(rows.sparkSession, *by))
     copies = dealt.select(*keys, "share").distinct().join(lookup, keys)
     return dealt.join(copies, [*keys, "share"], how).drop("share")
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` below ``folder``, by default a new one in the shared folder, and read them back.
+def store(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder in the shared one, and read them back.
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
+    The table outlives any executor, so the shuffle files that led to it are released at once. Joins on the
+    column ``bucket_by`` don't shuffle it.
     """
-    spark = rows.sparkSession
-    path = f"{folder or new_workspace(spark, 'corpus')}/{uuid.uuid4().hex}"
+    return _write(rows, new_workspace(rows.sparkSession, "corpus"), bucket_by)
+
+
+def _write(rows: DataFrame, path: str, bucket_by: str | None) -> DataFrame:
+    spark, writer = rows.sparkSession, rows.write.format("parquet").options(path=path, compression="zstd")
     with with_settings(spark, _DROP_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+        if not bucket_by:
+            writer.save()
+            return spark.read.schema(rows.schema).parquet(path)
+        # Only the catalog can tell Spark of buckets. The DataFrame keeps that knowledge when the name is gone.
+        name = f"tickflow_{uuid.uuid4().hex}"
+        writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), bucket_by).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+class Keep:
+    """A ``store`` into a new folder, whose tables can be removed after their last use."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = Location(spark, new_workspace(spark, "scratch"))
+        self._tables: dict[DataFrame, Location] = {}
+
+    def __call__(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        place = self.folder / uuid.uuid4().hex
+        table = _write(rows, place.path, bucket_by)
+        self._tables[table] = place
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._tables.pop(table).remove()
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
-    """A ``store`` into a new folder that is removed when the block ends."""
-    folder = new_workspace(spark, "scratch")
+    """A :class:`Keep` whose remaining tables are removed when the block ends."""
+    keep = Keep(spark)
     try:
-        yield lambda rows: store(rows, folder)
+        yield keep
     finally:
-        Location(spark, folder).remove()
+        keep.folder.remove()

@@ -8,6 +8,7 @@ from tickflow.llm.arrays import Spans, Texts, offsets_of, ranges
 GOLDEN = 0x9E3779B97F4A7C15
 FIRST_MULTIPLIER = 0xBF58476D1CE4E5B9
 SECOND_MULTIPLIER = 0x94D049BB133111EB
+_WORDS_AT_ONCE = 100_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -36,11 +37,15 @@ def word_hashes(texts: Texts, words: Spans) -> np.ndarray:
     """A hash of each word, read eight bytes at a time."""
     padded = np.concatenate([texts.data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(texts.data) + 1, "<u8", padded, strides=(1,))
-    counts = (words.ends - words.starts + 7) >> 3
-    at = np.repeat(words.starts, counts) + 8 * ranges(np.zeros_like(counts), counts)
-    left = np.repeat(words.ends, counts) - at
-    parts = combine(left.astype(np.uint64), eights[at] << (8 * np.maximum(8 - left, 0)).astype(np.uint64))
-    return mix(np.add.reduceat(parts, offsets_of(counts)[:-1]))
+    hashes = np.zeros(len(words.starts), np.uint64)
+    for first in range(0, len(hashes), _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        counts = (words.ends[some] - words.starts[some] + 7) >> 3
+        at = np.repeat(words.starts[some], counts) + 8 * ranges(np.zeros_like(counts), counts)
+        left = np.repeat(words.ends[some], counts) - at
+        parts = combine(left.astype(np.uint64), eights[at] << (8 * np.maximum(8 - left, 0)).astype(np.uint64))
+        hashes[some] = mix(np.add.reduceat(parts, offsets_of(counts)[:-1]))
+    return hashes
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = FIRST_MULTIPLIER) -> np.ndarray:

@@ -20,7 +20,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import Texts, changes, distinct_values, offsets_of, owners, ranges, run_offsets, slices, sums
+from tickflow.llm.arrays import (
+    Texts,
+    changes,
+    distinct_values,
+    offsets_of,
+    one_list,
+    owners,
+    ranges,
+    run_offsets,
+    single_rows,
+    slices,
+    sums,
+)
 from tickflow.llm.corpus import scratch, store, text_bytes
 from tickflow.session import with_settings
 
@@ -138,14 +150,11 @@ def _segment(documents: pa.RecordBatch) -> pa.RecordBatch:
     def packed(counts: np.ndarray) -> list[bytes]:
         return [counts.astype("<u4").tobytes()]
 
-    def listed(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
     return pa.record_batch(
         {
-            "doc_ids": listed(documents["doc_id"]),
+            "doc_ids": one_list(documents["doc_id"]),
             "lengths": packed(lengths),
-            "terms": listed(terms),
+            "terms": one_list(terms),
             "df": packed(np.bincount(postings >> 32)),
             "docs": packed(postings & 2**32 - 1),
             "tf": packed(np.diff(runs)),
@@ -155,10 +164,6 @@ def _segment(documents: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-
-
 def _unpacked(segment: pa.RecordBatch, name: str) -> np.ndarray:
     return np.frombuffer(segment[name][0].as_buffer(), "<u4")
 
@@ -195,7 +200,7 @@ def _weights(index: Index, block: Broadcast) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df = np.zeros(len(block.value.vocabulary), np.int64)
-        for segment in _segments(batches):
+        for segment in single_rows(batches):
             own, wanted = _look_up(segment, block.value.vocabulary)
             df[wanted] += _unpacked(segment, "df")[own]
         yield pa.record_batch({"term": np.flatnonzero(df), "df": df[df > 0]})
@@ -219,7 +224,7 @@ def _rank(
     """Each item's best documents in a task's segments. What one segment finds raises the bar in the next."""
     (items, terms, vocabulary), (k1, b) = block.value, scoring
     best = [np.zeros(0, _HIT)] * len(items)
-    for segment in _segments(batches):
+    for segment in single_rows(batches):
         norms = [k1 * (100 - b + b * n * n_documents // n_terms) for n in _unpacked(segment, "lengths").tolist()]
         postings = Postings(segment, vocabulary, weights, np.array(norms))
         best = [postings.improve(hits, own, k) for hits, own in zip(best, terms)]
