@@ -55,12 +55,24 @@ def test_groups_are_those_of_all_pairs(spark):
 
 def test_the_allocation_alone_finds_every_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_LEADERS", 0)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 3000)
     rows = [(i, prose(i, random.Random(i).randint(1, 40), vocabulary=12)) for i in range(250)] + borderline_rows()[:150]
     rows = [(i, text) for i, (_, text) in enumerate(rows)]
     found = near_duplicate_groups(frame(spark, rows), threshold=0.85, width=1).collect()
     assert in_any_order(found) == in_any_order(expected_groups(rows, 0.85, 1))
 
 
+def test_documents_that_only_share_boilerplate_are_copied_to_no_tile(spark, monkeypatch):
+    copies, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sides: copies.append(tiles(sides).count()) or tiles(sides))
+    rows = [(i, f"{prose('boilerplate', 300)} {prose(i, 50)}") for i in range(3000)]
+    rows += [(3000, edited(rows[7][1], 1, 5)), (3001, f"{prose('boilerplate', 300)} {prose('short', 20)}")]
+    found = near_duplicate_groups(frame(spark, rows[:-1])).where("component_id <> doc_id").collect()
+    assert [(row.doc_id, row.component_id) for row in found] == [(3000, 7)] and copies[0] < 10
+    assert near_duplicate_groups(frame(spark, rows)).where("component_id <> 0").isEmpty()
+    assert copies[1] < 3 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose("kept", 200)
     rows = [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, None), (9, ""), (None, "x")]

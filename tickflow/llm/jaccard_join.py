@@ -2,15 +2,17 @@
 
 Sets are divided into segments (see ``shingle_sets``). If two sets differ in at most ``H`` shingles and
 ``H + 1`` units are allocated to one's segments, some segment with one unit is equal in both, or some
-segment with two units differs by at most one shingle. The join applies this in three steps:
+segment with two units differs by at most one shingle. The join applies this in four steps:
 
 1. The segments' subsets are indexed. A set with over ``H`` segments that no other set has is alone;
    most of a corpus ends here. Equal sets are one *node* from the start.
 2. The other nodes are verified against the first nodes of their index lists. That connects a large
    group of near copies with a few checks per member, where all its pairs would be quadratic.
-3. Nodes that could still reach another group also index their one-deletion neighbourhoods. Each puts its
-   units where the lists are shortest, and the nodes of other groups that it finds there are verified.
-   Probes meet their lists in tiles of bounded size, so no row is ever made for a candidate pair.
+3. Nodes that could still reach another group count the shingles that other groups hold too. That bounds
+   their overlap, and so the size of any partner: documents that merely share boilerplate end here.
+4. The rest also index their one-deletion neighbourhoods. Each puts its units where the lists are shortest,
+   and the nodes of other groups that it finds there are verified. Only ids and signatures are routed until
+   a probe meets a list, and they meet in tiles of bounded size, so no row is ever made for a candidate pair.
 
 Verification intersects the whole sets. Shingles are compared by 64-bit hashes.
 """
@@ -26,25 +28,34 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Texts, changes, offsets_of, owners, ranges, run_offsets, slices, sums
 from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
-from tickflow.llm.corpus import KEY, key_columns, keyed, scratch, small_batches, store, text_bytes, with_results
+from tickflow.llm.corpus import (
+    KEY,
+    Keep,
+    key_columns,
+    keyed,
+    scratch,
+    small_batches,
+    spread_join,
+    store,
+    text_bytes,
+    with_results,
+)
+from tickflow.llm.graphs import LINKS, with_roots
 from tickflow.llm.hashing import mix, scale
 from tickflow.llm.shingle_sets import Segments, Sets, segment
-from tickflow.operators.components import connected_components
+from tickflow.operators.ranking import in_stretches
 from tickflow.session import broadcast_if_few
 
 _NODE = ["size", "node"]
 _LEADERS = 3
 _LONG_LIST = 32
 _BLOCK_SHINGLES = 200_000
-_LINKS_PER_TASK = 1_000_000
 _ENTRY = np.dtype(
     [("signature", "u8"), ("node", "i8"), ("owner", "i8"), ("size", "u4"), ("guest", "?"), ("state", "u1")]
 )
 # A list that a batch finds shared sends on only its leader; its other entries are reported from there.
 _OPEN, _LEADS_SHARED, _SHARED = range(3)
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links can reach.
@@ -82,11 +93,14 @@ def _groups(docs: DataFrame, threshold: float, width: int) -> DataFrame:
             )
             .select(*_NODE, "first.*", F.struct("home", "guest").alias("slack"))
         )
-        shared = keep(_shared_segments(texts.select("text"), nodes, similarity, partial(_own_nodes, width)))
+        shared = keep(_shared_entries(texts.select("text"), nodes, partial(_text_segments, width, similarity)))
         sets = keep(_fetch_sets(texts, keep(_not_alone(nodes, shared, _NODE)), width))
-        groups = keep(_components(sets, keep(_verified(_leader_pairs(shared, sets, similarity), sets, similarity))))
-        links = keep(_links_between(groups.withColumnRenamed("root", "owner"), sets, similarity, keep))
-        roots = _components(groups.select(F.col("root").alias("id")).distinct(), links).toDF("root", "group")
+        led = keep(_verified(_leader_pairs(shared, sets, similarity), sets, similarity))
+        keep.release(nodes, shared)
+        groups = keep(with_roots(sets.select("id"), led))
+        viable = _viable(sets.join(broadcast_if_few(groups.toDF("id", "owner")), "id"), similarity, keep)
+        links = keep(_links_between(viable, similarity, keep))
+        roots = with_roots(groups.select(F.col("root").alias("id")).distinct(), links).toDF("root", "group")
         labels = sets.select(*_NODE, "id").join(groups, "id").join(roots, "root").select(*_NODE, "group")
         return store(_with_first_member(keep(members.join(keep(labels), _NODE, "left")), keep))
 
@@ -106,33 +120,42 @@ def _members(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return with_results(texts, [F.col("text")], describe, results, [F.col(name) for name in (*KEY, "doc_id")])
 
 
-def _own_nodes(width: int, part: pa.RecordBatch, content: Texts) -> tuple[Sets, np.ndarray, np.ndarray]:
+def _segment_entries(sets: Sets, node: np.ndarray, owner: np.ndarray, similarity: Fraction) -> Iterator[np.ndarray]:
+    for band in segment(sets, similarity):
+        of = band.members[owners(band.offsets)[band.filled]]
+        fields = {"node": node[of], "owner": owner[of], "size": sets.sizes[of], "guest": band.guest}
+        yield records_of(_ENTRY, signature=band.signatures[band.filled], **fields)
+
+
+def _text_segments(width: int, similarity: Fraction, part: pa.RecordBatch, content: Texts) -> Iterator[np.ndarray]:
     sets = Sets.of_texts(content, width)
     nodes = sets.fingerprints()
-    return sets, nodes, nodes
+    return _segment_entries(sets, nodes, nodes, similarity)
+
+
+def _node_segments(similarity: Fraction, part: pa.RecordBatch, content: Texts) -> Iterator[np.ndarray]:
+    return _segment_entries(*_grouped_nodes(part, content), similarity)
+
+
+def _node_shingles(part: pa.RecordBatch, content: Texts) -> Iterator[np.ndarray]:
+    sets, ids, owner = _grouped_nodes(part, content)
+    of = owners(sets.offsets)
+    yield records_of(_ENTRY, signature=sets.hashes, node=ids[of], owner=owner[of], size=sets.sizes[of])
 
 
 def _grouped_nodes(part: pa.RecordBatch, content: Texts) -> tuple[Sets, np.ndarray, np.ndarray]:
     return Sets.unpack(content), part["id"].to_numpy(), part["owner"].to_numpy()
 
 
-def _shared_segments(rows: DataFrame, nodes: DataFrame, similarity: Fraction, read: Callable) -> DataFrame:
-    """How many non-empty segments each node shares with other owners, by band and by the list's ``leader``.
+def _shared_entries(rows: DataFrame, nodes: DataFrame, entries: Callable) -> DataFrame:
+    """How many of its ``entries`` each node shares with other owners, by band and by the list's ``leader``.
 
     Counts may be too high but never too low: a list that is long within one batch is taken as shared.
     """
     buckets = bucket_count(rows.sparkSession, (nodes.agg(F.sum("size")).first()[0] or 0) / 2)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part, content in slices(batches):
-            sets, node, owner = read(part, content)
-            for band in segment(sets, similarity):
-                of = band.members[owners(band.offsets)[band.filled]]
-                fields = {"node": node[of], "owner": owner[of], "size": sets.sizes[of], "guest": band.guest}
-                yield records_of(_ENTRY, signature=band.signatures[band.filled], **fields)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in gathered(entries(batches)):
+        for records in gathered(found for sliced in slices(batches) for found in entries(*sliced)):
             records = _settle(records, _LONG_LIST)
             by = np.where(records["state"] == _SHARED, mix(records["node"]), records["signature"])
             yield scatter(records, scale(by, buckets))
@@ -218,65 +241,67 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
 
     own = sets.select("id", "shingles")
     both = pairs.join(own, "id").join(own.toDF("other", "other_shingles"), "other")
-    return both.select("shingles", "other_shingles", "id", "other").mapInArrow(check, "id long, other long")
-
-
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``root`` for all nodes. Tasks first reduce their own links to stars, which saves most passes."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-            ids, places = np.unique(ends, return_inverse=True)
-            yield pa.record_batch({"id": ids, "other": ids[_least_connected(len(ids), *places.reshape(2, -1))]})
-
-    stars = links.repartition(links.count() // _LINKS_PER_TASK + 1).mapInArrow(contract, "id long, other long")
-    roots = connected_components(stars).toDF("id", "root")
-    return nodes.select("id").join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
-
-
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` vertices the least one that the edges connect it with."""
-    roots = np.arange(size)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots
-
-
-def _links_between(groups: DataFrame, sets: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
-    """Links that connect all groups (``owner``) that hold similar nodes."""
-    owned = sets.join(broadcast_if_few(groups), "id")
-    shared = _shared_segments(owned.select("shingles", "id", "owner"), sets, similarity, _grouped_nodes)
-    reaching = keep(_not_alone(sets.select("id", "size", "slack"), shared.withColumnRenamed("node", "id"), ["id"]))
-    owned = owned.join(broadcast_if_few(reaching.select("id")), "id").select("shingles", "id", "owner")
-    entries = keep(owned.mapInArrow(partial(_neighbourhoods, similarity), _NEIGHBOURHOODS))
-
-    listed, whole = ~F.col("guest"), F.col("whole")
-    lists = entries.groupBy("signature").agg(
-        ((F.min("owner") < F.max("owner")) & F.bool_or(whole)).alias("mixed"),
-        F.count_if(listed & whole).alias("n_whole"),
-        F.count_if(listed & ~whole).alias("n_reduced"),
+    return both.select("shingles", "other_shingles", "id", "other").mapInArrow(check, LINKS)
+
+
+def _viable(owned: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
+    """The nodes that may link to another ``owner``, with ``reach``, the greatest size that such a partner can have."""
+
+    def shared(nodes: DataFrame, entries: Callable) -> DataFrame:
+        return _shared_entries(nodes.select("shingles", "id", "owner"), nodes, entries).withColumnRenamed("node", "id")
+
+    segments = shared(owned, partial(_node_segments, similarity))
+    reaching = keep(_not_alone(owned.select("id", "slack"), segments, ["id"]).select("id"))
+    shingles = shared(owned.join(broadcast_if_few(reaching), "id"), _node_shingles)
+    low, high = similarity.numerator, similarity.denominator
+    bounds = (
+        shingles.groupBy("id", "size")
+        .agg(F.sum("n_shared").alias("overlap"))
+        .where(f"overlap * {high} >= size * {low}")
+        .selectExpr("id", f"(overlap * {low + high}) div {low} - size AS reach")
+    )
+    return owned.join(broadcast_if_few(keep(bounds)), "id").select("shingles", "id", "owner", "size", "reach")
+
+
+def _links_between(nodes: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
+    """Links that connect all groups (``owner``) that hold similar nodes.
+
+    The larger node of a pair probes for the smaller, so only a node that can reach its own size is listed.
+    """
+    entries = keep(nodes.mapInArrow(partial(_neighbourhoods, similarity), _NEIGHBOURHOODS))
+    listed, whole = entries.where("NOT guest AND reach >= size"), F.col("whole")
+    lists = listed.groupBy("signature").agg(
+        F.count_if(whole).alias("n_whole"),
+        F.count_if(~whole).alias("n_reduced"),
+        F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("only_owner"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("greatest_reach"),
     )
-    entries = keep(entries.join(lists.where("mixed"), "signature").drop("owner", "mixed"))
+    promising = spread_join(entries, lists, ["signature"], by=["id"]).where(
+        "owner IS DISTINCT FROM only_owner AND (whole OR n_whole > 0) "
+        "AND least_size <= least(size, reach) AND size <= greatest_reach"
+    )
+    probes = keep(_allocate(promising))
     # A probe looks for a whole subset under its signature, and for a reduced one under its complement.
-    index = entries.where(listed).select("id", F.when(whole, F.col("signature")).otherwise(_complement()).alias("key"))
-    blocks = max((reaching.agg(F.sum("size")).first()[0] or 0) // _BLOCK_SHINGLES + 1, 3)
-    tiles = _tiles(keep(_allocate(entries)), index, blocks).join(owned, "id")
+    index = listed.select("id", F.when(whole, F.col("signature")).otherwise(_complement()).alias("key"))
+    index = keep(spread_join(index, probes.select("key").distinct(), ["key"], by=["id"]))
+    keep.release(entries)
+    sides = probes.withColumn("probes", F.lit(True)).unionByName(index.withColumn("probes", F.lit(False)))
+    tiles = _tiles(keep(sides.join(keep(_blocks(sides, nodes)), "id")))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity)
 
-    return tiles.groupBy("probe_block", "index_block").applyInArrow(search, "id long, other long")
+    return tiles.join(nodes, "id").groupBy("probe_block", "index_block").applyInArrow(search, LINKS)
 
 
 def _complement() -> Column:
     return F.bitwise_not("signature")
 
 
-_NEIGHBOURHOODS = "signature long, whole boolean, segment long, guest boolean, id long, owner long, spare long"
+_NEIGHBOURHOODS = (
+    "signature long, whole boolean, segment long, guest boolean, spare long, id long, owner long, size long, reach long"
+)
 
 
 def _neighbourhood(band: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -290,8 +315,7 @@ def _neighbourhood(band: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _neighbourhoods(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The entries of all nodes. ``spare`` is how many of its units, two per segment, a node may leave out."""
     for part, content in slices(batches):
-        sets, ids, owner = _grouped_nodes(part, content)
-        for band in segment(sets, similarity):
+        for band in segment(Sets.unpack(content), similarity):
             signatures, whole, places = _neighbourhood(band)
             member = owners(band.offsets)[places]
             yield pa.record_batch(
@@ -300,9 +324,8 @@ def _neighbourhoods(similarity: Fraction, batches: Iterator[pa.RecordBatch]) ->
                     "whole": whole,
                     "segment": places - band.offsets[member],
                     "guest": np.full(len(places), band.guest),
-                    "id": ids[band.members[member]],
-                    "owner": owner[band.members[member]],
                     "spare": (2 * np.diff(band.offsets) - band.downward_tolerance - 1)[member],
+                    **{name: part[name].take(band.members[member]) for name in ("id", "owner", "size", "reach")},
                 }
             )
 
@@ -334,17 +357,28 @@ def _allocate(entries: DataFrame) -> DataFrame:
     return taken.select("id", F.explode("col.keys").alias("key"))
 
 
-def _tiles(probes: DataFrame, index: DataFrame, blocks: int) -> DataFrame:
-    """Nodes are hashed into blocks. A node goes to a tile of two blocks if it shares a key with the other one.
+def _blocks(sides: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id`` and ``block`` of the nodes in ``sides``.
+
+    Similar sets mostly have the same least shingle. In that order a family fills few blocks of its own,
+    however many other families there are.
+    """
+    least = F.substring("shingles", 1, 8).alias("least")
+    ordered = in_stretches(nodes.select("id", "size", least).join(sides, "id", "left_semi"), ["least", "id"])
+    filled = F.sum("size").over(Window.partitionBy("stretch").orderBy("least", "id"))
+    return ordered.select("id", F.xxhash64("stretch", F.floor(filled / _BLOCK_SHINGLES)).alias("block"))
+
+
+def _tiles(sides: DataFrame) -> DataFrame:
+    """A node goes to the tile of its own and another block if it shares a key with that block.
 
     There it is a prober with its ``keys``, or else one of the indexed nodes.
     """
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    sides = probes.withColumn("probes", F.lit(True)).union(index.withColumn("probes", F.lit(False)))
+    block = F.col("block")
     opposite = sides.groupBy("key", ~F.col("probes")).agg(F.collect_set(block)).toDF("key", "probes", "blocks")
     routes = (
-        sides.join(opposite, ["key", "probes"], "left")
-        .groupBy("id", "probes")
+        spread_join(sides, opposite, ["key", "probes"], by=["id"])
+        .groupBy("id", "block", "probes")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"),
             F.collect_list(F.when(F.col("probes"), F.col("key"))).alias("keys"),
@@ -394,18 +428,14 @@ def _is_similar(shared: np.ndarray, size: np.ndarray, other_size: np.ndarray, si
 
 def _with_first_member(members: DataFrame, keep: Keep) -> DataFrame:
     """Add ``component_id`` and ``is_first``. A node without a group is one itself, as is an empty document."""
-    empty, grouped = F.col("size") == 0, F.col("group").isNotNull()
-    labelled = members.withColumns(
-        {
-            "kind": F.when(empty, -2 - F.col("tag")).when(grouped, -1).otherwise(F.col("size")),
-            "label": F.when(empty, F.col("doc")).otherwise(F.coalesce("group", "node")),
-        }
+    labelled = members.where("size > 0").withColumns(
+        {"kind": F.when(F.isnull("group"), F.col("size")).otherwise(-1), "label": F.coalesce("group", "node")}
     )
     firsts = labelled.groupBy("kind", "label").agg(
         F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("first")
     )
-    is_first = (F.col("first") == F.struct(*KEY)).alias("is_first")
-    # Joined as a stored table, a large group can be split over tasks.
-    return labelled.join(keep(firsts), ["kind", "label"]).select(
-        *KEY, "doc_id", F.col("size").alias("n_shingles"), "component_id", is_first
+    grouped = spread_join(labelled, firsts, ["kind", "label"], by=KEY)
+    columns = *KEY, "doc_id", F.col("size").alias("n_shingles")
+    return grouped.select(*columns, "component_id", (F.col("first") == F.struct(*KEY)).alias("is_first")).union(
+        members.where("size = 0").select(*columns, "doc_id", F.lit(True))
     )
