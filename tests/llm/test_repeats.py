@@ -1,6 +1,7 @@
 """Byte and word deduplication against a scan that remembers every window."""
 
 import random
+import tracemalloc
 from itertools import groupby
 
 import numpy as np
@@ -20,9 +21,12 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tickflow.llm import byte_dedup
 from tickflow.llm.arrays import Texts
 from tickflow.llm.byte_dedup import IndexMatcher, remove_repeated_bytes
+from tickflow.llm.corpus import key_columns, scratch, text_bytes
 from tickflow.llm.hashing import mix
+from tickflow.llm.repeats import repeated_spans
 from tickflow.llm.run_length_index import RunLengthIndex
 from tickflow.llm.word_dedup import RecompressionMatcher, remove_repeated_words
 
@@ -67,6 +71,26 @@ def test_repeated_words_are_those_of_a_full_scan(spark, window, max_rivals):
     assert in_any_order((*row[:3], words_of(row.kept)) for row in result) == in_any_order(expected_words(rows, window))
 
 
+@pytest.mark.parametrize(("matcher", "window"), [(IndexMatcher, 100), (RecompressionMatcher, 20)])
+def test_no_hash_removes_anything_without_the_matcher(spark, matcher, window):
+    class Blind(matcher):
+        def repeated(self, phrases, groups):
+            return np.zeros((2, 0), np.int64)
+
+    rows = [row for row in repetitive_rows() if len(row[1] or "") < 10_000]
+    assert repeated_spans(frame(spark, rows), Blind(window, max_rivals=3)).isEmpty()
+
+
+def test_cutting_a_text_of_fifty_megabytes_takes_little_more_than_its_size():
+    size = 50 * 2**20
+    texts, starts = Texts(np.zeros(size, np.uint8), np.array([0, size])), np.arange(0, size - 600, 1000)
+    tracemalloc.start()
+    _, n_removed, n_spans, _ = byte_dedup._cut(texts, starts, starts + 600)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_removed[0], n_spans[0]) == (600 * len(starts), len(starts)) and peak < 2 * size
+
+
 def test_kept_words_keep_their_layout(spark):
     docs = frame(spark, [(1, " a b c\n\nd"), (2, "x\ta  b c\n\ny\nz "), (3, "a b c")])
     kept = remove_repeated_words(docs, 3).select("doc_id", "kept").collect()
@@ -106,7 +130,20 @@ def test_copies_add_no_runs():
     assert runs(50) == runs(1)
 
 
-@pytest.mark.parametrize("matcher", [IndexMatcher(20, 1), RecompressionMatcher(20, 1), RecompressionMatcher(33, 1)])
+def test_the_rounds_name_only_what_recurs_anywhere_in_the_corpus(spark):
+    rows = [(seed, prose(seed, 300, vocabulary=10**6)) for seed in range(30)]
+    texts = frame(spark, [*rows, (30, rows[4][1])], partitions=31).select(text_bytes().alias("text"), *key_columns())
+    with scratch(spark) as keep:
+        named, parse = RecompressionMatcher(20, 512).prepare(texts, 8, keep)
+        assert named.columns[2:] == ["round_0", "round_1"]
+        records = np.concatenate(list(parse(named.toArrow().to_batches())))
+    original, copy = (records["anchor"][records["doc"] == doc_id].tolist() for doc_id in (4, 30))
+    assert original == copy and len(records) < 2.5 * len(copy)
+
+
+@pytest.mark.parametrize(
+    "matcher", [IndexMatcher(20, 1), RecompressionMatcher(20, 1, [mix] * 2), RecompressionMatcher(33, 1, [mix] * 3)]
+)
 @settings(deadline=None)
 @given(data=st.data())
 def test_a_window_has_the_same_anchor_in_any_surroundings(matcher, data):

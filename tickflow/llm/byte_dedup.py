@@ -9,7 +9,7 @@ indexes of the earlier ones, and where its matching statistic reaches the minimu
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tickflow.llm.arrays import Spans, Texts, covered, offsets_of, owners, portions, ranges, sums
+from tickflow.llm.arrays import Spans, Texts, changes, offsets_of, owners, portions, ranges, sums
 from tickflow.llm.hashing import gram_hashes
 from tickflow.llm.repeats import Matcher, repeated_spans, window_spans, without_spans
 from tickflow.llm.run_length_index import CAPACITY, LETTERS, RunLengthIndex
@@ -31,11 +31,16 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, max_rivals: in
 
 
 def _cut(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list:
-    removed = covered(len(texts.data), starts, ends)
-    continued = np.concatenate([[False], removed])
-    continued[texts.offsets] = False
-    kept, sizes = texts.keep(~removed), np.diff(texts.offsets)
-    return [sizes, sizes - np.diff(kept.offsets), sums(removed & ~continued[:-1], texts.offsets), kept.arrow()]
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    first = changes(np.searchsorted(texts.offsets, starts, "right"))
+    first[1:] |= starts[1:] > ends[:-1]
+    starts, ends = starts[first], np.maximum.reduceat(ends, np.flatnonzero(first))
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
+    runs, sizes = np.searchsorted(starts, texts.offsets), np.diff(texts.offsets)
+    lost = sums(ends - starts, runs)
+    kept = Texts(texts.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)], offsets_of(sizes - lost))
+    return [sizes, lost, np.diff(runs), kept.arrow()]
 
 
 class _Shifted:
@@ -52,6 +57,7 @@ class IndexMatcher(Matcher):
     """Windows of bytes, anchored at minimizers and compared through run-length indexes."""
 
     slice_bytes = 128 * 1024
+    passage_bytes = 512
 
     def __init__(self, window: int, max_rivals: int):
         super().__init__(window, min(max_rivals, CAPACITY // (8 * max(window, 1))))

@@ -7,51 +7,75 @@ windows with one anchor form a *phrase*, and a text has several times fewer phra
 1. Tasks parse their texts and shuffle one small record per phrase by its anchor; no text moves yet. A
    batch sends at most one record per anchor, so a passage in a third of the documents is not a hot key.
 2. Each anchor's records become a dictionary, as in prefix-free parsing. A phrase whose anchor nothing
-   shares is new. A later copy of a phrase, known by 128 bits of hashes, stands or falls with the first
-   and is repeated as a whole. Different phrases with one anchor are *rivals*.
-3. The rivals' texts are fetched and meet by anchor, and the matcher finds the windows that they share.
-   An anchor with more rivals than a task should hold is split into single windows, which spread evenly.
+   shares is new. A later phrase with the same hash is a likely *copy* of the first, and consecutive copies
+   from one source join into passages. Different phrases with one anchor are *rivals*.
+3. An anchor with more rivals than a task should hold is split: each of their windows gets its own content
+   for a second anchor and goes through step 2 again.
+4. Texts are fetched. Rivals meet by anchor and each passage meets its source, and the matcher finds the
+   windows that they share. Hashes only bring texts together; nothing is removed unless the matcher marks it.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import SLICE_BYTES, Spans, Texts, changes, owners, ranges, run_offsets, slices, sums, true_runs
+from tickflow.llm.arrays import (
+    SLICE_BYTES,
+    Spans,
+    Texts,
+    changes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+    slices,
+    sums,
+    true_runs,
+)
 from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
 from tickflow.llm.corpus import (
     KEY,
+    KEY_SCHEMA,
+    Keep,
     key_columns,
     keyed,
     named,
     other_columns,
     scratch,
+    shuffle_partitions,
     small_batches,
     store,
     text_bytes,
     with_results,
 )
-from tickflow.llm.hashing import SECOND_MULTIPLIER, mix, scale, span_hashes
+from tickflow.llm.hashing import SECOND_MULTIPLIER, combine, mix, scale, span_hashes
 from tickflow.session import broadcast_if_few
 
-_RECORD = np.dtype(
-    [("anchor", "u8"), ("phrase", "u8"), ("doc", "i8"), ("tag", "u4"), ("start", "u4"), ("end", "u4"), ("state", "u1")]
-)
+_PLACE = np.dtype([*((name, "i8") for name in KEY), ("start", "u4"), ("end", "u4")])
+_RECORD = np.dtype([("anchor", "u8"), ("phrase", "u8"), *_PLACE.descr, ("state", "u1"), ("source", _PLACE)])
 # A batch's one record for an anchor is OPEN, or DISPUTED if the batch held rivals. The rest is settled.
 _OPEN, _DISPUTED, _RIVAL, _COPY = range(4)
-_SPAN = "doc long, tag long, start long, end long"
-_COMPARED_BYTES = 4 * 1024 * 1024
+_SPAN = f"{KEY_SCHEMA}, start long, end long"
+_COMPARED_BYTES = 2 * 1024 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
+# The anchor of a window that is known to occur only once.
+NOVEL = 0
+
+Parse = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 class Matcher(ABC):
     """How texts are read as units, how windows are anchored and how rivals are compared."""
 
     slice_bytes = SLICE_BYTES
+    # Copies are compared in passages of about this length.
+    passage_bytes = 4096
 
     def __init__(self, window: int, max_rivals: int):
         if window < 2:
@@ -74,28 +98,36 @@ class Matcher(ABC):
 
     @abstractmethod
     def repeated(self, phrases: Texts, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Byte spans of the windows that an earlier phrase of the same group holds too."""
+        """Byte spans of the windows that start earlier in the same group of phrases too."""
+
+    def prepare(self, texts: DataFrame, buckets: int, keep: Keep) -> tuple[DataFrame, Parse]:
+        """Rows from which a task can tell the anchors, and how it parses them into phrases."""
+        return texts, partial(phrases, self)
 
 
 def repeated_spans(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """``doc``, ``tag`` and ``spans``, the byte ranges of repeated windows, for documents that have any."""
+    """The key and ``spans``, the byte ranges of repeated windows, for documents that have any."""
     spark = docs.sparkSession
     texts = docs.select(text_bytes().alias("text"), *key_columns())
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(spark, size / matcher.bytes_per_phrase)
     with scratch(spark) as keep, small_batches(spark):
-        found = keep(_dictionary(texts, partial(_phrases, matcher), matcher.slice_bytes, buckets))
-        counts = found.where("rival").groupBy("anchor").agg((F.count("*") > matcher.max_rivals).alias("crowded"))
-        flagged = found.where("rival").join(broadcast_if_few(keep(counts.where("crowded"))), "anchor", "left")
-        rivals = keep(_fetch(flagged.fillna(False, "crowded"), texts))
-        compared = (
-            rivals.where(~F.col("crowded"))
-            .repartition("anchor")
-            .sortWithinPartitions("anchor", *KEY, "start")
+        with scratch(spark) as keep_briefly:
+            found = keep(_dictionary(*matcher.prepare(texts, buckets, keep_briefly), matcher.passage_bytes, buckets))
+        counts = found.where("rival").groupBy("anchor").count()
+        crowded = broadcast_if_few(keep(counts.where(F.col("count") > matcher.max_rivals).select("anchor")))
+        if not crowded.isEmpty():
+            rivals = keep(_fetch(found.join(crowded, "anchor", "left_semi"), texts))
+            split = keep(_dictionary(rivals, partial(_windows, matcher), matcher.passage_bytes, buckets))
+            found = found.join(crowded, "anchor", "left_anti").unionByName(split)
+        # Tasks are set by the text to compare, of which the compressed bytes of a shuffle say little.
+        work = found.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+        spans = (
+            _fetch(found, texts)
+            .repartition(max(shuffle_partitions(spark), work // _BYTES_PER_TASK), "anchor")
+            .sortWithinPartitions("rival", "anchor", *KEY, "start")
             .mapInArrow(partial(_compare, matcher), _SPAN)
         )
-        split = _dictionary(rivals.where("crowded"), partial(_windows, matcher), matcher.slice_bytes // 4, buckets)
-        spans = found.union(split).where(~F.col("rival")).select(compared.columns).union(compared)
         return store(spans.groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
@@ -121,12 +153,21 @@ def _listed_spans(texts: Texts, lists: pa.Array) -> tuple[np.ndarray, np.ndarray
     return rows, *(spans.field(side).to_numpy() + texts.offsets[rows] for side in ("start", "end"))
 
 
-def _phrases(matcher: Matcher, part: pa.RecordBatch, texts: Texts) -> Iterator[np.ndarray]:
-    """The records of all phrases. A long text is parsed in overlapping pieces counted from its start."""
+def pieces(matcher: Matcher, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Start and hashes of overlapping pieces of the units, in one of which each window starts."""
+    for base in range(0, len(values) - matcher.window + 1, matcher.slice_bytes):
+        yield base, mix(values[base : base + matcher.slice_bytes + matcher.window - 1])
+
+
+def phrases(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The records of all phrases in batches of texts and their keys."""
+    return (found for sliced in slices(batches, matcher.slice_bytes) for found in _phrases_of(matcher, *sliced))
+
+
+def _phrases_of(matcher: Matcher, part: pa.RecordBatch, texts: Texts) -> Iterator[np.ndarray]:
     values, units = matcher.units(texts)
     window = matcher.window
-    for base in range(0, len(values) - window + 1, matcher.slice_bytes):
-        hashes = mix(values[base : base + matcher.slice_bytes + window - 1])
+    for base, hashes in pieces(matcher, values):
         choice, names = matcher.anchors(hashes)
         first = changes(choice)
         borders = np.concatenate([units.offsets, units.offsets - window + 1]) - base
@@ -134,8 +175,8 @@ def _phrases(matcher: Matcher, part: pa.RecordBatch, texts: Texts) -> Iterator[n
         offsets = run_offsets(first)
         starts, ends = offsets[:-1], offsets[1:] + window - 1
         rows = np.searchsorted(units.offsets, starts + base, "right") - 1
-        whole = ends + base <= units.offsets[rows + 1]
-        starts, ends, rows = starts[whole], ends[whole], rows[whole]
+        sent = (ends + base <= units.offsets[rows + 1]) & (names[choice[starts]] != NOVEL)
+        starts, ends, rows = starts[sent], ends[sent], rows[sent]
         yield records_of(
             _RECORD,
             anchor=names[choice[starts]],
@@ -146,41 +187,68 @@ def _phrases(matcher: Matcher, part: pa.RecordBatch, texts: Texts) -> Iterator[n
         )
 
 
-def _windows(matcher: Matcher, part: pa.RecordBatch, phrases: Texts) -> Iterator[np.ndarray]:
-    """A record for each single window of the phrases, anchored by all of its content."""
-    values, units = matcher.units(phrases)
-    counts = np.diff(units.offsets) - matcher.window + 1
-    rows = np.repeat(np.arange(len(counts)), counts)
-    starts = ranges(units.offsets[:-1], counts)
-    hashes, ends = mix(values), starts + matcher.window
-    shift = (part["start"].to_numpy() - phrases.offsets[:-1])[rows]
-    yield records_of(
-        _RECORD,
-        anchor=span_hashes(hashes, starts, ends, SECOND_MULTIPLIER),
-        phrase=span_hashes(hashes, starts, ends),
-        start=units.starts[starts] + shift,
-        end=units.ends[ends - 1] + shift,
-        **{name: part[name].to_numpy()[rows] for name in KEY},
-    )
+def _windows(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A record for each single window of fetched phrases, anchored by all of its content."""
+    for part, texts in slices(batches, matcher.slice_bytes // 4):
+        values, units = matcher.units(texts)
+        counts = np.diff(units.offsets) - matcher.window + 1
+        rows = np.repeat(np.arange(len(counts)), counts)
+        starts = ranges(units.offsets[:-1], counts)
+        hashes, ends = mix(values), starts + matcher.window
+        shift = (part["start"].to_numpy() - texts.offsets[:-1])[rows]
+        yield records_of(
+            _RECORD,
+            anchor=span_hashes(hashes, starts, ends, SECOND_MULTIPLIER),
+            phrase=span_hashes(hashes, starts, ends),
+            start=units.starts[starts] + shift,
+            end=units.ends[ends - 1] + shift,
+            **{name: part[name].to_numpy()[rows] for name in KEY},
+        )
 
 
-def _dictionary(texts: DataFrame, parse: Callable, slice_bytes: int, buckets: int) -> DataFrame:
-    """The span and anchor of every copy and, flagged ``rival``, of every rival among the parsed records."""
+def _dictionary(rows: DataFrame, parse: Parse, passage_bytes: int, buckets: int) -> DataFrame:
+    """The spans to compare: each ``rival`` under its anchor, and each passage with its source under one of their own."""
+
+    def by_place(records: np.ndarray) -> np.ndarray:
+        return combine(mix(records["doc"] ^ records["seal"]), records["start"] // passage_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in gathered(found for sliced in slices(batches, slice_bytes) for found in parse(*sliced)):
+        for records in gathered(parse(batches)):
             records = _settle(records)
             settled = records["state"] >= _RIVAL
-            yield scatter(records, scale(np.where(settled, mix(records["doc"]), mix(records["anchor"])), buckets))
+            yield scatter(records, scale(np.where(settled, by_place(records), mix(records["anchor"])), buckets))
 
-    def judge(records: np.ndarray) -> dict:
+    def judge(records: np.ndarray) -> pa.RecordBatch:
         settled = records["state"] >= _RIVAL
         records = np.concatenate([records[settled], _settle(records[~settled])])
         records = records[records["state"] != _OPEN]
-        columns = {name: records[name].astype(np.int64) for name in (*KEY, "start", "end", "anchor")}
-        return {**columns, "rival": records["state"] != _COPY}
-
-    return per_bucket(texts.mapInArrow(send, BLOCKS), _RECORD, judge, f"{_SPAN}, anchor long, rival boolean")
+        return scatter(records, scale(by_place(records), buckets))
+
+    def spans(records: np.ndarray) -> dict:
+        rivals = records[records["state"] != _COPY]
+        passages = _passages(records[records["state"] == _COPY], passage_bytes)
+        sides = rivals, passages, passages["source"]
+        columns = {name: np.concatenate([side[name] for side in sides], dtype=np.int64) for name in _PLACE.names}
+        anchors = np.concatenate([rivals["anchor"], passages["anchor"], passages["anchor"]]).view(np.int64)
+        return {**columns, "anchor": anchors, "rival": np.arange(len(anchors)) < len(rivals)}
+
+    judged = per_bucket(rows.mapInArrow(send, BLOCKS), _RECORD, judge, BLOCKS)
+    return per_bucket(judged, _RECORD, spans, f"{_SPAN}, anchor long, rival boolean")
+
+
+def _passages(copies: np.ndarray, passage_bytes: int) -> np.ndarray:
+    """Join the copies that follow each other in their text and in their source, and give each result an anchor."""
+    copies = copies.take(np.lexsort([copies[name] for name in ("start", *KEY)]))
+    start, source = copies["start"], copies["source"]
+    first = changes(*(side[name] for side in (copies, source) for name in KEY), start // passage_bytes)
+    first[1:] |= (start[1:] > copies["end"][:-1]) | (source["start"][1:] > source["end"][:-1])
+    first[1:] |= source["start"][1:] < source["start"][:-1]
+    heads = np.flatnonzero(first)
+    passages = copies[heads]
+    passages["end"], passages["source"]["end"] = (np.maximum.reduceat(side["end"], heads) for side in (copies, source))
+    fields = (side[name] for side in (passages, passages["source"]) for name in _PLACE.names)
+    passages["anchor"] = reduce(combine, fields, np.zeros(len(heads), np.uint64))
+    return passages
 
 
 def _settle(records: np.ndarray) -> np.ndarray:
@@ -189,7 +257,7 @@ def _settle(records: np.ndarray) -> np.ndarray:
     first = changes(records["anchor"])
     alone = first & np.append(first[1:], True)[: len(first)]
     shared = records[~alone]
-    shared = shared.take(np.lexsort([shared[name] for name in ("start", "tag", "doc", "phrase", "anchor")]))
+    shared = shared.take(np.lexsort([shared[name] for name in ("start", *reversed(KEY), "phrase", "anchor")]))
     shared = shared[changes(*(shared[name] for name in ("anchor", "phrase", *KEY, "start", "state")))]
     new_anchor, new_phrase = changes(shared["anchor"]), changes(shared["anchor"], shared["phrase"])
     anchors = run_offsets(new_anchor)
@@ -197,37 +265,42 @@ def _settle(records: np.ndarray) -> np.ndarray:
     shared["state"] = np.select(
         [~new_phrase, ~new_anchor, disputed[owners(anchors)]], [_COPY, _RIVAL, _DISPUTED], _OPEN
     )
+    firsts = np.flatnonzero(new_phrase)[np.cumsum(new_phrase) - 1]
+    for name in _PLACE.names:
+        shared["source"][name] = shared[name][firsts]
     # A repeated row sends the same place twice, which makes no copy.
     elsewhere = changes(*(shared[name] for name in ("anchor", "phrase", *KEY, "start")))
     return np.concatenate([records[alone], shared[elsewhere]])
 
 
-def _fetch(rivals: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rivals with their own text."""
+def _fetch(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """The spans with their own text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, whole in slices(batches):
             rows, starts, ends = _listed_spans(whole, part["wanted"])
-            wanted = part["wanted"].flatten()
-            columns = {"text": whole.cut(starts, ends).arrow(), **{name: part[name].take(rows) for name in KEY}}
-            yield pa.record_batch(columns | {name: wanted.field(name) for name in ("start", "anchor", "crowded")})
+            for first, stop in portions(offsets_of(ends - starts), SLICE_BYTES):
+                some, wanted = slice(first, stop), part["wanted"].flatten()[first:stop]
+                columns = {"text": whole.cut(starts[some], ends[some]).arrow()}
+                columns |= {name: part[name].take(rows[some]) for name in KEY}
+                yield pa.record_batch(columns | {name: wanted.field(name) for name in ("start", "anchor", "rival")})
 
-    wanted = rivals.groupBy(KEY).agg(F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("wanted"))
+    wanted = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end", "anchor", "rival")).alias("wanted"))
     return (
         texts.join(wanted, KEY)
         .dropDuplicates(KEY)
         .select("text", *KEY, F.sort_array("wanted").alias("wanted"))
-        .mapInArrow(cut, "text binary, doc long, tag long, start long, anchor long, crowded boolean")
+        .mapInArrow(cut, f"text binary, {KEY_SCHEMA}, start long, anchor long, rival boolean")
     )
 
 
 def _compare(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rivals in _whole_groups(batches):
-        phrases = Texts.of(rivals["text"])
-        starts, ends = matcher.repeated(phrases, run_offsets(changes(rivals["anchor"].to_numpy())))
-        rows = np.searchsorted(phrases.offsets, starts, "right") - 1
-        shift = rivals["start"].to_numpy()[rows] - phrases.offsets[rows]
-        columns = {name: rivals[name].take(rows) for name in KEY}
+    for met in _whole_groups(batches):
+        texts = Texts.of(met["text"])
+        starts, ends = matcher.repeated(texts, run_offsets(changes(met["anchor"].to_numpy())))
+        rows = np.searchsorted(texts.offsets, starts, "right") - 1
+        shift = met["start"].to_numpy()[rows] - texts.offsets[rows]
+        columns = {name: met[name].take(rows) for name in KEY}
         yield pa.record_batch(columns | {"start": starts + shift, "end": ends + shift})
 
 

@@ -109,6 +109,7 @@ def _suffix_array(ranks: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         keys.sort()
         suffixes = keys & CAPACITY - 1
         reach *= 2
-        if reach > remaining.max():
+        differs = changes(keys >> _BITS)
+        if reach > remaining.max() or differs.all():
             return suffixes
-        ranks[suffixes] = np.cumsum(changes(keys >> _BITS)) - 1
+        ranks[suffixes] = np.cumsum(differs) - 1

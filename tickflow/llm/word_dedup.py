@@ -1,25 +1,51 @@
 """Removing repeated word sequences by recompression (Jeż, 2015).
 
-Each round replaces runs of one symbol, then pairs of a "left" and a "right" symbol, by new symbols. A
-symbol's name is a hash of its parts and its side is a bit of its name, so all tasks name alike without
-sharing a dictionary. Two equal windows then get the same *interior* symbols, those whose making looked
-at no word outside the window. A window is anchored at one of its highest interior symbols; Spark
-brings together the phrases that share one (see ``repeats``), and their words are compared.
+Each round replaces runs of one symbol, then pairs of a "left" and a "right" symbol, by new symbols, and is one
+Spark job: batches of documents send the distinct runs and pairs that they form, a dictionary over the whole
+corpus names those that occur twice or more, and the names are joined back. The others stay nameless.
+
+Two equal windows then have the same *interior* symbols, those whose making looked at no word outside the window,
+so a window with a nameless one occurs only once. Any other is anchored at one of its highest interior symbols;
+Spark brings together the phrases that share one (see ``repeats``), and their words are compared.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from tickflow.llm.arrays import Spans, Texts, changes, covered, offsets_of, owners, ranges, run_offsets, sums
-from tickflow.llm.hashing import combine, span_hashes, word_hashes
-from tickflow.llm.repeats import Matcher, repeated_spans, window_spans, without_spans
+from pyspark.sql import functions as F
+
+from tickflow.llm.arrays import (
+    Spans,
+    Texts,
+    changes,
+    covered,
+    offsets_of,
+    one_list,
+    owners,
+    ranges,
+    run_offsets,
+    single_rows,
+    slices,
+    sums,
+)
+from tickflow.llm.blocks import BLOCKS, per_bucket, records_of, scatter
+from tickflow.llm.corpus import Keep, named
+from tickflow.llm.hashing import combine, mix, scale, span_hashes, word_hashes
+from tickflow.llm.repeats import NOVEL, Matcher, Parse, phrases, pieces, repeated_spans, window_spans, without_spans
 
 _POSITION_BITS = 22
+# A run or pair is known to the dictionary by a hash of its ``parts``.
+_FORMED = np.dtype([("parts", "u8"), ("batch", "i8"), ("repeated", "?")])
+_NAMED = np.dtype([("parts", "u8"), ("name", "u8")])
 
 # A level of symbols: their names, and the first and one past the last word that each one depends on.
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+# One round's dictionary, from parts to names.
+Naming = Callable[[np.ndarray], np.ndarray]
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, max_rivals: int = 512) -> DataFrame:
@@ -35,6 +61,23 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, max_rivals: int = 5
     return without_spans(docs, spans, _cut, "n_words long, n_removed long, kept string")
 
 
+def cut_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs`` with all their columns, and with the texts that :func:`remove_repeated_words` leaves.
+
+    A document that loses all its words goes, and one that loses none stays as it is, a null text too. A column
+    ``n_chars`` follows the new text.
+    """
+    others = [named(name) for name in docs.columns if name != "text"]
+    boxed = docs.select("doc_id", "text", F.isnull("text").alias("no_text"), F.struct(*others).alias("others"))
+    cut = remove_repeated_words(boxed, window).where("n_removed = 0 OR n_removed < n_words")
+    columns = {name: F.col("others").getField(name) for name in docs.columns}
+    columns["text"] = F.when(~F.col("no_text"), F.col("kept"))
+    if "n_chars" in columns:
+        length = F.length("kept").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return cut.select([column.alias(name) for name, column in columns.items()])
+
+
 def _cut(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list:
     words = texts.words()
     removed = covered(len(words.starts), np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends))
@@ -48,36 +91,108 @@ def _cut(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list:
     return [np.diff(words.offsets), sums(removed, words.offsets), kept.arrow().view(pa.string())]
 
 
-def recompress(hashes: np.ndarray, rounds: int) -> list[Level]:
+def recompress(hashes: np.ndarray, namings: Sequence[Naming]) -> list[Level]:
     """The words and the symbols after each round. A symbol at either end depends on a word beyond it."""
     size = len(hashes)
     levels = [(hashes, np.arange(size), np.arange(1, size + 1))]
-    for _ in range(rounds):
-        levels.append(_name_pairs(_name_runs(levels[-1], size), size))
+    for number, naming in enumerate(namings):
+        (names, firsts, stops), is_new = _join_pairs(*_join_runs(levels[-1], size), number, size)
+        names[is_new] = naming(names[is_new])
+        levels.append((names, firsts, stops))
     return levels
 
 
-def _name_runs(level: Level, size: int) -> Level:
-    """A run depends on the symbols before and after it, which end it."""
+def _join_runs(level: Level, size: int) -> tuple[Level, np.ndarray]:
+    """The next symbols and which are new. A run depends on the symbols before and after it, which end it."""
     names, firsts, stops = level
-    runs = run_offsets(changes(names))
-    heads = runs[:-1]
-    return combine(names[heads], np.diff(runs)), np.append(-1, firsts)[heads], np.append(stops, size + 1)[runs[1:]]
+    runs = run_offsets(changes(names) | (names == NOVEL))
+    heads, lengths = runs[:-1], np.diff(runs)
+    parts, is_new = names[heads], lengths > 1
+    parts[is_new] = combine(parts[is_new], lengths[is_new])
+    return (parts, np.append(-1, firsts)[heads], np.append(stops, size + 1)[runs[1:]]), is_new
 
 
-def _name_pairs(level: Level, size: int) -> Level:
+def _join_pairs(level: Level, is_new: np.ndarray, side_bit: int, size: int) -> tuple[Level, np.ndarray]:
     """A left symbol depends on the next one and a right symbol on the one before, paired or not."""
     names, firsts, stops = level
-    right = (names & 1).astype(bool)
+    right = (names >> side_bit & 1).astype(bool)
     opens = np.append(~right[:-1] & right[1:], False)
     heads = np.flatnonzero(~np.append(False, opens[:-1]))
-    partners = np.append(names[1:], np.uint64(0))[heads] * opens[heads]
-    looks_at = heads + ~right[heads]
-    return combine(names[heads], partners), np.append(-1, firsts)[looks_at], np.append(stops, size + 1)[looks_at]
+    parts, looks_at = names[heads], heads + ~right[heads]
+    paired = opens[heads] & (parts != NOVEL)
+    parts[paired] = combine(parts[paired], names[heads[paired] + 1])
+    return (parts, np.append(-1, firsts)[looks_at], np.append(stops, size + 1)[looks_at]), paired | is_new[heads]
+
+
+def _name_shared(formed: np.ndarray) -> pa.RecordBatch:
+    """Number a bucket's runs and pairs that occur more than once, and send the names to their batches.
+
+    A bucket holds a range of the parts' hashes, so numbers that start at its least one are its own.
+    """
+    formed = formed.take(np.argsort(formed["parts"]))
+    bounds = run_offsets(changes(formed["parts"]))
+    numbers = owners(bounds)
+    shared = formed["repeated"] | (np.diff(bounds) > 1)[numbers]
+    names = records_of(_NAMED, parts=formed["parts"][shared], name=formed["parts"][0] + numbers[shared].astype("u8"))
+    return scatter(names, formed["batch"][shared])
+
+
+def _naming(blocks: pa.Array) -> Naming:
+    entries = np.append(Texts.of(blocks).data.view(_NAMED), np.zeros(1, _NAMED))
+    order = np.argsort(entries["parts"])
+    known, names = entries["parts"][order], mix(entries["name"][order])
+
+    def look_up(parts: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(known, parts, "right") - 1
+        return np.where(known[places] == parts, names[places], NOVEL)
+
+    return look_up
 
 
 class RecompressionMatcher(Matcher):
-    """Windows of words, anchored at interior symbols and compared word by word."""
+    """Windows of words, anchored at the interior symbols that ``namings`` give and compared word by word."""
+
+    def __init__(self, window: int, max_rivals: int, namings: Sequence[Naming] = ()):
+        super().__init__(window, max_rivals)
+        self.namings = namings
+
+    @property
+    def rounds(self) -> int:
+        """Rounds end when a symbol depends on about half a window; higher ones would seldom be interior."""
+        return max(self.window.bit_length() - 3, 0)
+
+    def prepare(self, texts: DataFrame, buckets: int, keep: Keep) -> tuple[DataFrame, Parse]:
+        """Run the rounds. The batches are stored in buckets, so only hashes and names are shuffled."""
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"texts": one_list(batch.to_struct_array())}) for batch in batches)
+
+        gathered = texts.mapInArrow(gather, f"texts array<struct<{texts.schema.toDDL()}>>")
+        rows = keep(gathered.select(F.monotonically_increasing_id().alias("batch"), "texts"), bucket_by="batch")
+        for number in range(self.rounds):
+            names = per_bucket(rows.mapInArrow(partial(self._formed, buckets), BLOCKS), _FORMED, _name_shared, BLOCKS)
+            replies = keep(names).groupBy("bucket").agg(F.collect_list("block")).toDF("batch", f"round_{number}")
+            rows = rows.join(replies, "batch", "left")
+        return rows, lambda batches: (found for _, own, docs in self._batches(batches) for found in phrases(own, [docs]))
+
+    def _batches(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, "RecompressionMatcher", pa.RecordBatch]]:
+        """Each stored batch's number, a matcher with its names so far, and its documents."""
+        for row in single_rows(rows):
+            batch, texts, *replies = row.columns
+            own = RecompressionMatcher(self.window, self.max_rivals, [_naming(reply.flatten()) for reply in replies])
+            yield batch[0].as_py(), own, pa.RecordBatch.from_struct_array(texts.flatten())
+
+    def _formed(self, buckets: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct runs and pairs that each batch forms in the next round."""
+        for batch, own, docs in self._batches(rows):
+            formed = [np.zeros(0, np.uint64)]
+            for _, texts in slices([docs], self.slice_bytes):
+                for _, hashes in pieces(self, self.units(texts)[0]):
+                    level, size = recompress(hashes, own.namings)[-1], len(hashes)
+                    (parts, _, _), is_new = _join_pairs(*_join_runs(level, size), len(own.namings), size)
+                    formed.append(parts[is_new])
+            parts, counts = np.unique(np.concatenate(formed), return_counts=True)
+            yield scatter(records_of(_FORMED, parts=parts, batch=batch, repeated=counts > 1), scale(parts, buckets))
 
     @property
     def bytes_per_phrase(self) -> float:
@@ -90,14 +205,14 @@ class RecompressionMatcher(Matcher):
     def anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of a window's interior symbols on the highest level that has any, the leftmost of least hash.
 
-        Rounds end when a symbol depends on about half a window; higher ones would seldom be interior.
         A symbol is known by its name and the words it depends on, which few passages share by chance.
         """
         size, window = len(hashes), self.window
         choice = np.zeros(size - window + 1, np.int64)
         waiting, anchors = np.arange(len(choice)), []
-        for names, firsts, stops in reversed(recompress(hashes, max(window.bit_length() - 3, 0))):
+        for names, firsts, stops in reversed(recompress(hashes, self.namings)):
             known_as = combine(names, span_hashes(hashes, np.maximum(firsts, 0), np.minimum(stops, size)))
+            known_as[names == NOVEL] = NOVEL
             ranks = known_as >> _POSITION_BITS << _POSITION_BITS | np.arange(len(names), dtype=np.uint64)
             lows = np.cumsum(np.bincount(firsts + 1, minlength=size + 1))[waiting]
             highs = np.cumsum(np.bincount(stops, minlength=size + 1))[waiting + window]
@@ -112,11 +227,13 @@ class RecompressionMatcher(Matcher):
         return choice, np.concatenate(anchors)
 
     def repeated(self, phrases: Texts, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number the distinct windows as they appear; equal ones are always in the same group."""
+        """Number the distinct words, and then each group's distinct windows as they appear."""
         words = phrases.words()
         numbers = phrases.word_array()[0].dictionary_encode().indices.to_numpy()
-        starts = ranges(words.offsets[:-1], np.diff(words.offsets) - self.window + 1)
-        rows = sliding_window_view(numbers, self.window)[starts]
+        counts = np.diff(words.offsets) - self.window + 1
+        starts = ranges(words.offsets[:-1], counts)
+        rows = sliding_window_view(np.pad(numbers, (0, 1)), self.window + 1)[starts]
+        rows[:, -1] = np.repeat(owners(groups), counts)
         windows = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
         seen = np.maximum.accumulate(windows.dictionary_encode().indices.to_numpy())
         starts_here = np.zeros(len(numbers), bool)
