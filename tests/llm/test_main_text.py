@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 from tests.support import data_dir
 from tickflow.llm.corpus import read_table
-from tickflow.llm.main_text import best_region, extract_main_text, fit_weights, label_by_markup, main_text
+from tickflow.llm.main_text import best_region, extract_main_text, fit_weights, label_by_markup, main_text, token_scores
+from tickflow.llm.page_tokens import is_tag, tokenize
 
 PAGES = "page_id long, html string"
 BODY = prose("body", 40)
@@ -72,6 +73,63 @@ def test_weights_of_one_layout_serve_others(sample_weights, page):
     assert main_text(page, sample_weights) == main_text(page, {}) == f"Title\n\n{BODY}"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main"])
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ('<p>closed at <span class="share-price">12.50</span> <b class=share>up</b>', ["closed at 12.50 up"]),
+        ('<h2 id="social-security">Pensions</h2><h2 id=navigation>At sea</h2>', ["Pensions", "At sea"]),
+        ('<section id="related-work"><h2>Related work</h2><p>Others tried.</section>', ["Related work", "Others tried."]),
+        ("<ul><li>one</li><li><a href=/>two</a></li></ul>", ["one", "two"]),
+        ("<div><table><tbody><tr><td>1</td><td>2</td></tr></tbody></table></div>", ["1", "2"]),
+        ("<div class=related-posts><p>Read on</div><div class=shareButtons>Share</div><p>End", ["End"]),
+    ],
+)
+def test_article_text_stays_whatever_it_is_named(sample_weights, wrapper, markup, blocks):
+    page = f"<nav>Home</nav><{wrapper}><header><h1>My title</h1></header><p>{BODY}</p>{markup}</{wrapper}><p>Imprint"
+    assert main_text(page, sample_weights) == main_text(page, {}) == "\n\n".join(["My title", BODY, *blocks])
+
+
+PIECES = "<p> </p> <div> </div> <a> </a> <li> <nav> </nav> <article> </article> <h1>".split()
+PIECES += ["<div class=ad>", " one ", " two words ", " three more words "]
+
+
+@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), st.randoms())
+def test_the_extraction_is_that_of_trying_every_stretch(page, draw):
+    tokens = tokenize(page)
+    features = sorted({token.feature(marked) for token in tokens for marked in (range(0), range(-1, 0), range(99))})
+    # Square roots of primes, so that only stretches of the same tokens tie; these are cut to add up exactly.
+    sizes = (round(2**20 * (1 + n**0.5 % 1)) for n in range(2, 9999) if all(n % d for d in range(2, n)))
+    weights = {name: next(sizes) * (-1 if is_tag(name) else draw.choice([0, 1, 1, 2])) for name in features}
+    scores = token_scores(tokens, weights)
+    stretches = [(i, j) for j in range(len(scores)) for i in range(j + 1) if scores[i] > 0]
+    first, last = max(stretches, key=lambda ends: sum(scores[ends[0] : ends[1] + 1]), default=(None, None))
+    blocks = {}
+    for token, score in zip(tokens, scores):
+        if score > 0 and tokens[first].block <= token.block <= tokens[last].block:
+            blocks.setdefault(token.block, []).extend(token.text.split())
+    assert main_text(page, weights) == "\n\n".join(map(" ".join, blocks.values()))
+
+
+def test_the_first_of_equally_good_regions_wins():
+    assert main_text("<p>first one</p>" + "<div></div>" * 9 + "<p>second one</p>", {}) == "first one"
+
+
+def test_labels_decide_what_a_hint_is_worth(spark):
+    page = f"<div class=comment><p>{CHATTER}</p></div><footer>Imprint</footer>"
+    weights = fit_weights(spark.createDataFrame([(page, CHATTER)], "html string, main_text string"))
+    assert (main_text(page, {}), main_text(page, weights)) == ("", CHATTER)
+
+
+def test_pages_with_markup_teach_those_without(spark):
+    def page(seed, wrapper):
+        return f"<{wrapper}>{STORY}</{wrapper}><blockquote>{prose(seed, 25)}</blockquote>"
+
+    marked = spark.createDataFrame([(seed, page(seed, "article")) for seed in range(20)], PAGES)
+    unmarked, article = page(99, "div"), f"Title\n\n{BODY}"
+    assert main_text(unmarked, {}) != article == main_text(unmarked, fit_weights(label_by_markup(marked)))
+
+
 def test_labels_can_overrule_the_markup(spark):
     page = f"<article>{STORY}</article><p>{CHATTER}</p>"
     whole = f"Title\n\n{BODY}\n\n{CHATTER}"
@@ -97,12 +155,19 @@ def test_labelled_pages_teach_the_weights(spark):
         assert main_text(page, weights) == text
 
 
-def test_held_out_sample_pages_give_their_article(spark, sample_weights):
-    pages = read_table(spark, data_dir("sf0.1"), "pages").selectExpr("html", "html AS source")
+def sample_article(page):
+    """The main text of a sample page, by the one layout that they all have."""
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = [html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", article)]
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_held_out_sample_pages_give_their_article_with_or_without_its_markup(spark, sample_weights, wrapper):
+    pages = read_table(spark, data_dir("sf0.1"), "pages")
+    pages = pages.selectExpr(f"replace(html, 'article>', '{wrapper}>') AS html", "html AS source")
     for row in extract_main_text(pages, sample_weights).collect():
-        article = re.search("<article>(.*)</article>", row.source, re.DOTALL)[1]
-        blocks = [html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", article)]
-        assert row.text == "\n\n".join(" ".join(words) for words in blocks if words)
+        assert row.text == sample_article(row.source)
 
 
 def test_odd_pages_empty_tables_and_clashing_columns(spark):

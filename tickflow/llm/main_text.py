@@ -2,11 +2,12 @@
 
 Words score positive and tags negative, and one scan finds the stretch of the page with the highest sum.
 The weights come from labelled pages: a kind of word scores by how surely it is content, and a kind of tag
-costs by how surely it is not.
+costs by how surely it is not. Words that the markup sets apart score nothing unless labels show them to be content.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
@@ -16,43 +17,49 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import slices
 from tickflow.llm.corpus import bounded_sample, named, other_columns, text_bytes, with_results
-from tickflow.llm.page_tokens import BARRIER, INLINE, INSET, OUTSIDE, Token, is_tag, marked_blocks, tokenize
+from tickflow.llm.page_tokens import CERTAIN, INSIDE, MENTIONED, NAMED, OUTSIDE, Token, is_tag, marked_blocks, tokenize
 
 # What a tag costs in words if it never occurs in content; the paper's fixed score for all tags.
 TAG_COST = 3.25
-# The share of content assumed where labels are lacking, and how many tokens this assumption is worth.
-_TEXT_ELEMENTS = INLINE - {"a"} | set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre td th tr".split())
-_PRIORS = {BARRIER: 0.1, INSET: 0.95, OUTSIDE: 0.0}
+# Elements that lay a page out, as opposed to those that structure a text.
+_BOXES = frozenset("a article body center div head header html main other section".split())
+# How many tokens the share of content is worth that is assumed where labels are lacking.
 _PRIOR_TOKENS = 2
 
 
 def label_by_markup(pages: DataFrame, sample_size: int = 2000) -> DataFrame:
-    """``html`` and ``main_text`` for those of at most ``sample_size`` pages that mark up their article."""
+    """``html`` and ``main_text`` for those of at most ``sample_size`` pages that mark up their article.
+
+    This stands in for labels made by hand: what is learned from these pages serves those without such markup.
+    """
+
+    def marked_text(page: str) -> str:
+        tokens = tokenize(page)
+        return _joined([token for token in tokens if token.hint not in (CERTAIN, NAMED)], marked_blocks(tokens))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for part, _ in slices(batches):
-            texts = [_joined(tokens, marked_blocks(tokens)) for tokens in map(tokenize, _pages(part))]
-            yield part, [pa.array(texts, pa.string())]
+            yield part, [pa.array(map(marked_text, _pages(part)), pa.string())]
 
     sample = bounded_sample(pages, sample_size, "html")
     return with_results(sample, [text_bytes("html")], label, "main_text string").where("main_text != ''")
 
 
-def fit_weights(labelled: DataFrame, max_features: int = 2000) -> dict[str, float]:
-    """Weights of the commonest features of pages with ``html`` and ``main_text``, whose blocks end in blank lines.
+def fit_weights(labelled: DataFrame) -> dict[str, float]:
+    """The weights of all features of pages with ``html`` and ``main_text``, whose blocks end in blank lines.
 
-    A page's content runs from the first to the last block of its label; a page without any is skipped.
+    Words are content if their block is in the label, and tags if they lie between its first and last block. A
+    page without such blocks is skipped. One that marks up its article also counts as if it didn't. Features are
+    made of known element names and hints, so there are a few thousand at most.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in slices(batches):
             seen, content = Counter(), Counter()
             for page, label in zip(_pages(part), part.column(1).to_pylist()):
-                tokens, wanted = tokenize(page), set((label or "").split("\n\n")) - {""}
-                hits = [block for block, text in _blocks(tokens) if text in wanted]
-                for token in tokens if hits else ():
-                    seen[token.feature] += token.count
-                    content[token.feature] += token.count * (hits[0] <= token.block <= hits[-1])
+                for feature, n, is_content in _examples(tokenize(page), set((label or "").split("\n\n"))):
+                    seen[feature] += n
+                    content[feature] += n * is_content
             if seen:
                 yield pa.record_batch(
                     {"feature": list(seen), "n": list(seen.values()), "hits": [content[key] for key in seen]}
@@ -60,16 +67,23 @@ def fit_weights(labelled: DataFrame, max_features: int = 2000) -> dict[str, floa
 
     counts = labelled.select(text_bytes("html"), "main_text").mapInArrow(count, "feature string, n long, hits long")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("hits"))
-    commonest = totals.orderBy(F.desc("n"), "feature").take(max_features)
-    return {feature: _weight(feature, n, hits) for feature, n, hits in commonest}
+    return {feature: _weight(feature, n, hits) for feature, n, hits in totals.collect()}
+
+
+def _examples(tokens: Sequence[Token], wanted: set[str]) -> Iterator[tuple[str, int, bool]]:
+    if hits := {block for block, text in _blocks(tokens) if text in wanted}:
+        marked, span = marked_blocks(tokens), range(min(hits), max(hits) + 1)
+        for token in tokens:
+            for feature in {token.feature(), token.feature(marked)}:
+                yield feature, token.count, token.block in (span if is_tag(feature) else hits)
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """``pages`` with ``html`` replaced by ``text`` and ``n_chars``, its number of code points.
 
     The text is the blocks of the best region, joined by blank lines, with character references decoded
-    and white space collapsed. Furniture inside the region is left out. A null, empty or wordless page
-    gives an empty text, the first of equally good regions wins, and repeated rows are treated alike.
+    and white space collapsed. Words in the region that score nothing are left out. A null, empty or wordless
+    page gives an empty text, the first of equally good regions wins, and repeated rows are treated alike.
     """
     weights = dict(weights)
 
@@ -85,9 +99,16 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
 def main_text(page: str, weights: Mapping[str, float]) -> str:
     """The text of one page; the region is widened to whole blocks."""
     tokens = tokenize(page)
-    scores = [token.count * (weights.get(token.feature) or _weight(token.feature)) for token in tokens]
+    scores = token_scores(tokens, weights)
     start, stop = best_region(scores)
-    return _joined(tokens, range(tokens[start].block, tokens[stop - 1].block + 1)) if stop else ""
+    scoring = [token for token, score in zip(tokens, scores) if score or not token.count]
+    return _joined(scoring, range(tokens[start].block, tokens[stop - 1].block + 1)) if stop else ""
+
+
+def token_scores(tokens: Sequence[Token], weights: Mapping[str, float]) -> list[float]:
+    features = list(map(partial(Token.feature, marked=marked_blocks(tokens)), tokens))
+    known = {feature: weights[feature] if feature in weights else _weight(feature) for feature in set(features)}
+    return [token.count * known[feature] for token, feature in zip(tokens, features)]
 
 
 def best_region(scores: Sequence[float]) -> tuple[int, int]:
@@ -103,14 +124,18 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _weight(feature: str, n: int = 0, hits: int = 0) -> float:
-    if feature in _PRIORS:
-        prior = _PRIORS[feature]
-    elif is_tag(feature):
-        prior = 0.95 if feature.strip("</>") in _TEXT_ELEMENTS else 0.6
+    """The weight of a feature of which ``hits`` in ``n`` labelled tokens were content."""
+    kind, *context = feature.split(", ")
+    set_apart = not {CERTAIN, NAMED, OUTSIDE}.isdisjoint(context)
+    if is_tag(kind):
+        prior = 0.95 if INSIDE in context else 0.1 if set_apart else 0.6 if kind.strip("</>") in _BOXES else 0.9
     else:
-        prior = 0.3 if feature.startswith("link") else 0.9
+        doubtful = INSIDE not in context and (kind.startswith("link") or MENTIONED in context)
+        prior = 0.0 if set_apart else 0.3 if doubtful else 0.9
     content = (hits + prior * _PRIOR_TOKENS) / (n + _PRIOR_TOKENS)
-    return -TAG_COST * (1 - content) ** 2 if is_tag(feature) else content
+    if is_tag(kind):
+        return -TAG_COST * (1 - content) ** 2
+    return max(2 * content - 1, 0.0) if set_apart else content
 
 
 def _pages(part: pa.RecordBatch) -> list[str]:

@@ -1,4 +1,7 @@
-"""A web page as a flat sequence of tags and runs of words, however broken its markup is."""
+"""A web page as a flat sequence of tags and runs of words, however broken its markup is.
+
+No visible word is left out here. What the markup hints about a word goes into its feature, and the weights decide.
+"""
 
 import html
 import re
@@ -14,6 +17,10 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+BLOCK = frozenset(
+    "address article blockquote body caption center dd details div dl dt figcaption figure form h1 h2 h3 h4 h5 h6 "
+    "head html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
 UNPARSED = frozenset("iframe noscript script style template textarea title".split())
 FURNITURE = frozenset("aside button dialog footer header menu nav select svg".split())
 # Words in a class, id or role that name something other than the article.
@@ -23,8 +30,19 @@ FURNITURE_HINTS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-# Features of furniture, of furniture inside the article that a page marks up, and of a word outside it.
-BARRIER, INSET, OUTSIDE = "<furniture>", "<inset>", "word outside"
+# Words that say where or in what shape such a thing is, and so leave a name as plain as the hint alone.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container content form global icons inner item items left "
+    "link links list main media mobile outer page panel post posts primary right secondary section site slot "
+    "stories this thread tools top unit wrap wrapper".split()
+)
+# How the markup sets an element apart: as furniture by its kind, by a name of only the words above, or by a name
+# that merely mentions one of them, as "related-work" does.
+CERTAIN, NAMED, MENTIONED = "furniture", "named", "mentioned"
+# Where a token lies on a page that marks up its article.
+INSIDE, OUTSIDE = "inside", "outside"
+
+_KNOWN = VOID | INLINE | BLOCK | FURNITURE
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
@@ -37,46 +55,37 @@ _CLOSING = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name i
 
 
 class Token(NamedTuple):
-    """``count`` words or one tag. Weights are kept by ``feature``; ``block`` numbers the page's blocks.
+    """``count`` words, or a tag, of a ``kind`` such as ``link in li`` or ``</p>``; ``block`` numbers the blocks.
 
-    ``article`` numbers the outermost ``article`` elements from 1, and is 0 between them.
+    Tags within furniture have a count of 0, so that one box costs the same whatever it holds. ``article``
+    numbers the outermost ``article`` elements from 1, and is 0 between them.
     """
 
-    feature: str
+    kind: str
+    hint: str
     count: int
     text: str
     block: int
     article: int
     in_main: bool
 
+    def feature(self, marked: range = range(0)) -> str:
+        """What weights are kept by: kind, hint and, given the ``marked_blocks``, the side of them."""
+        feature = f"{self.kind}, {self.hint}" if self.hint else self.kind
+        return f"{feature}, {INSIDE if self.block in marked else OUTSIDE}" if marked else feature
+
 
 def is_tag(feature: str) -> bool:
     return feature.startswith("<")
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page. Whatever the markup itself calls furniture is one tag.
-
-    If the page marks up its article, words outside it and furniture inside it get features of their own.
-    """
-    tokens = list(_scan(page))
-    marked = marked_blocks(tokens)
-    for place, token in enumerate(tokens if marked else ()):
-        if token.block in marked:
-            if token.feature == BARRIER:
-                tokens[place] = token._replace(feature=INSET)
-        elif not is_tag(token.feature) and not _in_title(token):
-            tokens[place] = token._replace(feature=OUTSIDE)
-    return tokens
-
-
 def marked_blocks(tokens: Sequence[Token]) -> range:
     """The blocks of the ``article``, or else ``main``, element that can be trusted to hold the page's article.
 
     Teasers and comments are marked up as articles too. An element is trusted if it holds the page's
     title with some text, or else half of its words.
     """
-    words = [token for token in tokens if token.count and not is_tag(token.feature)]
+    words = [token for token in tokens if token.count and not is_tag(token.kind) and token.hint in ("", MENTIONED)]
     title, total = next(filter(_in_title, words), None), sum(token.count for token in words)
     for element in (attrgetter("article"), attrgetter("in_main")):
         parts = [list(members) for inside, members in groupby(words, element) if inside]
@@ -88,7 +97,11 @@ def marked_blocks(tokens: Sequence[Token]) -> range:
 
 
 def _in_title(token: Token) -> bool:
-    return token.feature.endswith(" in h1")
+    return token.kind.endswith(" in h1")
+
+
+def tokenize(page: str) -> list[Token]:
+    return list(_scan(page))
 
 
 def _scan(page: str) -> Iterator[Token]:
@@ -96,9 +109,9 @@ def _scan(page: str) -> Iterator[Token]:
     while position < len(page):
         markup = _MARKUP.search(page, position)
         text = page[position : markup.start() if markup else len(page)]
-        if text and not elements.in_furniture:
+        if text:
             text = html.unescape(text)
-            yield Token(elements.word_feature(), len(text.split()), text, block, *elements.place())
+            yield Token(elements.word_kind(), elements.hint, len(text.split()), text, block, *elements.place())
         position = markup.end() if markup else len(page)
         if not markup or not markup[2]:
             continue
@@ -106,87 +119,93 @@ def _scan(page: str) -> Iterator[Token]:
         if name in UNPARSED and not closes:
             position = _CLOSING[name].search(page, position).end()
             continue
-        was_furniture = elements.in_furniture
+        hint_before = elements.hint
         if closes:
             elements.close(name)
         elif name not in VOID and attributes[-2:] not in _SELF_CLOSING:
             elements.open(name, attributes)
-        if not was_furniture:
-            block += name not in INLINE
-            feature = BARRIER if elements.in_furniture else f"<{closes}{name}>"
-            yield Token(feature, 1, " " * (name == "br"), block, *elements.place())
+        block += name not in INLINE
+        kind, count = f"<{closes}{name if name in _KNOWN else 'other'}>", int(hint_before in ("", MENTIONED))
+        yield Token(kind, elements.hint, count, " " * (name == "br"), block, *elements.place())
 
 
 class _OpenElements:
     """The stack of open elements. A closing tag also closes what was left open inside its element.
 
-    Elements are furniture for one of three reasons: they are ``certain`` to be, are a ``form``, or are
-    ``named`` like it. The last two may turn out to wrap the whole page.
+    ``hint`` is the strongest that any open element gives. A form or a name may turn out to wrap the whole page.
     """
 
+    _HINTS = {CERTAIN: CERTAIN, "form": CERTAIN, NAMED: NAMED, MENTIONED: MENTIONED}
+
     def __init__(self):
+        self.hint = ""
         self._stack: list[tuple[str, str]] = []
         self._open: Counter[str] = Counter()
-        self._furniture: dict[str, int] = {}
+        self._reasons: dict[str, int] = {}
         self._articles = 0
         self._seen_title = False
 
-    @property
-    def in_furniture(self) -> bool:
-        return bool(self._furniture)
-
     def place(self) -> tuple[int, bool]:
         """The number of the open article, or 0, and whether ``main`` is open."""
         return self._articles if self._open["article"] else 0, self._open["main"] > 0
 
-    def word_feature(self) -> str:
+    def word_kind(self) -> str:
         return ("link in " if self._open["a"] else "word in ") + (self._stack[-1][1] if self._stack else "body")
 
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE and self._stack and self._stack[-1][1] == "p":
             self.close("p")
         self._release_wrappers(name)
-        if "certain" not in self._furniture and (reason := self._furniture_reason(name, attributes)):
-            self._furniture.setdefault(reason, len(self._stack))
-        self._seen_title |= name == "h1" and not self.in_furniture
+        if CERTAIN not in self._reasons and (reason := self._reason(name, attributes)):
+            self._keep_reasons({reason: len(self._stack), **self._reasons})
+        self._seen_title |= name == "h1" and self.hint in ("", MENTIONED)
         self._articles += name == "article" and not self._open["article"]
         enclosing_block = self._stack[-1][1] if self._stack else "body"
-        self._stack.append((name, enclosing_block if name in INLINE else name))
+        self._stack.append((name, enclosing_block if name in INLINE else name if name in _KNOWN else "other"))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
         wanted = self._open[name] - 1
         while self._open[name] > max(wanted, 0):
             self._open[self._stack.pop()[0]] -= 1
-        if self.in_furniture:
-            self._furniture = {reason: depth for reason, depth in self._furniture.items() if depth < len(self._stack)}
+        if self.hint:
+            self._keep_reasons({reason: depth for reason, depth in self._reasons.items() if depth < len(self._stack)})
+
+    def _keep_reasons(self, reasons: dict[str, int]) -> None:
+        self._reasons = reasons
+        self.hint = next((hint for reason, hint in self._HINTS.items() if reason in reasons), "")
 
     def _release_wrappers(self, name: str) -> None:
-        """What encloses ``main`` or the first title is no furniture; a name yields only to an article's title."""
-        is_title = name == "h1" and not self._seen_title
-        if name == "main" or is_title:
-            self._furniture.pop("form", None)
-        if name == "main" or (is_title and self._open["article"]):
-            self._furniture.pop("named", None)
-
-    def _furniture_reason(self, name: str, attributes: str) -> str | None:
+        """What encloses ``main`` or the first title is no furniture; a plain name yields only to an article's title."""
+        if name == "main" or (name == "h1" and not self._seen_title):
+            lasting = (CERTAIN,) if name == "main" or self._open["article"] else (CERTAIN, NAMED)
+            self._keep_reasons({reason: depth for reason, depth in self._reasons.items() if reason in lasting})
+
+    def _reason(self, name: str, attributes: str) -> str | None:
         if name == "form":
             return "form"
-        if name in FURNITURE:
-            # An article's own header holds its title.
-            return None if name == "header" and self._open["article"] else "certain"
+        # The header of an article or of the main part holds its title.
+        if name in FURNITURE and not (name == "header" and (self._open["article"] or self._open["main"])):
+            return CERTAIN
         if not attributes or name in ("html", "body", "main"):
             return None
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
-            return "certain"
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        return "named" if any(map(_names_furniture, labels)) else None
+            return CERTAIN
+        hints = set(map(_hint_of, " ".join(values.get(key, "") for key in ("class", "id", "role")).split()))
+        # A heading is named after its subject, and a name within a sentence after what it styles.
+        if NAMED in hints and name not in INLINE and not re.fullmatch("h[1-6]", name):
+            return NAMED
+        return MENTIONED if hints - {None} else None
 
 
-def _names_furniture(label: str) -> bool:
+def _hint_of(label: str) -> str | None:
     words = [word.lower() for word in _LABEL_WORD.findall(label)]
     # "has-sidebar" and its like describe a wrapper by what else it holds.
     if not words or words[0] in ("has", "no", "with", "tag", "category"):
-        return False
-    return not FURNITURE_HINTS.isdisjoint([*words, "".join(words)])
+        return None
+    if "".join(words) in FURNITURE_HINTS:
+        return NAMED
+    if FURNITURE_HINTS.isdisjoint(words):
+        return None
+    return NAMED if LAYOUT_WORDS.issuperset(set(words) - FURNITURE_HINTS) else MENTIONED
