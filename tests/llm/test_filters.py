@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import regex
 
 from tests.llm.corpora import CLASHING, edited, frame, in_any_order, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import data_dir
+from tickflow.llm import corpus, decontamination
 from tickflow.llm.arrays import Texts
 from tickflow.llm.corpus import read_table
 from tickflow.llm.decontamination import drop_contaminated, find_contamination
@@ -27,6 +29,19 @@ def counts_of(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def is_kept(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = counts_of(text)
+    return (
+        n_words >= 50
+        and 2 * n_repeat_words <= n_words
+        and 3 * n_words <= word_chars <= 10 * n_words
+        and 10 * n_symbols <= n_words
+        and 10 * sum(bool(regex.search(r"\pL", word)) for word in words_of(text)) >= 8 * n_words
+        and 2 * n_dup_lines <= sum(bool(words_of(line)) for line in text.split("\n"))
+        and 2 * max(len(regex.findall(kind, text)) for kind in ("[A-Z]", "[0-9]")) <= word_chars
+    )
+
+
 def sentences(seed, n_words=120):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices("aeiouéßtnsr", k=draw.randint(2, 8))) for _ in range(n_words))
@@ -40,6 +55,18 @@ def test_counts_are_those_of_plain_python(spark):
     assert in_any_order(judged) == in_any_order((doc_id, *counts_of(text)) for doc_id, text in rows)
 
 
+def test_verdicts_are_those_of_plain_python_on_both_sides_of_every_limit(spark):
+    spoilers = [str.upper, "{}#".format, "{}1234567890".format, "-".format, "a".format, "\nmenu\n".format, "{0}{0}{0}".format]
+    texts = [
+        " ".join(spoil(word) if n < spoiled else word for n, word in enumerate(sentences(spoiled).split()))
+        for spoil in spoilers
+        for spoiled in range(0, 121, 3)
+    ]
+    rows = list(enumerate(texts)) + odd_rows()
+    verdicts = judge_quality(frame(spark, rows)).collect()
+    assert in_any_order(verdicts) == in_any_order((doc_id, is_kept(text)) for doc_id, text in rows)
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_no_prose():
     good = sentences(0)
     junk = {
@@ -98,14 +125,24 @@ def test_the_quality_filter_keeps_rows_unchanged(spark):
     assert drop_low_quality(frame(spark, [])).collect() == []
 
 
-def shingles(text):
+@cache
+def shingles(text, width=5):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
 
 
-def test_contamination_is_exact_containment(spark):
+def expected_leaks(rows, items):
+    for item_id, item in set(items):
+        if own := shingles(item):
+            width = len(min(own)) if len(min(own)) >= 3 else 5
+            for doc_id, text in set(rows):
+                if 5 * (shared := len(own & shingles(text, width))) >= 4 * len(own):
+                    yield doc_id, item_id, len(own), shared, shared / len(own)
+
+
+def test_contamination_is_exact_containment(spark, monkeypatch):
     draw = random.Random(5)
-    items = [(n, prose(f"item {n}", n)) for n in (1, 3, 5, 6, 9, 14, 19, 20, 36, 37, 70, 300)]
+    items = [(n, prose(f"item {n}", n)) for n in (1, 3, 4, 5, 6, 9, 14, 19, 20, 36, 37, 70, 300)]
     items += [items[5], (None, prose("no id", 20)), (1000, None), (1001, "?!"), (1002, "la " * 30)]
     texts = [items[1][1].upper() + "!", "la " * 7, prose("long", 120_000) + " " + items[5][1]]
     for _, item in items[:-3]:
@@ -116,17 +153,28 @@ def test_contamination_is_exact_containment(spark):
         versions += [" ".join(words[: len(words) * percent // 100]) for percent in (50, 80, 85, 90)]
         texts += [f"{prose(draw.random(), draw.randrange(200))} {version}" for version in versions]
     rows = list(enumerate(texts)) + odd_rows() + [(None, items[8][1]), (950, items[8][1]), (950, items[8][1])]
-    sets = {row: shingles(row[1]) for row in rows + items}
-    expected = [
-        (doc[0], item[0], len(sets[item]), shared, shared / len(sets[item]))
-        for doc in set(rows)
-        for item in set(items)
-        if sets[item] and 5 * (shared := len(sets[item] & sets[doc])) >= 4 * len(sets[item])
-    ]
+    expected = list(expected_leaks(rows, items))
+    assert sum(item_id == 4 for _, item_id, *_ in expected) >= 2
+    plans, write = [], corpus._write
+    monkeypatch.setattr(
+        corpus, "_write", lambda rows, *how: plans.append(rows._jdf.queryExecution().toString()) or write(rows, *how)
+    )
     found = find_contamination(frame(spark, rows), spark.createDataFrame(items, BENCHMARK))
     assert in_any_order(found.collect()) == in_any_order(expected)
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+    assert plans and not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_a_large_benchmark_lets_few_of_the_corpus_hashes_into_a_shuffle(spark, monkeypatch):
+    def texts(count, n_words, seed):
+        return spark.range(count).selectExpr("id", f"array_join(transform(sequence(1, {n_words}), n -> hash(id, n, {seed})), ' ')")
+
+    shuffled, sketch = [], decontamination._document_sketches
+    monkeypatch.setattr(
+        decontamination, "_document_sketches", lambda *given: shuffled.append(sketch(*given).count()) or sketch(*given)
+    )
+    benchmark, docs = texts(100_000, 12, 1).toDF("item_id", "text"), texts(500, 400, 2).toDF("doc_id", "text")
+    found = find_contamination(docs.union(benchmark.where("item_id = 777")), benchmark)
+    assert [row[:2] for row in found.collect()] == [(777, 777)] and shuffled[0] < 500 * 400 / 1000
 
 
 def test_contaminated_documents_go_and_the_rest_is_unchanged(spark):

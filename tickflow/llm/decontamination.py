@@ -5,7 +5,11 @@ would miss it. Items are instead partitioned by size, as in LSH Ensemble (Zhu et
 partition gets a bottom-k MinHash sketch whose length follows from its largest size and the threshold. A
 document's sketch is its hashes up to the highest sketch value of the partitions that it is large enough
 to contain. A document that holds enough of an item must hold some of the item's sketch, so the search
-misses nothing. Candidates are verified on the shingles themselves. Everything runs on the JVM.
+misses nothing. Items shorter than a shingle have partitions of their own width.
+
+A Bloom filter of the items' sketches, of bounded size, stops nearly all of a document's hashes in the scan, so
+a large benchmark causes no shuffle of the corpus. Candidates are verified on the shingles themselves.
+Everything runs on the JVM.
 """
 
 from fractions import Fraction
@@ -13,53 +17,63 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.corpus import KEY, key_columns, keyed, store
+from tickflow.llm.corpus import KEY, Keep, key_columns, keyed, scratch, spread_join, store
 from tickflow.session import broadcast_if_few
 
 # Sketch values beyond those that an item may lack; a candidate needs this many hits at least.
 _MARGIN = 2
+# The Bloom filter has a 64-bit word per sketch value, up to 32 MB, and a value sets a few bits of one word.
+_MAX_FILTER_WORDS = 2**22
+_FILTER_PROBES = 4
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 3
+) -> DataFrame:
     """A row for each document that holds at least ``threshold`` of an item's distinct shingles.
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``n_shingles`` (the item's),
     ``n_shared`` and ``containment``. Words are runs of letters and digits in lower case, so changed
-    punctuation hides nothing. A text of fewer than ``width`` words is one shingle, and so matches only a
-    text of just these words. Null and wordless texts match nothing; repeated rows count once.
+    punctuation hides nothing. An item of fewer than ``width`` words is one shingle and is found wherever its
+    words follow each other. Below ``min_words`` that would be chance, and it matches only a text of just these
+    words. Null and wordless texts match nothing; repeated rows count once.
     """
-    return _matches(docs, benchmark, threshold, width).drop(*KEY)
+    return _matches(docs, benchmark, threshold, width, min_words).drop(*KEY)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 3
+) -> DataFrame:
     """``docs`` without those that ``find_contamination`` reports."""
-    leaks = store(_matches(docs, benchmark, threshold, width).select(KEY).distinct())
+    leaks = store(_matches(docs, benchmark, threshold, width, min_words).select(KEY).distinct())
     return keyed(docs).join(broadcast_if_few(leaks), KEY, "anti").select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int, min_words: int) -> DataFrame:
     share = Fraction(str(threshold))
     if not 0 < share <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1.")
-    items = store(_items(benchmark, share, width))
-    sketches = store(_sketches(items, share, width))
-    texts = docs.select(*key_columns(), "doc_id", "text")
-    candidates = store(_candidates(texts, sketches, width))
-    wanted = store(candidates.groupBy(KEY).agg(F.collect_list("item").alias("items")))
-    shingled = (
-        texts.join(broadcast_if_few(wanted.select(KEY)), KEY, "semi")
-        .dropDuplicates(KEY)
-        .join(wanted, KEY)
-        .select(*KEY, "doc_id", "items", _once(_words()).alias("words"))
-        .select(*KEY, "doc_id", "items", _once(_shingles(width)).alias("held"))
-        .select(*KEY, "doc_id", "held", F.explode("items").alias("item"))
-    )
-    verified = shingled.join(items.drop("words"), "item").withColumn(
-        "n_shared", F.size(F.array_intersect("shingles", "held")).cast("long")
-    )
-    containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return verified.where("n_shared >= needed").select(*KEY, "doc_id", "item_id", "n_shingles", "n_shared", containment)
+    with scratch(docs.sparkSession) as keep:
+        items = keep(_items(benchmark, share, width, min_words))
+        texts = docs.select(*key_columns(), "doc_id", "text")
+        candidates = _candidates(texts, keep(_sketches(items, share, width)), width, keep)
+        # Items travel to their documents, so one that has leaked everywhere draws no texts into one task.
+        described = items.select("item", "width", F.struct("item_id", "shingles", "n_shingles", "needed").alias("about"))
+        paired = spread_join(keep(candidates), described, ["item"], by=KEY)
+        wanted = keep(paired.groupBy(*KEY, "width").agg(F.collect_list("about").alias("items")))
+        shingled = (
+            texts.join(broadcast_if_few(wanted.select(KEY)), KEY, "semi")
+            .dropDuplicates(KEY)
+            .join(wanted, KEY)
+            .select(*KEY, "doc_id", "items", "width", _once(_words()).alias("words"))
+            .select(*KEY, "doc_id", "items", _once(_shingles()).alias("held"))
+            .select(*KEY, "doc_id", "held", F.inline("items"))
+        )
+        verified = shingled.withColumn("n_shared", F.size(F.array_intersect("held", "shingles")).cast("long"))
+        containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
+        columns = *KEY, "doc_id", "item_id", "n_shingles", "n_shared", containment
+        return store(verified.where("n_shared >= needed").select(*columns))
 
 
 def _once(value: Column) -> Column:
@@ -71,26 +85,28 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(F.col("text").cast("string")), _NOT_A_WORD), "")
 
 
-def _starts(width: int) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+def _starts() -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))
 
 
-def _shingles(width: int) -> Column:
-    return F.transform(_starts(width), lambda start: F.array_join(F.slice("words", start + 1, width), " "))
+def _shingles() -> Column:
+    return F.transform(_starts(), lambda start: F.array_join(F.slice("words", start + 1, F.col("width")), " "))
 
 
-def _shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
-    """A row with ``hash`` for each shingle, made inside generated code without building the shingle."""
-    parts = [F.get("words", F.col("start") + i) for i in range(width)]
-    return rows.select("*", F.explode(_starts(width)).alias("start")).withColumn("hash", F.xxhash64(*parts))
+def _shingle_hashes(rows: DataFrame, widest: int) -> DataFrame:
+    """A row with ``hash`` for each shingle of a row's ``width``, made in generated code without building it."""
+    parts = [F.when(F.col("width") > i, F.get("words", F.col("start") + i)) for i in range(widest)]
+    return rows.select("*", F.explode(_starts()).alias("start")).withColumn("hash", F.xxhash64("width", *parts))
 
 
-def _items(benchmark: DataFrame, share: Fraction, width: int) -> DataFrame:
-    """Each distinct item with its shingles, how many of them are ``needed``, and its size ``partition``."""
+def _items(benchmark: DataFrame, share: Fraction, width: int, min_words: int) -> DataFrame:
+    """Each distinct item with its shingles, their ``width``, how many are ``needed``, and its size ``partition``."""
     worded = benchmark.select("item_id", "text").distinct().select("item_id", _once(_words()).alias("words"))
+    n_words = F.size("words")
     return (
-        worded.where(F.size("words") > 0)
-        .withColumn("shingles", F.array_distinct(_shingles(width)))
+        worded.where(n_words > 0)
+        .withColumn("width", F.when(n_words.between(min_words, width), n_words).otherwise(width))
+        .withColumn("shingles", F.array_distinct(_shingles()))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
         .withColumn(
             "needed", F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
@@ -104,24 +120,47 @@ def _sketches(items: DataFrame, share: Fraction, width: int) -> DataFrame:
     """The least hashes of each item, and how many ``hits`` among them a containing document must have."""
     largest = F.expr("shiftleft(1L, partition) - 1")
     length = F.floor(largest * (share.denominator - share.numerator) / share.denominator) + _MARGIN
-    hashes = _shingle_hashes(items, width).select("item", "partition", "n_shingles", "needed", "hash").distinct()
     return (
-        hashes.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("hash")))
+        _shingle_hashes(items, width)
+        .select("item", "width", "partition", "n_shingles", "needed", "hash")
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("hash")))
         .where(F.col("rank") <= length)
         .withColumn("hits", F.least(length, F.col("n_shingles")) - (F.col("n_shingles") - F.col("needed")))
-        .select("hash", "item", "hits", "partition", "needed")
+        .select("hash", "item", "hits", "width", "partition", "needed")
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """``doc``, ``tag`` and ``item`` where the sketches meet often enough."""
-    # One row per power of two, so fewer than 64.
-    partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
-    size = F.greatest(F.size("words") - width + 1, F.lit(1))
-    ceilings = [F.when(size >= needed, F.lit(highest).cast("long")) for _, needed, highest in partitions]
+def _may_be_among(sketches: DataFrame) -> Column:
+    """False for nearly every ``hash`` that is not in the stored ``sketches``, and true for all that are."""
+    size = min(max(sketches.count(), 1024), _MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright("hash", 6 * _FILTER_PROBES), size).cast("int")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * probe}) & 63))" for probe in range(_FILTER_PROBES)))
+    blank = sketches.sparkSession.range(size).select(F.col("id").cast("int").alias("word"), F.lit(0).alias("bits"))
+    words = blank.union(sketches.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bloom = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(bloom, word).bitwiseAND(bits) == bits
+
+
+def _document_sketches(texts: DataFrame, sketches: DataFrame, widest: int) -> DataFrame:
+    """The key and ``hash`` of the shingles that may be in the sketch of an item that their document could contain."""
+    # One row per short width and per power of two.
+    partitions = sketches.groupBy("width", "partition").agg(F.min("needed"), F.max("hash")).collect()
+    widths = F.array(*map(F.lit, sorted({row.width for row in partitions}))).cast("array<int>")
+    size = F.greatest(F.size("words") - F.col("width") + 1, F.lit(1))
+    ceilings = [
+        F.when((F.col("width") == width) & (size >= needed), F.lit(highest).cast("long"))
+        for width, _, needed, highest in partitions
+    ]
     ceiling = F.array_max(F.array(F.lit(None).cast("long"), *ceilings))
     worded = texts.select(*KEY, _once(_words()).alias("words")).where(F.size("words") > 0)
-    sketched = _shingle_hashes(worded.withColumn("ceiling", ceiling), width).where("hash <= ceiling")
-    met = sketched.select(*KEY, "hash").join(broadcast_if_few(sketches.select("hash", "item", "hits")), "hash")
+    hashed = _shingle_hashes(worded.withColumn("width", F.explode(widths)).withColumn("ceiling", ceiling), widest)
+    hashed = hashed.select(*KEY, "ceiling", _once(F.col("hash")).alias("hash"))
+    return hashed.where((F.col("hash") <= F.col("ceiling")) & _may_be_among(sketches)).drop("ceiling").distinct()
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, widest: int, keep: Keep) -> DataFrame:
+    """The key and ``item`` where the sketches meet often enough."""
+    met = spread_join(keep(_document_sketches(texts, sketches, widest)), sketches, ["hash"], by=KEY)
     counted = met.groupBy(*KEY, "item", "hits").agg(F.count("*").alias("n_hits"))
     return counted.where("n_hits >= hits").select(*KEY, "item")

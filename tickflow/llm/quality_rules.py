@@ -122,7 +122,8 @@ BASE_RULES = (
     Rule("too_short", lambda text: text.n_words < 50),
     Rule("repetitive", lambda text: 100 * text.n_repeat_words > 50 * text.n_words),
 )
-# Mostly the limits of Rae et al. (2021), appendix A. None depends on a language's stop words.
+# Mostly the limits of Rae et al. (2021), appendix A. None depends on a language's stop words, but
+# too_short and odd_word_length need spaces between words: leave them out for Chinese, Japanese or Thai.
 RULES = (
     *BASE_RULES,
     Rule("odd_word_length", lambda text: (text.word_chars < 3 * text.n_words) | (text.word_chars > 10 * text.n_words)),
