@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpora import frame, in_any_order, odd_rows, place, prose, with_clashing_columns, words_of
-from tickflow.llm import simple8b
+from tickflow.llm import sentence_pieces, simple8b
 from tickflow.llm.corpus import tokenizer_file
 from tickflow.llm.jobs import PIECE_MODEL, WORD_TOKENIZER
 from tickflow.llm.sentence_pieces import decode_documents, encode_documents
@@ -32,18 +32,33 @@ def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize("table_size", [0, 1000])
-def test_pieces_are_those_of_the_library(spark, table_size):
+@pytest.mark.parametrize("batch_bytes", [500, 2**20])
+def test_pieces_are_those_of_the_library(spark, batch_bytes):
     path, rows = tokenizer_file(PIECE_MODEL), mixed_rows()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [library.encode(text or "", add_bos=True, add_eos=True) for _, text in rows]
     expected = [(row[0], len(own), as_bytes(own), library.decode(own)) for row, own in zip(rows, ids)]
-    encoded = encode_documents(frame(spark, rows), path, decode=True, table_size=table_size).cache()
+    encoded = encode_documents(frame(spark, rows), path, decode=True, batch_bytes=batch_bytes).cache()
     assert in_any_order((*row[:2], bytes(row.ids), row.decoded) for row in encoded.collect()) == in_any_order(expected)
     assert decode_documents(encoded, path).where("text != decoded").isEmpty()
     encoded.unpersist()
 
 
+def test_each_distinct_chunk_is_segmented_once_in_the_whole_corpus(spark, tmp_path, monkeypatch):
+    log, segment = tmp_path / "segmented", sentence_pieces._segment
+
+    def noting(chunks, processor):
+        with log.open("ab", buffering=0) as notes:
+            notes.write(b"".join(chunks.to_pylist()))
+        return segment(chunks, processor)
+
+    monkeypatch.setattr(sentence_pieces, "_segment", noting)
+    rows = [(seed, f"{prose(seed, 100, vocabulary=900)} {'long' * 50}") for seed in range(60)]
+    encoded = encode_documents(frame(spark, rows), tokenizer_file(PIECE_MODEL), batch_bytes=3000)
+    assert len(encoded.collect()) == len(rows)
+    assert sorted(log.read_text().split()) == sorted({word for _, text in rows for word in text.split()})
+
+
 def test_null_ids_decode_to_nothing(spark):
     assert decode_documents(
         spark.createDataFrame([(None,)], "ids binary"), tokenizer_file(PIECE_MODEL)
@@ -128,3 +143,6 @@ def test_empty_tables_and_clashing_columns(spark, tmp_path):
     encoded, counted = encode_documents(docs, path).first(), count_tokens(docs, ["a"]).first()
     assert (encoded.n_tokens, len(encoded.ids), encoded["a.b`c"]) == (4, 16, "extra a.b`c")
     assert (counted.n_words, counted.n_unknown, counted.ids) == (2, 1, "extra ids")
+    assert decode_documents(encode_documents(empty, path), path).collect() == []
+    decoded = decode_documents(encode_documents(docs, path).selectExpr("*", "1 AS text"), path).first()
+    assert (decoded.text, decoded["row"], decoded.input_0) == ("a b", "extra row", "extra input_0")

@@ -2,13 +2,18 @@
 
 SentencePiece writes a marker for each space and before the text. If no piece has a marker after another
 character, no piece crosses from a word into the next markers, and a text's ids are those of its *chunks*
-(markers and the word after them) laid end to end. Spark finds the chunks that recur across the corpus and
-segments each once. Tasks segment the remaining ones once per batch and join all ids back by position.
+(markers and the word after them) laid end to end.
+
+1. Each batch of documents is stored as its distinct chunks and, by position, places among them.
+2. These chunks are shuffled by their hash, a frequent one only once per batch. A bucket is one part of the table
+   of all distinct chunks: it segments each once, and answers each batch in the order of its question.
+3. The answers are joined to the stored batches, which don't move, and the ids are laid out by position.
 """
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate, chain, takewhile
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,43 +21,73 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tickflow.llm.arrays import Texts, distinct_values, look_up, offsets_of, run_offsets, slices
-from tickflow.llm.corpus import named, other_columns, scratch, text_bytes, with_results
+from tickflow.llm.arrays import (
+    SLICE_BYTES,
+    Spans,
+    Texts,
+    changes,
+    distinct_values,
+    look_up,
+    offsets_of,
+    one_list,
+    portions,
+    run_offsets,
+    single_rows,
+    slices,
+)
+from tickflow.llm.blocks import bucket_count
+from tickflow.llm.corpus import named, other_columns, store, text_bytes, with_results
+from tickflow.llm.hashing import scale, word_hashes
+from tickflow.session import with_settings
 
 MARKER = "▁"
-_MAX_TABLE_CHUNK_BYTES = 32
 _BATCH_BYTES = 12 * 1024 * 1024
+_BYTES_PER_CHUNK = 12
 _CALL_SIZE = 20_000
 _PROBE = "  A  ｂ\tﬁ\n ë\x01  c "
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str | os.PathLike, decode: bool = False, table_size: int = 300_000
+    docs: DataFrame, model_path: str | os.PathLike, decode: bool = False, batch_bytes: int = _BATCH_BYTES
 ) -> DataFrame:
     """``docs`` with ``text`` replaced by ``n_tokens`` and ``ids``, and with ``decode`` also by ``decoded``.
 
     ``ids`` are the library's ids between its begin and end ids, as little-endian unsigned 32-bit
-    integers. A null or empty text has just these two, and repeated rows are encoded alike. At most
-    ``table_size`` chunks of up to 32 bytes are broadcast; that changes only the work. A model that
-    normalizes text, or whose pieces cross markers, is refused.
+    integers. A null or empty text has just these two, and repeated rows are encoded alike. A task holds
+    ``batch_bytes`` of text, or one longer text. A model that normalizes text, or whose pieces cross
+    markers, is refused.
     """
-    model = Path(model_path).read_bytes()
+    spark, model = docs.sparkSession, Path(model_path).read_bytes()
     _check_chunks_are_independent(_load(model))
-    table = docs.sparkSession.sparkContext.broadcast(_recurring_chunks(docs, model, table_size))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-        processor = _load(model)
-        for large, _ in slices(batches, _BATCH_BYTES):
-            parts = [(part, *_chunks(texts)) for part, texts in slices([large])]
-            chunks, places = distinct_values([chunks for _, chunks, _ in parts])
-            chunk_ids = _ids_of(chunks, table.value, processor)
-            for (part, _, offsets), at in zip(parts, places):
-                ids = _enclosed(look_up(chunk_ids, at, offsets), processor)
-                yield part, [np.diff(ids.offsets) // 4, ids.arrow(), *([_decoded(ids, processor)] if decode else [])]
-
-    return with_results(docs, [text_bytes()], encode, "n_tokens long, ids binary" + ", decoded string" * decode)
+    results = StructType.fromDDL("n_tokens long, ids binary" + ", decoded string" * decode)
+    others = other_columns(docs, ["text", *results.names])
+    given = docs.select(text_bytes(), *[named(name).alias(f"kept_{i}") for i, name in enumerate(others)])
+    row = StructType.fromDDL("n_chunks long").fields + given.schema.fields[1:]
+    layout = StructType.fromDDL("chunks binary, n_bytes long, places binary").add("rows", ArrayType(StructType(row)))
+    with with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}):
+        split = given.mapInArrow(_split, layout.toNullable()).withColumn("batch", F.monotonically_increasing_id())
+        batches = store(split, bucket_by="batch")
+
+    def answer(questions: pa.Table) -> pa.Table:
+        chunks, places = distinct_values([_unpacked(block).arrow() for block in questions["chunks"]])
+        ids = _segment(chunks, _load(model))
+        return questions.drop_columns("chunks").append_column("ids", [[_packed(ids.take(own)) for own in places]])
+
+    buckets = bucket_count(spark, (batches.agg(F.sum("n_bytes")).first()[0] or 0) / _BYTES_PER_CHUNK)
+    answers = (
+        batches.select("batch", "chunks")
+        .mapInArrow(partial(_questions, buckets), "batch long, bucket long, chunks binary")
+        .repartition(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(answer, "batch long, bucket long, ids binary")
+        .groupBy("batch")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("answers"))
+    )
+    schema = StructType([*docs.select(*map(named, others)).schema.fields, *results.fields]).toNullable()
+    return batches.join(answers, "batch", "left").mapInArrow(partial(_lay_out, model, buckets, schema.names, decode), schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | os.PathLike) -> DataFrame:
@@ -104,38 +139,61 @@ def _segment(chunks: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
     return pa.concat_arrays(found)
 
 
-def _recurring_chunks(docs: DataFrame, model: bytes, table_size: int) -> pa.Table:
-    """``chunk`` and ``ids`` of the short chunks that the most batches hold, at least two."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for large, _ in slices(batches, _BATCH_BYTES):
-            chunks, _ = distinct_values([_chunks(texts)[0] for _, texts in slices([large])])
-            yield pa.record_batch(
-                {"chunk": chunks.filter(pc.less_equal(pc.binary_length(chunks), _MAX_TABLE_CHUNK_BYTES))}
-            )
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _load(model)
-        for batch in batches:
-            yield batch.append_column("ids", _segment(batch["chunk"], processor))
-
-    seen = docs.select(text_bytes()).mapInArrow(distinct, "chunk binary")
-    with scratch(docs.sparkSession) as keep:
-        # Levels of eight per doubling, so the histogram has at most 512 rows.
-        counted = seen.groupBy("chunk").count().where("count > 1")
-        levels = keep(counted.select("chunk", F.floor(8 * F.log2("count")).alias("level")))
-        histogram = sorted(levels.groupBy("level").count().collect(), reverse=True)
-        fitting = list(takewhile(lambda total: total <= table_size, accumulate(count for _, count in histogram)))
-        chosen = levels.where(F.col("level").isin([level for level, _ in histogram[: len(fitting)]]))
-        return chosen.select("chunk").mapInArrow(segment, "chunk binary, ids binary").toArrow().combine_chunks()
-
-
-def _ids_of(chunks: pa.Array, table: pa.Table, processor: SentencePieceProcessor) -> Texts:
-    """The ids of distinct chunks: from the table, or else segmented here."""
-    listed = pc.index_in(chunks, table["chunk"])
-    missing = listed.is_null().to_numpy(False)
-    places = np.where(missing, table.num_rows + np.cumsum(missing) - 1, listed.fill_null(0).to_numpy())
-    return Texts.of(pa.concat_arrays([*table["ids"].chunks, _segment(chunks.filter(missing), processor)]).take(places))
+def _packed(values: pa.Array) -> bytes:
+    """Byte strings as one block. Spark's own compression of a shuffle would leave it nearly twice as large."""
+    texts = Texts.of(values)
+    plain = np.diff(texts.offsets).astype("<u4").tobytes() + texts.data.tobytes()
+    return np.array([len(values), len(plain)], "<u4").tobytes() + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpacked(block: pa.BinaryScalar) -> Texts:
+    count, size = np.frombuffer(block.as_buffer(), "<u4", 2).tolist()
+    plain = np.frombuffer(pa.decompress(block.as_buffer()[8:], size, "zstd"), np.uint8)
+    return Texts(plain[4 * count :], offsets_of(plain[: 4 * count].view("<u4")))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        parts = [_chunks(texts) for _, texts in slices([batch])]
+        chunks, places = distinct_values([own for own, _ in parts])
+        counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        rows = pa.StructArray.from_arrays([counts, *batch.columns[1:]], ["n_chunks", *batch.schema.names[1:]])
+        columns = {"chunks": _packed(chunks), "n_bytes": chunks.nbytes, "places": np.concatenate(places).tobytes()}
+        yield pa.record_batch({name: [value] for name, value in columns.items()} | {"rows": one_list(rows)})
+
+
+def _by_bucket(chunks: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a batch asks for its chunks, and their buckets in that order."""
+    numbers = scale(word_hashes(chunks, Spans(chunks.offsets[:-1], chunks.offsets[1:], chunks.offsets)), buckets)
+    order = np.argsort(numbers, kind="stable")
+    return order, numbers[order]
+
+
+def _questions(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in single_rows(batches):
+        chunks = _unpacked(row["chunks"][0])
+        order, numbers = _by_bucket(chunks, buckets)
+        bounds, ordered = run_offsets(changes(numbers)), chunks.arrow().take(order)
+        blocks = pa.array([_packed(ordered[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+        asking = np.full(len(blocks), row["batch"][0].as_py())
+        yield pa.record_batch({"batch": asking, "bucket": numbers[bounds[:-1]], "chunks": blocks})
+
+
+def _lay_out(
+    model: bytes, buckets: int, names: list[str], decode: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    processor = _load(model)
+    for row in single_rows(batches):
+        answers = [pa.array([], pa.binary()), *(_unpacked(block).arrow() for block in row["answers"].flatten())]
+        order, _ = _by_bucket(_unpacked(row["chunks"][0]), buckets)
+        table = Texts.of(pa.concat_arrays(answers).take(np.argsort(order)))
+        counts, *others = row["rows"].flatten().flatten()
+        places, offsets = np.frombuffer(row["places"][0].as_buffer(), np.int32), offsets_of(counts.to_numpy())
+        for start, stop in portions(offsets, SLICE_BYTES // _BYTES_PER_CHUNK):
+            own = offsets[start : stop + 1]
+            ids = _enclosed(look_up(table, places[own[0] : own[-1]], own - own[0]), processor)
+            results = [np.diff(ids.offsets) // 4, ids.arrow(), *([_decoded(ids, processor)] if decode else [])]
+            yield pa.RecordBatch.from_arrays([*(column[start:stop] for column in others), *results], names)
 
 
 def _enclosed(ids: Texts, processor: SentencePieceProcessor) -> Texts:
