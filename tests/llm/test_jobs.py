@@ -6,16 +6,20 @@ from itertools import accumulate
 
 import pytest
 import sentencepiece
+import xxhash
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import in_any_order
-from tests.llm.test_filters import counts_of
+from tests.llm.corpora import in_any_order, words_of
+from tests.llm.test_filters import counts_of, expected_leaks, is_kept
 from tests.llm.test_jaccard_join import expected_groups
+from tests.llm.test_main_text import sample_article
 from tests.llm.test_repeats import expected_bytes, expected_words
-from tests.llm.test_tokens import as_bytes
+from tests.llm.test_sharding import one_jump_at_a_time
+from tests.llm.test_tokens import as_bytes, library_word_pieces
 from tests.support import data_dir
 from tickflow.llm import jobs
 from tickflow.llm.corpus import read_table, tokenizer_file
+from tickflow.llm.token_counts import word_pieces_of
 
 
 @pytest.fixture(scope="module")
@@ -64,9 +68,9 @@ def test_sentence_pieces(spark, rows):
 def test_quality_verdicts(spark, rows):
     verdicts = result_of(jobs.quality_verdicts, spark)
     assert [row[:6] for row in verdicts] == in_any_order((doc_id, *counts_of(text)) for doc_id, text in rows)
-    for _, n_words, *_, n_repeat_words, base_failed, kept in verdicts:
+    for doc_id, n_words, *_, n_repeat_words, base_failed, kept in verdicts:
         assert base_failed == (n_words < 50 or 2 * n_repeat_words > n_words)
-        assert not (base_failed and kept)
+        assert not (base_failed and kept) and kept == is_kept(dict(rows)[doc_id])
 
 
 def test_shards(spark, rows):
@@ -76,3 +80,25 @@ def test_shards(spark, rows):
     slots = {(shard, slot) for *_, shard, slot, _ in placed}
     assert len(slots) == len(rows) and all(slot == 0 or (shard, slot - 1) in slots for shard, slot in slots)
     assert all(0 <= shard < 40 and grown in (shard, 40) for *_, shard, _, grown in placed)
+    for doc_id, *_, shard, _, grown in placed:
+        key = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+        assert (shard, grown) == (one_jump_at_a_time(key, 40), one_jump_at_a_time(key, 41))
+
+
+def test_page_texts(spark):
+    pages = read_table(spark, data_dir("sf0.001"), "pages").collect()
+    expected = [(page.page_id, page.url, text := sample_article(page.html), len(text)) for page in pages]
+    assert result_of(jobs.page_texts, spark) == in_any_order(expected)
+
+
+def test_benchmark_leaks(spark, rows):
+    items = map(tuple, read_table(spark, data_dir("sf0.001"), "benchmark").collect())
+    expected = in_any_order(expected_leaks(rows, items))
+    assert expected and result_of(jobs.benchmark_leaks, spark) == expected
+
+
+def test_word_piece_counts(spark, rows):
+    library = library_word_pieces(word_pieces_of(tokenizer_file(jobs.PIECE_MODEL)))
+    ids = [[token.id for word in words_of(text) for token in library.tokenize(word)] for _, text in rows]
+    expected = [(doc_id, len(words_of(text)), len(own), own.count(0)) for (doc_id, text), own in zip(rows, ids)]
+    assert result_of(jobs.word_piece_counts, spark) == in_any_order(expected)

@@ -33,7 +33,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     write_benchmark(spark, tmp_path, "five words that are absent")
-    docs = store(with_clashing_columns(frame(spark, [(doc_id, text and text[:5000]) for doc_id, text in odd_rows()])))
+    docs = store(with_clashing_columns(frame(spark, odd_rows())))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, str(tmp_path))
         assert result.dtypes == docs.dtypes

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tickflow.llm.corpus import named, other_columns, store
 from tickflow.session import broadcast_if_few
@@ -72,5 +73,10 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", ties: tup
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
-    """Write ``rows`` as Parquet into a new folder with one ``shard=N`` folder per shard that has rows."""
-    assign_shards(rows, n_shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write ``rows`` as Parquet into a new folder with one ``shard=N`` folder per shard that has rows.
+
+    Rows with equal keys take their slots in the order of a hash of their plain columns.
+    """
+    plain = [named(item.name) for item in rows.schema if isinstance(item.dataType, AtomicType)]
+    placed = assign_shards(rows.withColumn("slot", F.xxhash64(named(key), *plain)), n_shards, key, ties=("slot",))
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
