@@ -1,54 +1,50 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before has kept. All but the
-last return the columns of their input.
+last return the columns of their input, whatever their names. Every stage reads texts whole, however long,
+and makes an empty table of an empty one. Earlier means a smaller ``doc_id``; null ids come last, and tied
+ones go by the digest of their text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickflow.llm.corpus import named, read_table, store, tokenizer_file
+from tickflow.llm.corpus import read_table, scratch, store, tokenizer_file
 from tickflow.llm.decontamination import drop_contaminated
 from tickflow.llm.jaccard_join import drop_near_duplicates
 from tickflow.llm.jobs import PIECE_MODEL
 from tickflow.llm.quality_rules import drop_low_quality
 from tickflow.llm.sentence_pieces import encode_documents
-from tickflow.llm.word_dedup import remove_repeated_words
+from tickflow.llm.word_dedup import cut_repeated_words
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty ones among them."""
+    """Drop the documents that a quality rule rejects, null and empty ones among them; repeats fare alike."""
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of exact and near copies, and of repeated rows, keep the first. Texts without words all stay."""
+    """Of exact and near copies, and of repeated rows, keep the first. Null and wordless texts stay, once."""
     return drop_near_duplicates(docs, threshold=0.8, width=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier, and drop a document that loses all its words.
 
-    ``n_chars`` follows the new text. A document that loses nothing stays as it is, a null text too.
+    A null or empty text stays as it is, and a repeated row is no copy of itself.
     """
-    others = [named(name) for name in docs.columns if name != "text"]
-    boxed = docs.select("doc_id", "text", F.isnull("text").alias("no_text"), F.struct(*others).alias("others"))
-    cut = remove_repeated_words(boxed, window=20).where("n_removed = 0 OR n_removed < n_words")
-    columns = {name: F.col("others").getField(name) for name in docs.columns}
-    columns["text"] = F.when(~F.col("no_text"), F.col("kept"))
-    if "n_chars" in columns:
-        length = F.length("kept").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
-    return cut.select([column.alias(name) for name, column in columns.items()])
+    return cut_repeated_words(docs, window=20)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Texts without words all stay."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Wordless ones stay; repeats fare alike."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), threshold=0.8, width=5)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids and by what they decode to; a null text is an empty one."""
+    """Replace each text by its SentencePiece ids and by what they decode to, as well as columns of those names.
+
+    A null text is an empty one, and repeated rows are encoded alike.
+    """
     return encode_documents(docs, tokenizer_file(PIECE_MODEL), decode=True)
 
 
@@ -62,8 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each one's result in the shared folder."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
-    return docs
+    """Apply all stages to the ``documents`` table. Each one's result is stored until the next one's is."""
+    docs, earlier = read_table(spark, data_dir, "documents"), []
+    with scratch(spark) as keep:
+        for _, stage in STAGES[:-1]:
+            docs = keep(stage(spark, docs, data_dir))
+            keep.release(*earlier)
+            earlier = [docs]
+        return store(STAGES[-1][1](spark, docs, data_dir))
