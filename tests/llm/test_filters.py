@@ -56,7 +56,8 @@ def test_counts_are_those_of_plain_python(spark):
 
 
 def test_verdicts_are_those_of_plain_python_on_both_sides_of_every_limit(spark):
-    spoilers = [str.upper, "{}#".format, "{}1234567890".format, "-".format, "a".format, "\nmenu\n".format, "{0}{0}{0}".format]
+    spoilers = [str.upper, "{}#".format, "{}1234567890".format, "-".format, "a".format]
+    spoilers += ["\nmenu\n".format, "{0}{0}{0}".format]
     texts = [
         " ".join(spoil(word) if n < spoiled else word for n, word in enumerate(sentences(spoiled).split()))
         for spoil in spoilers
@@ -166,7 +167,8 @@ def test_contamination_is_exact_containment(spark, monkeypatch):
 
 def test_a_large_benchmark_lets_few_of_the_corpus_hashes_into_a_shuffle(spark, monkeypatch):
     def texts(count, n_words, seed):
-        return spark.range(count).selectExpr("id", f"array_join(transform(sequence(1, {n_words}), n -> hash(id, n, {seed})), ' ')")
+        words = f"transform(sequence(1, {n_words}), n -> hash(id, n, {seed}))"
+        return spark.range(count).selectExpr("id", f"array_join({words}, ' ')")
 
     shuffled, sketch = [], decontamination._document_sketches
     monkeypatch.setattr(

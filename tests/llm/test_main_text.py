@@ -79,7 +79,7 @@ def test_weights_of_one_layout_serve_others(sample_weights, page):
     [
         ('<p>closed at <span class="share-price">12.50</span> <b class=share>up</b>', ["closed at 12.50 up"]),
         ('<h2 id="social-security">Pensions</h2><h2 id=navigation>At sea</h2>', ["Pensions", "At sea"]),
-        ('<section id="related-work"><h2>Related work</h2><p>Others tried.</section>', ["Related work", "Others tried."]),
+        ('<section id="related-work"><h2>Related work</h2><p>None.</section>', ["Related work", "None."]),
         ("<ul><li>one</li><li><a href=/>two</a></li></ul>", ["one", "two"]),
         ("<div><table><tbody><tr><td>1</td><td>2</td></tr></tbody></table></div>", ["1", "2"]),
         ("<div class=related-posts><p>Read on</div><div class=shareButtons>Share</div><p>End", ["End"]),

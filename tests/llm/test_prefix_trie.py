@@ -60,7 +60,8 @@ def test_nodes_are_those_of_all_prefixes_however_the_shards_fall(spark, shard_tu
 def test_odd_rows_have_a_defined_place(spark):
     long = prose("long", 120_000)
     rows = [(1, None, None, None), (1, 0, "user", long), (2, -1, "", ""), (2, 5, "user", long), (2, 5, "user", long)]
-    rows += [(3, 0, "user", "x"), (3, 0, "user", "y 🙂"), (4, 0, "user", "y 🙂"), (4, 0, "user", "x"), (None, 0, "a", "b")]
+    rows += [(3, 0, "user", "x"), (3, 0, "user", "y 🙂"), (4, 0, "user", "y 🙂"), (4, 0, "user", "x")]
+    rows += [(None, 0, "user", "of no conversation")]
     tied = sorted(["x", "y 🙂"], key=lambda text: hashlib.sha256(f"4:user{text}".encode()).digest())
     conversations = {n: (("", ""), *[("user", long)] * n) for n in (1, 2)}
     conversations |= dict.fromkeys((3, 4), tuple(("user", text) for text in tied))

@@ -57,7 +57,8 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch, distance, cell_size):
             values.append(values[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
     # These have the same count in every segment, so no grid parts them.
     values += [0xAAAAAAAAAAAAAAAA ^ sum(3 << 8 * n for n in range(8) if draw.random() < 0.5) for _ in range(40)]
-    monkeypatch.setattr(simhash, "with_fingerprints", lambda docs, _: docs.selectExpr("doc_id", "bigint(text) fingerprint"))
+    given = "doc_id", "bigint(text) AS fingerprint"
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda docs, _: docs.selectExpr(*given))
     docs = frame(spark, [(i, str(signed(bits))) for i, bits in enumerate(values)])
     found = simhash_groups(docs, distance, cell_size=cell_size).collect()
     assert in_any_order(found) == in_any_order(expected_groups(list(enumerate(values)), distance))

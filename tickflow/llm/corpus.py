@@ -47,7 +47,8 @@ def key_columns() -> list[Column]:
     ``tag`` and ``seal`` are the first 124 bits of the text's SHA-256, after a bit that marks a null id.
     """
     digest, doc_id = F.sha2(text_bytes(), 256), F.col("doc_id").cast("long")
-    tag, seal = (F.ifnull(F.conv(digest.substr(*digits), 16, -10).cast("long"), F.lit(0)) for digits in ((1, 15), (16, 16)))
+    halves = digest.substr(1, 15), digest.substr(16, 16)
+    tag, seal = (F.ifnull(F.conv(digits, 16, -10).cast("long"), F.lit(0)) for digits in halves)
     tag += F.shiftleft(doc_id.isNull().cast("long"), 60)
     return [F.ifnull(doc_id, F.lit(LAST_ID)).alias("doc"), tag.alias("tag"), seal.alias("seal")]
 

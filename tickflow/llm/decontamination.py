@@ -59,8 +59,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int
         texts = docs.select(*key_columns(), "doc_id", "text")
         candidates = _candidates(texts, keep(_sketches(items, share, width)), width, keep)
         # Items travel to their documents, so one that has leaked everywhere draws no texts into one task.
-        described = items.select("item", "width", F.struct("item_id", "shingles", "n_shingles", "needed").alias("about"))
-        paired = spread_join(keep(candidates), described, ["item"], by=KEY)
+        about = F.struct("item_id", "shingles", "n_shingles", "needed").alias("about")
+        paired = spread_join(keep(candidates), items.select("item", "width", about), ["item"], by=KEY)
         wanted = keep(paired.groupBy(*KEY, "width").agg(F.collect_list("about").alias("items")))
         shingled = (
             texts.join(broadcast_if_few(wanted.select(KEY)), KEY, "semi")
@@ -135,7 +135,7 @@ def _may_be_among(sketches: DataFrame) -> Column:
     """False for nearly every ``hash`` that is not in the stored ``sketches``, and true for all that are."""
     size = min(max(sketches.count(), 1024), _MAX_FILTER_WORDS)
     word = F.pmod(F.shiftright("hash", 6 * _FILTER_PROBES), size).cast("int")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * probe}) & 63))" for probe in range(_FILTER_PROBES)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {6 * n}) & 63))" for n in range(_FILTER_PROBES)))
     blank = sketches.sparkSession.range(size).select(F.col("id").cast("int").alias("word"), F.lit(0).alias("bits"))
     words = blank.union(sketches.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bloom = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()

@@ -207,7 +207,7 @@ def _windows(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[np
 
 
 def _dictionary(rows: DataFrame, parse: Parse, passage_bytes: int, buckets: int) -> DataFrame:
-    """The spans to compare: each ``rival`` under its anchor, and each passage with its source under one of their own."""
+    """The spans to compare: each ``rival`` under its anchor, and each passage and its source under their own."""
 
     def by_place(records: np.ndarray) -> np.ndarray:
         return combine(mix(records["doc"] ^ records["seal"]), records["start"] // passage_bytes)

@@ -87,7 +87,8 @@ def encode_documents(
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("answers"))
     )
     schema = StructType([*docs.select(*map(named, others)).schema.fields, *results.fields]).toNullable()
-    return batches.join(answers, "batch", "left").mapInArrow(partial(_lay_out, model, buckets, schema.names, decode), schema)
+    lay_out = partial(_lay_out, model, buckets, schema.names, decode)
+    return batches.join(answers, "batch", "left").mapInArrow(lay_out, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | os.PathLike) -> DataFrame:

@@ -173,7 +173,11 @@ class RecompressionMatcher(Matcher):
             names = per_bucket(rows.mapInArrow(partial(self._formed, buckets), BLOCKS), _FORMED, _name_shared, BLOCKS)
             replies = keep(names).groupBy("bucket").agg(F.collect_list("block")).toDF("batch", f"round_{number}")
             rows = rows.join(replies, "batch", "left")
-        return rows, lambda batches: (found for _, own, docs in self._batches(batches) for found in phrases(own, [docs]))
+        return rows, self._phrases
+
+    def _phrases(self, rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, own, docs in self._batches(rows):
+            yield from phrases(own, [docs])
 
     def _batches(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, "RecompressionMatcher", pa.RecordBatch]]:
         """Each stored batch's number, a matcher with its names so far, and its documents."""
