@@ -150,7 +150,8 @@ def test_thin_series_are_hashed_on_their_calendars_and_only_irregular_ones_meet_
     kinds += [("weekly", "daily"), ("weekly", "twice"), ("third", "twice"), ("odd", "daily")]
     series = {}
     for n in range(140):
-        common, listed = draw.normal(0, 0.01, len(days)), (days >= draw.integers(300)) & (days < draw.integers(950, 1300))
+        common = draw.normal(0, 0.01, len(days))
+        listed = (days >= draw.integers(300)) & (days < draw.integers(950, 1300))
         for side, kind in zip("ab", kinds[n % len(kinds)]):
             trades = schedules.get(kind, draw.random(len(days)) < 0.4) & listed & (draw.random(len(days)) > 0.04)
             series[f"{n:03}{side}-{kind}"] = np.where(trades, common + draw.normal(0, 0.0047, len(days)), np.nan)

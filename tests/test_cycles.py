@@ -36,8 +36,8 @@ def closes(first, n, seed=0):
 
 
 def daily_files(ingest_date, **series):
-    stamp = ingest_date.replace("-", "")
-    return {f"stocks/ingest_date={ingest_date}/{name}_{stamp}_080000.json": daily_document(series[name]) for name in series}
+    folder, stamp = f"stocks/ingest_date={ingest_date}", ingest_date.replace("-", "")
+    return {f"{folder}/{symbol}_{stamp}_080000.json": daily_document(own) for symbol, own in series.items()}
 
 
 def take_in(lake, files, feed=STOCKS):
@@ -110,8 +110,8 @@ def test_an_interrupted_refresh_is_completed_by_the_next(lake, monkeypatch):
 
 
 def test_a_withdrawal_parses_and_rewrites_only_what_belongs_to_its_symbols(lake):
-    bad = daily_files("2026-01-05", A={"2025-01-02": "500", "2025-12-01": "1", "2025-12-02": "0"}, X={"2019-01-02": "1"})
-    take_in(lake, daily_files("2026-01-02", **HISTORIES) | bad)
+    bad = {"A": {"2025-01-02": "500", "2025-12-01": "1", "2025-12-02": "0"}, "X": {"2019-01-02": "1"}}
+    take_in(lake, daily_files("2026-01-02", **HISTORIES) | daily_files("2026-01-05", **bad))
     before, buckets = stored_files(lake.root), {f"symbol_bucket={bucket_of(lake, symbol)}" for symbol in "AX"}
 
     refresh.withdraw_daily_files(lake, day("2026-01-05"), NOW, [parsing_only("A", "X")])
@@ -143,7 +143,7 @@ def test_cycles_serve_every_mode_to_sql_without_listing_a_table_again(spark, lak
     assert all(spark.table(name).isEmpty() for name in CYCLE_TABLES)
     monkeypatch.setattr(Catalog, "recoverPartitions", None)
 
-    write_files(lake.landing, {"batch/A_20260310_080000.csv": "date,close,volume\n2026-02-27,20,7", "stocks/notes": "x"})
+    write_files(lake.landing, {"batch/A_20260310_080000.csv": "date,close,volume\n2026-02-27,20,7", "stocks/stray": ""})
     arrive(1, 3)
     cycle(1)
     write_files(lake.landing, daily_files("2026-03-01", A={"2026-02-27": "10", "2026-03-03": "11"}))

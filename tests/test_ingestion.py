@@ -12,7 +12,7 @@ from tickflow import schemas
 from tickflow.operators import replies
 from tickflow.plans import ingest
 from tickflow.sources import service
-from tickflow.sources.landing import landing_inventory
+from tickflow.sources.landing import landing_inventory, read_files
 from tickflow.sources.service import DAILY_ENDPOINT, QUOTE_ENDPOINT
 from tickflow.streaming.bronze import load_landed_replies
 
@@ -173,7 +173,7 @@ def test_daily_files_are_loaded_once_however_late_they_appear(spark, lake):
     ingest.load_daily_files(lake)
     before = stored_files(lake["bronze.stocks"].path)
     write_files(lake.landing, late)
-    ingest.load_daily_files(lake)
+    ingest.load_daily_files(lake, dates_at_once=1)
     ingest.load_daily_files(lake)
 
     assert before.items() <= stored_files(lake["bronze.stocks"].path).items()
@@ -181,6 +181,16 @@ def test_daily_files_are_loaded_once_however_late_they_appear(spark, lake):
     assert_rows(lake["bronze.stocks"].read(), expected, "source_file payload symbol")
 
 
+def test_sparks_own_source_reads_the_chosen_files_and_opens_no_other(spark, tmp_path):
+    root = str(tmp_path / "landing [1]")
+    write_files(root, {f"batch/{name}.csv": name for name in ("A", "B*", "C", "_D", "E:F")})
+    files = read_files(spark, root, ["batch", "absent"], lambda listing: listing.where("path RLIKE '[BDE]'"))
+    for name in "AC":
+        Path(root, f"batch/{name}.csv").unlink()
+    assert_rows(files, [("B*",), ("E:F",), ("_D",)], "content")
+    assert any(path.endswith("B*.csv") for path in files.inputFiles())
+
+
 def test_history_files_are_loaded_once_under_their_own_headers(spark, lake):
     write_files(lake.landing, {"batch/A_20260429_101500.csv": "last,timestamp\n5,2024-01-02\n5,2024-01-02\n6\n"})
     for _ in range(2):

@@ -82,7 +82,7 @@ def test_a_turn_that_spark_runs_again_stops_at_the_limit(spark, lake, tmp_path):
     [turn] = quota.turns(frame(spark, schemas.WATCHLIST, [(n, n % 2, "A") for n in range(6)]), "entry_id")
     replies = fetch_daily(turn, service(log), KEY_OF, connections=1, quota=quota)
     assert [replies.count() for _ in range(3)] == [6, 4, 0]
-    assert sorted(log.read_text().split()) == ["0A"] * 5 + ["1A"] * 5 and quota.calls(spark).count() == 10
+    assert sorted(log.read_text().split()) == ["0A"] * 5 + ["1A"] * 5 and quota.calls(turn).count() == 10
 
 
 def test_racing_tasks_never_get_more_than_the_limit(lake):

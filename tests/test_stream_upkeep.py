@@ -1,41 +1,73 @@
 """What keeps a stream affordable and visible as it runs for months."""
 
-import json
 import os
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Catalog
 
-from tests.support import assert_rows, at, deliver, stored_files, ticks_of
+from tests.support import assert_rows, at, bars_of, deliver, stored_files, ticks_of
+from tests.test_layers import trade
 from tests.test_streams import forget_last_commit, on_the_2nd, run, tick
 from tickflow import schemas
 from tickflow.plans.refresh import refresh_from_landing
+from tickflow.plans.status import feed_status
 from tickflow.sources.tables import Table
-from tickflow.streaming import bronze, evolving, sessions, ticks, windows
+from tickflow.streaming import alerts, bronze, evolving, medallion, monitor, sessions, ticks, windows
 from tickflow.streaming.sinks import file_stream
 
 
-def all_tick_streams(lake, source):
-    others = (ticks.stream_ohlcv, ticks.stream_sliding_averages, sessions.stream_sessions)
-    return [*ticks.stream_clean_ticks(lake, source), *(start(lake, source) for start in others)]
+def starting(*jobs):
+    def start_all(lake, source):
+        started = [job(lake, source, every=None) for job in jobs]
+        return [query for each in started for query in (each if isinstance(each, list) else [each])]
 
+    return start_all
 
-def test_sql_follows_every_tick_stream_into_a_new_day(spark, lake):
-    run(lake, all_tick_streams, schemas.TICKS, [tick(1, "10:00", 10), tick(2, "12:00", 11), tick(3, "12:00", 0)])
+
+def test_sql_follows_every_stream_and_refresh_into_a_new_day(spark, lake, monkeypatch):
+    on_ticks = starting(
+        ticks.stream_clean_ticks,
+        ticks.stream_ohlcv,
+        ticks.stream_sliding_averages,
+        sessions.stream_sessions,
+        alerts.stream_price_alerts,
+    )
+    on_quotes = starting(medallion.quotes_to_gold, medallion.stream_latest_quotes, evolving.stream_with_fields)
+    on_events = starting(medallion.events_to_gold, monitor.stream_quality_counts)
+
+    def trade_on(day):
+        times = [f"2026-03-0{day}T{hour}:00" for hour in (10, 12, 13)]
+        trades = [(10 * day + n, "A", time, price, 1, time) for n, (time, price) in enumerate(zip(times, (10, day, 0)))]
+        run(lake, on_ticks, schemas.TICKS, trades, inbox="ticks")
+        run(lake, on_quotes, schemas.QUOTE_SNAPSHOTS, [(day, times[0], trade(day, day))], inbox="quotes")
+        run(lake, on_events, schemas.BROKER_MESSAGES, [(day, 0, times[0], trade(day, 9)), (-day, 0, times[0], "")])
+
+    alerts.store_previous_closes(lake, bars_of(spark, {"A": [10]}))
+    trade_on(2)
     lake.attach()
     refresh_from_landing(lake)
-    names = "silver.live_ticks quarantine.live_ticks gold.sessions gold.intraday_bars gold.sliding_averages".split()
-    assert [spark.table(name).count() for name in names] == [2, 1, 1, 2, 12]
+    rows_per_day = {"silver.live_ticks": 2, "gold.intraday_bars": 2, "gold.sliding_averages": 12}
+    for name in ("quarantine.live_ticks", "gold.price_alerts", "silver.api", "gold.event_bars", "gold.daily_metrics"):
+        rows_per_day[name] = 1
+    assert {name: spark.table(name).count() for name in rows_per_day} == rows_per_day
+    assert spark.table("gold.sessions").count() == spark.table("gold.latest_quotes").count() == 1
+
+    monkeypatch.setattr(Catalog, "recoverPartitions", None)
+    trade_on(3)
+    refresh_from_landing(lake, since=date(2026, 3, 3))
+    assert {name: spark.table(name).count() / 2 for name in rows_per_day} == rows_per_day
+    assert spark.table("gold.sessions").count() == spark.table("gold.latest_quotes").first().price == 3
+    assert_rows(spark.sql("SELECT seq FROM silver.live_ticks WHERE trade_date = DATE '2026-03-03'"), [(30,), (31,)])
+    assert_rows(spark.sql("SELECT close FROM gold.intraday_bars WHERE closed_date IS NULL"), [(3,)])
 
-    next_day = [(4, "A", "2026-03-03T09:00", 12, 1, "2026-03-03T09:00"), (5, "A", "2026-03-03", 1, 1, "2026-03-03T09:00")]
-    run(lake, all_tick_streams, schemas.TICKS, next_day)
-    assert [spark.table(name).count() for name in names] == [3, 2, 2, 3, 18]
-    assert_rows(spark.sql("SELECT seq FROM silver.live_ticks WHERE trade_date = DATE '2026-03-03'"), [(4,)])
-    assert_rows(spark.sql("SELECT close FROM gold.intraday_bars WHERE closed_date IS NULL"), [(12,)])
+    span = "2026-03-02", "2026-03-03", "2026-03-03T10:00"
+    status = [("api", "A", 2, 0, *span, 2, 3), ("streaming", "A", 2, 0, *span, 2, 9)]
+    assert_rows(feed_status(lake), [*status, ("streaming", "", 0, 2, None, None, None, 0, None)])
 
 
 def test_a_stream_that_is_attached_before_its_first_row_shows_that_row(spark, lake):
@@ -137,7 +169,7 @@ def test_the_evolving_table_gets_its_schema_without_opening_a_file(lake):
 
 def test_fields_beyond_the_last_column_lose_no_value(lake):
     job, arrival = partial(evolving.stream_with_fields, every=None, max_columns=2), on_the_2nd("10:00")
-    run(lake, job, schemas.QUOTE_SNAPSHOTS, [(1, arrival, '{"z": 1}')], [(2, arrival, json.dumps(dict.fromkeys("abz", 2)))])
+    run(lake, job, schemas.QUOTE_SNAPSHOTS, [(1, arrival, '{"z": 1}')], [(2, arrival, '{"a": 2, "b": 2, "z": 2}')])
     forget_last_commit(lake, "bronze.api_fields")
     run(lake, job, schemas.QUOTE_SNAPSHOTS, [(3, arrival, '{"b": 3, "c": null}')])
     table = evolving.read_with_fields(lake)

@@ -15,9 +15,9 @@ from tickflow.streaming.sinks import await_all, file_stream
 NOW = at("2026-03-20")
 
 
-def run(lake, job, schema, *deliveries):
+def run(lake, job, schema, *deliveries, inbox="inbox"):
     """Hand ``job`` each delivery in a run of its own."""
-    inbox = f"{lake.landing}/inbox"
+    inbox = f"{lake.landing}/{inbox}"
     for rows in deliveries:
         deliver(inbox, schema, rows)
         started = job(lake, file_stream(lake.spark, inbox, schema))

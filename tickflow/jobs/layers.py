@@ -126,7 +126,7 @@ def withdraw_ingest_date(
     now: datetime = RUN_CLOCK,
 ) -> DataFrame:
     """Build all layers from the daily files, take one ingestion date back out, and tell what became of each bar."""
-    lake = lake or Lake.scratch(spark, "withdrawal")
+    lake = lake or Lake.scratch(spark, "withdrawal", symbol_buckets=4)
     refresh.refresh_layers(lake, {"stocks": read_dataset(spark, data_dir, "landed_files")}, now, [STOCKS])
     refresh.withdraw_daily_files(lake, ingest_date, now, [STOCKS])
     return refresh.withdrawal_report(lake, ingest_date)

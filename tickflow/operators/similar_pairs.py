@@ -63,7 +63,8 @@ def likely_correlated_pairs(
     histories = pin(histories.withColumn("thin", _mean_gap(F.col("days"), half_days) > _THIN_GAP))
     calendars = common_calendars(histories.where("thin"))
     histories = pin(with_calendar(histories, calendars))
-    search = partial(_hashed_hits, min_days=min_days, min_correlation=min_correlation, bucket_size=bucket_size, seed=seed)
+    limits = {"min_days": min_days, "min_correlation": min_correlation}
+    search = partial(_hashed_hits, **limits, bucket_size=bucket_size, seed=seed)
     hits = search(histories.where(F.col("calendar") == DAILY), half_days)
     if calendars:
         # Some of a pair's days may lie off its calendars, and the axes have no weekends.

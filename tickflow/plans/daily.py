@@ -51,7 +51,7 @@ def ingest_within_quota(
         refused = save_documents(landing.unseen(accepted, _REQUEST), "stocks", storage)
         landed = landing.read_partitions_of(accepted).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_landed"))
         outcomes = checked.join(refused, _REQUEST, "left").join(landed, _REQUEST, "left")
-        calls = quota.calls(lake.spark).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_calls"))
+        calls = quota.calls(watchlist).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_calls"))
 
         status = F.when((F.col("status") == OK) & F.isnull("n_landed"), SAVE_FAILED).otherwise(F.col("status"))
         report = (

@@ -131,7 +131,8 @@ class Lake:
         ddl, partitions = TABLES[name]
         if self.n_buckets > 1 and name in BY_SYMBOL:
             partitions = {**partitions, BUCKET: self.bucket}
-        path, served_as = f"{self.root}/{name.replace('.', '/')}", self.catalog_prefix + name if name in SERVED else None
+        path = f"{self.root}/{name.replace('.', '/')}"
+        served_as = self.catalog_prefix + name if name in SERVED else None
         return Table(self.spark, path, ddl, partitions, self.format, served_as, self.clients, name in SINKS)
 
     @cached_property

@@ -54,12 +54,13 @@ def land_histories(lake: Lake, responses: DataFrame, fields: Fields | None = Non
         "ingest_date": utc_date("requested_at"),
     }
     with cached(classify_histories(responses, fields)) as checked:
-        land_files(checked.where(is_ok).withColumns({**origin, "content": F.col("payload")}), lake.landing)
+        downloads = checked.where(is_ok).withColumns({**origin, "content": F.col("payload")})
+        land_files(downloads.dropDuplicates(["path"]), lake.landing)
         outcomes = pin(checked.select("request_id", "symbol", "status", "requested_at"))
 
     accepted = outcomes.where(is_ok).withColumns(origin)
     landed = accepted.select("symbol", *origin).distinct()
-    files = read_files(lake.spark, lake.landing, "batch", lambda listing: listing.join(landed, "path", "left_semi"))
+    files = read_files(lake.spark, lake.landing, ["batch"], lambda listing: listing.join(landed, "path", "left_semi"))
     append_history_files(lake, files.join(landed, "path"), fields)
     lines = lake["bronze.batch"].read_partitions_of(landed)
     counts = lines.groupBy("source_file").agg(F.count("*").alias("n_records"), F.count_if("corrupt").alias("n_corrupt"))
@@ -96,7 +97,8 @@ def work_off_plan(
 
     def fetch(entries: DataFrame) -> DataFrame:
         histories = fetch_history(entries.where("needs_history"), transport, api_key, now=now, quota=quota)
-        return histories.union(fetch_daily(entries.where("NOT needs_history"), transport, api_key, now=now, quota=quota))
+        others = fetch_daily(entries.where("NOT needs_history"), transport, api_key, now=now, quota=quota)
+        return histories.union(others)
 
     attempts = store_attempts(lake, run_id, waiting, fetch, quota, order="call_no")
     is_history = F.col("outputsize") == FULL_SERIES

@@ -114,9 +114,7 @@ def restore_displaced(lake: Lake, feed: Feed, keys: DataFrame, bronze: DataFrame
     Only the documents of their symbols are parsed.
     """
     symbols = broadcast_if_few(pin(keys.select("symbol").distinct()))
-    # Stored first, or else the optimizer would be free to parse every document before it joins.
-    documents = pin(bronze.join(symbols, "symbol", "left_semi"))
-    versions = feed.records(documents).join(keys, list(BAR_KEY), "left_semi")
+    versions = feed.records(bronze.join(symbols, "symbol", "left_semi")).join(keys, list(BAR_KEY), "left_semi")
     restored = keys.select(*BAR_KEY).join(stamp_processed(feed.clean(versions), now), list(BAR_KEY), "left")
     silver = lake[f"silver.{feed.name}"]
     silver.upsert(pin(restored.select(silver.columns)), BAR_KEY, remove=F.isnull("source_file"))

@@ -1,24 +1,24 @@
 """Each account's daily calls, counted where a crash can't lose them.
 
 A reply is stored only when its Spark job commits, and a task may run more than once. Before each request the task
-therefore leaves a small file in the folder of that account and day, and sends it only if the folder then holds
+therefore leaves an empty file in the folder of that account and day, and sends it only if the folder then holds
 no more files than the limit. Of any number of tasks that do so at once, the one whose file is one too many sees
 all the others, so this needs no lock. A call that was noted but not sent is lost to the day, never the reverse.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.session import pin
-from tickflow.sources.folders import Location, open_root
+from tickflow.sources.folders import open_root
 
 CALLS_PER_DAY = 25
 
@@ -40,12 +40,21 @@ class Quota:
     def today(self) -> date:
         return (self.now or datetime.now(UTC)).astimezone(UTC).date()
 
-    def calls(self, spark: SparkSession) -> DataFrame:
-        """``account_id``, ``run_id`` and ``request_id`` of each call of the day, whatever became of its reply."""
-        day = Location(spark, f"{self.folder}/call_date={self.today()}")
-        if not day.exists():
-            return spark.createDataFrame([], schemas.CALLS).limit(0)
-        return spark.read.json(day.path, schemas.CALLS, recursiveFileLookup=True)
+    def calls(self, accounts: DataFrame) -> DataFrame:
+        """``account_id``, ``run_id`` and ``request_id`` of each call that these accounts have made today."""
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = open_root(self.folder)
+            for batch in batches:
+                calls = [
+                    {"account_id": account_id, "run_id": int(run_id), "request_id": int(request_id)}
+                    for account_id in batch["account_id"].to_pylist()
+                    for run_id, request_id, _ in _notes(system, self._folder_of(base, account_id))
+                ]
+                if calls:
+                    yield pa.RecordBatch.from_pylist(calls)
+
+        return accounts.select("account_id").distinct().mapInArrow(look_up, schemas.CALLS)
 
     def turns(self, requests: DataFrame, order: str) -> Iterator[DataFrame]:
         """Those ``requests`` that their accounts have calls left for, each account's next few by ``order`` at a time.
@@ -58,7 +67,7 @@ class Quota:
         queue = pin(
             requests.withColumns({"place": place, "spent_elsewhere": elsewhere})
             .where(F.col("place") <= self.calls_per_day)
-            .join(self.calls(requests.sparkSession).groupBy("account_id").count(), "account_id", "left")
+            .join(self.calls(requests).groupBy("account_id").count(), "account_id", "left")
             .where(F.expr("place + spent_elsewhere + ifnull(count, 0)") <= self.calls_per_day)
         )
         for sent in range(0, queue.agg(F.max("place")).first()[0] or 0, self.calls_per_turn):
@@ -69,17 +78,19 @@ class Quota:
         system, base = open_root(self.folder)
 
         def reserve(account_id: int, request_id: int, spent_elsewhere: int) -> bool:
-            folder = f"{base}/call_date={self.today()}/account={account_id}"
-
-            def left() -> int:
-                noted = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-                return self.calls_per_day - spent_elsewhere - len(noted)
-
-            if left() <= 0:
+            folder, allowed = self._folder_of(base, account_id), self.calls_per_day - spent_elsewhere
+            if len(_notes(system, folder)) >= allowed:
                 return False
             system.create_dir(folder)
-            with system.open_output_stream(f"{folder}/{uuid.uuid4().hex}.json") as note:
-                note.write(json.dumps({"account_id": account_id, "run_id": self.run_id, "request_id": request_id}).encode())
-            return left() >= 0
+            system.open_output_stream(f"{folder}/{self.run_id}_{request_id}_{uuid.uuid4().hex}").close()
+            return len(_notes(system, folder)) <= allowed
 
         return reserve
+
+    def _folder_of(self, base: str, account_id: int) -> str:
+        return f"{base}/call_date={self.today()}/account_id={account_id}"
+
+
+def _notes(system: fs.FileSystem, folder: str) -> list[list[str]]:
+    """The run, request and unique suffix in the name of each note."""
+    return [note.base_name.split("_") for note in system.get_file_info(fs.FileSelector(folder, allow_not_found=True))]
