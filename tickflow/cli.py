@@ -22,7 +22,7 @@ from tickflow.plans.refetch import ingest_histories
 from tickflow.plans.refresh import refresh_from_landing, withdraw_daily_files
 from tickflow.session import build_session
 from tickflow.sources.quota import CALLS_PER_DAY, Quota
-from tickflow.sources.service import QUOTE_ENDPOINT, http_transport
+from tickflow.sources.service import QUOTE_ENDPOINT, ApiKey, http_transport
 from tickflow.streaming.bronze import message_inbox, polled_snapshots, snapshot_inbox
 from tickflow.streaming.inbox import Inbox
 from tickflow.streaming.medallion import events_to_gold, quotes_to_gold
@@ -76,9 +76,15 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _api_keys() -> ApiKey:
+    """An account's key is in the variable with its id after an underscore, or else in the plain one."""
+    keys = {name: key for name, key in os.environ.items() if name.startswith(API_KEY_VARIABLE)}
+    return lambda account_id: keys.get(f"{API_KEY_VARIABLE}_{account_id}", keys[API_KEY_VARIABLE])
+
+
 def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     watchlist = spark.read.schema(schemas.WATCHLIST).parquet(options.watchlist)
-    transport, api_key = http_transport(options.url), os.environ[API_KEY_VARIABLE]
+    transport, api_key = http_transport(options.url), _api_keys()
     lake, connections = _lake(spark, options), options.connections
     request = lake, watchlist, transport, api_key, options.run_id
     quota = Quota(lake.call_ledger, options.run_id, options.calls_per_day)

@@ -5,11 +5,13 @@ equal values are counted first, the values are cut into *bands* that tasks order
 only the bands' totals are accumulated per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import pin
+
 _BANDS_PER_LOG_STEP = 32
 _TIE_SHARES = 1024
 
@@ -33,6 +35,22 @@ def in_stretches(rows: DataFrame, order: Sequence[str], n_stretches: int | None
     return ranged.withColumn("stretch", F.spark_partition_id())
 
 
+def with_row_numbers(
+    rows: DataFrame, group: str, order: Sequence[str], name: str, keep: Callable[[DataFrame], DataFrame] = pin
+) -> DataFrame:
+    """Add ``name``, which numbers each group's rows by ``order`` from 1. Rows without a group are left out.
+
+    Rows are numbered in stretches, which ``keep`` stores, and only the stretches' sizes come together.
+    """
+    stretch, sort_key = [group, "stretch"], [group, *order]
+    ordered = in_stretches(rows, sort_key).sortWithinPartitions(sort_key)
+    placed = keep(ordered.withColumn("_number", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(stretch).agg(F.count("*").alias("size"), F.max("_number").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(group).orderBy("stretch")) - F.col("last")
+    shifted = placed.join(sizes.select(*stretch, shift.alias("_shift")), stretch)
+    return shifted.withColumn(name, F.col("_number") + F.col("_shift")).drop("stretch", "_number", "_shift")
+
+
 def tally_in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], band: Column, repeat_for: Sequence[str] = ()
 ) -> DataFrame:

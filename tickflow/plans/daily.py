@@ -3,14 +3,14 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.ranking import in_stretches
+from tickflow.operators.ranking import with_row_numbers
 from tickflow.operators.replies import DEFERRED, OK, classify_responses
 from tickflow.plans.ingest import store_attempts
 from tickflow.plans.lake import Lake
-from tickflow.session import cached, pin
+from tickflow.session import cached
 from tickflow.sources.landing import Storage, accepted_replies, folder_storage, landed_replies, save_documents
 from tickflow.sources.quota import CALLS_PER_DAY, Quota
 from tickflow.sources.service import ApiKey, Transport, fetch_daily
@@ -54,8 +54,10 @@ def ingest_within_quota(
         calls = quota.calls(watchlist).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_calls"))
 
         status = F.when((F.col("status") == OK) & F.isnull("n_landed"), SAVE_FAILED).otherwise(F.col("status"))
+        entries = watchlist.where(F.col("symbol").isNotNull()).select("entry_id", "account_id", "symbol")
         report = (
-            _numbered(watchlist.where(F.col("symbol").isNotNull()).select("entry_id", "account_id", "symbol"))
+            with_row_numbers(entries, "account_id", ["entry_id"], "entry_no")
+            .withColumn("entry_no", F.col("entry_no").cast("int"))
             .withColumns({"run_id": F.lit(run_id).cast("bigint"), "request_id": F.col("entry_id")})
             .join(outcomes.select(*_REQUEST, "status", "message", "save_error", "n_landed"), _REQUEST, "left")
             .join(calls, _REQUEST, "left")
@@ -69,13 +71,3 @@ def ingest_within_quota(
 def failed_entries(report: DataFrame) -> DataFrame:
     """The entries of :func:`ingest_within_quota` that were requested but have no document, with the reason."""
     return report.where(~F.col("status").isin(OK, DEFERRED)).select("account_id", "symbol", "status", "message")
-
-
-def _numbered(entries: DataFrame) -> DataFrame:
-    """Add ``entry_no``. A large account is numbered in stretches, of which only the sizes come together."""
-    stretch = ["account_id", "stretch"]
-    within = F.row_number().over(Window.partitionBy(stretch).orderBy("entry_id"))
-    placed = pin(in_stretches(entries, ["account_id", "entry_id"]).withColumn("entry_no", within))
-    before = F.sum("count").over(Window.partitionBy("account_id").orderBy("stretch")) - F.col("count")
-    offsets = placed.groupBy(stretch).count().select(*stretch, before.alias("before"))
-    return placed.join(offsets, stretch).select(*entries.columns, F.expr("int(before + entry_no) AS entry_no"))
