@@ -43,7 +43,7 @@ def nodes_of(trie):
     return in_any_order(with_end_digests(trie).drop("n_words").collect())
 
 
-@pytest.mark.parametrize("shard_turns", [1, 17, 100_000])
+@pytest.mark.parametrize("shard_turns", [2, 17, 100_000])
 def test_nodes_are_those_of_all_prefixes_however_the_shards_fall(spark, shard_turns):
     draw = random.Random(2)
     choices = [("user", "a b"), ("assistant", "a b"), ("user", ""), ("usera", " b")]
@@ -66,18 +66,24 @@ def test_odd_rows_have_a_defined_place(spark):
     conversations = {n: (("", ""), *[("user", long)] * n) for n in (1, 2)}
     conversations |= dict.fromkeys((3, 4), tuple(("user", text) for text in tied))
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS depth", "2 AS path"))
-    assert nodes_of(prefix_trie(turns, shard_turns=2)) == in_any_order(expected_nodes(conversations))
+    assert nodes_of(prefix_trie(turns, shard_turns=1)) == in_any_order(expected_nodes(conversations))
 
 
 def test_no_conversations_give_no_nodes(spark):
     assert nodes_of(prefix_trie(spark.createDataFrame([], TURNS))) == []
 
 
-def test_a_conversation_may_be_deeper_than_pythons_stack(spark):
+def test_a_conversation_may_be_deeper_than_pythons_stack_and_than_a_shard(spark, monkeypatch):
+    class SmallTree(TernaryTree):
+        def descend(self):
+            if len(self) > 3000:
+                raise MemoryError
+            return super().descend()
+
+    monkeypatch.setattr("tickflow.llm.prefix_trie.TernaryTree", SmallTree)
     turns = spark.range(10_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'go on' AS text")
-    nodes = prefix_trie(turns, shard_turns=100).nodes
-    assert nodes.count() == 5001
-    assert nodes.where("depth = 0").collect() == [(0, 0, None, 2, 1, 1, 10_000, 0)]
+    expected = [(0, n, 0 if n else None, 2, int(n < 5000), 1, 2 * (5001 - max(n, 1)), 2 * (n > 0)) for n in range(5001)]
+    assert sorted(prefix_trie(turns, shard_turns=1500).nodes.collect()) == expected
 
 
 @given(st.lists(st.lists(st.integers(0, 4), max_size=5).map(tuple)))

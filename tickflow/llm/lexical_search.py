@@ -106,7 +106,7 @@ def search(
 
     Equal scores go by ascending ``doc_id``, null last. A repeated item counts once, and different texts under
     one id, null too, are ranked apart. Items without terms and empty tables give no rows. The index is read
-    once for every ``block_bytes`` of items, or one longer item; that doesn't change the result.
+    anew for every ``block_bytes`` of items, or one longer item; that doesn't change the result.
     """
     if k < 1:
         raise ValueError("At least one document must be asked for.")

@@ -6,10 +6,13 @@
    an opening or a whole conversation that fills a third of the table spans many shards.
 3. Each shard builds a ternary search tree, medians first, and sums its subtrees in one traversal.
 4. Only the nodes on a shard's first and last path can occur in other shards. Spark merges these.
+
+A path that is longer than a shard is cut into *legs* at fixed depths. The legs that start from one node form a
+trie of their own with that node for a root. Such tries are summed first, and their totals enter the leg above.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickflow.llm.corpus import Keep, scratch, share_of, small_batches, store, text_bytes
-from tickflow.llm.ternary_tree import TernaryTree, medians_first
+from tickflow.llm.ternary_tree import ROOT, TernaryTree, medians_first
+from tickflow.operators.ranking import with_row_numbers
 
 NODE = ["conv_id", "depth"]
 _SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+_SUBTREE_SUMS = ["n_leaves", "saved_tokens"]
 _DIGESTS_PER_BATCH = 10_000
 # A node as one shard sees it. ``prefix`` names a boundary node alike in all shards.
 _PIECE = pa.schema(
@@ -59,26 +64,36 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
 
     ``conversations`` may list further ids, and those without turns end at the root. Turns go by ``turn``, null
     first, and tied ones by their digest. A repeated row is another turn. A null role or text is empty, a row
-    without an id is in no conversation, and without conversations there is no node. Texts may be of any
-    length. A task holds one shard of about ``shard_turns`` turn ids, or one longer conversation.
+    without an id is in no conversation, and without conversations there is no node. Texts and conversations
+    may be of any length: a task holds fewer than twice ``shard_turns`` turn ids.
     """
-    spark = turns.sparkSession
-    with scratch(spark) as keep, small_batches(spark):
-        paths = keep(_paths(turns, conversations, keep))
-        ranged = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-        placed = ranged.withColumn("place", F.monotonically_increasing_id())
-        pieces = store(placed.mapInArrow(partial(_pieces, shard_turns), from_arrow_schema(_PIECE)))
-        boundary = store(_merged(pieces.where("prefix IS NOT NULL").drop("members")))
+    with scratch(turns.sparkSession) as keep, small_batches(turns.sparkSession):
+        legs = keep(_legs(_encoded(turns, keep), conversations, shard_turns))
+        of_long_paths = legs.where((F.col("depth") > 0) | (F.size("path") == shard_turns))
+        stems = keep(_stems(of_long_paths))
+        if not stems.isEmpty():
+            lower = _trie(legs.where("depth > 0").join(stems, NODE), shard_turns, keep)
+            stems = keep(_with_totals_below(stems, lower.nodes))
+        return _trie(legs.join(stems, NODE, "left"), shard_turns, store)
+
+
+def _trie(legs: DataFrame, shard_turns: int, keep: Callable[[DataFrame], DataFrame]) -> PrefixTrie:
+    order = ["depth", "stem", "path", "conv_id"]
+    placed = legs.repartitionByRange(*order).sortWithinPartitions(order)
+    placed = placed.withColumn("place", F.monotonically_increasing_id())
+    pieces = keep(placed.mapInArrow(partial(_pieces, shard_turns), from_arrow_schema(_PIECE)))
+    boundary = keep(_merged(pieces.where("prefix IS NOT NULL").drop("members")))
 
     whole = pieces.where("prefix IS NULL").unionByName(boundary.where("NOT began_earlier"), allowMissingColumns=True)
     parents = boundary.select("shard", F.col("prefix").alias("parent_prefix"), F.col("conv_id").alias("parent_conv_id"))
     adopted = whole.drop("parent_conv_id").join(parents, ["shard", "parent_prefix"])
-    nodes = whole.where("parent_prefix IS NULL").unionByName(adopted)
+    # The node between two legs comes twice, once with its parent and once with its children and words.
+    known = [F.max(name).alias(name) for name in ("parent_conv_id", *_SUMS, "n_words")]
+    nodes = whole.where("parent_prefix IS NULL").unionByName(adopted).groupBy(NODE).agg(*known)
 
     ending = pieces.where("members IS NOT NULL")
     renamed = ending.drop("conv_id").join(boundary.select("shard", "prefix", "conv_id"), ["shard", "prefix"])
-    ends = ending.where("prefix IS NULL").unionByName(renamed)
-    return PrefixTrie(nodes.select(*NODE, "parent_conv_id", *_SUMS, "n_words"), ends.select(*NODE, "members"))
+    return PrefixTrie(nodes, ending.where("prefix IS NULL").unionByName(renamed).select(*NODE, "members"))
 
 
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
@@ -107,56 +122,84 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(hashed, NODE, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, keep: Keep) -> DataFrame:
-    """Each conversation's ``path`` of turn ids and the ``words`` of each turn."""
-    role, text, conv_id = text_bytes("role"), text_bytes(), F.col("conv_id").cast("long")
+def _encoded(turns: DataFrame, keep: Keep) -> DataFrame:
+    """``conv_id``, ``depth``, ``turn_id`` and ``n_words`` of each turn."""
+    role, text = text_bytes("role"), text_bytes()
     digest = F.unhex(F.sha2(F.concat(F.format_string("%d:", F.length(role)).cast("binary"), role, text), 256))
     n_words = F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
-    known = keep(turns.select(conv_id, "turn", digest.alias("digest"), n_words.alias("n_words")))
+    known = keep(turns.select(F.col("conv_id").cast("long"), "turn", digest.alias("digest"), n_words.alias("n_words")))
+    numbered = with_row_numbers(known, "conv_id", ["turn", "digest"], "depth", keep)
 
     # A turn that many conversations have is looked up in many shares.
-    dealt = known.withColumn("share", share_of(turns.sparkSession, "conv_id", "turn"))
+    dealt = keep(numbered.withColumn("share", share_of(turns.sparkSession, *NODE)))
     entries = dealt.groupBy("digest").agg(F.collect_set("share").alias("share"))
     dictionary = keep(entries.withColumn("turn_id", F.monotonically_increasing_id()))
-    encoded = dealt.join(dictionary.withColumn("share", F.explode("share")), ["digest", "share"])
+    return dealt.join(dictionary.withColumn("share", F.explode("share")), ["digest", "share"])
+
+
+def _legs(encoded: DataFrame, conversations: DataFrame | None, length: int) -> DataFrame:
+    """Per conversation and starting ``depth``: a ``path`` of turn ids, their ``words``, and the ``root_words``.
 
-    steps = encoded.select("conv_id", F.struct("turn", "digest", "turn_id", "n_words").alias("step"))
+    The turn that ends a full leg is also the root of the next, and its words count there.
+    """
+    depth, n_words = F.col("depth"), F.col("n_words")
+    ends_leg = depth % length == 0
+    step = F.struct(depth, "turn_id", F.when(ends_leg, 0).otherwise(n_words).alias("n_words")).alias("step")
+    steps = encoded.select("conv_id", (depth - 1 - (depth - 1) % length).alias("depth"), step)
+    roots = encoded.where(ends_leg).select(*NODE, n_words)
     if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    ordered = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return ordered.select("conv_id", F.col("steps.turn_id").alias("path"), F.col("steps.n_words").alias("words"))
+        roots = roots.union(conversations.dropna(subset="conv_id").selectExpr("bigint(conv_id)", "0", "0"))
+    legs = steps.unionByName(roots, allowMissingColumns=True).groupBy(NODE)
+    return legs.agg(F.sort_array(F.collect_list("step")).alias("steps"), F.max(n_words).alias("n_words")).selectExpr(
+        *NODE, "steps.turn_id AS path", "steps.n_words AS words", "ifnull(n_words, 0) AS root_words"
+    )
+
+
+def _stems(legs: DataFrame) -> DataFrame:
+    """For each leg, ``stem``: a 128-bit hash of the legs before it, and null for a first one."""
+    earlier = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    hashed = legs.select(*NODE, *[F.xxhash64(F.lit(half), "depth", "path").alias(half) for half in ("high", "low")])
+    stem = F.array(*[F.bit_xor(half).over(earlier) for half in ("high", "low")])
+    return hashed.select(*NODE, F.when(F.col("depth") > 0, stem).alias("stem"))
+
+
+def _with_totals_below(stems: DataFrame, lower_nodes: DataFrame) -> DataFrame:
+    """Add what the tries further down add to a leg's last node. Each is counted along its least member only."""
+    roots = stems.join(lower_nodes, NODE, "left").withColumn("n_leaves", F.col("n_leaves") - 1)
+    later = Window.partitionBy("conv_id").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, -1)
+    return roots.select(*stems.columns, *[F.sum(name).over(later).alias(name) for name in _SUBTREE_SUMS])
 
 
 def _pieces(shard_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted conversations into shards, and give the nodes of each."""
-    shard, size = [], 0
-    for batch in batches:
-        for conversation in batch.to_pylist():
-            shard.append(conversation)
-            size += len(conversation["path"]) + 1
+    """Cut the sorted legs of each stem into shards, and give the nodes of each."""
+    for _, legs in groupby((leg for batch in batches for leg in batch.to_pylist()), itemgetter("depth", "stem")):
+        shard, size = [], 0
+        for leg in legs:
+            shard.append(leg)
+            size += len(leg["path"]) + 1
             if size >= shard_turns:
-                yield _shard_nodes(shard)
+                yield _shard_nodes(shard, shard_turns)
                 shard, size = [], 0
-    if shard:
-        yield _shard_nodes(shard)
+        if shard:
+            yield _shard_nodes(shard, shard_turns)
 
 
-def _shard_nodes(conversations: list[dict]) -> pa.RecordBatch:
-    copies = [list(equal) for _, equal in groupby(conversations, itemgetter("path"))]
-    tree, members, edges = TernaryTree(), {}, {}
+def _shard_nodes(legs: list[dict], full_length: int) -> pa.RecordBatch:
+    copies = [list(equal) for _, equal in groupby(legs, itemgetter("path"))]
+    tree, ending, edges = TernaryTree(legs[0]["root_words"]), {}, {}
     for rank in medians_first(len(copies)):
         prefixes = tree.insert(copies[rank][0]["path"], copies[rank][0]["words"])
-        members[prefixes[-1]] = [conversation["conv_id"] for conversation in copies[rank]]
+        ending[prefixes[-1]] = copies[rank]
         if rank in (0, len(copies) - 1):
-            edges[rank] = _prefix_names(tree, prefixes)
+            edges[rank] = _prefix_names(tree, legs[0]["stem"], prefixes)
     first, last, nodes = edges[0], edges[len(copies) - 1], range(len(tree))
-    names = first | last
-    parents, columns = _accumulate(tree, members)
+    names, whole = first | last, {node: own for node, own in ending.items() if len(own[0]["path"]) < full_length}
+    parents, columns = _accumulate(tree, legs[0]["depth"], ending)
     columns |= {
-        "shard": [conversations[0]["place"]] * len(tree),
+        "shard": [legs[0]["place"]] * len(tree),
         "parent_conv_id": [None if parent is None else columns["conv_id"][parent] for parent in parents],
         "n_words": tree.weights,
-        "members": list(map(members.get, nodes)),
+        "members": [[leg["conv_id"] for leg in whole[node]] if node in whole else None for node in nodes],
         "prefix": list(map(names.get, nodes)),
         "parent_prefix": list(map(names.get, parents)),
         "on_first": [node in first for node in nodes],
@@ -165,29 +208,32 @@ def _shard_nodes(conversations: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns, _PIECE)
 
 
-def _prefix_names(tree: TernaryTree, prefixes: list[int]) -> dict[int, bytes]:
-    names, digest = {}, hashlib.sha256()
+def _prefix_names(tree: TernaryTree, stem: list[int] | None, prefixes: list[int]) -> dict[int, bytes]:
+    names, digest = {}, hashlib.sha256(repr(stem).encode())
     for node in prefixes:
         digest.update(tree.symbols[node].to_bytes(8))
         names[node] = digest.digest()
     return names
 
 
-def _accumulate(tree: TernaryTree, members: dict[int, list[int]]) -> tuple[list, dict[str, list]]:
+def _accumulate(tree: TernaryTree, root_depth: int, ending: dict[int, list[dict]]) -> tuple[list, dict[str, list]]:
     """Each node's parent and its columns: depths on the way down, and sums on the way back."""
     order, parents, least = list(tree.descend()), [None] * len(tree), [2**63] * len(tree)
-    depth, n_convs, n_children, saved = ([0] * len(tree) for _ in range(4))
-    for node, ending in members.items():
-        least[node], n_convs[node] = ending[0], len(ending)
+    depth, n_convs, n_children, saved = ([start] * len(tree) for start in (root_depth, 0, 0, 0))
     for node, parent in order:
         parents[node], depth[node] = parent, depth[parent] + 1
         n_children[parent] += 1
     n_leaves = [int(not count) for count in n_children]
+    for node, legs in ending.items():
+        least[node], n_convs[node] = legs[0]["conv_id"], len(legs)
+        for total, name in zip((n_leaves, saved), _SUBTREE_SUMS):
+            total[node] += sum(leg.get(name) or 0 for leg in legs)
     for node, parent in reversed(order):
         saved[node] += (n_convs[node] - 1) * tree.weights[node]
         least[parent] = min(least[parent], least[node])
         for total in (n_convs, n_leaves, saved):
             total[parent] += total[node]
+    saved[ROOT] += (n_convs[ROOT] - 1) * tree.weights[ROOT]
     return parents, dict(zip([*NODE, *_SUMS], [least, depth, n_convs, n_children, n_leaves, saved]))
 
 

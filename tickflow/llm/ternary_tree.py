@@ -22,8 +22,8 @@ class TernaryTree:
     Nodes are numbered, and a link to the root, the empty prefix, stands for no link.
     """
 
-    def __init__(self):
-        self.symbols, self.weights = [0], [0]
+    def __init__(self, root_weight: int = 0):
+        self.symbols, self.weights = [0], [root_weight]
         self.lower, self.equal, self.higher = [ROOT], [ROOT], [ROOT]
 
     def __len__(self) -> int:
