@@ -146,3 +146,4 @@ def test_empty_tables_and_clashing_columns(spark, tmp_path):
     assert decode_documents(encode_documents(empty, path), path).collect() == []
     decoded = decode_documents(encode_documents(docs, path).selectExpr("*", "1 AS text"), path).first()
     assert (decoded.text, decoded["row"], decoded.input_0) == ("a b", "extra row", "extra input_0")
+    assert encode_documents(frame(spark, [(1, None)]).select("text"), path).first().n_tokens == 2

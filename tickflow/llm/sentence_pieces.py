@@ -140,26 +140,46 @@ def _segment(chunks: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
     return pa.concat_arrays(found)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest byte of all 32-bit numbers, then the next of all and so on, which compresses better."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+
+
 def _packed(values: pa.Array) -> bytes:
     """Byte strings as one block. Spark's own compression of a shuffle would leave it nearly twice as large."""
-    texts = Texts.of(values)
-    plain = np.diff(texts.offsets).astype("<u4").tobytes() + texts.data.tobytes()
-    return np.array([len(values), len(plain)], "<u4").tobytes() + pa.compress(plain, "zstd", asbytes=True)
+    texts, codec = Texts.of(values), pa.Codec("zstd", 3)
+    lengths, data = (codec.compress(part, asbytes=True) for part in (_planes(np.diff(texts.offsets)), texts.data))
+    return np.array([len(values), len(texts.data), len(lengths)], "<u4").tobytes() + lengths + data
 
 
 def _unpacked(block: pa.BinaryScalar) -> Texts:
-    count, size = np.frombuffer(block.as_buffer(), "<u4", 2).tolist()
-    plain = np.frombuffer(pa.decompress(block.as_buffer()[8:], size, "zstd"), np.uint8)
-    return Texts(plain[4 * count :], offsets_of(plain[: 4 * count].view("<u4")))
+    header, body = block.as_buffer()[:12], block.as_buffer()[12:]
+    count, size, split = np.frombuffer(header, "<u4").tolist()
+    lengths, data = pa.decompress(body[:split], 4 * count, "zstd"), pa.decompress(body[split:], size, "zstd")
+    return Texts(np.frombuffer(data, np.uint8), offsets_of(_from_planes(lengths)))
+
+
+def _packed_places(places: np.ndarray) -> bytes:
+    """Chunks are numbered as they first appear, so a first appearance needs no number and is written as 0."""
+    return _planes(np.where(changes(np.maximum.accumulate(places)), 0, places + 1))
+
+
+def _unpacked_places(block: pa.BinaryScalar) -> np.ndarray:
+    written = _from_planes(block.as_buffer())
+    return np.where(written == 0, np.cumsum(written == 0), written) - 1
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = [_chunks(texts) for _, texts in slices([batch])]
         chunks, places = distinct_values([own for own, _ in parts])
-        counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        places, counts = np.concatenate(places), np.concatenate([np.diff(offsets) for _, offsets in parts])
         rows = pa.StructArray.from_arrays([counts, *batch.columns[1:]], ["n_chunks", *batch.schema.names[1:]])
-        columns = {"chunks": _packed(chunks), "n_bytes": chunks.nbytes, "places": np.concatenate(places).tobytes()}
+        columns = {"chunks": _packed(chunks), "n_bytes": chunks.nbytes, "places": _packed_places(places)}
         yield pa.record_batch({name: [value] for name, value in columns.items()} | {"rows": one_list(rows)})
 
 
@@ -189,7 +209,7 @@ def _lay_out(
         order, _ = _by_bucket(_unpacked(row["chunks"][0]), buckets)
         table = Texts.of(pa.concat_arrays(answers).take(np.argsort(order)))
         counts, *others = row["rows"].flatten().flatten()
-        places, offsets = np.frombuffer(row["places"][0].as_buffer(), np.int32), offsets_of(counts.to_numpy())
+        places, offsets = _unpacked_places(row["places"][0]), offsets_of(counts.to_numpy())
         for start, stop in portions(offsets, SLICE_BYTES // _BYTES_PER_CHUNK):
             own = offsets[start : stop + 1]
             ids = _enclosed(look_up(table, places[own[0] : own[-1]], own - own[0]), processor)
