@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
-        # Many short queries gain more from a quick compiler than from a thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
