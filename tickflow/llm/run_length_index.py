@@ -23,7 +23,7 @@ class RunLengthIndex:
     """``strings``, each in one of the numbered ``collections``.
 
     Their bytes and terminators, and ``LETTERS`` times the number of collections, must stay within
-    ``CAPACITY``. Only the runs, two suffix-array samples per run and the text are kept.
+    ``CAPACITY``. Only the runs, two suffix-array samples per run, a bit per row and the text are kept.
     """
 
     def __init__(self, strings: Texts, collections: np.ndarray):
@@ -44,6 +44,14 @@ class RunLengthIndex:
         self._last_samples = np.pad(suffixes[heads + lengths - 1], 1)
         self._text = text
 
+        # A bit per row marks where runs start, so that a row's run is found by counting bits.
+        starts_run = np.zeros(-(-len(text) // 64) * 64, bool)
+        starts_run[heads] = True
+        self._head_bits = np.packbits(starts_run, bitorder="little").view("<u8")
+        self._heads_before = offsets_of(np.bitwise_count(self._head_bits).astype(np.int64))
+        self._runs_by_row = np.zeros(len(runs), np.int64)
+        self._runs_by_row[self._count_heads(heads)] = np.arange(1, len(runs))
+
     @property
     def runs(self) -> int:
         return len(self._keys) - 2
@@ -52,31 +60,38 @@ class RunLengthIndex:
         """For each byte of the patterns, the length of the longest match from there in their collection."""
         symbols, offsets = _terminated(patterns, _PATTERN_END)
         sizes = np.diff(patterns.offsets)
-        longest = int(sizes.max(initial=0))
+        longest, order = int(sizes.max(initial=0)), np.argsort(-sizes, kind="stable")
         extension = _Extension(symbols, self._text, longest)
-        rows, matched = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-        statistics = np.zeros(len(patterns.data), np.int32)
+        # Longest first, so those that reach a position are the leading ones.
+        n_live = np.searchsorted(-sizes[order], -np.arange(longest)).tolist()
+        starts, alphabets = offsets[order], collections[order] * LETTERS
+        rows, matched = np.zeros((2, len(sizes)), np.int64)
+        statistics = np.zeros(len(symbols), np.int32)
         for position in reversed(range(longest)):
-            live = np.flatnonzero(sizes > position)
-            at = offsets[live] + position
-            letters = collections[live] * LETTERS + symbols[at]
-            rows[live], matched[live] = self._step(letters, rows[live], matched[live], at + 1, extension)
-            statistics[at - live] = matched[live]
-        return statistics
-
-    def _step(self, letters, rows, matched, rest, extension) -> tuple[np.ndarray, np.ndarray]:
+            live = slice(n_live[position])
+            at = starts[live] + position
+            letters = alphabets[live] + symbols[at]
+            rows[live], matched[live] = self._step(letters, rows[live], matched[live], at, extension)
+            statistics[at] = matched[live]
+        return np.delete(statistics, offsets[1:] - 1)
+
+    def _count_heads(self, rows: np.ndarray) -> np.ndarray:
+        """How many runs start at or before each row."""
+        words = rows >> 6
+        return self._heads_before[words] + np.bitwise_count(self._head_bits[words] << (~rows & 63).view(np.uint64))
+
+    def _step(self, letters, rows, matched, at, extension) -> tuple[np.ndarray, np.ndarray]:
         """Put a letter before each match. A row with another letter yields to the better nearest run end."""
-        keys = letters << _BITS | rows
-        run = np.searchsorted(self._keys, keys, "right") - 1
-        into = keys - self._keys[run]
-        rows = self._targets[run] + into
-        lost = np.flatnonzero(into >= self._lengths[run])
-        run, letters, rest = run[lost], letters[lost], rest[lost]
-        above = np.where(self._keys[run] >> _BITS == letters, extension(rest, self._last_samples[run]), -1)
-        below = np.where(self._keys[run + 1] >> _BITS == letters, extension(rest, self._first_samples[run + 1]), -1)
-        rows[lost] = self._targets[run + 1] - ((above >= below) & (above >= 0))
-        matched[lost] = np.maximum(above, below)
-        return np.minimum(rows, len(self._text) - 1), matched + 1
+        keys, run = letters << _BITS | rows, self._runs_by_row[self._count_heads(rows)]
+        heads = self._keys[run]
+        rows = self._targets[run] + keys - heads
+        if len(lost := np.flatnonzero(heads >> _BITS != letters)):
+            run, letters, rest = np.searchsorted(self._keys, keys[lost]) - 1, letters[lost], at[lost] + 1
+            above = np.where(self._keys[run] >> _BITS == letters, extension(rest, self._last_samples[run]), -1)
+            below = np.where(self._keys[run + 1] >> _BITS == letters, extension(rest, self._first_samples[run + 1]), -1)
+            rows[lost] = np.minimum(self._targets[run + 1] - ((above >= below) & (above >= 0)), len(self._text) - 1)
+            matched[lost] = np.maximum(above, below)
+        return rows, matched + 1
 
 
 class _Extension:
@@ -101,15 +116,19 @@ def _terminated(strings: Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffix_array(ranks: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """Sort suffixes up to their terminators by prefix doubling; equal ones stay in text order."""
-    positions, reach = np.arange(len(ranks)), 1
-    while True:
-        keys = ranks << 2 * _BITS | positions
-        keys[:-reach] |= ranks[reach:] * (remaining[:-reach] >= reach) << _BITS
+    """Sort suffixes up to their terminators by prefix doubling; equal ones stay in text order.
+
+    A rank is the first row of the suffixes that tie so far, so only those that still tie are sorted again.
+    """
+    suffixes, tied, reach = np.arange(len(ranks)), np.arange(len(ranks)), 1
+    while len(tied):
+        own = suffixes[tied]
+        following = ranks.take(own + reach, mode="clip") * (remaining[own] >= reach)
+        keys = ranks[own] << 2 * _BITS | following << _BITS | own
         keys.sort()
-        suffixes = keys & CAPACITY - 1
+        suffixes[tied] = own = keys & CAPACITY - 1
+        first = changes(keys >> _BITS)
+        ranks[own] = np.maximum.accumulate(tied * first)
         reach *= 2
-        differs = changes(keys >> _BITS)
-        if reach > remaining.max() or differs.all():
-            return suffixes
-        ranks[suffixes] = np.cumsum(differs) - 1
+        tied = tied[~(first & np.append(first[1:], True)) & (remaining[own] >= reach)]
+    return suffixes
