@@ -8,8 +8,10 @@ import pytest
 
 from tests.support import assert_rows, at, daily_document, frame, stored_files
 from tickflow import schemas
+from tickflow.operators.ranking import with_row_numbers
 from tickflow.plans.daily import failed_entries, ingest_within_quota
 from tickflow.plans.refetch import work_off_plan
+from tickflow.session import with_settings
 from tickflow.sources.landing import folder_storage
 from tickflow.sources.quota import Quota
 from tickflow.sources.service import fetch_daily
@@ -72,6 +74,15 @@ def test_a_refused_save_stops_nothing_and_is_made_up_for_without_a_call(spark, l
     assert_rows(lake["bronze.stocks"].read(), [(symbol, NOW) for symbol in ["FULL", *saved]], "symbol ingest_ts")
 
 
+def test_a_large_account_is_numbered_across_tasks(spark):
+    entries = spark.range(600).selectExpr("IF(id % 3 = 0, 4, id % 7) AS account_id", "-id AS entry_id")
+    many_tasks = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(spark, many_tasks):
+        numbered = with_row_numbers(entries, "account_id", ["entry_id"], "entry_no")
+    expected = entries.selectExpr("*", "row_number() OVER (PARTITION BY account_id ORDER BY entry_id)")
+    assert_rows(numbered, expected.collect())
+
+
 def test_an_empty_watchlist_makes_no_call(spark, lake, tmp_path):
     watchlist = frame(spark, schemas.WATCHLIST, [(1, 1, None)])
     assert ingest_within_quota(lake, watchlist, service(tmp_path / "calls"), KEY_OF, 1).isEmpty()
