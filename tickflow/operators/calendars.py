@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.panels import Points, points_of
 
-DAILY, IRREGULAR = -1, -2
+DAILY, IRREGULAR, OWN_DAYS = -1, -2, -3
 MAX_CALENDARS = 32
 
 # The cosine between a series' days and its calendar's; a series may miss about one day in seven.

@@ -7,12 +7,13 @@ point the same way into the same bucket. Only series in one bucket are compared,
 bounded size, and the few pairs that stand out are then measured exactly over all their days.
 
 Hashing needs series that have mostly the same days. Thinly traded stocks are therefore hashed on their own
-calendars (see ``calendars``), together with the other stocks' returns on those days. Only a stock that
-follows no common calendar is compared with all others, since it shares too few days with any group.
+calendars (see ``calendars``), together with the other stocks' returns on those days. Stocks that
+follow no common calendar are hashed by the days of their big moves (see ``big_moves``), unless they are so few
+that comparing them with all others costs less.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.all_pairs import MIN_SHARED_DAYS
-from tickflow.operators.calendars import DAILY, IRREGULAR, common_calendars, on_shared_days, with_calendar
+from tickflow.operators.big_moves import MOVE_BUCKET, Kind, Plan, in_buckets, kind_number, plans_for
+from tickflow.operators.calendars import DAILY, IRREGULAR, OWN_DAYS, common_calendars, on_shared_days, with_calendar
 from tickflow.operators.pairs import PAIR, compare_pairs
 from tickflow.operators.panels import points_of, return_series
 from tickflow.operators.tiles import BLOCK_SIZE, CELLS, Tile, map_tiles, uniform_hash
@@ -32,7 +34,7 @@ from tickflow.session import broadcast_if_few, pin
 _MISS_PER_STRETCH = 0.1
 # How far a stretch's correlation may fall short of the limit and still earn an exact look.
 _ALLOWANCE = 0.06
-_SERIES_PER_TASK = 200_000
+_SERIES_PER_TASK, _MAX_TASKS = 200_000, 100_000
 _LEAST_BITS = 2
 # Days from one return to the next average 1.4 for a stock that trades on every weekday.
 _THIN_GAP = 1.75
@@ -70,6 +72,13 @@ def likely_correlated_pairs(
         # Some of a pair's days may lie off its calendars, and the axes have no weekends.
         shared = on_shared_days(histories, calendars, min_days * 2 // 3)
         hits = hits.union(search(shared, max(round(min_days * 5 / 12), 1)))
+    irregular = F.col("calendar") == IRREGULAR
+    histories = histories.withColumn("kind", kind_number(_mean_gap(F.col("days"), half_days), irregular))
+    hashed, plans = plans_for(*_kinds_and_span(histories, half_days), **limits)
+    if hashed:
+        is_hashed = F.col("kind").isin([kind.number for kind in hashed])
+        histories = histories.withColumn("calendar", F.when(is_hashed, OWN_DAYS).otherwise(F.col("calendar")))
+        hits = hits.union(_big_move_hits(histories, plans, **limits, seed=seed))
     hits = hits.union(_irregular_hits(histories, min_days, min_correlation))
     candidates = pin(hits.select(F.least("symbol", "peer"), F.greatest("symbol", "peer")).toDF(*PAIR).distinct())
     return (
@@ -86,10 +95,34 @@ def _mean_gap(days: Column, longest: int) -> Column:
     return total / F.array_size(days)
 
 
+def _kinds_and_span(histories: DataFrame, longest_gap: int) -> tuple[list[Kind], int]:
+    """The kinds of series, of which the cap on gaps allows a few dozen, and the days that they span."""
+    days = F.col("days")
+    rows = sorted(
+        histories.groupBy("kind", F.col("calendar") == IRREGULAR)
+        .agg(F.count("*"), F.max(_mean_gap(days, longest_gap)), F.min(F.array_min(days)), F.max(F.array_max(days)))
+        .dropna()
+        .collect()
+    )
+    span = max((row[-1] for row in rows), default=0) - min((row[-2] for row in rows), default=0) + 1
+    return [Kind(*row[:-2]) for row in rows], span
+
+
 def _standing_out(tile: Tile, min_correlation: float) -> pa.Table:
     return tile.cells(*np.nonzero(tile.correlation >= min_correlation - _ALLOWANCE))
 
 
+def _big_move_hits(
+    histories: DataFrame, plans: Sequence[Plan], min_days: int, min_correlation: float, seed: int
+) -> DataFrame:
+    min_stretch_days = max(min_days // 3, 2)
+    copies = sum((plan.first.count + plan.second.count) * plan.n_codes for plan in plans)
+    tasks = min(max(histories.sparkSession.sparkContext.defaultParallelism, copies // _SERIES_PER_TASK), _MAX_TASKS)
+    blocked = in_buckets(histories, plans, min_stretch_days, seed)
+    keep = partial(_standing_out, min_correlation=min_correlation)
+    return map_tiles(blocked, MOVE_BUCKET, min_stretch_days, keep, CELLS, tasks)
+
+
 def _irregular_hits(histories: DataFrame, min_days: int, min_correlation: float) -> DataFrame:
     """Blocks of irregular series come first and meet all blocks; the others meet only those."""
     odd = F.col("calendar") == IRREGULAR

@@ -87,10 +87,14 @@ def map_all_tiles(
 def map_tiles(
     series: DataFrame, group: Sequence[str], min_days: int, keep: Callable[[Tile], pa.Table], schema: str, tasks: int
 ) -> DataFrame:
-    """What ``keep`` makes of the tiles within each group, whose series have a ``block`` below ``n_blocks``."""
+    """What ``keep`` makes of the tiles within each group, whose series have a ``block``.
+
+    A series meets the blocks below its ``n_blocks``, from its ``first_block`` on if it has that column.
+    """
     block, other, tile_size = F.col("block"), F.col("other"), TILE_SIZE
     tile = [*group, "row_block", "column_block"]
-    copies = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+    first = F.col("first_block") if "first_block" in series.columns else F.lit(0)
+    copies = series.withColumn("other", F.explode(F.sequence(first, F.col("n_blocks") - 1))).select(
         *group,
         F.least(block, other).alias("row_block"),
         F.greatest(block, other).alias("column_block"),
