@@ -28,6 +28,14 @@ def merge(table, *rows):
     table.upsert(frame(table.spark, SCHEMA, rows), ["key"], newest_by=["version"])
 
 
+def absorb(table, *rows, **options):
+    table.absorb(frame(table.spark, SCHEMA, rows), ["key"], ["version"], **options)
+
+
+def files_of(table, month):
+    return set(stored_files(f"{table.path}/month={month}"))
+
+
 def test_a_table_that_was_never_written_is_empty(table):
     assert_rows(table.read(), [])
     merge(table)
@@ -43,6 +51,43 @@ def test_the_newest_row_stands_and_untouched_partitions_keep_their_files(table):
     assert not stored_files(f"{table.path}.merges")
 
 
+def test_arrivals_rewrite_only_the_partitions_in_which_they_displace_a_row(table):
+    july = "2024-07-01"
+    absorb(table, ("a", MAY, 1), ("b", JUNE, None), ("c", JUNE, 1), ("d", july, 2), (None, None, 1))
+    before = {month: files_of(table, month) for month in (MAY, JUNE, july)}
+    batch = [("late", MAY, 1), ("late", MAY, 2), ("a", MAY, 1), ("b", JUNE, 1), ("d", july, None), (None, None, 2)]
+    absorb(table, *batch)
+    assert_rows(
+        table.read(), [("a", MAY, 1), ("late", MAY, 2), ("b", JUNE, 1), ("c", JUNE, 1), ("d", july, 2), (None, None, 2)]
+    )
+    assert before[MAY] < files_of(table, MAY) and before[july] == files_of(table, july)
+    assert not before[JUNE] & files_of(table, JUNE)
+    merged = stored_files(table.path)
+    absorb(table, *batch)
+    absorb(table)
+    assert stored_files(table.path) == merged
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_appended_files_are_compacted(table, partitioned):
+    table, counts = table if partitioned else replace(table, partitions={}), []
+    for key in "abcd":
+        absorb(table, (key, MAY, 1), max_writes=2)
+        counts.append(len(table.read().inputFiles()))
+    assert counts == [1, 2, 1, 2]
+    assert_rows(table.read(), [(key, MAY, 1) for key in "abcd"])
+
+
+def test_repeating_arrivals_completes_an_append_that_was_cut_short(spark, table):
+    served = replace(table, name="served.arrivals")
+    absorb(served, ("a", MAY, 1))
+    served.register()
+    # The first attempt committed one of its two files and never told the catalog.
+    table.append(frame(spark, SCHEMA, [("b", JUNE, 1)]))
+    absorb(served, ("b", JUNE, 1), ("c", MAY, 1))
+    assert_rows(spark.table("served.arrivals"), [("a",), ("b",), ("c",)], "key")
+
+
 def test_without_an_order_incoming_rows_win(spark, table):
     merge(table, ("a", MAY, 2), ("b", MAY, 2))
     table.upsert(frame(spark, SCHEMA, [("a", MAY, 1)]), ["key"])

@@ -127,9 +127,12 @@ def _merge_records(lake: Lake, records: DataFrame, feed: Feed, now: datetime | N
         quarantine.append_unseen(rejected_records(feed, records), [feed.delivery_id or "source_file"])
 
     def merge(valid: DataFrame) -> None:
-        lake[f"silver.{feed.name}"].upsert(stamp_processed(valid, now), feed.keys, feed.newest_by)
+        silver, stamped = lake[f"silver.{feed.name}"], stamp_processed(valid, now)
         if feed.bar_table:
+            silver.absorb(stamped, feed.keys, feed.newest_by)
             _update_daily_bars(lake, valid, feed)
+        else:
+            silver.upsert(stamped, feed.keys, feed.newest_by)
         note_changes(lake, feed.name, valid.select("symbol", feed.trade_date().alias("trade_date")))
 
     side_by_side(lake.spark, [set_aside, partial(merge, feed.valid(records))])

@@ -23,6 +23,8 @@ from tickflow.sources.folders import Location
 Partitions = Mapping[str, Callable[[], Column]]
 
 _LOOKUPS_PER_THREAD, _MAX_LOOKUP_THREADS = 32, 32
+# Spark names all files of one write with the same random id.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,6 +34,14 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     return both.where("old IS DISTINCT FROM new").select(*keys, "new.*", F.isnull("new").alias("gone"))
 
 
+def _newer_than(stored: DataFrame, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """The ``rows`` that beat the ``stored`` one of their key, marked ``_displaces``, and those without one."""
+    key, version, standing = F.struct(*keys), F.struct(*newest_by), F.col("_standing")
+    contests = rows.join(stored.select(key.alias("_key"), version.alias("_standing")), key == F.col("_key"), "left")
+    winners = contests.where(standing.isNull() | (version > standing))
+    return winners.select(*rows.columns, standing.isNotNull().alias("_displaces"))
+
+
 def _folder_name(values: Mapping[str, Column]) -> Column:
     texts = {name: F.ifnull(value.cast("string"), F.lit(NULL_PARTITION)) for name, value in values.items()}
     return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), text) for name, text in texts.items()])
@@ -198,6 +208,30 @@ class Table:
         else:
             self.swap_partitions(stored.join(rows, list(keys), "left_anti").unionByName(incoming), folders)
 
+    def absorb(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], max_writes: int = 32) -> None:
+        """:meth:`upsert` for rows whose keys are mostly new, as a stream's are.
+
+        New keys are appended, and rows that are no newer than the stored ones cost no write. A partition is
+        rewritten only if one of its rows is displaced, or to compact the files of ``max_writes`` appends.
+        """
+        self.finish_interrupted_merges()
+        arrivals, folders = deduplicate(rows.selectExpr(*self.columns), keys, newest_by), self.folders_of(rows)
+        if not folders:
+            self.replace_partitions(arrivals)
+            return
+        winners = pin(_newer_than(self.read_folders(folders), arrivals, keys, newest_by))
+        changed = dict(winners.groupBy(self._folder()).agg(F.max("_displaces")).collect())
+        rewritten = [folder for folder, displaces in changed.items() if displaces or self._writes(folder) >= max_writes]
+        is_rewritten = self._folder().isin(rewritten)
+        if len(rewritten) < len(changed):
+            self.append(self.clustered(winners.where(~is_rewritten)))
+        if rewritten:
+            both = self.read_folders(rewritten).unionByName(winners.where(is_rewritten).drop("_displaces"))
+            self.swap_partitions(deduplicate(both, keys, newest_by))
+        # The merge that is repeated may have stopped before it told the catalog.
+        if (unchanged := set(folders) - set(changed)) and self.is_registered():
+            self.entry.add_partitions(unchanged)
+
     def exchange(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
         """Put ``new`` in the place of the stored rows ``old``; a partition without a difference keeps its files."""
         self.upsert(pin(differences(old.select(self.columns), new, keys)), keys, remove=F.col("gone"))
@@ -275,6 +309,10 @@ class Table:
         seen = self.read_folders(folders).select(*keys).distinct()
         return rows.join(seen, list(keys), "left_anti") if folders else rows
 
+    def _writes(self, folder: str) -> int:
+        """How many writes have files in a partition folder."""
+        return len({found[1] for name in (self.location / folder).names() if (found := _WRITE_ID.match(name))})
+
     def _some_file(self, folder: str) -> str | None:
         names = (self.location / folder).names()
         return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
