@@ -1,9 +1,12 @@
 """Encoding, counting and storing tokens, against the tokenizer libraries and by round trips."""
 
+import json
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -11,12 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpora import frame, in_any_order, odd_rows, place, prose, with_clashing_columns, words_of
-from tickflow.llm import sentence_pieces, simple8b
+from tickflow.llm import sentence_pieces, simple8b, token_files
 from tickflow.llm.corpus import tokenizer_file
 from tickflow.llm.jobs import PIECE_MODEL, WORD_TOKENIZER
 from tickflow.llm.sentence_pieces import decode_documents, encode_documents
 from tickflow.llm.token_counts import LongestMatchAutomaton, count_tokens, word_pieces_of
 from tickflow.llm.token_files import read_token_files, write_token_files
+from tickflow.llm.tokenizer_traits import traits_of
 
 BITS = [" ", "  ", " " * 19, "▁", "\n", "\r\n", "\t", "the", "The", "ing", "é", "é", "́", "'s", ".", ");", "42", "🙂"]
 BITS += ["ΑΣ", "中", "\xa0", "\x85", "\x1c", "\x00", "<s>", "<|endoftext|>", "�"]
@@ -85,6 +89,41 @@ def test_token_files_give_back_the_ids_in_order(spark, tmp_path, name):
         write_token_files(frame(spark, rows), folder, tokenizer_file(name), end_id=2)
 
 
+def replacing(old, new):
+    steps = [{"type": "Lowercase"}, {"type": "Replace", "pattern": {"String": old}, "content": new}]
+    return {"normalizer": {"type": "Sequence", "normalizers": steps}}
+
+
+def adding(content):
+    flags = dict.fromkeys(["single_word", "lstrip", "rstrip", "normalized", "special"], False)
+    return {"added_tokens": [{"id": 49408, "content": content, **flags}]}
+
+
+@pytest.mark.parametrize(
+    "change, traits",
+    [
+        ({}, (True, True)),
+        ({"pre_tokenizer": {"type": "Whitespace"}}, (True, True)),
+        ({"pre_tokenizer": {"type": "BertPreTokenizer"}}, (True, True)),
+        ({"pre_tokenizer": {"type": "WhitespaceSplit"}}, (True, False)),
+        ({"normalizer": {"type": "NFKD"}}, (True, False)),
+        ({"normalizer": None}, (True, False)),
+        (adding("ing"), (True, False)),
+        (adding("ing "), (False, False)),
+        (replacing("the ing", "thing"), (False, False)),
+        (replacing("the", "a"), (False, False)),
+        ({"pre_tokenizer": None}, (False, False)),
+    ],
+)
+def test_shortcuts_follow_from_the_definition_and_change_no_id(change, traits):
+    definition = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8")) | change
+    library, texts = Tokenizer.from_str(json.dumps(definition)), [text for _, text in mixed_rows()[:600]]
+    texts += ["the ing, The thing. ing ", "a\vb\fc"]
+    assert traits_of(definition) == traits
+    ids, _ = token_files._encode(pa.record_batch({"text": texts}), library, traits_of(definition), end_id=2)
+    assert ids.tolist() == [each for text in texts for each in library.encode(text, add_special_tokens=False).ids + [2]]
+
+
 stretches = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 400)), max_size=12)
 
 

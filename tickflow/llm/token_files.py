@@ -9,6 +9,7 @@ block offsets, escapes and words; per document its id, whether the id is null, a
 as three arrays; then the block offsets, the escapes and the words of ``simple8b``.
 """
 
+import json
 import os
 import string
 import uuid
@@ -29,14 +30,13 @@ from tokenizers import Tokenizer
 from tickflow.llm import simple8b
 from tickflow.llm.arrays import TABLE_BYTES, Texts, distinct_values, look_up, offsets_of, portions, slices
 from tickflow.llm.corpus import key_columns, store, text_bytes
+from tickflow.llm.tokenizer_traits import PLAIN_ENDINGS, Traits, traits_of
 from tickflow.sources.folders import Location
 
 MAGIC = int.from_bytes(b"SIMPLE8B", "little")
 _WORDS_PER_CALL = 2000
 _TOKENS_AT_ONCE = 256 * simple8b.BLOCK
-_PROBES = ["It's", "ǅé,", "́x1", "<b>", "ΑΣ"]
-_PLAIN_WORD, _PLAIN_ENDINGS = r"^[A-Za-z]+[.,]?$", ".,"
-_PLAIN_PROBES = ["I", "camelCase", "NASA", "s", string.ascii_letters * 3]
+_PLAIN_WORD = f"^[A-Za-z]+[{PLAIN_ENDINGS}]?$"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | os.PathLike, end_id: int) -> DataFrame:
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | os.Pat
         raise FileExistsError(f"{folder} already exists.")
     target.make_folder()
     root, definition = target.absolute, Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _drops_white_space(Tokenizer.from_str(definition))
+    traits = traits_of(json.loads(definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | os.Pat
         tokenizer.no_truncation()
         task = TaskContext.get().partitionId()
         for number, (rows, _) in enumerate(slices(batches, TABLE_BYTES)):
-            ids, lengths = _encode(rows, tokenizer, by_word, end_id)
+            ids, lengths = _encode(rows, tokenizer, traits, end_id)
             name = f"{task:06d}-{number:06d}-{uuid.uuid4().hex}.s8b"
             _write_file(root, name, rows["doc_id"], lengths, ids)
             yield pa.record_batch({"file": [name], "n_tokens": [len(ids)], "n_docs": [len(lengths)]})
@@ -100,41 +100,13 @@ def _with_starts(files: DataFrame) -> DataFrame:
     return files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words, whatever ASCII white space lies between them."""
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    if any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values()):
-        return False
-    apart = [token for word in _PROBES for token in ids(word)]
-    return all(ids(gap + gap.join(_PROBES) + gap) == apart for gap in [*" \t\n\v\f\r", " \n  "])
-
-
-def _leaves_plain_words_to_its_model(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII letters reach the model lower-cased and in one piece, apart from a stop or comma after them."""
-    plain = set(string.ascii_letters + _PLAIN_ENDINGS)
-    if any(set(token.content) <= plain for token in tokenizer.get_added_tokens_decoder().values()):
-        return False
-    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
-        return False
-
-    def pieces(text: str) -> list[str]:
-        return [
-            piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
-        ]
-
-    return all(pieces(word + end) == [word.lower(), *end] for word in _PLAIN_PROBES for end in ["", *_PLAIN_ENDINGS])
-
-
-def _encode(rows: pa.RecordBatch, tokenizer: Tokenizer, by_word: bool, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode(rows: pa.RecordBatch, tokenizer: Tokenizer, traits: Traits, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows laid end to end, and how many each row has."""
     parts = [texts for _, texts in slices([rows])]
-    if by_word:
+    if traits.by_word:
         parts = [texts.word_array() for texts in parts]
         words, places = distinct_values([words for words, _ in parts])
-        table = _word_ids(words, tokenizer)
+        table = (_word_ids if traits.plain_words else _prepared_word_ids)(words, tokenizer)
         encoded = [look_up(table, at, offsets) for (_, offsets), at in zip(parts, places)]
     else:
         encoded = [_text_ids(texts.arrow(), tokenizer) for texts in parts]
@@ -156,11 +128,9 @@ def _text_ids(texts: pa.Array, tokenizer: Tokenizer) -> Texts:
 
 def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> Texts:
     """The ids of distinct words. Preparing a word costs more than the model does, so plain ones skip that."""
-    if not _leaves_plain_words_to_its_model(tokenizer):
-        return _prepared_word_ids(words, tokenizer)
     is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
     plain = words.filter(is_plain).cast(pa.string())
-    pieces = [pc.ascii_lower(pc.ascii_rtrim(plain, _PLAIN_ENDINGS)), pc.ascii_ltrim(plain, string.ascii_letters)]
+    pieces = [pc.ascii_lower(pc.ascii_rtrim(plain, PLAIN_ENDINGS)), pc.ascii_ltrim(plain, string.ascii_letters)]
     distinct, places = distinct_values([part.cast(pa.binary()) for part in pieces])
     piece_ids = [pa.array([], pa.binary())]
     for start in range(0, len(distinct), _WORDS_PER_CALL):
