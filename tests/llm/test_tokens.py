@@ -63,6 +63,17 @@ def test_each_distinct_chunk_is_segmented_once_in_the_whole_corpus(spark, tmp_pa
     assert sorted(log.read_text().split()) == sorted({word for _, text in rows for word in text.split()})
 
 
+@pytest.mark.parametrize("part_size", [1, 2, 7])
+def test_decoding_in_parts_equals_decoding_at_once(monkeypatch, part_size):
+    monkeypatch.setattr(sentence_pieces, "_IDS_AT_ONCE", part_size)
+    library, draw = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL)), random.Random(3)
+    encoded = [library.encode(text, add_bos=True, add_eos=True) for _, text in mixed_rows()[:600]]
+    # Made up for the test: ids in an order that no text has, with broken characters and stray control ids.
+    shuffled = [draw.sample([*ids, library.unk_id()], len(ids)) for ids in encoded]
+    for ids in encoded + shuffled:
+        assert "".join(sentence_pieces._decoded_parts(np.array(ids), library)) == library.decode(ids)
+
+
 def test_null_ids_decode_to_nothing(spark):
     assert decode_documents(
         spark.createDataFrame([(None,)], "ids binary"), tokenizer_file(PIECE_MODEL)

@@ -47,6 +47,7 @@ MARKER = "▁"
 _BATCH_BYTES = 12 * 1024 * 1024
 _BYTES_PER_CHUNK = 12
 _CALL_SIZE = 20_000
+_IDS_AT_ONCE = 200_000
 _PROBE = "  A  ｂ\tﬁ\n ë\x01  c "
 
 
@@ -227,4 +228,23 @@ def _enclosed(ids: Texts, processor: SentencePieceProcessor) -> Texts:
 
 def _decoded(ids: Texts, processor: SentencePieceProcessor) -> pa.Array:
     lists = np.split(ids.data.view("<u4"), ids.offsets[1:-1] // 4)
-    return pa.array([processor.decode(own.tolist()) if len(own) else "" for own in lists], pa.string())
+    texts = [b"".join(part.encode() for part in _decoded_parts(own, processor)) for own in lists]
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
+def _decoded_parts(ids: np.ndarray, processor: SentencePieceProcessor) -> Iterator[str]:
+    """A text in parts of bounded size. Later ones are decoded behind a spare piece, to keep their first space."""
+    start, spare = 0, [processor.unk_id()]
+    while start < len(ids):
+        stop = start + _IDS_AT_ONCE
+        while stop < len(ids) and _belong_together(int(ids[stop - 1]), int(ids[stop]), processor):
+            stop += 1
+        part = ids[start:stop].tolist()
+        yield processor.decode(spare + part).removeprefix(processor.decode(spare)) if start else processor.decode(part)
+        start = stop
+
+
+def _belong_together(before: int, after: int, processor: SentencePieceProcessor) -> bool:
+    """After a control id the text may not have begun yet, and the bytes 0x80 to 0xBF continue a character."""
+    continues = processor.is_byte(after) and "<0x80>" <= processor.id_to_piece(after) <= "<0xBF>"
+    return continues or processor.is_control(before)
