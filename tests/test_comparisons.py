@@ -1,10 +1,12 @@
 """Ranks, correlations and groups, against brute force."""
 
 import random
+import tracemalloc
 from itertools import combinations
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +181,25 @@ def test_tiles_within_a_block_cover_each_pair_once(spark, market, monkeypatch):
     assert whole and rows_of(all_pairs.correlated_pairs(returns), "symbol_a", "symbol_b") == whole
 
 
+def test_a_task_holds_one_block_and_small_tiles():
+    draw, n_days = np.random.default_rng(5), 100
+    offsets, days = np.arange(0, 301 * n_days, n_days, dtype=np.int32), np.tile(np.arange(n_days, dtype=np.int32), 300)
+
+    def batches():
+        for number in range(40):
+            lists = (pa.ListArray.from_arrays(offsets, values) for values in (days, draw.normal(size=len(days))))
+            sides = np.full(300, number < 4), np.full(300, number >= 4)
+            columns = [[f"{number}-{n}" for n in range(300)], *lists, *sides]
+            yield pa.record_batch(columns, ["symbol", "days", "returns", "is_row", "is_column"])
+
+    tracemalloc.start()
+    strips = tiles._strips(batches(), ["is_row", "is_column"], tiles.TILE_SIZE)
+    n_pairs = sum(tile.n_days.size for tile in tiles.tiles_of(((*sides, strip) for sides, strip in strips), 60))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_pairs == 1200 * 10_800 and peak < 50 * 2**20
+
+
 def test_standing_and_median_hold_with_one_value_in_a_third_of_the_rows(spark):
     draw = random.Random(2)
     values = [0.0] * 100 + [draw.choice([-1, 1]) * 10 ** draw.uniform(-9, 9) for _ in range(201)]

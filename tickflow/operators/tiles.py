@@ -2,11 +2,14 @@
 
 No bound on correlations over each pair's own shared days rules a pair out unseen, so the exact
 answer takes arithmetic on all pairs. It doesn't take a row per pair: series are cut into blocks of
-bounded size, a task multiplies two blocks tile by tile, and only what the caller keeps leaves it.
+bounded size, a task holds one block while another streams past it tile by tile, and only what the
+caller keeps leaves it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +23,10 @@ from tickflow.session import pin
 
 # A series is copied once per block, so blocks are as large as a task can hold; tiles bound the matrices.
 BLOCK_SIZE = 8192
-TILE_SIZE = 2048
+TILE_SIZE = 512
 
 _COHORT_DAYS = 91
-_RECHECKS_AT_ONCE = 2048
+_RECHECKS_AT_ONCE = 512
 # Below this share of its sum of squares, a spread has lost too many digits and is computed again.
 _TRUSTED_SPREAD = 1e-4
 
@@ -53,6 +56,25 @@ class Tile(NamedTuple):
         )
 
 
+class Strip(NamedTuple):
+    """Series by the sorted days on which any of them has a return: the values, and whether there is one."""
+
+    symbols: pa.Array
+    calendar: np.ndarray
+    values: np.ndarray
+    present: np.ndarray
+
+    @classmethod
+    def of(cls, series: pa.Table) -> "Strip":
+        points = points_of(series)
+        calendar = np.sort(pc.unique(points.day).to_numpy())
+        values, present = on_calendar(points, calendar)
+        return cls(series["symbol"].combine_chunks(), calendar, values.copy(), present > 0)
+
+    def on_days(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.values.take(places, axis=1), self.present.take(places, axis=1).astype(np.float64)
+
+
 CELLS = "symbol string, peer string, n_days bigint, correlation double"
 
 
@@ -87,12 +109,26 @@ def map_all_tiles(
 def map_tiles(
     series: DataFrame, group: Sequence[str], min_days: int, keep: Callable[[Tile], pa.Table], schema: str, tasks: int
 ) -> DataFrame:
-    """What ``keep`` makes of the tiles within each group, whose series have a ``block``.
+    """What ``keep`` makes of the tiles within each group, whose series have a ``block``; see :func:`block_pairs`."""
+    pair, tile_size = [*group, "row_block", "column_block"], TILE_SIZE
+
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strips = _strips(batches, [*pair, "is_row", "is_column"], tile_size)
+        for _, of_pair in groupby(strips, lambda keyed: keyed[0][:-2]):
+            for tile in tiles_of(((*key[-2:], strip) for key, strip in of_pair), min_days):
+                yield from keep(tile).to_batches()
+
+    # Series that start at about the same time share a strip, which then spans less of the calendar.
+    in_order = *pair, F.desc("is_row"), F.get("days", 0), "symbol"
+    return block_pairs(series, group, tasks).sortWithinPartitions(*in_order).mapInArrow(process, schema)
+
+
+def block_pairs(series: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """A copy of each series for every ``row_block`` and ``column_block`` of its group that it takes part in.
 
     A series meets the blocks below its ``n_blocks``, from its ``first_block`` on if it has that column.
     """
-    block, other, tile_size = F.col("block"), F.col("other"), TILE_SIZE
-    tile = [*group, "row_block", "column_block"]
+    block, other = F.col("block"), F.col("other")
     first = F.col("first_block") if "first_block" in series.columns else F.lit(0)
     copies = series.withColumn("other", F.explode(F.sequence(first, F.col("n_blocks") - 1))).select(
         *group,
@@ -104,22 +140,41 @@ def map_tiles(
         "days",
         "returns",
     )
-
-    def process(members: pa.Table) -> pa.Table:
-        rows, columns = (_strips(members.filter(members[side]), tile_size) for side in ("is_row", "is_column"))
-        diagonal = pc.all(pc.and_(members["is_row"], members["is_column"])).as_py()
-        cells = [(i, j) for i in range(len(rows)) for j in range(i if diagonal else 0, len(columns))]
-        return pa.concat_tables(keep(_correlate(rows[i], columns[j], diagonal and i == j, min_days)) for i, j in cells)
-
     # Tasks are set by number, since the bytes of a tile say little about its work.
-    return copies.repartition(tasks, *tile).groupBy(*tile).applyInArrow(process, schema)
-
-
-def _strips(series: pa.Table, size: int) -> list[pa.Table]:
-    """Groups of series that start at about the same time, each sorted by symbol."""
-    starts = series.append_column("start", pc.list_element(series["days"], 0))
-    ordered = starts.sort_by([("start", "ascending"), ("symbol", "ascending")])
-    return [ordered.slice(first, size).sort_by("symbol") for first in range(0, max(len(ordered), 1), size)]
+    return copies.repartition(tasks, *group, "row_block", "column_block")
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The slices of ``batches`` whose rows agree in ``keys``, each with those values."""
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[key].to_numpy(False).astype(np.int64) for key in keys])
+        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield tuple(values[start].tolist()), batch.slice(start, stop - start)
+
+
+def _strips(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[tuple[tuple, Strip]]:
+    """Up to ``size`` consecutive series with equal ``keys`` at a time, sorted by symbol."""
+    for key, runs in groupby(runs_of(batches, keys), itemgetter(0)):
+        waiting: list[pa.RecordBatch] = []
+        for _, run in runs:
+            series = pa.Table.from_batches([*waiting, run])
+            while len(series) >= size:
+                yield key, Strip.of(series.slice(0, size).sort_by("symbol"))
+                series = series.slice(size)
+            waiting = series.sort_by("symbol").to_batches() if len(series) else []
+        if waiting:
+            yield key, Strip.of(pa.Table.from_batches(waiting))
+
+
+def tiles_of(strips: Iterable[tuple[bool, bool, Strip]], min_days: int) -> Iterator[Tile]:
+    """The tiles of strips that are rows, columns or both. Rows come first, and only they are held."""
+    rows: list[Strip] = []
+    for is_row, is_column, strip in strips:
+        if is_row:
+            rows.append(strip)
+        if is_column:
+            yield from (_correlate(held, strip, held is strip, min_days) for held in rows)
 
 
 def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
@@ -134,10 +189,10 @@ def _two_pass_correlation(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> n
         return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
 
 
-def _correlate(rows: pa.Table, columns: pa.Table, diagonal: bool, min_days: int) -> Tile:
-    row_points, column_points = points_of(rows), points_of(columns)
-    calendar = np.intersect1d(row_points.day, column_points.day)
-    (raw_x, has_x), (raw_y, has_y) = on_calendar(row_points, calendar), on_calendar(column_points, calendar)
+def _correlate(rows: Strip, columns: Strip, diagonal: bool, min_days: int) -> Tile:
+    """The tile of two strips, or of a ``diagonal`` one with itself."""
+    _, in_rows, in_columns = np.intersect1d(rows.calendar, columns.calendar, assume_unique=True, return_indices=True)
+    (raw_x, has_x), (raw_y, has_y) = rows.on_days(in_rows), columns.on_days(in_columns)
     x, y = _centred(raw_x, has_x), _centred(raw_y, has_y)
 
     n_days = has_x @ has_y.T
@@ -155,4 +210,4 @@ def _correlate(rows: pa.Table, columns: pa.Table, diagonal: bool, min_days: int)
         row, column = cells[start : start + _RECHECKS_AT_ONCE].T
         correlation[row, column] = _two_pass_correlation(raw_x[row], raw_y[column], has_x[row] * has_y[column])
     correlation = np.where(wanted, np.clip(correlation, -1, 1), np.nan)
-    return Tile(rows["symbol"].combine_chunks(), columns["symbol"].combine_chunks(), n_days, correlation)
+    return Tile(rows.symbols, columns.symbols, n_days, correlation)
