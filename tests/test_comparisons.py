@@ -133,6 +133,30 @@ def test_hashing_finds_nearly_all_strong_pairs_and_only_true_ones(spark):
     assert all(strong[a, b] == pytest.approx((n_days, value)) for a, b, n_days, value in found)
 
 
+@pytest.mark.parametrize(("group_size", "most_copies"), [(1000, 1), (100, 4)])
+def test_a_stretch_is_shuffled_once_per_group_and_not_per_code(spark, monkeypatch, group_size, most_copies):
+    draw, crash = np.random.default_rng(9), np.where(np.arange(130) == 100, -0.5, 0)
+    series = {f"N{n:03}": draw.normal(0, 0.01, 130) for n in range(240)}
+    series |= {f"P{n:03}": series[f"N{n:03}"] + draw.normal(0, 0.005, 130) for n in range(40)}
+    series |= {f"C{n:03}": draw.normal(0, 0.01, 130) + crash for n in range(20)}
+    every = {pair: pearson(*map(series.get, pair))[1] for pair in combinations(sorted(series), 2)}
+    strong = {pair for pair, value in every.items() if value >= 0.8}
+
+    copies, block_pairs = [], similar_pairs.block_pairs
+
+    def spy(*arguments):
+        shuffled = block_pairs(*arguments)
+        copies.append(shuffled.count() / shuffled.select("symbol", "stretch").distinct().count())
+        return shuffled
+
+    monkeypatch.setattr(similar_pairs, "block_pairs", spy)
+    monkeypatch.setattr(similar_pairs, "_GROUP_SIZE", group_size)
+    found = similar_pairs.likely_correlated_pairs(returns_of(spark, series), bucket_size=4)
+    found = set(rows_of(found, "symbol_a", "symbol_b"))
+    assert found <= strong and len(found) >= 0.9 * len(strong) > 200
+    assert copies[0] <= most_copies < similar_pairs.hashing_plan(len(series), 4, 0.8)[1]
+
+
 def test_weekly_and_mixed_pairs_are_found_at_the_default_settings(spark):
     draw, weekly = np.random.default_rng(11), np.where(np.arange(500) % 5 == 2, 1, np.nan)
     series = {}

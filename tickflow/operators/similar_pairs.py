@@ -4,7 +4,8 @@ Two stocks that are strongly correlated over their shared days are so within som
 too. Histories are therefore cut into overlapping stretches on a common calendar, which lets short
 and long histories meet. Within a stretch, random hyperplanes (Charikar, 2002) put series that
 point the same way into the same bucket. Only series in one bucket are compared, in tiles of
-bounded size, and the few pairs that stand out are then measured exactly over all their days.
+bounded size, and the few pairs that stand out are then measured exactly over all their days. A task
+hashes a bounded group of a stretch's series under all codes, so a series isn't shuffled once per code.
 
 Hashing needs series that have mostly the same days. Thinly traded stocks are therefore hashed on their own
 calendars (see ``calendars``), together with the other stocks' returns on those days. Stocks that
@@ -13,8 +14,10 @@ that comparing them with all others costs less.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,18 @@ from tickflow.operators.big_moves import MOVE_BUCKET, Kind, Plan, in_buckets, ki
 from tickflow.operators.calendars import DAILY, IRREGULAR, OWN_DAYS, common_calendars, on_shared_days, with_calendar
 from tickflow.operators.pairs import PAIR, compare_pairs
 from tickflow.operators.panels import points_of, return_series
-from tickflow.operators.tiles import BLOCK_SIZE, CELLS, Tile, map_tiles, uniform_hash
+from tickflow.operators.tiles import (
+    BLOCK_SIZE,
+    CELLS,
+    TILE_SIZE,
+    Strip,
+    Tile,
+    block_pairs,
+    map_tiles,
+    runs_of,
+    tiles_of,
+    uniform_hash,
+)
 from tickflow.session import broadcast_if_few, pin
 
 # The chance that a pair right at the limit shares no bucket in one stretch. A pair of the least
@@ -36,6 +50,10 @@ _MISS_PER_STRETCH = 0.1
 _ALLOWANCE = 0.06
 _SERIES_PER_TASK, _MAX_TASKS = 200_000, 100_000
 _LEAST_BITS = 2
+# So many series of one stretch take about 40 MB in a task.
+_GROUP_SIZE = 65_536
+_SERIES_AT_ONCE = 512
+_STRETCHES = "symbol string, stretch bigint, days array<int>, returns array<double>"
 # Days from one return to the next average 1.4 for a stock that trades on every weekday.
 _THIN_GAP = 1.75
 
@@ -50,6 +68,16 @@ def hashing_plan(population: int, bucket_size: int, min_correlation: float) -> t
     return bits, math.ceil(math.log(_MISS_PER_STRETCH) / math.log(1 - same_bucket))
 
 
+def grouping_plan(population: int, min_correlation: float) -> tuple[int, int]:
+    """Bits per group code for groups that a task can hold, and how many groups a series is then sent to.
+
+    A pair may be missed within a group that it shares, which the number of groups makes up for.
+    """
+    bits = math.ceil(math.log2(max(population / _GROUP_SIZE, 1)))
+    found = (1 - math.acos(min_correlation - _ALLOWANCE) / math.pi) ** bits * (1 - _MISS_PER_STRETCH)
+    return bits, math.ceil(math.log(_MISS_PER_STRETCH) / math.log(1 - found)) if bits else 1
+
+
 def likely_correlated_pairs(
     returns: DataFrame,
     min_correlation: float = 0.8,
@@ -139,46 +167,97 @@ def _hashed_hits(
     histories: DataFrame, half_days: int, min_days: int, min_correlation: float, bucket_size: int, seed: int
 ) -> DataFrame:
     min_stretch_days = max(min_days // 3, 2)
-    points = histories.select("symbol", F.inline(F.arrays_zip("days", "returns")))
-    half = F.floor(F.col("days") / half_days)
-    in_stretches = points.select(
-        "symbol",
-        F.date_from_unix_date("days").alias("trade_date"),
-        F.col("returns").alias("daily_return"),
-        F.explode(F.array(half - 1, half)).alias("stretch"),
-    )
-    series = pin(return_series(in_stretches, ["symbol", "stretch"]).where(F.array_size("days") >= min_stretch_days))
+    cut = partial(_stretches, half_days=half_days, min_days=min_stretch_days)
+    series = pin(histories.select("symbol", "days", "returns").mapInArrow(cut, _STRETCHES))
 
     population, n_series = series.groupBy("stretch").count().agg(F.max("count"), F.sum("count")).first()
-    bits, n_codes = hashing_plan(population or 0, bucket_size, min_correlation)
-    hashing = partial(_with_buckets, half_days=half_days, bits=bits, n_codes=n_codes, seed=seed)
-    schema = "symbol string, stretch bigint, days array<int>, returns array<double>, buckets array<bigint>"
-    members = pin(series.mapInArrow(hashing, schema)).withColumn("bucket", F.explode("buckets"))
-
-    # A bucket that is crowded, as after a crash that moved all stocks alike, is split into blocks.
-    bucket = ["stretch", "bucket"]
-    crowded = members.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks")).where("n_blocks > 1")
+    group_bits, n_groups = grouping_plan(population or 0, min_correlation)
+    bits, n_codes = hashing_plan((population or 0) >> group_bits, bucket_size, min_correlation)
+    members = series.withColumn("group", F.lit(0))
+    if group_bits:
+        planes = np.random.default_rng([seed, 0, 1]).standard_normal((2 * half_days, n_groups, group_bits))
+        grouped = series.mapInArrow(partial(_with_groups, planes=planes), f"{_STRETCHES}, groups array<bigint>")
+        members = pin(grouped).withColumn("group", F.explode("groups"))
+
+    # A group that is crowded, as after a crash that moved all stocks alike, is split into blocks.
+    group, n_blocks = ["stretch", "group"], F.ceil(F.count("*") / (2 * _GROUP_SIZE)).alias("n_blocks")
+    crowded = members.groupBy(*group).agg(n_blocks).where("n_blocks > 1")
     blocked = (
-        members.join(broadcast_if_few(pin(crowded)), bucket, "left")
+        members.join(broadcast_if_few(pin(crowded)), group, "left")
         .fillna(1, ["n_blocks"])
         .withColumn("block", F.floor(uniform_hash("symbol") * F.col("n_blocks")))
     )
-    tasks = max(series.sparkSession.sparkContext.defaultParallelism, (n_series or 0) * n_codes // _SERIES_PER_TASK)
-    keep = partial(_standing_out, min_correlation=min_correlation)
-    return map_tiles(blocked, bucket, min_stretch_days, keep, CELLS, tasks)
+    pair, keep = [*group, "row_block", "column_block"], partial(_standing_out, min_correlation=min_correlation)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, number, *_), runs in groupby(runs_of(batches, pair), itemgetter(0)):
+            planes = np.random.default_rng([seed, number]).standard_normal((2 * half_days, n_codes, bits))
+            yield from _search_group(pa.Table.from_batches(run for _, run in runs), planes, min_stretch_days, keep)
+
+    work = (n_series or 0) * n_groups * n_codes
+    tasks = min(max(series.sparkSession.sparkContext.defaultParallelism, work // _SERIES_PER_TASK), _MAX_TASKS)
+    return block_pairs(blocked, group, tasks).sortWithinPartitions(pair).mapInArrow(search, CELLS)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, _SERIES_AT_ONCE) for batch in batches for first in range(0, len(batch), _SERIES_AT_ONCE))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], half_days: int, min_days: int) -> Iterator[pa.RecordBatch]:
+    """Each history's stretches of at least ``min_days``. A day lies in one of even and one of odd number."""
+    for part in _in_parts(batches):
+        points = points_of(part)
+        half = points.day.astype(np.int64) // half_days
+        for parity in (0, 1):
+            stretch = half - (half - parity) % 2
+            starts = np.flatnonzero(np.r_[True, (np.diff(points.owner) != 0) | (np.diff(stretch) != 0)])
+            offsets = np.append(starts, len(stretch)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(offsets, values) for values in (points.day, points.value))
+            columns = [part["symbol"].take(points.owner[starts]), pa.array(stretch[starts]), *lists]
+            yield pa.record_batch(columns, ["symbol", "stretch", "days", "returns"]).filter(np.diff(offsets) >= min_days)
+
+
+def _on_stretch(series: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of series by the ``length`` days of their stretches: the values, and whether there is one."""
+    points = points_of(series)
+    values, present = np.zeros((points.n_series, length)), np.zeros((points.n_series, length), bool)
+    cells = points.owner, points.day - series["stretch"].to_numpy()[points.owner] * (length // 2)
+    values[cells], present[cells] = points.value, True
+    return values, present
+
+
+def _codes(values: np.ndarray, present: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Per series and code, a number for the sides of that code's hyperplanes on which the series lies."""
+    length, n_codes, bits = planes.shape
+    vectors = (values - values.sum(1, keepdims=True) / present.sum(1, keepdims=True)) * present
+    sides = (vectors @ planes.reshape(length, -1) > 0).reshape(-1, n_codes, bits)
+    return sides @ (1 << np.arange(bits)) + (np.arange(n_codes) << bits)
+
+
+def _with_groups(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part in _in_parts(batches):
+        groups = _codes(*_on_stretch(part, len(planes)), planes)
+        offsets = np.arange(0, groups.size + 1, groups.shape[1], dtype=np.int32)
+        yield part.append_column("groups", pa.ListArray.from_arrays(offsets, groups.ravel()))
 
 
-def _with_buckets(
-    batches: Iterator[pa.RecordBatch], half_days: int, bits: int, n_codes: int, seed: int
+def _search_group(
+    members: pa.Table, planes: np.ndarray, min_days: int, keep: Callable[[Tile], pa.Table]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each series' buckets: per code, the sides of ``bits`` hyperplanes on which it lies."""
-    for batch in batches:
-        points, stretches = points_of(batch), batch["stretch"].to_numpy()
-        means = np.bincount(points.owner, points.value) / np.bincount(points.owner)
-        vectors = np.zeros((points.n_series, 2 * half_days))
-        vectors[points.owner, points.day - stretches[points.owner] * half_days] = points.value - means[points.owner]
-        planes = np.random.default_rng(seed).standard_normal((2 * half_days, n_codes * bits))
-        sides = (vectors @ planes > 0).reshape(-1, n_codes, bits)
-        buckets = sides @ (1 << np.arange(bits)) + (np.arange(n_codes) << bits)
-        offsets = np.arange(0, buckets.size + 1, n_codes, dtype=np.int32)
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+    """What ``keep`` makes of the tiles in each bucket of one or two blocks of a stretch's series."""
+    values, present = zip(*(_on_stretch(part, len(planes)) for part in _in_parts(members.to_batches())))
+    codes = np.concatenate([_codes(*part, planes) for part in zip(values, present)])
+    days = np.flatnonzero(np.any([part.any(axis=0) for part in present], axis=0))
+    values, present = (np.concatenate([part.take(days, axis=1) for part in parts]) for parts in (values, present))
+    series = Strip(members["symbol"].combine_chunks(), days, values, present)
+    is_row, is_column = members["is_row"].to_numpy(), members["is_column"].to_numpy()
+    for buckets in codes.T:
+        order = np.argsort(buckets, kind="stable")
+        for bucket in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
+            strips = (
+                (is_row[side[0]], is_column[side[0]], series.take(side[first : first + TILE_SIZE]))
+                for side in (bucket[is_row[bucket]], bucket[~is_row[bucket]])
+                for first in range(0, len(side), TILE_SIZE)
+            )
+            for tile in tiles_of(strips, min_days):
+                yield from keep(tile).to_batches()

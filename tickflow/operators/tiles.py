@@ -71,6 +71,9 @@ class Strip(NamedTuple):
         values, present = on_calendar(points, calendar)
         return cls(series["symbol"].combine_chunks(), calendar, values.copy(), present > 0)
 
+    def take(self, places: np.ndarray) -> "Strip":
+        return Strip(self.symbols.take(places), self.calendar, self.values[places], self.present[places])
+
     def on_days(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.values.take(places, axis=1), self.present.take(places, axis=1).astype(np.float64)
 
