@@ -193,3 +193,9 @@ def test_a_markets_mean_volume_weighs_every_bar_alike(spark):
     volumes = cross_section.market_volumes(bars, listings, ["month"])
     expected = [("M", 2, 3, 30, "B"), ("unknown", 1, 1, 5, "UNLISTED")]
     assert_rows(volumes, expected, "market_code n_symbols n_bars avg_volume top_symbol")
+
+
+def test_exponential_averages_share_one_sort(spark):
+    smoothed = series.exponential_averages(bars_of(spark, {"A": [1, 2, 3]}), spans=(2, 7, 30, 200))
+    plan = smoothed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and plan.count("Exchange hash") == 1

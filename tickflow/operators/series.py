@@ -4,7 +4,8 @@ All of them use the same partitioning and order, so a chain of them costs one sh
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -77,25 +78,42 @@ def moving_averages(bars: DataFrame, windows: Sequence[int] = MA_WINDOWS, basis:
     return bars.withColumns(totals).withColumns(means)
 
 
-def with_smoothed(rows: DataFrame, name: str, value: Column, weight: float, first_step: int = 0) -> DataFrame:
-    """Add ``name``: ``value`` at ``first_step``, then ``weight * value + (1 - weight) * previous``.
+class Smoothing(NamedTuple):
+    """``value`` at ``first_step``, then ``weight * value + (1 - weight) * previous``."""
+
+    value: Column
+    weight: float
+    first_step: int = 0
+
+    @property
+    def stretch_length(self) -> int:
+        """The greatest power of two over which the past keeps a share of at least 1e-150."""
+        return 2 ** int(math.log2(max(150 / -math.log10(1 - self.weight), 1)))
+
+
+def with_smoothed(rows: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
+    """Add a column for each of the ``smoothings``.
 
     ``rows`` numbers each symbol's bars from 0 in ``step``. Unrolled, the recursion is a running
     sum of values scaled by ``(1 - weight) ** -step``, which a window can compute. The sum starts
     anew before that scale exceeds 1e150 and takes over the last value of the stretch before; older
-    stretches weigh less than 1e-150, far below what a double can show.
+    stretches weigh less than 1e-75, far below what a double can show. Shorter stretches lie within
+    longer ones, so one sort serves all windows.
     """
-    keep = 1 - weight
-    length = max(int(150 / -math.log10(keep)), 1)
-    step = F.col("step")
-    offset = step % length
-    entering = F.when(step == first_step, value).when(step > first_step, weight * value)
-    stretch = Window.partitionBy("symbol", F.floor(step / length)).orderBy("trade_date").rowsBetween(_START, 0)
-    within = rows.withColumn("_within", F.sum(entering / F.pow(keep, offset)).over(stretch) * F.pow(keep, offset))
-    carried = F.last(F.when(offset == length - 1, F.col("_within")), True).over(by_day().rowsBetween(_START, -1))
-    return within.withColumn(name, F.col("_within") + F.ifnull(carried, F.lit(0.0)) * F.pow(keep, offset + 1)).drop(
-        "_within"
-    )
+    step, lengths = F.col("step"), sorted({each.stretch_length for each in smoothings.values()}, reverse=True)
+    stretches = {f"_stretch_{length}": F.floor(step / length) for length in lengths}
+    order = ["symbol", *stretches, "step"]
+    earlier = Window.partitionBy("symbol").orderBy(*order[1:]).rowsBetween(_START, -1)
+    within, smoothed = {}, {}
+    for name, smoothing in smoothings.items():
+        (value, weight, first_step), length = smoothing, smoothing.stretch_length
+        keep, offset, depth = 1 - weight, step % length, lengths.index(length) + 2
+        entering = F.when(step == first_step, value).when(step > first_step, weight * value)
+        stretch = Window.partitionBy(*order[:depth]).orderBy(*order[depth:]).rowsBetween(_START, 0)
+        within[name] = F.sum(entering / F.pow(keep, offset)).over(stretch) * F.pow(keep, offset)
+        carried = F.last(F.when(offset == length - 1, F.col(name)), True).over(earlier)
+        smoothed[name] = F.col(name) + F.ifnull(carried, F.lit(0.0)) * F.pow(keep, offset + 1)
+    return rows.withColumns(stretches).withColumns(within).withColumns(smoothed).drop(*stretches)
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = MA_WINDOWS, decay: float = 0.94) -> DataFrame:
@@ -107,7 +125,6 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = MA_WINDOWS, dec
     if min(spans) < 2 or not 0 < decay < 1:
         raise ValueError("Spans must be at least 2 and the decay must lie between 0 and 1.")
     rows = daily_returns(bars).withColumn("step", F.row_number().over(by_day()) - 1)
-    for span in spans:
-        rows = with_smoothed(rows, f"ema_{span}d", F.col("close").cast("double"), 2 / (span + 1))
-    rows = with_smoothed(rows, "_variance", F.col("daily_return") ** 2, 1 - decay, first_step=1)
+    smoothings = {f"ema_{span}d": Smoothing(F.col("close").cast("double"), 2 / (span + 1)) for span in spans}
+    rows = with_smoothed(rows, {**smoothings, "_variance": Smoothing(F.col("daily_return") ** 2, 1 - decay, 1)})
     return rows.withColumn("ewma_volatility", F.sqrt("_variance")).drop("_variance", "step")
