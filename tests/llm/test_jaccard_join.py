@@ -3,6 +3,7 @@
 import random
 import string
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -88,3 +89,14 @@ def test_an_empty_table_has_no_groups(spark):
 def test_a_low_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(frame(spark, []), threshold=0.5)
+
+
+def test_many_partitions_make_no_more_copies_of_a_family(spark, monkeypatch):
+    copies, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sides: copies.append(tiles(sides).count()) or tiles(sides))
+    monkeypatch.setattr(jaccard_join, "in_stretches", partial(jaccard_join.in_stretches, n_stretches=30))
+    monkeypatch.setattr(jaccard_join, "_LEADERS", 0)
+    rows = [(seed, edited(prose("family", 100), seed, 1 + seed % 2)) for seed in range(150)]
+    found = near_duplicate_groups(frame(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order(expected_groups(rows, 0.8, 5))
+    assert len(rows) // 2 < copies[0] <= 2 * len(rows)

@@ -287,7 +287,7 @@ def _links_between(nodes: DataFrame, similarity: Fraction, keep: Keep) -> DataFr
     index = keep(spread_join(index, probes.select("key").distinct(), ["key"], by=["id"]))
     keep.release(entries)
     sides = probes.withColumn("probes", F.lit(True)).unionByName(index.withColumn("probes", F.lit(False)))
-    tiles = _tiles(keep(sides.join(keep(_blocks(sides, nodes)), "id")))
+    tiles = _tiles(keep(sides.join(keep(_blocks(sides, nodes, keep)), "id")))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity)
@@ -357,16 +357,21 @@ def _allocate(entries: DataFrame) -> DataFrame:
     return taken.select("id", F.explode("col.keys").alias("key"))
 
 
-def _blocks(sides: DataFrame, nodes: DataFrame) -> DataFrame:
+def _blocks(sides: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
     """``id`` and ``block`` of the nodes in ``sides``.
 
     Similar sets mostly have the same least shingle. In that order a family fills few blocks of its own,
-    however many other families there are.
+    however many other families there are. A node is copied for each block that it meets, so a block is
+    filled up across the ends of stretches.
     """
     least = F.substring("shingles", 1, 8).alias("least")
     ordered = in_stretches(nodes.select("id", "size", least).join(sides, "id", "left_semi"), ["least", "id"])
     filled = F.sum("size").over(Window.partitionBy("stretch").orderBy("least", "id"))
-    return ordered.select("id", F.xxhash64("stretch", F.floor(filled / _BLOCK_SHINGLES)).alias("block"))
+    placed = keep(ordered.select("id", "stretch", filled.alias("filled")))
+    totals = dict(placed.groupBy("stretch").max("filled").collect())
+    earlier = offsets_of(np.array([totals.get(stretch, 0) for stretch in range(max(totals, default=0))], np.int64))
+    position = F.get(F.lit(earlier), F.col("stretch")) + F.col("filled")
+    return placed.select("id", F.floor(position / _BLOCK_SHINGLES).alias("block"))
 
 
 def _tiles(sides: DataFrame) -> DataFrame:
