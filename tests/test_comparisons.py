@@ -243,3 +243,25 @@ def test_a_repeated_tally_row_still_counts_all_its_ties(spark):
     tally = ranking.tally_in_order(given, ["kind"], ["value"], ranking.magnitude_band(F.col("value")), ["part"])
     expected = [(0, part, 2, 0, 9) for part in (0, 1)] + [(1, part, 7, 2, 9) for part in (0, 1, 2)]
     assert_rows(tally, expected, "value part n_equal n_before n_total")
+
+
+def rows_from_tiles(monkeypatch) -> list[int]:
+    """Makes tiles small, and notes how many rows leave the tasks that multiply them."""
+    counts, map_all_tiles = [], all_pairs.map_all_tiles
+
+    def spy(*arguments):
+        kept = map_all_tiles(*arguments)
+        counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(all_pairs, "map_all_tiles", spy)
+    monkeypatch.setattr(tiles, "TILE_SIZE", 2)
+    return counts
+
+
+def test_small_tiles_send_no_more_finalists(spark, monkeypatch):
+    returns = returns_of(spark, {f"S{n:02}": np.sin(np.arange(70)) for n in range(40)})
+    counts, names = rows_from_tiles(monkeypatch), [f"S{n:02}" for n in range(40)]
+    expected = [(name, rank, peer) for name in names for rank, peer in enumerate(sorted({*names} - {name})[:2], 1)]
+    assert_rows(all_pairs.closest_peers(returns, peers=2), expected, "symbol peer_rank peer")
+    assert counts[0] <= 2 * 2 * len(names)

@@ -39,10 +39,10 @@ def closest_peers(
 ) -> DataFrame:
     """Each symbol's most correlated ``peers``. Ties at nine decimals go to the lesser symbol.
 
-    A symbol's best overall are among its best in each tile, so only those are shuffled.
+    A symbol's best overall are among its best in each two blocks, so only those are shuffled.
     """
-    best = partial(_best_both_ways, peers=peers)
-    finalists = map_all_tiles(returns, min_days, best, f"{CELLS}, level double", block_size)
+    best, merge = partial(_best_both_ways, peers=peers), partial(_best_per_symbol, peers=peers)
+    finalists = map_all_tiles(returns, min_days, best, f"{CELLS}, level double", block_size, merge)
     best_first = Window.partitionBy("symbol").orderBy(F.desc("level"), "peer")
     return (
         finalists.withColumn("peer_rank", F.row_number().over(best_first))
@@ -90,6 +90,14 @@ def _best_both_ways(tile: Tile, peers: int) -> pa.Table:
     return pa.concat_tables([best_per_row(tile), best_per_row(tile.transposed())])
 
 
+def _best_per_symbol(cells: pa.Table, peers: int) -> pa.Table:
+    symbol = pc.index_in(cells["symbol"], pc.unique(cells["symbol"]))
+    keys = pa.table({"symbol": symbol, "level": cells["level"], "peer": cells["peer"]})
+    order = pc.sort_indices(keys, [("symbol", "ascending"), ("level", "descending"), ("peer", "ascending")]).to_numpy()
+    symbol = symbol.to_numpy()[order]
+    return cells.take(order[np.arange(len(order)) - np.searchsorted(symbol, symbol) < peers])
+
+
 def _link_summary(tile: Tile, min_correlation: float) -> pa.Table:
     """Per symbol with links in the tile: their number, and one symbol that stands for its part of the tile."""
     row, column = np.nonzero(tile.correlation >= min_correlation)

@@ -27,6 +27,7 @@ TILE_SIZE = 512
 
 _COHORT_DAYS = 91
 _RECHECKS_AT_ONCE = 512
+_TILES_PER_MERGE = 32
 # Below this share of its sum of squares, a spread has lost too many digits and is computed again.
 _TRUSTED_SPREAD = 1e-4
 
@@ -80,6 +81,9 @@ class Strip(NamedTuple):
 
 CELLS = "symbol string, peer string, n_days bigint, correlation double"
 
+Merge = Callable[[pa.Table], pa.Table]
+"""Condenses what was kept of several tiles of two blocks to a few rows per symbol."""
+
 
 def uniform_hash(*columns: str) -> Column:
     """A number in [0, 1) that depends on ``columns`` alone."""
@@ -87,7 +91,12 @@ def uniform_hash(*columns: str) -> Column:
 
 
 def map_all_tiles(
-    returns: DataFrame, min_days: int, keep: Callable[[Tile], pa.Table], schema: str, block_size: int = BLOCK_SIZE
+    returns: DataFrame,
+    min_days: int,
+    keep: Callable[[Tile], pa.Table],
+    schema: str,
+    block_size: int = BLOCK_SIZE,
+    merge: Merge | None = None,
 ) -> DataFrame:
     """What ``keep`` makes of every tile of all pairs with at least ``min_days`` shared days.
 
@@ -106,11 +115,17 @@ def map_all_tiles(
     position = F.get(F.lit(np.cumsum(sizes) - sizes), place) + uniform_hash("symbol") * F.get(F.lit(sizes), place)
     block = F.least(F.floor(position * n_blocks / max(n_series, 1)), F.lit(n_blocks - 1))
     blocked = series.withColumns({"block": block, "n_blocks": F.lit(n_blocks)})
-    return map_tiles(blocked, [], min_days, keep, schema, tasks=max(cores, n_blocks * (n_blocks + 1) // 4))
+    return map_tiles(blocked, [], min_days, keep, schema, max(cores, n_blocks * (n_blocks + 1) // 4), merge)
 
 
 def map_tiles(
-    series: DataFrame, group: Sequence[str], min_days: int, keep: Callable[[Tile], pa.Table], schema: str, tasks: int
+    series: DataFrame,
+    group: Sequence[str],
+    min_days: int,
+    keep: Callable[[Tile], pa.Table],
+    schema: str,
+    tasks: int,
+    merge: Merge | None = None,
 ) -> DataFrame:
     """What ``keep`` makes of the tiles within each group, whose series have a ``block``; see :func:`block_pairs`."""
     pair, tile_size = [*group, "row_block", "column_block"], TILE_SIZE
@@ -118,8 +133,9 @@ def map_tiles(
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strips = _strips(batches, [*pair, "is_row", "is_column"], tile_size)
         for _, of_pair in groupby(strips, lambda keyed: keyed[0][:-2]):
-            for tile in tiles_of(((*key[-2:], strip) for key, strip in of_pair), min_days):
-                yield from keep(tile).to_batches()
+            kept = map(keep, tiles_of(((*key[-2:], strip) for key, strip in of_pair), min_days))
+            for rows in _merged(kept, merge) if merge else kept:
+                yield from rows.to_batches()
 
     # Series that start at about the same time share a strip, which then spans less of the calendar.
     in_order = *pair, F.desc("is_row"), F.get("days", 0), "symbol"
@@ -180,6 +196,14 @@ def tiles_of(strips: Iterable[tuple[bool, bool, Strip]], min_days: int) -> Itera
             yield from (_correlate(held, strip, held is strip, min_days) for held in rows)
 
 
+def _merged(parts: Iterable[pa.Table], merge: Merge) -> Iterator[pa.Table]:
+    held: list[pa.Table] = []
+    for part in parts:
+        held = [merge(pa.concat_tables(held)), part] if len(held) > _TILES_PER_MERGE else [*held, part]
+    if held:
+        yield merge(pa.concat_tables(held))
+
+
 def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
     return (values - values.sum(1, keepdims=True) / np.maximum(present.sum(1, keepdims=True), 1)) * present
 
