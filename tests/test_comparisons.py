@@ -265,3 +265,11 @@ def test_small_tiles_send_no_more_finalists(spark, monkeypatch):
     expected = [(name, rank, peer) for name in names for rank, peer in enumerate(sorted({*names} - {name})[:2], 1)]
     assert_rows(all_pairs.closest_peers(returns, peers=2), expected, "symbol peer_rank peer")
     assert counts[0] <= 2 * 2 * len(names)
+
+
+def test_small_tiles_send_no_more_links_of_a_clique(spark, monkeypatch):
+    series = {f"S{n:02}": np.sin(np.arange(70)) for n in range(40)}
+    counts, symbols = rows_from_tiles(monkeypatch), frame(spark, "symbol string", [(symbol,) for symbol in series])
+    groups = all_pairs.correlation_groups(symbols, returns_of(spark, series))
+    assert_rows(groups, [(symbol, "S00", 40, 39) for symbol in series])
+    assert counts[0] <= 2 * len(series)

@@ -60,11 +60,11 @@ def correlation_groups(
 ) -> DataFrame:
     """Each of the distinct ``symbols`` with the group that chains of strong correlations put it in.
 
-    A tile reports a count and one link per symbol instead of all its links, so a large clique
+    Two blocks report a count and one link per symbol instead of all their links, so a large clique
     costs rows in proportion to its members, not to their pairs.
     """
     summary = partial(_link_summary, min_correlation=min_correlation)
-    links = pin(map_all_tiles(returns, min_days, summary, _LINKS, block_size))
+    links = pin(map_all_tiles(returns, min_days, summary, _LINKS, block_size, _merged_summaries))
     roots = connected_components(links.select("symbol", "linked_to")).toDF("symbol", "group_symbol")
     # Sizes are joined to the linked symbols alone; they are counted, so a giant group is one row.
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
@@ -103,11 +103,21 @@ def _link_summary(tile: Tile, min_correlation: float) -> pa.Table:
     row, column = np.nonzero(tile.correlation >= min_correlation)
     symbols = pa.concat_arrays([tile.rows, tile.columns])
     column = column + len(tile.rows)
+    return _summary(symbols, row, column, np.bincount(np.concatenate([row, column]), minlength=len(symbols)))
+
+
+def _merged_summaries(summaries: pa.Table) -> pa.Table:
+    """One row per symbol; each that stands for others has links, and so a row of its own."""
+    symbols = pc.unique(summaries["symbol"])
+    row, column = (pc.index_in(summaries[end], symbols).to_numpy() for end in ("symbol", "linked_to"))
+    return _summary(symbols, row, column, np.bincount(row, summaries["n_links"].to_numpy()).astype(np.int64))
+
+
+def _summary(symbols: pa.Array, row: np.ndarray, column: np.ndarray, n_links: np.ndarray) -> pa.Table:
     part = np.arange(len(symbols))
     while (part[row] != part[column]).any():
         np.minimum.at(part, np.maximum(part[row], part[column]), np.minimum(part[row], part[column]))
         while (part[part] != part).any():
             part = part[part]
-    n_links = np.bincount(np.concatenate([row, column]), minlength=len(symbols))
     summary = pa.table({"symbol": symbols, "linked_to": symbols.take(part), "n_links": n_links})
     return summary.filter(pc.greater(summary["n_links"], 0))
