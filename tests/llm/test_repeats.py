@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -21,7 +22,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tickflow.llm import byte_dedup
+from tickflow.llm import byte_dedup, repeats
 from tickflow.llm.arrays import Texts
 from tickflow.llm.byte_dedup import IndexMatcher, remove_repeated_bytes
 from tickflow.llm.corpus import key_columns, scratch, text_bytes
@@ -81,6 +82,18 @@ def test_no_hash_removes_anything_without_the_matcher(spark, matcher, window):
     assert repeated_spans(frame(spark, rows), Blind(window, max_rivals=3)).isEmpty()
 
 
+def test_judged_records_travel_in_a_block_per_task_and_bucket(spark, monkeypatch):
+    buckets, sent, per_bucket = 64, [], repeats.per_bucket
+    monkeypatch.setattr(repeats, "bucket_count", lambda *_: buckets)
+    monkeypatch.setattr(repeats, "per_bucket", lambda blocks, *how: sent.append(blocks) or per_bucket(blocks, *how))
+    docs = frame(spark, [(copy, prose("copied", 8000)) for copy in range(2)], partitions=2)
+    matcher = IndexMatcher(100, 512)
+    texts = docs.select(text_bytes().alias("text"), *key_columns())
+    spans = repeats._dictionary(texts, partial(repeats.phrases, matcher), matcher.passage_bytes, buckets)
+    assert 0 < sent[-1].count() <= 2 * buckets
+    assert spans.where("doc = 1").agg({"end": "max"}).first()[0] == len(prose("copied", 8000).encode())
+
+
 def test_cutting_a_text_of_fifty_megabytes_takes_little_more_than_its_size():
     size = 50 * 2**20
     texts, starts = Texts(np.zeros(size, np.uint8), np.array([0, size])), np.arange(0, size - 600, 1000)

@@ -5,6 +5,8 @@ shuffles the blocks; each bucket is then handled as one NumPy array.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +61,27 @@ def per_bucket(blocks: DataFrame, layout: np.dtype, reduce: Callable, schema: st
         return pa.table(reduce(Texts.of(bucket["block"].combine_chunks()).data.view(layout)))
 
     return blocks.groupBy("bucket").applyInArrow(unpack, schema)
+
+
+def rescattered(blocks: DataFrame, layout: np.dtype, reduce: Callable, route: Callable) -> DataFrame:
+    """``BLOCKS`` of the records that ``reduce`` leaves of each bucket, in the buckets that ``route`` gives them.
+
+    A task scatters what is left of its buckets together. One by one, they would make a block for each two buckets.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in gathered(map(reduce, _whole_buckets(batches, layout))):
+            yield scatter(records, route(records))
+
+    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(send, BLOCKS)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
+    """The records of each bucket, from blocks that are sorted by bucket."""
+    runs = (
+        (batch["bucket"][start].as_py(), Texts.of(batch["block"][start:stop]).data)
+        for batch in batches
+        for start, stop in pairwise(run_offsets(changes(batch["bucket"].to_numpy())).tolist())
+    )
+    for _, parts in groupby(runs, itemgetter(0)):
+        yield np.concatenate([data for _, data in parts]).view(layout)

@@ -38,7 +38,7 @@ from tickflow.llm.arrays import (
     sums,
     true_runs,
 )
-from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, scatter
+from tickflow.llm.blocks import BLOCKS, bucket_count, gathered, per_bucket, records_of, rescattered, scatter
 from tickflow.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -218,11 +218,10 @@ def _dictionary(rows: DataFrame, parse: Parse, passage_bytes: int, buckets: int)
             settled = records["state"] >= _RIVAL
             yield scatter(records, scale(np.where(settled, by_place(records), mix(records["anchor"])), buckets))
 
-    def judge(records: np.ndarray) -> pa.RecordBatch:
+    def judge(records: np.ndarray) -> np.ndarray:
         settled = records["state"] >= _RIVAL
         records = np.concatenate([records[settled], _settle(records[~settled])])
-        records = records[records["state"] != _OPEN]
-        return scatter(records, scale(by_place(records), buckets))
+        return records[records["state"] != _OPEN]
 
     def spans(records: np.ndarray) -> dict:
         rivals = records[records["state"] != _COPY]
@@ -232,7 +231,7 @@ def _dictionary(rows: DataFrame, parse: Parse, passage_bytes: int, buckets: int)
         anchors = np.concatenate([rivals["anchor"], passages["anchor"], passages["anchor"]]).view(np.int64)
         return {**columns, "anchor": anchors, "rival": np.arange(len(anchors)) < len(rivals)}
 
-    judged = per_bucket(rows.mapInArrow(send, BLOCKS), _RECORD, judge, BLOCKS)
+    judged = rescattered(rows.mapInArrow(send, BLOCKS), _RECORD, judge, lambda left: scale(by_place(left), buckets))
     return per_bucket(judged, _RECORD, spans, f"{_SPAN}, anchor long, rival boolean")
 
 
