@@ -108,6 +108,32 @@ def test_a_closed_window_is_written_once_whatever_crashes(lake, monkeypatch):
     assert_rows(windows.open_windows(table), [(12,), (15,)], "close")
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "n_windows", "n_carried"),
+    [
+        (ticks.stream_ohlcv, "gold.intraday_bars", 120, 26),
+        (ticks.stream_sliding_averages, "gold.sliding_averages", 125, 51),
+    ],
+)
+def test_of_a_backlog_only_the_ticks_of_open_windows_are_kept(lake, job, name, n_windows, n_carried):
+    inbox = f"{lake.landing}/inbox"
+    deliver(inbox, schemas.TICKS, [tick(minute, f"{minute // 60:02}:{minute % 60:02}", 1) for minute in range(600)] * 2)
+    query = job(lake, file_stream(lake.spark, inbox, schemas.TICKS))
+    query.awaitTermination()
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    assert (lake[name].read().count(), windows.carried_ticks(lake, name).read().count()) == (n_windows, n_carried)
+
+
+def test_windows_that_end_between_slides_survive_copies_and_a_repeated_batch(lake):
+    job, name = partial(ticks.stream_sliding_averages, width="7 minutes"), "gold.sliding_averages"
+    run(lake, job, schemas.TICKS, [tick(1, "10:01", 10), tick(2, "10:02", 20), tick(3, "10:24", 30)])
+    forget_last_commit(lake, name)
+    run(lake, job, schemas.TICKS, [tick(3, "10:24", 99), tick(4, "10:26", 40), tick(5, "11:04", 50)])
+    expected = {"09:55": (1, 10), "10:00": (2, 15), "10:20": (2, 35), "10:25": (1, 40), "11:00": (1, 50)}
+    rows = [(on_the_2nd(start), *row) for start, row in expected.items()]
+    assert_rows(lake[name].read(), rows, "window_start n_ticks avg_price")
+
+
 def test_a_stream_forgets_old_files_and_still_loads_a_late_one_once(lake):
     inbox = bronze.snapshot_inbox(lake, f"{lake.landing}/in box")
 

@@ -1,32 +1,84 @@
-"""Storing a streaming aggregate over event-time windows, open windows included.
+"""Storing aggregates over event-time windows of a stream of ticks, open windows included.
 
 A window that the watermark has passed is appended under its date and hour, once and for good. The few that are
 still open lie apart, in the partition whose values are null, and only that one is ever rewritten. A micro-batch
 therefore costs the same however much is stored, and a reader of the table sees both kinds.
+
+Spark's state store would hold every tick and window of a micro-batch until the next one, even of a backlog that
+spans days. Each micro-batch is therefore aggregated by a batch job, which can spill, and only the ticks of the
+open windows are carried over.
 """
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow import schemas
+from tickflow.operators.cleaning import deduplicate
 from tickflow.plans.lake import Lake
-from tickflow.session import pin, with_settings
+from tickflow.session import pin
 from tickflow.sources.catalog import NULL_PARTITION
 from tickflow.sources.tables import Table
 from tickflow.streaming.sinks import for_each_batch
 
 WINDOW_KEY = ["symbol", "window_start"]
+_TICK_KEY = ["seq", "event_ts"]
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Windows of ``width`` microseconds, one of which starts every ``slide``, counted from 1970."""
+
+    width: int
+    slide: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, width: str, slide: str | None = None) -> "Windows":
+        """From durations as Spark's ``window`` takes them, such as ``"5 minutes"``."""
+
+        def micros(duration: str) -> int:
+            first = spark.range(1).select(F.window(F.timestamp_micros("id"), duration))
+            return first.select(F.unix_micros("window.end")).first()[0]
+
+        windows = cls(micros(width), micros(slide or width))
+        if windows.slide > windows.width:
+            raise ValueError(f"The slide of {slide} must be no longer than the width of {width}.")
+        return windows
+
+    def pane(self, instant: str) -> Column:
+        """The start of the stretch of time around ``instant`` in which no window starts or ends."""
+        micros = F.unix_micros(instant)
+        since_start, since_end = F.pmod(micros, self.slide), F.pmod(micros - self.width, self.slide)
+        return F.timestamp_micros(micros - F.least(since_start, since_end))
 
+    def spread(self, rows: DataFrame, instant: str) -> DataFrame:
+        """Each row once for every window that holds its ``instant``, with that ``window_start``."""
+        micros = F.unix_micros(instant)
+        starts = F.sequence(micros - F.pmod(micros, self.slide), micros - self.width + 1, F.lit(-self.slide))
+        return rows.withColumn("window_start", F.explode(starts)).withColumn(
+            "window_start", F.timestamp_micros("window_start")
+        )
 
-def store_windows(lake: Lake, name: str, updates: DataFrame, every: str | None) -> StreamingQuery:
-    """Keep the table ``name`` equal to a streaming aggregate per :data:`WINDOW_KEY`.
 
-    ``updates`` also have ``window_end``, and the ``watermark`` that the window's latest row gives the stream.
+def store_windows(
+    lake: Lake,
+    name: str,
+    ticks: DataFrame,
+    windows: Windows,
+    aggregate: Callable[[DataFrame], DataFrame],
+    delay: int,
+    every: str | None,
+) -> StreamingQuery:
+    """Keep the table ``name`` equal to ``aggregate`` of the streamed ``ticks``, of which copies count once.
+
+    ``aggregate`` gives a row per :data:`WINDOW_KEY`. The watermark trails the latest tick by ``delay`` microseconds.
     """
-    return for_each_batch(lake, name, updates, partial(_settle, name=name), every, "update")
+    settle = partial(_settle, name=name, windows=windows, aggregate=aggregate, delay=delay)
+    return for_each_batch(lake, name, ticks, settle, every)
 
 
 def open_windows(table: Table) -> DataFrame:
@@ -35,20 +87,39 @@ def open_windows(table: Table) -> DataFrame:
     return table.read_folders(filter(table.location.holds, [folder]))
 
 
-def _settle(lake: Lake, updates: DataFrame, name: str) -> None:
-    """Closed windows are appended before they leave the open ones, so a repeated batch finds each in either."""
-    closed = lake[name]
+def carried_ticks(lake: Lake, name: str) -> Table:
+    """All the state that the stream of the table ``name`` keeps: the ticks of its open windows."""
+    return Table(lake.spark, f"{lake.checkpoint(name)}/carried", schemas.TICKS)
+
+
+def _settle(
+    lake: Lake, ticks: DataFrame, name: str, windows: Windows, aggregate: Callable[[DataFrame], DataFrame], delay: int
+) -> None:
+    """The carried ticks change last, so a batch that stopped earlier is repeated on the same input.
+
+    One that stopped later finds its ticks among them or behind the watermark, and changes nothing.
+    """
+    closed, carried = lake[name], carried_ticks(lake, name)
     still_open = replace(closed, partitions=dict.fromkeys(closed.partitions, lambda: F.lit(None).cast("int")))
     still_open.finish_interrupted_merges()
-    updates = pin(updates)
-    # The stateful part of the batch is done, and with it the reason to go without adaptive execution.
-    with with_settings(lake.spark, {"spark.sql.adaptive.enabled": "true"}):
-        last_closed = F.unix_micros("watermark") - F.unix_micros("window_end") + F.unix_micros("window_start")
-        cutoff = updates.agg(F.max(last_closed)).first()[0]
-        if cutoff is None:
-            return
-        untouched = open_windows(closed).join(updates, WINDOW_KEY, "left_anti")
-        current = closed.unseen(pin(untouched.unionByName(updates.select(closed.columns))), WINDOW_KEY)
-        has_ended = F.unix_micros("window_start") <= cutoff
-        closed.append(closed.clustered(current.where(has_ended)))
-        still_open.swap_partitions(current.where(~has_ended))
+    carried.finish_interrupted_merges()
+    is_carried, time, start = F.col("is_carried"), F.unix_micros("event_ts"), F.unix_micros("window_start")
+    new = ticks.select(*carried.columns, F.lit(False).alias("is_carried"))
+    known = carried.read().withColumn("is_carried", F.lit(True)).union(new)
+
+    panes = pin(known.groupBy(windows.pane("event_ts").alias("pane"), is_carried).agg(F.max(time).alias("latest")))
+    last_closed = dict(panes.groupBy(is_carried).agg(F.max("latest") - delay - windows.width).collect())
+    if False not in last_closed:
+        return
+    cutoff = max(last_closed.values())
+    ends_now = (start <= cutoff) & (start > last_closed[True] if True in last_closed else F.lit(True))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return deduplicate(rows, _TICK_KEY, ["is_carried"]).drop("is_carried")
+
+    stored = closed.read_partitions_of(windows.spread(panes, "pane").where(ends_now))
+    ended = aggregate(once(known)).where(ends_now).join(stored, WINDOW_KEY, "left_anti")
+    closed.append(closed.clustered(ended))
+    recent = pin(once(known.where(time > cutoff)))
+    still_open.swap_partitions(aggregate(recent).where(start > cutoff))
+    carried.swap_partitions(recent)
