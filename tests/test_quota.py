@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from tests.support import assert_rows, at, daily_document, frame, stored_files
 from tickflow import schemas
@@ -103,6 +104,19 @@ def test_racing_tasks_never_get_more_than_the_limit(lake):
     assert 25 - 8 < granted <= 25
 
 
+def test_a_call_is_granted_while_another_task_makes_its_folder(tmp_path, monkeypatch):
+    class Overtaken(fs.LocalFileSystem):
+        def get_file_info(self, inside):
+            if not Path(inside.base_dir).exists():
+                self.create_dir(inside.base_dir)
+                raise FileNotFoundError(inside.base_dir)
+            return super().get_file_info(inside)
+
+    monkeypatch.setattr("tickflow.sources.quota.open_root", lambda root: (Overtaken(), root))
+    reserve = Quota(str(tmp_path), 1, calls_per_day=2, now=NOW).reservations()
+    assert [reserve(7, request, 0) for request in range(3)] == [True, True, False]
+
+
 def test_a_refetch_counts_the_calls_that_a_crash_has_lost(spark, lake, tmp_path):
     log, rows = tmp_path / "calls", [(1, symbol, n, False) for n, symbol in enumerate("ABC")]
     plan = frame(spark, "account_id bigint, symbol string, call_no int, needs_history boolean", rows)

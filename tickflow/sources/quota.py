@@ -93,4 +93,10 @@ class Quota:
 
 def _notes(system: fs.FileSystem, folder: str) -> list[list[str]]:
     """The run, request and unique suffix in the name of each note."""
-    return [note.base_name.split("_") for note in system.get_file_info(fs.FileSelector(folder, allow_not_found=True))]
+    inside = fs.FileSelector(folder, allow_not_found=True)
+    try:
+        notes = system.get_file_info(inside)
+    except FileNotFoundError:
+        # Arrow forgives a missing folder only if it stays missing, and another task may just have made it.
+        notes = system.get_file_info(inside)
+    return [note.base_name.split("_") for note in notes]
