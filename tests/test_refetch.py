@@ -1,10 +1,15 @@
 """History downloads and the daily quota. The keys and replies are made up for the tests."""
 
+import tracemalloc
 from pathlib import Path
 
+import pandas as pd
+import pyarrow as pa
+
 from tests.support import assert_rows, at, daily_document, frame
 from tickflow import schemas
 from tickflow.plans.refetch import ingest_histories, work_off_plan
+from tickflow.sources import landing, service
 
 HISTORY = "close,date\r\n1,2026-03-02\r\ncut\r\n"
 
@@ -70,3 +75,27 @@ def test_each_account_spends_only_its_own_remaining_calls(spark, lake, tmp_path)
         assert_rows(run(18), first + second, columns)
     assert sorted(Path(log).read_text().split()) == ["made-up-1:A", "made-up-1:B", "made-up-1:C", "made-up-2:A"]
     assert not any(b"made-up" in path.read_bytes() for path in Path(lake.root).rglob("*") if path.is_file())
+
+
+def test_long_replies_leave_python_a_few_at_a_time():
+    requests = pd.DataFrame({"request_id": range(100), "account_id": 1, "symbol": "A", "spent_elsewhere": 0})
+    batches = list(service._send_all([requests], lambda _: (200, HISTORY * 10_000), "made-up", {}, None))
+    assert max(batch["payload"].str.len().sum() for batch in batches) < 2**21
+    assert list(pd.concat(batches)["request_id"]) == list(range(100))
+
+
+def test_files_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def start_tracing(root):
+        tracemalloc.start()
+        return None, str(tmp_path)
+
+    def note_memory(system, target, content):
+        if target.endswith("/299"):
+            Path(target).write_text(str(tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes()))
+            tracemalloc.stop()
+
+    monkeypatch.setattr(landing, "open_root", start_tracing)
+    monkeypatch.setattr(landing, "_write_new_file", note_memory)
+    files = spark.range(0, 300, 1, 1).selectExpr("string(id) AS path", "rpad(id, 200000, ' ') AS content")
+    landing.land_files(files, str(tmp_path))
+    assert int((tmp_path / "299").read_text()) < 2**24

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from urllib.error import HTTPError
 from urllib.parse import quote, quote_plus, urlencode
 from urllib.request import urlopen
@@ -28,7 +29,7 @@ ApiKey = str | Callable[[int], str]
 """One key for all requests, or a function that gives an account's key on the executors."""
 
 _REPLY = "requested_at timestamp, http_status int, payload string, transport_error string"
-_REQUESTS_PER_BATCH = 256
+_REQUESTS_PER_BATCH, _CHARACTERS_PER_BATCH = 256, 2**20
 _HIDDEN = "[key removed]"
 
 
@@ -135,17 +136,28 @@ def _send_all(
     key_of = api_key if callable(api_key) else lambda _: api_key
     reserve = quota.reservations() if quota else lambda *_: True
     for batch in batches:
-        for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-            replies = {
-                request.Index: _send(transport, key_of(request.account_id), {**parameters, "symbol": request.symbol})
-                for request in batch.iloc[start : start + _REQUESTS_PER_BATCH].itertuples()
-                if reserve(request.account_id, request.request_id, request.spent_elsewhere)
-            }
-            if replies:
-                sent_at, status, body, error = zip(*replies.values())
-                yield batch.loc[list(replies), ["request_id", "account_id", "symbol"]].assign(
-                    requested_at=sent_at, http_status=pd.array(status, "Int32"), payload=body, transport_error=error
-                )
+        sent = (
+            (request.Index, *_send(transport, key_of(request.account_id), {**parameters, "symbol": request.symbol}))
+            for request in batch.itertuples()
+            if reserve(request.account_id, request.request_id, request.spent_elsewhere)
+        )
+        while replies := _next_replies(sent):
+            index, sent_at, status, body, error = zip(*replies)
+            yield batch.loc[list(index), ["request_id", "account_id", "symbol"]].assign(
+                requested_at=sent_at, http_status=pd.array(status, "Int32"), payload=body, transport_error=error
+            )
+
+
+def _next_replies(sent: Iterator[tuple]) -> list[tuple]:
+    """A batch ends early if its bodies are long, since each is copied several times on its way out of Python."""
+    replies, characters = [], 0
+    for reply in islice(sent, _REQUESTS_PER_BATCH):
+        *_, body, _ = reply
+        replies.append(reply)
+        characters += len(body or "")
+        if characters >= _CHARACTERS_PER_BATCH:
+            break
+    return replies
 
 
 def _send(transport: Transport, api_key: str, parameters: dict[str, str]) -> tuple:
