@@ -199,3 +199,12 @@ def test_history_files_are_loaded_once_under_their_own_headers(spark, lake):
     assert_rows(lake["bronze.batch"].read(), expected, "date close corrupt raw_text")
     with pytest.raises(ValueError, match="Unknown fields"):
         ingest.load_history_files(lake, fields={"bid": "b"})
+
+
+def test_only_a_reply_that_holds_the_key_is_searched_with_a_pattern(monkeypatch):
+    searched, substitute = [], service.re.sub
+    monkeypatch.setattr(service.re, "sub", lambda *arguments: searched.append(arguments[2]) or substitute(*arguments))
+    refusals = [f"bad key {KEY}!", "bad key made+up%2Fkey!", "bad key made%20up/key!"]
+    cleaned = [service._without_key(text, KEY) for text in (DOCUMENT, *refusals)]
+    assert cleaned == [DOCUMENT, *["bad key [key removed]!"] * 3] and searched == refusals
+    assert service._without_key(DOCUMENT, "") == DOCUMENT

@@ -171,7 +171,10 @@ def _send(transport: Transport, api_key: str, parameters: dict[str, str]) -> tup
 
 
 def _without_key(text: str, api_key: str) -> str:
-    """Errors quote the URL and refusals may quote the key, plain or URL-encoded."""
+    """Errors quote the URL and refusals may quote the key, plain or URL-encoded.
+
+    Few texts do, and a plain search is far cheaper than compiling and running a pattern for each account's key.
+    """
     spellings = dict.fromkeys([api_key, quote(api_key), quote_plus(api_key)])
-    pattern = "|".join(re.escape(spelling) for spelling in spellings)
-    return re.sub(rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])", _HIDDEN, text) if api_key else text
+    pattern = "|".join(re.escape(spelling) for spelling in spellings if spelling in text)
+    return re.sub(rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])", _HIDDEN, text) if pattern else text
