@@ -25,13 +25,17 @@ def series_text(payload: Column) -> Column:
     return F.get(F.filter(raw_members(payload), lambda member: member["key"] == SERIES_KEY), 0)["value"]
 
 
+def _n_keys(json_object: Column) -> Column:
+    return F.array_size(F.array_distinct(F.json_object_keys(json_object)))
+
+
 def series_length(payload: Column) -> Column:
     """The length of a document's daily series: 0 if absent, null if it is null, a number or a boolean."""
 
     def length(series: Column) -> Column:
         return (
             F.when(series.isNull(), 0)
-            .when(series.startswith("{"), F.array_size(F.array_distinct(F.json_object_keys(series))))
+            .when(series.startswith("{"), _n_keys(series))
             .when(series.startswith("["), F.json_array_length(series))
             .when(series.startswith('"'), F.length(F.try_parse_json(series).cast("string")))
         )
@@ -39,8 +43,22 @@ def series_length(payload: Column) -> Column:
     return let(series_text(payload), length)
 
 
+def _n_days(payload: Column, members: Column) -> Column:
+    """:func:`series_length`, without parsing ``payload`` again if its ``members`` show an ordinary series.
+
+    They hold objects and strings alike as text, but a string can have a quote only if the payload has an escape.
+    """
+
+    def length(series: Column) -> Column:
+        is_object = series.startswith("{") & series.contains('"') & ~payload.contains("\\")
+        return F.coalesce(F.when(is_object, _n_keys(series)), series_length(payload))
+
+    named = F.filter(F.map_entries(members), lambda member: member["key"] == SERIES_KEY)
+    return let(F.try_element_at(named, F.lit(-1))["value"], length)
+
+
 def _with_refusal(responses: DataFrame) -> DataFrame:
-    """Add ``refusal``: why a reply is turned down whatever its endpoint, or null."""
+    """Add the payload's ``_members`` and ``refusal``: why a reply is turned down whatever its endpoint, or null."""
     members = F.col("_members")
     refusal = (
         F.when(F.col("transport_error").isNotNull(), "transport_error")
@@ -50,7 +68,7 @@ def _with_refusal(responses: DataFrame) -> DataFrame:
         .when(F.map_contains_key(members, NOTE_KEY), RATE_LIMITED)
     )
     parsed = with_object(responses, "_members", F.col("payload"), TEXT_MAP)
-    return parsed.withColumn("refusal", refusal).drop("_members")
+    return parsed.withColumn("refusal", refusal)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -62,7 +80,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     payload, refusal = F.col("payload"), F.col("refusal")
     needs_series = refusal.isNull() & (F.col("endpoint") == DAILY_ENDPOINT)
-    measured = with_columns_once(_with_refusal(responses), n_days=F.when(needs_series, series_length(payload)))
+    n_days = F.when(needs_series, _n_days(payload, F.col("_members")))
+    measured = with_columns_once(_with_refusal(responses), n_days=n_days)
     return measured.withColumns(
         {
             "status": F.when(needs_series & F.col("n_days").isNull(), "bad_payload").otherwise(
@@ -72,7 +91,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
                 refusal == RATE_LIMITED, string_member(payload, NOTE_KEY)
             ),
         }
-    ).drop("refusal")
+    ).drop("refusal", "_members")
 
 
 def classify_histories(responses: DataFrame, fields: Fields | None = None) -> DataFrame:
@@ -85,7 +104,7 @@ def classify_histories(responses: DataFrame, fields: Fields | None = None) -> Da
     header = csv_fields(F.get(csv_lines(F.col("payload")), 0))
     is_history = F.array_contains(header, names["date"]) & F.array_contains(header, names["close"])
     status = F.when(refusal != "bad_payload", refusal).when(is_history, OK).otherwise("bad_payload")
-    return _with_refusal(responses).withColumn("status", status).drop("refusal")
+    return _with_refusal(responses).withColumn("status", status).drop("refusal", "_members")
 
 
 def _run_measures() -> list[Column]:
