@@ -13,7 +13,7 @@ from tickflow.operators.ranking import with_row_numbers
 from tickflow.plans.daily import failed_entries, ingest_within_quota
 from tickflow.plans.refetch import work_off_plan
 from tickflow.session import with_settings
-from tickflow.sources.landing import folder_storage
+from tickflow.sources.landing import accepted_replies, folder_storage, land_raw, landed_requests, save_documents
 from tickflow.sources.quota import Quota
 from tickflow.sources.service import fetch_daily
 from tickflow.streaming.bronze import load_landed_replies
@@ -126,3 +126,15 @@ def test_a_refetch_counts_the_calls_that_a_crash_has_lost(spark, lake, tmp_path)
         run()
     assert_rows(run(), [("deferred",)] * 3, "status")
     assert log.read_text().split() == ["1A"]
+
+
+def test_many_saved_documents_are_read_back_by_few_tasks(spark, lake):
+    reply = ["'ok' AS status", "'A' AS symbol", "timestamp '2026-03-20 12:00:00Z' AS requested_at", "'{}' AS payload"]
+    outcomes = spark.range(-10, 610, 1, 1).selectExpr("1L AS run_id", "id AS request_id", *reply)
+    accepted = accepted_replies(outcomes, "stocks")
+    land_raw(outcomes.where("request_id >= 600"), lake.landing, "stocks")
+    save_documents(accepted.where("request_id < 600"), "stocks", folder_storage(spark, lake.landing))
+    Path(lake.landing, "stocks/ingest_date=2026-03-20/part-1-700.json").write_text('{"run_id":1,"requ')
+    landed = landed_requests(accepted, lake.landing, "stocks")
+    assert_rows(landed, [(1, request) for request in range(-10, 610)])
+    assert landed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1

@@ -11,7 +11,7 @@ from tickflow.operators.replies import DEFERRED, OK, classify_responses
 from tickflow.plans.ingest import store_attempts
 from tickflow.plans.lake import Lake
 from tickflow.session import cached
-from tickflow.sources.landing import Storage, accepted_replies, folder_storage, landed_replies, save_documents
+from tickflow.sources.landing import Storage, accepted_replies, folder_storage, landed_requests, save_documents
 from tickflow.sources.quota import CALLS_PER_DAY, Quota
 from tickflow.sources.service import ApiKey, Transport, fetch_daily
 
@@ -44,12 +44,12 @@ def ingest_within_quota(
     """
     quota = Quota(lake.call_ledger, run_id, calls_per_day, calls_per_turn, now)
     fetch = partial(fetch_daily, transport=transport, api_key=api_key, connections=connections, now=now, quota=quota)
-    landing = landed_replies(lake.spark, lake.landing, "stocks")
     with cached(classify_responses(store_attempts(lake, run_id, watchlist, fetch, quota))) as checked:
         accepted = accepted_replies(checked, "stocks")
         storage = storage or folder_storage(lake.spark, lake.landing)
-        refused = save_documents(landing.unseen(accepted, _REQUEST), "stocks", storage)
-        landed = landing.read_partitions_of(accepted).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_landed"))
+        look_up = partial(landed_requests, accepted, lake.landing, "stocks")
+        refused = save_documents(accepted.join(look_up().distinct(), _REQUEST, "left_anti"), "stocks", storage)
+        landed = look_up().groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_landed"))
         outcomes = checked.join(refused, _REQUEST, "left").join(landed, _REQUEST, "left")
         calls = quota.calls(watchlist).groupBy(_REQUEST).agg(F.count("*").cast("int").alias("n_calls"))
 
