@@ -22,10 +22,12 @@ from tests.support import (
 )
 from tests.test_layers import trade
 from tickflow import cli, schemas
-from tickflow.plans import gold, ingest, refresh
+from tickflow.plans import gold, ingest, refresh, silver
 from tickflow.plans.cycle import CYCLE_TABLES, report_cycle
 from tickflow.plans.feeds import FEEDS, STOCKS
 from tickflow.plans.lake import BY_SYMBOL, PUBLISHED, Lake
+from tickflow.session import with_settings
+from tickflow.sources.landing import read_files
 
 NOW = at("2026-03-20")
 
@@ -163,3 +165,26 @@ def test_a_lake_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
     assert Lake(spark, str(tmp_path), symbol_buckets=3).n_buckets == Lake(spark, str(tmp_path)).n_buckets == 3
     with pytest.raises(ValueError, match="3 symbol buckets"):
         Lake(spark, str(tmp_path), symbol_buckets=4)["gold.volatility"]
+
+
+def test_the_listing_of_many_landed_files_makes_few_tasks(spark, lake):
+    write_files(lake.landing, {f"batch/{number}.csv": "x" for number in range(400)})
+    listings = []
+    files = read_files(spark, lake.landing, ["batch"], lambda listing: listings.append(listing) or listing)
+    assert files.count() == 400 and listings[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_the_downloads_of_one_date_are_split_by_several_tasks(spark, lake):
+    write_files(lake.landing, {f"batch/S{n}_20260310_080000.csv": "date,close\n2026-02-27,20" for n in range(40)})
+    many_tasks = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(spark, many_tasks):
+        ingest.load_history_files(lake)
+    lines = lake["bronze.batch"].read()
+    assert lines.count() == 40 and len(lines.inputFiles()) > 1
+
+
+def test_arrivals_are_parsed_before_the_steps_that_share_them_start(lake, monkeypatch):
+    ingest.append_daily_files(lake, files_of(lake.spark, daily_files("2026-01-02", A={"2026-01-01": "1"})))
+    monkeypatch.setattr(silver, "side_by_side", lambda *_: None)
+    with pytest.raises(Exception, match="parsed too much"):
+        silver.merge_files(lake, lake["bronze.stocks"].read(), parsing_only("B"), NOW)
