@@ -16,6 +16,7 @@ from tests.support import (
     day,
     deliver,
     files_of,
+    frame,
     stored_files,
     weekdays,
     write_files,
@@ -23,6 +24,7 @@ from tests.support import (
 from tests.test_layers import trade
 from tickflow import cli, schemas
 from tickflow.plans import gold, ingest, refresh, silver
+from tickflow.plans.changes import Scope
 from tickflow.plans.cycle import CYCLE_TABLES, report_cycle
 from tickflow.plans.feeds import FEEDS, STOCKS
 from tickflow.plans.lake import BY_SYMBOL, PUBLISHED, Lake
@@ -174,6 +176,21 @@ def test_the_listing_of_many_landed_files_makes_few_tasks(spark, lake):
     assert files.count() == 400 and listings[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_many_landed_files_are_read_by_few_tasks(spark, lake):
+    contents = {f"batch/{number}.csv": str(number) for number in range(400)}
+    write_files(lake.landing, contents)
+    files = read_files(spark, lake.landing, ["batch"], lambda listing: listing)
+    assert_rows(files, list(contents.items()))
+    assert files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism + 1
+
+
+def test_daily_rows_are_compared_only_from_their_symbols_first_change_on(spark, lake):
+    scope = Scope(lake, frame(spark, schemas.CHANGE_NOTES, [("A", "2025-06-04"), ("A", "2025-06-03")]))
+    days = [("A", "2025-06-02"), ("A", "2025-06-03"), ("A", "2026-01-02"), ("B", "2025-06-03")]
+    assert_rows(scope.among(frame(spark, "symbol string, trade_date date", days)), days[1:3])
+    assert_rows(scope.among(frame(spark, "symbol string, period_start date", days)), days[:3])
+
+
 def test_the_downloads_of_one_date_are_split_by_several_tasks(spark, lake):
     write_files(lake.landing, {f"batch/S{n}_20260310_080000.csv": "date,close\n2026-02-27,20" for n in range(40)})
     many_tasks = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -86,6 +86,23 @@ def test_state_is_let_go_as_the_stream_moves_on(lake):
     assert lake["gold.intraday_bars"].read().count() == 120
 
 
+@pytest.mark.parametrize("file_system, on_disk", [("LocalFileSystem", True), ("RawLocalFileSystem", False)])
+def test_a_first_backlog_too_large_for_the_heap_is_remembered_on_disk(lake, monkeypatch, file_system, on_disk):
+    monkeypatch.setattr(ticks, "HEAP_TICKS_PER_CORE", 2)
+    lake = lake.in_session(lake.spark.newSession())
+    lake.spark.conf.set("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
+    lake.spark.conf.set("fs.file.impl.disable.cache", "true")
+    inbox, setting = f"{lake.landing}/inbox", "spark.sql.streaming.stateStore.providerClass"
+    own_store = lake.spark.conf.get(setting)
+    for minutes in (range(40), range(35, 45)):
+        deliver(inbox, schemas.TICKS, [tick(minute, f"10:{minute:02}", 1) for minute in minutes])
+        queries = ticks.stream_clean_ticks(lake, file_stream(lake.spark, inbox, schemas.TICKS))
+        await_all(queries)
+        assert ("rocksdbPutCount" in queries[0].recentProgress[0].stateOperators[0].customMetrics) == on_disk
+    assert_rows(lake["silver.live_ticks"].read(), [(minute,) for minute in range(45)], "seq")
+    assert lake.spark.conf.get(setting) == own_store
+
+
 def test_each_tick_is_in_every_sliding_window_that_covers_it(lake):
     run(lake, partial(ticks.stream_sliding_averages, width="10 minutes"), schemas.TICKS, *TRADES[:2])
     early, late = (3, 31 / 3, 6, 61 / 6), (1, 11, 4, 11)

@@ -158,6 +158,18 @@ def test_an_exchange_removes_keys_and_leaves_equal_partitions_alone(spark, table
     assert stored_files(f"{table.path}/month={MAY}") == may
 
 
+def test_an_exchange_appends_to_partitions_that_only_gain_rows_until_they_are_compacted(spark, table):
+    def exchange(*rows):
+        table.exchange(table.read(), frame(spark, SCHEMA, rows), ["key", "day"], max_writes=2)
+        assert_rows(table.read(), rows)
+        return set(table.read_folders([f"month={MAY}"]).inputFiles())
+
+    first = exchange(("a", MAY, 1), ("z", JUNE, 1))
+    second = exchange(("a", MAY, 1), ("b", MAY, None), ("y", JUNE, 1), ("z", JUNE, 2))
+    third = exchange(("a", MAY, 1), ("b", MAY, None), ("c", MAY, 1), ("x", JUNE, 1))
+    assert first < second and not second & third
+
+
 def test_other_peoples_data_is_never_replaced(spark, table, tmp_path):
     write_files(table.path, {"notes.txt": "keep"})
     with pytest.raises(ValueError, match="notes.txt"):
