@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.jobs.inputs import FEED_DATASETS, MERGE_STARTS, RUN_CLOCK, WITHDRAWN_DATE, raw_feed, raw_feeds
+from tickflow.operators import reconcile
 from tickflow.operators.cleaning import BAR_KEY
 from tickflow.plans import refresh, silver
 from tickflow.plans.feeds import API, BATCH, FEEDS, STOCKS, STREAMING, Feed
@@ -68,7 +69,7 @@ def unify_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     """One daily series per stock: each day from the daily JSON, else the CSV, else trades, else quotes."""
     raw = raw_feeds(spark, data_dir)
     bars = {feed.name: feed.to_daily_bars(feed.clean(feed.records(raw[feed.name]))) for feed in FEEDS}
-    return silver.write_unified_bars(lake or Lake.scratch(spark, "unified-bars"), bars)
+    return silver.write_unified_bars(lake or Lake.scratch(spark, "unified-bars"), reconcile.unify_feeds(bars))
 
 
 def daily_responses_to_gold(
