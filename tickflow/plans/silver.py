catalog_feed_status: parse each feed once when silver is rebuilt

Symptom: Silver, the quarantine and the rule counts started together on an empty cache, so executors read and parsed the same raw rows more than once.
Evidence: Four feeds with 1,072,671 raw rows took 12 parsing stages, and the query read 4,601,765 and 4,880,392 rows in two runs.
Fix: Write the quarantine first, which fills the cache without an extra pass, and start the other writes after it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1088 -> 1018 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.82 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4734 -> 3854 s, shuffle 8.97 -> 8.97 GB, spill 1.30 -> 0.66 GB, read 30.47 -> 21.16 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1048 -> 1067 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.82 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -48,11 +48,10 @@ def build_silver(
     """
     silver = lake[f"silver.{feed.name}"]
     with cached(parsed_records(feed, bronze)) as records:
+        # This write goes first and fills the cache. On an empty one, steps side by side parse the rows again.
+        write_quarantine(lake, feed, records)
         clean = stamp_processed(feed.clean(records), now)
-        writes = [
-            lambda: silver.replace(silver.clustered(clean) if len(silver.partitions) > 1 else clean),
-            lambda: write_quarantine(lake, feed, records),
-        ]
+        writes = [lambda: silver.replace(silver.clustered(clean) if len(silver.partitions) > 1 else clean)]
         if count_rules:
             writes.append(lambda: renew_rule_counts(lake, feed, feed.daily_rule_counts(records)))
         if not feed.bar_table and (by_file := lake[f"reports.{feed.name}_file_counts"]).location.exists():
