@@ -1,6 +1,6 @@
 """From bronze to silver: validated, deduplicated tables, with failing records in a quarantine."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
@@ -187,11 +187,15 @@ def note_bar_changes(lake: Lake, deliveries: DataFrame, merge_id: int) -> None:
     """
     table, valid = lake["silver.bars"], deliveries.where(passes(BAR_RULES))
     table.finish_interrupted_merges()
-    stored = table.read_partitions_of(valid)
-    merged = deduplicate(stored.unionByName(valid.select(table.columns)), BAR_KEY, BAR_VERSION)
-    compared = merged.join(stored.select(*BAR_KEY, F.struct(*OHLCV).alias("earlier")), list(BAR_KEY), "left")
-    changed = compared.where(~F.col("earlier").eqNullSafe(F.struct(*OHLCV)))
-    change = F.when(F.col("earlier").isNull(), "inserted").otherwise("updated")
+    stored, newest = table.read_partitions_of(valid), deduplicate(valid.select(table.columns), BAR_KEY, BAR_VERSION)
+    compared = newest.alias("new").join(stored.alias("old"), list(BAR_KEY), "left")
+
+    def of(side: str, names: Sequence[str]) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in names])
+
+    is_new, is_newer = F.isnull("old.symbol"), of("new", BAR_VERSION) > of("old", BAR_VERSION)
+    changed = compared.where(is_new | (is_newer & ~of("new", OHLCV).eqNullSafe(of("old", OHLCV))))
+    change = F.when(is_new, "inserted").otherwise("updated")
     notes = changed.select(*BAR_KEY, change.alias("change"), F.lit(merge_id).cast("bigint").alias("merge_id"))
     lake["reports.bar_changes"].append_unseen(notes, BAR_KEY)
 
