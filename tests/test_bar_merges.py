@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, deliver, frame
 from tickflow import schemas
 from tickflow.plans import silver
 from tickflow.sources.tables import Table
@@ -55,3 +55,21 @@ def test_changes_are_noted_from_one_read_of_the_stored_bars(spark, lake, scans):
     unchanged = [(symbol, 1, "unchanged") for symbol in ("OLDER", "EQUAL", "INVALID", "REPEATED", "REVERTED")]
     assert_rows(silver.bar_changes(lake, 1), changed + unchanged, "symbol close change")
     assert scans[lake["reports.bar_changes"].path] == 1
+
+
+def test_an_increment_is_read_once_and_a_first_load_is_not_kept(spark, lake, scans, tmp_path):
+    def merge(name, *bars):
+        deliver(str(tmp_path / name), schemas.DAILY_BARS, fetched(*bars))
+        deliveries = spark.read.schema(schemas.DAILY_BARS).parquet(str(tmp_path / name))
+        silver.merge_bars(lake, deliveries)
+        assert not deliveries.storageLevel.useMemory
+        return scans[lake["quarantine.bars"].path]
+
+    # The bars and their faults are made up for the test.
+    assert merge("first", (1, "A", 1, 1, EARLY), (2, None, 1, 1, EARLY)) == 1
+    increment = [(2, None, 1, 1, EARLY), *[(3, "A", None, 2, LATE), (4, "A", 1, None, None)] * 2]
+    # The only files that are scanned now are those of the stored quarantine and the stored bars.
+    assert merge("second", *increment) == merge("repeated", *increment) == 1
+    assert [count for path, count in scans.items() if ".merges/" in path] == [1, 1]
+    assert_rows(lake["silver.bars"].read(), [(3, None, 2)], "bar_id open close")
+    assert_rows(lake["quarantine.bars"].read(), [(2,), (4,), (4,)], "bar_id")

@@ -1,7 +1,7 @@
 """From bronze to silver: validated, deduplicated tables, with failing records in a quarantine."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
 from functools import partial
 
@@ -170,14 +170,20 @@ def merge_bars(lake: Lake, deliveries: DataFrame) -> None:
     """Merge typed bars into ``silver.bars``, where the newest valid version of each stands.
 
     Failing rows go to the quarantine. Neither the order of merges nor repeating one matters.
+
+    Both tables look up an increment's partitions before they write it, so it is cached for these four passes.
+    The first load needs no look-ups and may be a whole history, so it is not.
     """
-    kept, rejected = apply_expectations(deliveries, BAR_RULES)
-    quarantine = lake["quarantine.bars"]
-    writes = [
-        lambda: quarantine.append(quarantine.clustered(quarantine.unseen(rejected, ["bar_id"]))),
-        lambda: lake["silver.bars"].upsert(kept, BAR_KEY, BAR_VERSION),
-    ]
-    side_by_side(lake.spark, writes)
+    table, quarantine = lake["silver.bars"], lake["quarantine.bars"]
+    with cached(deliveries) if quarantine.location.exists() else nullcontext(deliveries) as rows:
+        kept, rejected = apply_expectations(rows, BAR_RULES)
+        # This look-up fills the cache before the writes share it.
+        unseen = quarantine.unseen(rejected, ["bar_id"])
+        writes = [
+            lambda: quarantine.append(quarantine.clustered(unseen)),
+            lambda: table.upsert(kept, BAR_KEY, BAR_VERSION),
+        ]
+        side_by_side(lake.spark, writes)
 
 
 def note_bar_changes(lake: Lake, deliveries: DataFrame, merge_id: int) -> None:
